@@ -1,0 +1,53 @@
+"""A durable record of a stream's progress; Spark itself remembers only the last few batches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallybrook.sinks.batch_log import BatchLog
+from tallybrook.sources.tables import small_frame
+
+PROGRESS_SCHEMA = (
+    "input_rows bigint, emitted_rows bigint, new_keys bigint, state_keys bigint, duration_ms bigint"
+)
+
+
+class ProgressTable:
+    """Spark's own figures for each batch of an update-mode aggregation that had input.
+
+    ``emitted_rows`` counts the keys that the batch updated, ``state_keys`` those held after it,
+    and ``new_keys`` is the growth of the latter since the row before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.log = BatchLog(spark, path, PROGRESS_SCHEMA)
+        self._keys_after: dict[int | None, int] = {None: 0}
+
+    def record(self, query: StreamingQuery) -> None:
+        """Store the batches that finished since the last call. Call it from ``Job.observe``."""
+        stored = self.log.last_batch_id()
+        for progress in query.recentProgress:
+            if progress.numInputRows == 0 or (stored is not None and progress.batchId <= stored):
+                continue
+            held = sum(state.numRowsTotal for state in progress.stateOperators)
+            figures = (
+                progress.numInputRows,
+                sum(state.numRowsUpdated for state in progress.stateOperators),
+                held - self._keys_held_after(stored),
+                held,
+                progress.batchDuration,
+            )
+            stored = progress.batchId
+            self.log.tidy(stored)
+            self.log.write(small_frame(self.spark, self.log.schema, [figures]), stored)
+            self._keys_after = {stored: held}
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+    def _keys_held_after(self, batch_id: int | None) -> int:
+        if batch_id in self._keys_after:
+            return self._keys_after[batch_id]
+        return self.read().where(f"batch_id = {batch_id}").first().state_keys
