@@ -75,6 +75,11 @@ def _within_key_range(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int
     return count, stored.where(F.col(key).between(low, high))
 
 
+def hot_pairing_keys(rows: DataFrame, key: str) -> list:
+    """The keys that ``pairs_within`` should split, given the rows of both its sides."""
+    return hot_keys(rows, key, HOT_PAIRING_ROWS)
+
+
 def pairs_within(
     earlier: DataFrame,
     later: DataFrame,

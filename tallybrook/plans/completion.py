@@ -69,7 +69,7 @@ class CompletionModel:
 
 
 class CompletionScoring(Job):
-    """Score new unpaid orders as they arrive, with a model that ``train`` stored beforehand."""
+    """Score new unpaid orders as they arrive, with a model that ``seed`` trained beforehand."""
 
     feed = _FEED
     output_mode = "update"
@@ -80,8 +80,8 @@ class CompletionScoring(Job):
         self.arrivals = SnapshotTable(self.spark, self.output_path("arrivals"), _ORDERS)
         self.table = AppendTable(self.spark, self.output_path("scores"), _SCORES)
 
-    def train(self, history: DataFrame) -> None:
-        """Learn from the records before the stream. Only the first call counts."""
+    def seed(self, history: DataFrame) -> None:
+        """Train on the records from before the stream and store the model. Only the first call counts."""
         completed = F.expr("bool_or(order_status <=> 'COMPLETE') AS completed")
         grouped = history.where("order_id IS NOT NULL").groupBy("order_id")
         with cached(grouped.agg(F.expr(_FIRST_RECORD), completed)) as orders:
@@ -108,7 +108,7 @@ def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_no = F.col("batch_no")
     with Replay(records.where(batch_no == scored), _FEED) as replay:
         job = replay.job(CompletionScoring)
-        job.train(records.where(batch_no < scored))
+        job.seed(records.where(batch_no < scored))
         return replay.run(job).result()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.time import MICROS_PER_MINUTE, seconds_between, time_literal, time_slot
 from tallybrook.operators.dedup import first_sightings
-from tallybrook.operators.joins import HOT_PAIRING_ROWS, hot_keys, pairs_within, rows_with_keys
+from tallybrook.operators.joins import hot_pairing_keys, pairs_within, rows_with_keys
 from tallybrook.operators.sequences import runs
 from tallybrook.plans.shared_sql import STATUS_VERSIONS
 from tallybrook.sinks.tables import AppendTable, KeyedTable
@@ -290,7 +290,7 @@ class PaymentMatches(Job):
         new = self.events.log.read_batch(batch_id)
         with cached(rows_with_keys(self.events.read(batch_id - 1), new, "order_id")) as old:
             known = old.unionByName(new)
-            hot = hot_keys(known, "order_id", HOT_PAIRING_ROWS)
+            hot = hot_pairing_keys(known, "order_id")
             pairs = self._pairs(new, known, hot).unionByName(self._pairs(old, new, hot))
             waited = seconds_between("pending_at", "completed_at")
             self.table.write(pairs.withColumn("wait_seconds", waited), batch_id)

@@ -39,7 +39,7 @@ class OrderTableMerge(Job):
             merge="max",
         )
 
-    def load_snapshot(self, snapshot: DataFrame) -> None:
+    def seed(self, snapshot: DataFrame) -> None:
         """Start from an existing table with one row per order. Only the first call counts."""
         stored = snapshot.selectExpr("*", "bigint(NULL) AS record_id").selectExpr(
             "order_id", f"struct({', '.join(self._STATE)}) AS state", "true AS was_stored"
@@ -64,7 +64,7 @@ def order_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after all records, and whether each order was inserted, updated or kept."""
     with Replay(read_table(spark, data_dir, "order_records"), OrderTableMerge.feed) as replay:
         job = replay.job(OrderTableMerge)
-        job.load_snapshot(read_table(spark, data_dir, "order_snapshot"))
+        job.seed(read_table(spark, data_dir, "order_snapshot"))
         return replay.run(job).result()
 
 

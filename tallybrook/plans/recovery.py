@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallybrook.functions.order_json import ORDER_COLUMNS
 from tallybrook.operators.counting import count_by
 from tallybrook.operators.joins import rows_not_stored
-from tallybrook.sinks.batch_log import BatchLog
-from tallybrook.sinks.tables import AppendTable
+from tallybrook.sinks.batch_log import SEED_BATCH_ID, BatchLog
+from tallybrook.sinks.tables import AppendTable, SnapshotTable
 from tallybrook.sources.feeds import ORDER_RECORDS
-from tallybrook.sources.tables import read_table
+from tallybrook.sources.tables import read_table, small_frame
 from tallybrook.streaming.job import Job
 from tallybrook.streaming.replay import Replay
 
@@ -166,8 +166,8 @@ GROUP BY b.batch_no, order_status
 class CompletedRecords(Job):
     """Store each COMPLETE record once, even if the checkpoint is lost and all is read again.
 
-    Micro-batch ids mean nothing under a new checkpoint. So the table counts its own writes, and
-    takes only record ids that it does not hold yet.
+    A new checkpoint counts its batches from 0 again, so it notes how many the table already has.
+    Its batches are stored after those, without the record ids that they hold.
     """
 
     feed = ORDER_RECORDS.only("record_id", *ORDER_COLUMNS)
@@ -176,15 +176,20 @@ class CompletedRecords(Job):
         self.table = AppendTable(self.spark, self.paths.output, self.feed.schema, ["record_id"])
 
     def check_checkpoint(self) -> None:
-        """Any checkpoint will do."""
+        """Accept any checkpoint, and find out how many batches came before it."""
+        origin = SnapshotTable(self.spark, f"{self.paths.checkpoint}/origin", "batches bigint")
+        if origin.log.last_batch_id() is None:
+            so_far = small_frame(self.spark, origin.log.schema, [(self.table.log.next_batch_id(),)])
+            origin.write(so_far, SEED_BATCH_ID)
+        self._inherited = origin.read().first().batches
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where("order_status = 'COMPLETE'")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.has_batches():
+        if self._inherited:
             rows = rows_not_stored(rows, self.table.read(), "record_id")
-        self.table.write(rows, self.table.log.next_batch_id())
+        self.table.write(rows, self._inherited + batch_id)
 
 
 def rebuild_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ class BackfilledCounts(Job):
             merge={"backfilled": "sum", "streamed": "latest"},
         )
 
-    def backfill(self, history: DataFrame) -> None:
+    def seed(self, history: DataFrame) -> None:
         """Store the counts of the records from before the stream. Only the first call counts."""
         counts = history.groupBy(*self.table.keys).agg(F.expr("count(*) AS backfilled"))
         self.table.write(counts.selectExpr("*", "0L AS streamed"), SEED_BATCH_ID)
@@ -116,7 +116,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     is_live = F.col("batch_no").isin(highest_batches(records, 2))
     with Replay(records.where(is_live), BackfilledCounts.feed) as replay:
         job = replay.job(BackfilledCounts)
-        job.backfill(records.where(~is_live))
+        job.seed(records.where(~is_live))
         return replay.run(job).result()
 
 

@@ -119,18 +119,18 @@ class Job(ABC):
             self.observe(query)
 
     def check_checkpoint(self) -> None:
-        """Refuse a new checkpoint for an output that already holds batches.
+        """Refuse a new checkpoint for a used output, and a used checkpoint for a new output.
 
-        The stream would count its batches from 0 again, and they would be taken for replays and
-        dropped without a word.
+        Either would lose rows without a word. In the first case the stream counts its batches
+        from 0 again, and they are taken for replays. In the second it skips finished input.
         """
-        checkpoint = self.paths.checkpoint
-        is_new = not FileSystem(self.spark, checkpoint).names(f"{checkpoint}/offsets")
-        if is_new and self.table.has_batches():
-            raise CheckpointMismatch(
-                f"{self.paths.output} holds batches that {checkpoint} knows nothing about; "
-                "use the checkpoint that wrote them, or a new output folder"
-            )
+        output, checkpoint = self.paths.output, self.paths.checkpoint
+        files = FileSystem(self.spark, checkpoint)
+        if self.table.has_batches():
+            if not files.names(f"{checkpoint}/offsets"):
+                raise CheckpointMismatch(f"{output} holds batches that {checkpoint} does not know")
+        elif files.names(f"{checkpoint}/commits"):
+            raise CheckpointMismatch(f"{checkpoint} has finished batches that {output} lacks")
 
     def output_path(self, table: str) -> str:
         """The folder for one of several tables."""
