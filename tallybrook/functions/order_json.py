@@ -21,39 +21,26 @@ JSON_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
 }
 
+# With these session settings a repeated field name is no error, and its last value counts.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+LEADING_DATE_PATTERN = r"^\d{4}-\d\d-\d\d(?=[ T]|\z)"
+
 
 def is_blank(line: str) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def _enveloped(line: str) -> Column:
-    """The line as a field of a larger object whose last field, ``whole``, is true.
-
-    Spark stops reading after the first JSON value and overlooks what follows it. Inside the
-    envelope, anything after that value keeps the parser from reaching ``whole``.
-    """
-    return F.concat(F.lit('{"line":'), F.col(line), F.lit(',"whole":true}'))
-
-
-def parse_order(line: str) -> Column:
-    """One parse of a line, as ``struct<line, whole>``.
-
-    The line is one well-formed object if ``whole`` is true and ``line`` is not null. The status
-    stays a variant, because Spark would turn a number or an object into a string.
-    """
-    fields = {**ORDER_COLUMNS, "order_status": "variant"}
-    order = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return F.from_json(_enveloped(line), f"line struct<{order}>, whole boolean", JSON_OPTIONS)
-
+def parse_object(line: str, shape: str) -> Column:
+    """Parse a line into ``struct<line, whole>``, where ``shape`` is a struct or map of variants.
 
-def parse_fields(line: str) -> Column:
-    """Like ``parse_order``, but ``line`` maps every top-level field name to its value.
-
-    Lines that repeat a name need ``spark.sql.variant.allowDuplicateKeys``; the last value wins.
+    It was exactly one well-formed object if ``whole`` is true and ``line`` is not null. Spark stops
+    reading after the first JSON value and overlooks what follows. So the line is parsed inside an
+    envelope, where anything after that value keeps the parser from reaching ``whole``.
     """
-    shape = "struct<line: map<string, variant>, whole: boolean>"
-    return F.try_variant_get(F.try_parse_json(_enveloped(line)), "$", shape)
+    envelope = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"whole":true}')))
+    return F.try_variant_get(envelope, "$", f"struct<line: {shape}, whole: boolean>")
 
 
 def json_type(value: str) -> Column:
@@ -63,3 +50,14 @@ def json_type(value: str) -> Column:
             WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
     )
+
+
+def typed_value(value: str, kind: str) -> Column:
+    """A variant as a ``bigint``, ``string`` or ``date``; null if it holds anything else.
+
+    Nothing is coerced, so quoted digits are no integer. A date may be followed by a time.
+    """
+    if kind == "date":
+        day = F.regexp_substr(typed_value(value, "string"), F.lit(LEADING_DATE_PATTERN))
+        return day.try_cast("date")
+    return F.when(F.schema_of_variant(value) == kind.upper(), F.col(value).try_cast(kind))

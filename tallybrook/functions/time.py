@@ -27,19 +27,19 @@ def time_literal(time: datetime | None) -> Column:
     return F.expr(f"timestamp_ntz '{time.isoformat(' ')}'")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Seconds from ``start`` to ``end``, with fractions."""
-    return F.expr(f"CAST(CAST({end} - {start} AS decimal(20, 6)) AS double)")
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from ``start`` to ``end``."""
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
-def epoch_micros(time: str) -> Column:
-    """Microseconds since 1970."""
-    return F.expr(f"CAST(CAST({time} - {_EPOCH} AS decimal(20, 6)) * 1000000 AS bigint)")
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from ``start`` to ``end``, with fractions."""
+    return micros_between(start, end) / 1e6
 
 
 def time_slot(time: str, slot_micros: int) -> Column:
     """The number of the slot that holds ``time``, when time is cut into slots of equal length."""
-    micros = epoch_micros(time) + _EVENT_CLOCK_LEAD_MICROS
+    micros = micros_between(_EPOCH, time) + _EVENT_CLOCK_LEAD_MICROS
     return F.call_function("div", micros, F.lit(slot_micros))
 
 
@@ -49,7 +49,7 @@ def to_event_clock(time: str) -> Column:
     Watermarks refuse ``timestamp_ntz``. They also start at 1970 rather than at "none", so without
     the lead a record from a clock that was reset to 1970 would be late in the very first batch.
     """
-    return F.timestamp_micros(epoch_micros(time) + _EVENT_CLOCK_LEAD_MICROS)
+    return F.timestamp_micros(micros_between(_EPOCH, time) + _EVENT_CLOCK_LEAD_MICROS)
 
 
 def from_event_clock(time: str) -> Column:

@@ -5,6 +5,8 @@ Every broadcast here is behind a row count, with a shuffle beyond it.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Hashable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,16 @@ HOT_PAIRING_ROWS = 1_000
 PAIRING_SHARDS = 64
 
 
-def hot_keys(rows: DataFrame, key: str, above: int | None = None) -> list:
-    """The largest non-null keys that have more than ``above`` rows, ``HOT_KEY_ROWS`` by default."""
+def hot_keys(rows: DataFrame, key: str, above: int | None = None) -> dict[Hashable, int]:
+    """The sizes of the largest non-null keys with over ``above`` rows, or ``HOT_KEY_ROWS``."""
     above = HOT_KEY_ROWS if above is None else above
     sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {above}")
-    return [row[0] for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
-def is_one_of(key: str, values: list) -> Column:
+def is_one_of(key: str, values: Collection) -> Column:
     """Like ``isin``, but false for null, so that it and its negation split all rows."""
-    return F.coalesce(F.col(key).isin(values), F.lit(False))
+    return F.coalesce(F.col(key).isin(list(values)), F.lit(False))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -75,7 +77,7 @@ def _within_key_range(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int
     return count, stored.where(F.col(key).between(low, high))
 
 
-def hot_pairing_keys(rows: DataFrame, key: str) -> list:
+def hot_pairing_keys(rows: DataFrame, key: str) -> Collection:
     """The keys that ``pairs_within`` should split, given the rows of both its sides."""
     return hot_keys(rows, key, HOT_PAIRING_ROWS)
 
@@ -86,7 +88,7 @@ def pairs_within(
     key: str,
     times: tuple[str, str],
     hours: int,
-    hot: list,
+    hot: Collection,
 ) -> DataFrame:
     """Pair rows of equal ``key`` whose later time is 0 to ``hours`` hours after the earlier one.
 

@@ -29,7 +29,9 @@ def with_position(rows: DataFrame, key: str | None, order: Sequence[str]) -> Dat
     def number(part: DataFrame) -> DataFrame:
         return _with_neighbours(part, keys, order, "0").select(*rows.columns, "position")
 
-    return _by_group_size(rows, key, order, number) if key else number(_sliced(rows, order))
+    if key:
+        return _by_group_size(rows, key, order, number)
+    return number(_sliced(rows, order, rows.count()))
 
 
 def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
@@ -68,13 +70,14 @@ def _by_group_size(
     if not hot:
         return walk(rows)
     is_hot = is_one_of(key, hot)
-    return walk(rows.where(~is_hot)).unionByName(walk(_sliced(rows.where(is_hot), [key, *order])))
+    slices = _sliced(rows.where(is_hot), [key, *order], sum(hot.values()))
+    return walk(rows.where(~is_hot)).unionByName(walk(slices))
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Number consecutive ranges of rows. Ranges vary between runs, so the result is stored."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(cores, math.ceil(rows.count() / ROWS_PER_SLICE)))
+    slices = min(MAX_SLICES, max(cores, math.ceil(count / ROWS_PER_SLICE)))
     ranged = rows.repartitionByRange(slices, *order)
     return cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
 

@@ -1,4 +1,4 @@
-"""Decoding raw order lines while keeping track of what was wrong with them."""
+"""Strict reading of raw JSON lines. Run it with ``VARIANT_SETTINGS``; each line is parsed once."""
 
 from __future__ import annotations
 
@@ -9,35 +9,36 @@ from tallybrook.functions.order_json import (
     ORDER_COLUMNS,
     is_blank,
     json_type,
-    parse_fields,
-    parse_order,
+    parse_object,
+    typed_value,
 )
 
 
 def checked_orders(lines: DataFrame) -> DataFrame:
-    """Add the four order fields and a ``verdict`` to raw lines, parsing each ``value`` once.
+    """Add the four order fields and a ``verdict`` on the column ``value``.
 
     The verdict is ``blank``, ``broken``, the name of the first unreadable field, or ``valid``.
     """
-    parsed = lines.withColumns({"blank": is_blank("value"), "parsed": parse_order("value")})
-    status = "parsed.line.order_status"
-    fields = {name: f"parsed.line.{name}" for name in ORDER_COLUMNS}
-    fields["order_status"] = f"if(schema_of_variant({status}) = 'STRING', string({status}), NULL)"
-    decoded = parsed.selectExpr(
-        *lines.columns,
-        "blank",
-        "parsed.whole IS NULL OR parsed.line IS NULL AS broken",
-        *(f"if(parsed.whole, {field}, NULL) AS {name}" for name, field in fields.items()),
-    )
-    unreadable = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in ORDER_COLUMNS)
-    verdict = f"CASE WHEN blank THEN 'blank' WHEN broken THEN 'broken' {unreadable} ELSE 'valid' END"
-    return decoded.selectExpr(*lines.columns, *ORDER_COLUMNS, f"{verdict} AS verdict")
+    shape = ", ".join(f"{name}: variant" for name in ORDER_COLUMNS)
+    fields = {name: typed_value(f"document.{name}", kind) for name, kind in ORDER_COLUMNS.items()}
+    verdict = F.when(is_blank("value"), "blank").when(F.isnull("document"), "broken")
+    for name in fields:
+        verdict = verdict.when(F.isnull(name), name)
+    decoded = _with_document(lines, f"struct<{shape}>").withColumns(fields)
+    return decoded.withColumn("verdict", verdict.otherwise("valid")).drop("document")
 
 
 def top_level_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """One row of ``field_name`` and ``json_type`` per field of each well-formed JSON object."""
     return (
-        lines.select(*keep, parse_fields("value").alias("parsed"))
-        .select(*keep, F.expr("explode(if(parsed.whole, parsed.line, NULL)) AS (field_name, field)"))
+        _with_document(lines, "map<string, variant>")
+        .selectExpr(*keep, "explode_outer(document) AS (field_name, field)")
+        # A plain explode would make Spark add a filter below it that parses every line again.
+        .where("field_name IS NOT NULL")
         .select(*keep, "field_name", json_type("field").alias("json_type"))
     )
+
+
+def _with_document(lines: DataFrame, shape: str) -> DataFrame:
+    parsed = lines.withColumn("parsed", parse_object("value", shape))
+    return parsed.selectExpr(*lines.columns, "if(parsed.whole, parsed.line, NULL) AS document")

@@ -36,6 +36,7 @@ class HourlyStatusCounts(Job):
 
     feed = _STATUS_EVENTS
     output_mode = "update"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = KeyedTable(
@@ -68,6 +69,7 @@ class ClosedHourlyCounts(Job):
     delay: str = "1 hour"
 
     feed = _STATUS_EVENTS
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = FileTable(self.spark, self.paths.output, _HOURLY_SCHEMA)
@@ -101,6 +103,7 @@ class DailyStatusUpdates(Job):
 
     feed = _STATUS_EVENTS
     output_mode = "update"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = BatchLog(
@@ -142,6 +145,7 @@ class DailyRollup(Job):
     delay: str = "1 hour"
 
     feed = _STATUS_EVENTS
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = FileTable(
@@ -181,6 +185,7 @@ class HourlyVolume(Job):
 
     feed = _STATUS_EVENTS
     output_mode = "update"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = KeyedTable(

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.functions.order_json import ORDER_COLUMNS
+from tallybrook.functions.order_json import ORDER_COLUMNS, VARIANT_SETTINGS
 from tallybrook.operators.fingerprints import copied_files
+from tallybrook.operators.joins import lookup
 from tallybrook.operators.validation import checked_orders, top_level_fields
 from tallybrook.plans.shared_sql import DECODED_ORDERS
 from tallybrook.sinks.tables import AppendTable, KeyedTable
-from tallybrook.sources.feeds import JSON_ORDERS, ORDER_LINES
+from tallybrook.sources.feeds import JSON_ORDERS, ORDER_LINES, decode_orders
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.job import Job, cached
 from tallybrook.streaming.replay import drained, replayed
@@ -23,6 +24,7 @@ class OrderValidation(Job):
     """
 
     feed = ORDER_LINES
+    required_settings = VARIANT_SETTINGS
 
     def open_tables(self) -> None:
         self.clean = AppendTable(
@@ -35,7 +37,8 @@ class OrderValidation(Job):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return checked_orders(rows)
+        # Only bad lines need their text, which keeps the cached batch small.
+        return checked_orders(rows).withColumn("value", F.expr("if(verdict = 'valid', NULL, value)"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
@@ -78,6 +81,7 @@ class FeedQuality(Job):
     """Count per batch the order lines that were blank, broken or lacked a readable field."""
 
     feed = ORDER_LINES.only("batch_no", "value")
+    required_settings = VARIANT_SETTINGS
 
     def open_tables(self) -> None:
         figures = ", ".join(f"{name} bigint" for name in QUALITY_FIGURES)
@@ -116,7 +120,7 @@ class SchemaDrift(Job):
 
     feed = ORDER_LINES.only("batch_no", "value")
     output_mode = "update"
-    required_settings = {"spark.sql.variant.allowDuplicateKeys": "true"}
+    required_settings = VARIANT_SETTINGS
 
     def open_tables(self) -> None:
         self.table = KeyedTable(
@@ -206,3 +210,24 @@ SELECT file_id, batch_no,
     len(content) AS lines
 FROM files QUALIFY file_id != original_file_id
 """
+
+
+def resent_file_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status: the running count, the part of it that resent files caused, and the rest."""
+    lines = read_table(spark, data_dir, "order_json")
+    copies = copied_files(lines).select("file_id", "original_file_id")
+    return (
+        lookup(decode_orders(lines, "file_id"), copies, "file_id", "left")
+        .groupBy("order_status")
+        .agg(F.expr("count(*) AS total"), F.expr("count(original_file_id) AS from_resent_files"))
+        .selectExpr("*", "total - from_resent_files AS corrected_total")
+    )
+
+
+RESENT_FILE_INFLATION_SQL = f"""
+WITH {DECODED_ORDERS}, copies AS ({RESENT_FILES_SQL})
+SELECT order_status, count(*) AS total,
+    count(*) FILTER (file_id IN (SELECT file_id FROM copies)) AS from_resent_files,
+    count(*) FILTER (file_id NOT IN (SELECT file_id FROM copies)) AS corrected_total
+FROM decoded GROUP BY order_status
+"""

@@ -88,6 +88,7 @@ class RepairableHourlyCounts(Job):
     delay_minutes: int = 60
 
     feed = ORDER_RECORDS.only("order_status", "status_time")
+    few_keys = True
 
     def open_tables(self) -> None:
         keys = ["window_start", "order_status"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -295,7 +296,7 @@ class PaymentMatches(Job):
             waited = seconds_between("pending_at", "completed_at")
             self.table.write(pairs.withColumn("wait_seconds", waited), batch_id)
 
-    def _pairs(self, requests: DataFrame, completions: DataFrame, hot: list[int]) -> DataFrame:
+    def _pairs(self, requests: DataFrame, completions: DataFrame, hot: Collection) -> DataFrame:
         def side(events: DataFrame, status: str, time: str) -> DataFrame:
             chosen = events.where(f"order_status = '{status}'")
             return chosen.selectExpr("order_id", f"status_time AS {time}")

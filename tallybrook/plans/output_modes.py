@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybrook.operators.counting import count_by, run_sql
+from tallybrook.functions.text import space_separated
+from tallybrook.operators.counting import count_by, run_sql, words
 from tallybrook.operators.windows import watermarked_counts, with_window_bounds
-from tallybrook.plans.shared_sql import DECODED_ORDERS
+from tallybrook.plans.shared_sql import DECODED_ORDERS, WORDS
 from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.files import FileTable
 from tallybrook.sources.feeds import JSON_ORDERS, ORDER_RECORDS, Feed
@@ -39,6 +40,8 @@ class StatusCounts(Job):
     output_mode: str = "complete"
     feed: Feed = JSON_ORDERS
 
+    few_keys = True
+
     def open_tables(self) -> None:
         self.table = BatchLog(self.spark, self.paths.output, "order_status string, total bigint")
 
@@ -127,6 +130,7 @@ class OutputModeTrial(Job):
     output_mode: str
 
     feed = ORDER_RECORDS.only("order_id", "order_status", "status_time")
+    few_keys = True
 
     def open_tables(self) -> None:
         schema = self.transform(small_frame(self.spark, self.feed.schema)).schema.toNullable()
@@ -166,3 +170,30 @@ def output_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                 verdicts.append((kind, sink, mode, False, str(refusal).splitlines()[0]))
     schema = "query_kind string, sink string, output_mode string, accepted boolean, reason string"
     return small_frame(spark, schema, verdicts)
+
+
+def output_mode_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a word count would write per batch in update mode and in complete mode.
+
+    It is worked out from one scan, without running either. Batches without words give no row.
+    """
+    lines = read_table(spark, data_dir, "text_lines")
+    per_batch = (
+        words(lines, space_separated, "batch_no")
+        .distinct()
+        .selectExpr("batch_no", "batch_no = min(batch_no) OVER (PARTITION BY word) AS is_new")
+        .groupBy("batch_no")
+        .agg(F.expr("count(*) AS update_rows"), F.expr("count_if(is_new) AS new_words"))
+    )
+    # This window has no partitions, but sees just one row per batch.
+    vocabulary = "sum(new_words) OVER (ORDER BY batch_no) AS complete_rows"
+    return per_batch.selectExpr("batch_no", "update_rows", vocabulary)
+
+
+WRITE_VOLUME_SQL = f"""
+WITH {WORDS}
+SELECT b.batch_no, count(DISTINCT word) FILTER (w.batch_no = b.batch_no) AS update_rows,
+    count(DISTINCT word) AS complete_rows
+FROM (SELECT DISTINCT batch_no FROM words) b JOIN words w ON w.batch_no <= b.batch_no
+GROUP BY b.batch_no
+"""

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallybrook.functions.order_json import ORDER_COLUMNS
 from tallybrook.operators.counting import count_by
 from tallybrook.operators.joins import rows_not_stored
+from tallybrook.plans.stored_counts import CustomerCounts
 from tallybrook.sinks.batch_log import SEED_BATCH_ID, BatchLog
 from tallybrook.sinks.tables import AppendTable, SnapshotTable
 from tallybrook.sources.feeds import ORDER_RECORDS
-from tallybrook.sources.tables import read_table, small_frame
+from tallybrook.sources.tables import read_table, small_frame, table_path
 from tallybrook.streaming.job import Job
-from tallybrook.streaming.replay import Replay
+from tallybrook.streaming.replay import Replay, job_over_table
 
 
 def count_statuses(records: DataFrame, *within: str) -> DataFrame:
@@ -29,6 +30,7 @@ class RecordStatusCounts(Job):
 
     feed = ORDER_RECORDS.only("order_status")
     output_mode = "complete"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = BatchLog(self.spark, self.paths.output, "order_status string, total bigint")
@@ -82,6 +84,7 @@ class DateCounts(Job):
 
     feed = ORDER_RECORDS.only("order_date")
     output_mode = "update"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = BatchLog(self.spark, self.paths.output, "order_date date, total bigint")
@@ -163,6 +166,45 @@ GROUP BY b.batch_no, order_status
 """
 
 
+def audit_customer_state(job: CustomerCounts) -> DataFrame:
+    """Per status, compare the counts in a stopped job's checkpoint with those in its table.
+
+    A restart continues from the checkpoint, so any difference would spread into the table.
+    """
+    counts = job.result().selectExpr(*job.table.keys, "total AS stored", "0L AS held")
+    if job.table.has_batches():
+        state = job.spark.read.load(job.paths.checkpoint, "statestore")
+        held = state.selectExpr("key.*", "0L AS stored", "value.count AS held")
+        counts = counts.unionByName(held)
+    return (
+        counts.groupBy(*job.table.keys)
+        .agg(F.expr("sum(stored) AS stored"), F.expr("sum(held) AS held"))
+        .groupBy("order_status")
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.expr("sum(stored) AS table_total"),
+            F.expr("sum(held) AS checkpoint_total"),
+            F.expr("count_if(stored != held) AS differing_customers"),
+        )
+    )
+
+
+def checkpoint_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the checkpoint of the count per customer holds what the job has published."""
+    job = job_over_table(CustomerCounts, spark, table_path(data_dir, "order_records"))
+    job.catch_up()
+    return audit_customer_state(job)
+
+
+STATE_AUDIT_SQL = """
+WITH counts AS (
+    SELECT order_status, order_customer_id, count(*) AS total FROM order_records GROUP BY ALL)
+SELECT order_status, count(*) AS customers, CAST(sum(total) AS BIGINT) AS table_total,
+    table_total AS checkpoint_total, CAST(0 AS BIGINT) AS differing_customers
+FROM counts GROUP BY order_status
+"""
+
+
 class CompletedRecords(Job):
     """Store each COMPLETE record once, even if the checkpoint is lost and all is read again.
 

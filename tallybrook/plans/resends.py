@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.order_json import ORDER_COLUMNS
-from tallybrook.operators.dedup import IS_NEW, first_sightings, with_batch_time
-from tallybrook.operators.joins import rows_with_keys
+from tallybrook.operators.dedup import CHAINING_SETTINGS, IS_NEW, first_sightings, with_batch_time
 from tallybrook.operators.windows import EVENT_CLOCK, with_watermark
 from tallybrook.plans.shared_sql import CLOCKED_RECORDS, DECODED_ORDERS
 from tallybrook.sinks.batch_log import BatchLog
@@ -175,25 +174,22 @@ class TopCustomers(Job):
 
     feed = ORDER_RECORDS.only("order_id", "order_customer_id", "order_status")
     output_mode = "update"
+    required_settings = CHAINING_SETTINGS
 
     def open_tables(self) -> None:
-        schema = "order_customer_id bigint, completed_orders bigint"
-        self.totals = KeyedTable(
-            self.spark, self.output_path("totals"), schema, ["order_customer_id"], merge="sum"
-        )
-        self.table = BatchLog(self.spark, self.output_path("ranking"), f"place int, {schema}")
+        schema = "place int, order_customer_id bigint, completed_orders bigint"
+        self.table = BatchLog(self.spark, self.paths.output, schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         keys = ["order_customer_id", "order_id"]
-        return first_sightings(rows.where("order_status = 'COMPLETE'").dropna(subset=keys), keys)
+        orders = first_sightings(rows.where("order_status = 'COMPLETE'").dropna(subset=keys), keys)
+        return orders.groupBy("order_customer_id").agg(F.expr("count(*) AS completed_orders"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        gains = rows.groupBy("order_customer_id").agg(F.expr("count(*) AS completed_orders"))
-        self.totals.write(gains, batch_id)
-        leaders = self.table.read_last_batch(batch_id - 1).drop("place")
-        contenders = self.totals.log.read_batch(batch_id).unionByName(leaders)
         top = (
-            self.totals.read_keys(contenders, as_of=batch_id)
+            rows.unionByName(self.table.read_last_batch(batch_id - 1).drop("place"))
+            .groupBy("order_customer_id")
+            .agg(F.expr("max(completed_orders) AS completed_orders"))
             .orderBy(F.desc("completed_orders"), "order_customer_id")
             .limit(self.places)
         )
@@ -246,28 +242,27 @@ class DailyCompleted(Job):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        # With the batch's time in their key, rejected records are new in every batch.
+        """New rows of three kinds: ``rejected``, ``clean``, and ``buyer`` for a date and customer.
+
+        With the batch's time in their key, rejected records are new in every batch.
+        """
         incomplete = " OR ".join(f"{name} IS NULL" for name in ORDER_COLUMNS)
-        judged = rows.selectExpr("*", f"if({incomplete}, current_timestamp(), NULL) AS rejected_at")
-        return first_sightings(judged, judged.columns, "count(*) AS copies")
+        kinds = f"""CASE WHEN {incomplete} THEN array('rejected')
+            WHEN order_status = 'COMPLETE' THEN array('clean', 'buyer') ELSE array('clean') END"""
+        keys = rows.selectExpr("*", f"explode({kinds}) AS kind").selectExpr(
+            "* EXCEPT (order_id)",
+            "if(kind = 'buyer', NULL, order_id) AS order_id",
+            "if(kind = 'rejected', current_timestamp(), NULL) AS rejected_at",
+        )
+        return first_sightings(keys, keys.columns, "count(*) AS copies")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        gains = rows.where("kind != 'rejected' AND order_status = 'COMPLETE'").groupBy("order_date")
+        counts = ("count_if(kind = 'clean') AS completed", "count_if(kind = 'buyer') AS customers")
         with cached(rows):
-            self.clean.write(rows.where("rejected_at IS NULL"), batch_id)
-            self.rejected.write(rows.where("rejected_at IS NOT NULL"), batch_id)
-        self.table.write(self._daily_gains(batch_id), batch_id)
-
-    def _daily_gains(self, batch_id: int) -> DataFrame:
-        is_complete = "order_status = 'COMPLETE'"
-        new = self.clean.log.read_batch(batch_id).where(is_complete)
-        so_far = self.clean.log.read(batch_id).where(is_complete)
-        return (
-            rows_with_keys(so_far, new.select("order_date").distinct(), "order_date")
-            .groupBy("order_date", "order_customer_id")
-            .agg(F.expr(f"count_if(batch_id = {batch_id}) AS added"), F.expr("count(*) AS total"))
-            .groupBy("order_date")
-            .agg(F.expr("sum(added) AS completed"), F.expr("count_if(added = total) AS customers"))
-        )
+            self.rejected.write(rows.where("kind = 'rejected'"), batch_id)
+            self.clean.write(rows.where("kind = 'clean'"), batch_id)
+            self.table.write(gains.agg(*map(F.expr, counts)), batch_id)
 
 
 def raw_to_daily_completed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ class StatusTable(Job):
 
     feed = ORDER_RECORDS.only("order_status")
     output_mode = "complete"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = SnapshotTable(
@@ -87,6 +88,7 @@ class BackfilledCounts(Job):
 
     feed = ORDER_RECORDS.only("order_date", "order_status")
     output_mode = "update"
+    few_keys = True
 
     def open_tables(self) -> None:
         self.table = KeyedTable(

@@ -27,7 +27,9 @@ from tallybrook.storage import FileSystem
 # The id under which a table's starting content is stored; a stream counts its batches from 0.
 SEED_BATCH_ID = -1
 
+# Compacted files have the target size, or down to the minimum if that keeps more cores busy.
 TARGET_FILE_BYTES = 128 << 20
+MIN_FILE_BYTES = 8 << 20
 
 # Every so many batches a log is compacted, if it has grown by this share since the last time.
 # That ties the cost of rewriting to the amount of new data.
@@ -178,13 +180,16 @@ class BatchLog:
         if not version.batches:
             return
         folders = filter(None, [version.compacted, *version.batches.values()])
-        files = max(1, math.ceil(sum(map(self._files.size, folders)) / TARGET_FILE_BYTES))
+        size = sum(map(self._files.size, folders))
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+        files = max(1, busy_cores, math.ceil(size / TARGET_FILE_BYTES))
         rows = self._read_version(version)
-        if self.sort_by:
-            rows = rows.repartitionByRange(files, *self.sort_by)
         if fold:
             rows = fold(rows)
-        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows.coalesce(files)
+        if self.sort_by:
+            rows = rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(*self.sort_by)
+        else:
+            rows = rows.coalesce(files)
         self._compacted.publish(rows.to(self._entry_schema), max(version.batches), self.file_format)
 
     def tidy(self, before: int, fold: Fold | None = None) -> None:

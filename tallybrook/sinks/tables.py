@@ -115,10 +115,6 @@ class KeyedTable(LoggedTable):
         """The log's unmerged entries whose first key column occurs in ``wanted``."""
         return rows_with_keys(self.log.read(as_of), wanted, self.keys[0])
 
-    def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose first key column occurs in ``wanted``; no other row is merged."""
-        return self._fold(self.entries_for(wanted, as_of)).to(self.log.schema)
-
     def compact(self, keep_batches: int = 1) -> None:
         """Leave one entry per key for all batches but the last few, which stay as they are."""
         batch_ids = self.log.batch_ids()
@@ -127,7 +123,8 @@ class KeyedTable(LoggedTable):
 
     def _fold(self, entries: DataFrame) -> DataFrame:
         merged = map(F.expr, [*self._merged, "max(batch_id) AS batch_id"])
-        return self._kept(entries.groupBy(*self.keys).agg(*merged))
+        # A file holds each key once, so aggregating before the shuffle would only add a sort.
+        return self._kept(entries.repartition(*self.keys).groupBy(*self.keys).agg(*merged))
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.keep) if self.keep else rows

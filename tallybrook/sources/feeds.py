@@ -7,8 +7,9 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybrook.functions.order_json import JSON_OPTIONS, ORDER_COLUMNS
+from tallybrook.functions.order_json import JSON_OPTIONS, ORDER_COLUMNS, is_blank
 from tallybrook.storage import FileSystem
 
 # By default Spark ignores files a week older than the newest one and forgets their names. That
@@ -107,3 +108,9 @@ SENT_LINES = Feed(
     "parquet",
     {"sender_id": "bigint", "batch_no": "int", "sent_at": "timestamp_ntz", "value": "string"},
 )
+
+
+def decode_orders(lines: DataFrame, *keep: str) -> DataFrame:
+    """Decode the column ``value`` as ``JSON_ORDERS`` decodes files: a row per non-blank line."""
+    order = F.from_json("value", JSON_ORDERS.schema, JSON_OPTIONS).alias("decoded")
+    return lines.where(~is_blank("value")).select(*keep, order).select(*keep, "decoded.*")

@@ -42,6 +42,7 @@ class Job(ABC):
 
     A subclass names its ``feed`` and ``output_mode``, sets ``self.table`` in ``open_tables`` and
     states its query in ``transform``. One that keeps several tables overrides ``write_batch``.
+    ``few_keys`` says that its state does not grow with the volume, as with statuses or hours.
 
     ``state_partitions`` counts at the first start only, because the checkpoint then fixes it.
     Without it the session's ``spark.sql.shuffle.partitions`` applies.
@@ -56,6 +57,7 @@ class Job(ABC):
 
     feed: ClassVar[Feed]
     output_mode: ClassVar[str] = "append"
+    few_keys: ClassVar[bool] = False
     required_settings: ClassVar[Mapping[str, str]] = {}
 
     def __post_init__(self) -> None:

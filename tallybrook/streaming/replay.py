@@ -40,7 +40,7 @@ class Replay:
         self._inbox = self._files.new_folder(self.workspace, "inbox-")
         self.paths = _paths_in(self.workspace, f"{self._inbox}/*")
         self.batch_numbers = self._stage(recording, feed)
-        self._state_partitions = state_partitions_for(self.spark, self._files.size(self._staged))
+        self._bytes = self._files.size(self._staged)
         self._waiting = deque(self.batch_numbers)
         self._batch_no_by_id: dict[int, int] = {}
 
@@ -58,7 +58,8 @@ class Replay:
 
     def job(self, job_type: type[J], **options: object) -> J:
         """A job that watches this replay's folder."""
-        return job_type(self.spark, self.paths, state_partitions=self._state_partitions, **options)
+        partitions = state_partitions_for(self.spark, self._bytes, job_type.few_keys)
+        return job_type(self.spark, self.paths, state_partitions=partitions, **options)
 
     def deliver(self, batches: int = 1) -> None:
         """Put the next batches into the watched folder, whether or not a job is running."""
@@ -125,11 +126,11 @@ def replayed(job_type: type[Job], recording: DataFrame, **options: object) -> Da
 
 def job_over_table(job_type: type[J], spark: SparkSession, path: str, **options: object) -> J:
     """A job that streams the files of the table at ``path``, sized for that table."""
-    root = shared_folder(spark)
+    root, size = shared_folder(spark), FileSystem(spark, path).size(path)
     return job_type(
         spark,
         _paths_in(FileSystem(spark, root).new_folder(root, "drain-"), path),
-        state_partitions=state_partitions_for(spark, FileSystem(spark, path).size(path)),
+        state_partitions=state_partitions_for(spark, size, job_type.few_keys),
         max_bytes_per_batch=DRAIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         **options,
     )

@@ -13,10 +13,12 @@ from tallybrook.storage import FileSystem
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
+# State lives on disk rather than on the heap, and a batch uploads only what it changed. Counting
+# the keys in it would cost a lookup for every write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On ``file:`` paths the default manager starts several shell processes for every rename.
@@ -28,6 +30,7 @@ POSIX_DEFAULTS = {
 
 INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
 MAX_STATE_PARTITIONS_PER_CORE = 4
+CORES_PER_PARTITION_OF_FEW_KEYS = 16
 
 _SESSION_LOCK = threading.RLock()
 
@@ -40,13 +43,16 @@ def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
-def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+def state_partitions_for(spark: SparkSession, input_bytes: int, few_keys: bool) -> int:
     """A partition count for a stream over input of known size.
 
     Stateful streams run without adaptive execution and pay for every partition in every batch,
     so the count starts at one per core and grows with the input only up to a few per core.
+    With ``few_keys`` hardly anything is left to shuffle, and far fewer will do.
     """
     cores = spark.sparkContext.defaultParallelism
+    if few_keys:
+        return max(2, cores // CORES_PER_PARTITION_OF_FEW_KEYS)
     wanted = math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(cores, min(wanted, max(configured, MAX_STATE_PARTITIONS_PER_CORE * cores)))

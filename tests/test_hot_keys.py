@@ -13,7 +13,7 @@ from itertools import groupby
 import pytest
 
 from tallybrook.operators import joins, sequences
-from tallybrook.plans import feed_quality, maintenance, order_lifecycle, order_state, resends
+from tallybrook.plans import feed_quality, maintenance, order_lifecycle, order_state
 from tallybrook.sources.tables import small_frame
 from tests.support import assert_same_table, bag, duck, plan_of, side_by_side
 from tests.test_queries_match_sql import EXPECTED
@@ -51,7 +51,7 @@ def groups_of(events):
 
 
 def test_the_largest_keys_are_found(frame):
-    assert joins.hot_keys(frame, "key", above=50) == [1, 2]
+    assert joins.hot_keys(frame, "key", above=50) == {1: 120, 2: 90}
 
 
 def test_positions_within_keys(frame, events):
@@ -122,14 +122,13 @@ def results(request, spark, data_dirs):
     "query",
     [
         feed_quality.resent_file_detection,
+        feed_quality.resent_file_inflation,
         maintenance.backlog_catch_up,
         order_lifecycle.order_status_history,
         order_lifecycle.pending_to_complete_matches,
         order_lifecycle.status_transition_counts,
         order_lifecycle.unpaid_order_alerts,
         order_state.order_change_feed,
-        resends.raw_to_daily_completed,
-        resends.top_customers_by_batch,
     ],
 )
 def test_queries_match_sql_on_their_large_scale_paths(request, results, data_dirs, query):

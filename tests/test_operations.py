@@ -31,7 +31,9 @@ def test_validation_is_stricter_than_decoding(spark):
         f"{line}{line}": "broken",
         f"[{line}]": "broken",
         line.replace('"', "'"): "broken",
+        line.replace('"CLOSED"', "{x}"): "broken",
         line.replace('"CLOSED"', "7"): "order_status",
+        line.replace("2025-03-04", "2025-3-4"): "order_date",
     }
 
     checked = checked_orders(small_frame(spark, "value string", zip(verdicts)))

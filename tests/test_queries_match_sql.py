@@ -33,6 +33,7 @@ EXPECTED = {
     feed_quality.schema_drift_report: feed_quality.SCHEMA_DRIFT_SQL,
     feed_quality.file_ingest_audit: feed_quality.FILE_AUDIT_SQL,
     feed_quality.resent_file_detection: feed_quality.RESENT_FILES_SQL,
+    feed_quality.resent_file_inflation: feed_quality.RESENT_FILE_INFLATION_SQL,
     ingest.completed_orders_to_csv: ingest.COMPLETED_ORDERS_SQL,
     ingest.orders_json_to_parquet: ingest.TYPED_ORDERS_SQL,
     ingest.sql_view_append_log: ingest.PENDING_RECORDS_SQL,
@@ -55,9 +56,11 @@ EXPECTED = {
     output_modes.status_counts_complete: output_modes.STATUS_COUNTS_COMPLETE_SQL,
     output_modes.status_counts_update: output_modes.STATUS_COUNTS_UPDATE_SQL,
     output_modes.watch_folder_live: output_modes.FINAL_STATUS_COUNTS_SQL,
+    output_modes.output_mode_write_volume: output_modes.WRITE_VOLUME_SQL,
     recovery.status_counts_resume: recovery.RESUMED_COUNTS_SQL,
     recovery.crash_replay_date_counts: recovery.DATE_COUNT_LOG_SQL,
     recovery.stream_batch_reconciliation: recovery.RECONCILIATION_SQL,
+    recovery.checkpoint_state_audit: recovery.STATE_AUDIT_SQL,
     recovery.rebuild_after_checkpoint_loss: recovery.COMPLETED_RECORDS_SQL,
     resends.dedup_order_records: resends.DISTINCT_RECORDS_SQL,
     resends.first_record_per_order: resends.FIRST_RECORDS_SQL,
