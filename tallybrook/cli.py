@@ -1,4 +1,4 @@
-"""The command line: run a job on any folders, read its result, or run a query on recorded tables."""
+"""Run a job on any folders, read its result, or run a query over recorded tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,17 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    _present(_job(spark, args, JobPaths("", args.output, "")).result(), args)
+    _present(_stored_job(spark, args).result(), args)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    _present(_stored_job(spark, args).repair(), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _stored_job(spark, args)
+    job.compact()
+    print(*job.table.superseded(), sep="\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +90,11 @@ def _job(spark: SparkSession, args: argparse.Namespace, paths: JobPaths) -> Job:
     return args.target(spark, paths, **options)
 
 
+def _stored_job(spark: SparkSession, args: argparse.Namespace) -> Job:
+    """A job that is not started, and so needs neither input nor checkpoint."""
+    return _job(spark, args, JobPaths("", args.output, ""))
+
+
 def _trigger(args: argparse.Namespace) -> dict[str, str | bool]:
     return {"availableNow": True} if args.once else {"processingTime": args.interval}
 
@@ -115,20 +130,33 @@ def _parser() -> argparse.ArgumentParser:
 
     for choice in command(_run, "run or resume a job", jobs()):
         _add_stream_options(choice)
-        choice.add_argument("--output", required=True, help="the job's own output folder")
+        _add_output_option(choice)
         if hasattr(choice.get_default("target"), "seed"):
             choice.add_argument("--seed", help="Parquet table of what came before the stream")
     for choice in command(_preview, "print what a job's stream emits, storing nothing", jobs()):
         _add_stream_options(choice)
     for choice in command(_show, "read a job's stored result", jobs()):
-        choice.add_argument("--output", required=True, help="the folder that the job writes")
+        _add_output_option(choice)
         _add_result_options(choice)
+    for choice in command(_repair, "merge late records into a result", _jobs_with("repair")):
+        _add_output_option(choice)
+        _add_result_options(choice)
+    for choice in command(_compact, "merge small files, list the old ones", _jobs_with("compact")):
+        _add_output_option(choice)
     for choice in command(_query, "run a query over recorded tables", queries()):
         choice.add_argument("--data", required=True, help="the folder of the Parquet tables")
         _add_result_options(choice)
     return parser
 
 
+def _jobs_with(method: str) -> dict[str, type[Job]]:
+    return {name: job_type for name, job_type in jobs().items() if hasattr(job_type, method)}
+
+
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the job's own output folder")
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder to watch, or socket://host:port")
     parser.add_argument("--checkpoint", required=True, help="the job's own checkpoint folder")

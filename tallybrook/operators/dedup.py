@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # In update mode, over rows from ``with_batch_time``: whether the running batch is the key's first.
 IS_NEW = "min(batch_time) = max(batch_time) AS is_new"
 
-# Lets an aggregation follow ``first_sightings``. Spark refuses that by default, since an update-mode
-# aggregation may emit a key again or behind the watermark. This one emits each key just once, so
-# without a watermark the result is exact.
+# Lets an aggregation follow ``first_sightings``. Spark refuses that by default, since in update
+# mode the first one may emit a key again, or behind the watermark. This one emits each key just
+# once, so without a watermark the result is exact.
 CHAINING_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 

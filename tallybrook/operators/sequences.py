@@ -79,7 +79,9 @@ def _sliced(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(cores, math.ceil(count / ROWS_PER_SLICE)))
     ranged = rows.repartitionByRange(slices, *order)
-    return cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    numbered = cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    # One task per slice. A hash shuffle could put several together, and so could coalescing.
+    return numbered.repartitionById(slices, _SLICE)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

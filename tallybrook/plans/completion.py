@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.dedup import IS_NEW, first_sightings, with_batch_time
-from tallybrook.operators.joins import rows_not_stored
+from tallybrook.operators.dedup import IS_NEW, with_batch_time
 from tallybrook.operators.markov import reach_probabilities
 from tallybrook.operators.rates import Prior, fit_prior, with_probability
 from tallybrook.plans.order_lifecycle import status_versions
@@ -15,7 +14,7 @@ from tallybrook.sinks.batch_log import SEED_BATCH_ID
 from tallybrook.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallybrook.sources.feeds import ORDER_RECORDS
 from tallybrook.sources.tables import highest_batches, read_table, small_frame
-from tallybrook.streaming.job import Job, cached
+from tallybrook.streaming.job import Job
 from tallybrook.streaming.replay import Replay, replayed
 
 _FEED = ORDER_RECORDS.only("record_id", "batch_no", "order_id", "order_customer_id", "order_status")
@@ -72,30 +71,30 @@ class CompletionScoring(Job):
     """Score new unpaid orders as they arrive, with a model that ``seed`` trained beforehand."""
 
     feed = _FEED
-    output_mode = "update"
 
     def open_tables(self) -> None:
         self.model = CompletionModel(self.spark, self.output_path("model"))
-        self.past_orders = SnapshotTable(self.spark, self.output_path("past"), "order_id bigint")
-        self.arrivals = SnapshotTable(self.spark, self.output_path("arrivals"), _ORDERS)
+        self.orders = AppendTable(
+            self.spark, self.output_path("orders"), f"{_ORDERS}, completed boolean", ["order_id"]
+        )
         self.table = AppendTable(self.spark, self.output_path("scores"), _SCORES)
 
     def seed(self, history: DataFrame) -> None:
-        """Train on the records from before the stream and store the model. Only the first call counts."""
-        completed = F.expr("bool_or(order_status <=> 'COMPLETE') AS completed")
-        grouped = history.where("order_id IS NOT NULL").groupBy("order_id")
-        with cached(grouped.agg(F.expr(_FIRST_RECORD), completed)) as orders:
-            self.past_orders.write(orders, SEED_BATCH_ID)
-            self.model.learn(orders.selectExpr("*", "true AS is_new"), SEED_BATCH_ID)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        orders = first_sightings(rows.where("order_id IS NOT NULL"), ["order_id"], _FIRST_RECORD)
-        return orders.where(_STARTS_UNPAID)
+        """Train on the records from before the stream. Only the first call counts."""
+        orders = self._add_orders(history, SEED_BATCH_ID)
+        self.model.learn(orders.selectExpr("*", "true AS is_new"), SEED_BATCH_ID)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.arrivals.write(rows, batch_id)
-        new = rows_not_stored(self.arrivals.read(batch_id), self.past_orders.read(), "order_id")
-        self.table.write(self.model.score(new), batch_id)
+        self.table.write(self.model.score(self._add_orders(rows, batch_id)), batch_id)
+
+    def _add_orders(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the orders that begin in ``records``."""
+        completed = F.expr("bool_or(order_status <=> 'COMPLETE') AS completed")
+        grouped = records.where("order_id IS NOT NULL").groupBy("order_id")
+        orders = grouped.agg(F.expr(_FIRST_RECORD), completed)
+        known = self.orders.earlier_entries(batch_id, records, "order_id")
+        self.orders.write(orders.join(known, "order_id", "left_anti"), batch_id)
+        return self.orders.log.read_batch(batch_id)
 
 
 def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +122,8 @@ class OnlineCompletionScoring(Job):
 
     def open_tables(self) -> None:
         self.model = CompletionModel(self.spark, self.output_path("model"))
-        self.arrivals = SnapshotTable(
-            self.spark, self.output_path("arrivals"), f"{_ORDERS}, is_new boolean, completed boolean"
-        )
+        arrivals = f"{_ORDERS}, is_new boolean, completed boolean"
+        self.arrivals = SnapshotTable(self.spark, self.output_path("arrivals"), arrivals)
         self.table = AppendTable(self.spark, self.output_path("scores"), f"batch_no int, {_SCORES}")
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallybrook.operators.sketches import (
 )
 from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.tables import KeyedTable, SnapshotTable
-from tallybrook.sources.feeds import ORDER_RECORDS, SENT_LINES, TEXT_FILES, Feed
+from tallybrook.sources.feeds import LINE_VALUES, ORDER_RECORDS, TEXT_FILES, Feed
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.job import Job
 from tallybrook.streaming.replay import drained, replayed
@@ -91,7 +91,7 @@ class VocabularyGrowth(Job):
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size that a word count's state would have after each batch."""
     lines = read_table(spark, data_dir, "text_lines")
-    return replayed(VocabularyGrowth, lines, feed=SENT_LINES.only("value"))
+    return replayed(VocabularyGrowth, lines, feed=LINE_VALUES)
 
 
 @dataclass(kw_only=True)
@@ -103,7 +103,7 @@ class FrequentWords(Job):
     """
 
     min_share: float = 0.002
-    max_error: float = 0.0002
+    max_error: float = 0.0005
     feed: Feed = TEXT_FILES
 
     def open_tables(self) -> None:
@@ -133,7 +133,7 @@ class FrequentWords(Job):
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up 0.2% of the line stream or more, with estimated counts."""
     lines = read_table(spark, data_dir, "text_lines")
-    return replayed(FrequentWords, lines, feed=SENT_LINES.only("value"))
+    return replayed(FrequentWords, lines, feed=LINE_VALUES)
 
 
 class ArrivalDelays(Job):

@@ -208,7 +208,8 @@ def sliding_completion_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_SHARE_SQL = """
 WITH spread AS (
-    SELECT order_status, date_trunc('hour', status_time) - to_hours(unnest(range(24))) AS window_start
+    SELECT order_status,
+        date_trunc('hour', status_time) - to_hours(unnest(range(24))) AS window_start
     FROM order_records WHERE status_time IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 24 HOURS AS window_end, count(*) AS records,
     count(*) FILTER (order_status = 'COMPLETE') AS completed, completed / records AS completed_share
@@ -261,7 +262,6 @@ class CustomerSessions(Job):
     gap_minutes: int = 30
 
     feed = ORDER_RECORDS.only("order_customer_id", "order_status", "status_time")
-    output_mode = "update"
 
     def open_tables(self) -> None:
         self.table = KeyedTable(
@@ -270,11 +270,15 @@ class CustomerSessions(Job):
             "order_customer_id bigint, window_start timestamp_ntz, first_time timestamp_ntz, "
             "last_time timestamp_ntz, records bigint, completed bigint",
             keys=["order_customer_id", "window_start"],
+            merge={"first_time": "min", "last_time": "max", "records": "sum", "completed": "sum"},
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        known = rows.where("order_customer_id IS NOT NULL")
-        return session_panes(known, "order_customer_id", "status_time", self.gap_minutes, *_VOLUME)
+        return rows.where("order_customer_id IS NOT NULL")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        panes = session_panes(rows, "order_customer_id", "status_time", self.gap_minutes, *_VOLUME)
+        self.table.write(panes, batch_id)
 
     def result(self) -> DataFrame:
         panes = self.table.read()
@@ -288,7 +292,8 @@ def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_SESSIONS_SQL = """
 WITH gaps AS (
-    SELECT *, coalesce(status_time - lag(status_time) OVER turn > INTERVAL 30 MINUTES, true) AS opens
+    SELECT *,
+        coalesce(status_time - lag(status_time) OVER turn > INTERVAL 30 MINUTES, true) AS opens
     FROM order_records WHERE order_customer_id IS NOT NULL AND status_time IS NOT NULL
     WINDOW turn AS (PARTITION BY order_customer_id ORDER BY status_time)),
 numbered AS (

@@ -38,7 +38,8 @@ class OrderValidation(Job):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Only bad lines need their text, which keeps the cached batch small.
-        return checked_orders(rows).withColumn("value", F.expr("if(verdict = 'valid', NULL, value)"))
+        text = F.expr("if(verdict = 'valid', NULL, value)")
+        return checked_orders(rows).withColumn("value", text)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
@@ -143,7 +144,7 @@ class SchemaDrift(Job):
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field name and JSON type in the order lines, and whether the schema declares the name."""
+    """Each field name and JSON type in the order lines, and whether the name is declared."""
     return drained(SchemaDrift, spark, table_path(data_dir, "order_json"))
 
 

@@ -161,7 +161,8 @@ class OrdersFanOut(Job):
             F.expr("sum(total) AS record_total"),
         )
         batches = small_frame(self.spark, "batch_id bigint", zip(batch_ids))
-        return batches.join(exported, "batch_id", "left").join(counted, "batch_id", "left").fillna(0)
+        both = batches.join(exported, "batch_id", "left").join(counted, "batch_id", "left")
+        return both.fillna(0)
 
 
 def orders_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

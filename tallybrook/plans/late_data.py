@@ -122,8 +122,8 @@ class RepairableHourlyCounts(Job):
         It writes totals, not increments, so repeating it changes nothing.
         """
         if (last := self.late.log.last_batch_id()) is not None:
-            late = self.late.read(last).selectExpr("*", "0L AS on_time_total", "total AS late_total")
-            self.table.write(late, 2 * last + 1)
+            late = self.late.read(last).withColumnRenamed("total", "late_total")
+            self.table.write(late.selectExpr("*", "0L AS on_time_total"), 2 * last + 1)
         return self.result().where("late_total > 0")
 
     def result(self) -> DataFrame:
@@ -149,7 +149,7 @@ FROM clocked GROUP BY status_hour, order_status HAVING late_total > 0
 def losses_by_delay(records: DataFrame, delays_minutes: Sequence[int]) -> DataFrame:
     """How many records, in how many hours, each watermark delay would make late.
 
-    One scan counts the records per batch and hour; all delays are then judged on those counts.
+    One scan counts the records per batch and hour; all delays are then tried on those counts.
     """
     figures = ("count(*) AS records", "max(status_time) AS greatest_time")
     hours = cut_lineage(tumble(records, "status_time", "1 hour", ["batch_no"], *figures))

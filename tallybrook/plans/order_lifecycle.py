@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.time import MICROS_PER_MINUTE, seconds_between, time_literal, time_slot
-from tallybrook.operators.dedup import first_sightings
-from tallybrook.operators.joins import hot_pairing_keys, pairs_within, rows_with_keys
+from tallybrook.operators.joins import hot_pairing_keys, pairs_within
 from tallybrook.operators.sequences import runs
 from tallybrook.plans.shared_sql import STATUS_VERSIONS
 from tallybrook.sinks.tables import AppendTable, KeyedTable
@@ -76,8 +75,8 @@ class StatusHistory(Job):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.events.write(rows, batch_id)
         arrived = self.events.log.read_batch(batch_id)
-        with cached(rows_with_keys(self.events.read(batch_id), arrived, "order_id")) as touched:
-            self.table.write(status_versions(touched), batch_id)
+        with cached(self.events.earlier_entries(batch_id, arrived, "order_id")) as earlier:
+            self.table.write(status_versions(earlier.unionByName(arrived)), batch_id)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,21 +120,27 @@ class OrderFunnel(Job):
     """
 
     feed = ORDER_RECORDS.only("order_id", "order_date", "order_status")
-    output_mode = "update"
 
     def open_tables(self) -> None:
         stages = ", ".join(f"{stage} boolean" for stage in FUNNEL_STAGES)
         self.table = KeyedTable(
-            self.spark, self.paths.output, f"order_id bigint, order_date date, {stages}", ["order_id"]
+            self.spark,
+            self.paths.output,
+            f"order_id bigint, order_date date, {stages}",
+            keys=["order_id"],
+            merge={"order_date": "min", **dict.fromkeys(FUNNEL_STAGES, "max")},
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.where("order_id IS NOT NULL")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         reached = (
             F.expr(f"bool_or(order_status <=> '{status}') AS {stage}")
             for stage, status in FUNNEL_STAGES.items()
         )
-        orders = rows.where("order_id IS NOT NULL").groupBy("order_id")
-        return orders.agg(F.expr("min(order_date) AS order_date"), *reached)
+        orders = rows.groupBy("order_id").agg(F.expr("min(order_date) AS order_date"), *reached)
+        self.table.write(orders, batch_id)
 
     def result(self) -> DataFrame:
         counts = (F.count_if(stage).alias(stage) for stage in FUNNEL_STAGES)
@@ -194,7 +199,7 @@ def payment_waits(events: DataFrame) -> DataFrame:
 class UnpaidOrderAlerts(Job):
     """Keep a table of orders that waited ``wait_hours`` for payment without any other status.
 
-    Time is the greatest event time seen. A batch judges its own orders again, which can withdraw
+    Time is the greatest event time seen. A batch checks its own orders again, which can withdraw
     an alert, and also the silent orders whose deadline it has passed.
     """
 
@@ -226,13 +231,14 @@ class UnpaidOrderAlerts(Job):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.events.write(rows.distinct(), batch_id)
-        events, arrived = self.events.read(batch_id), self.events.log.read_batch(batch_id)
-        before, now = self.clock.before(batch_id), self.clock.advance(arrived, batch_id)
+        events = self.events.log.read_batch(batch_id)
+        before, now = self.clock.before(batch_id), self.clock.advance(events, batch_id)
         wait = timedelta(hours=self.wait_hours)
         if before is not None:
             fell_due = F.col("status_time").between(*map(time_literal, (before - wait, now - wait)))
-            to_judge = arrived.unionByName(events.where("pending").where(fell_due))
-            events = rows_with_keys(events, to_judge, "order_id")
+            due = self.events.read(batch_id - 1).where("pending").where(fell_due)
+            earlier = self.events.earlier_entries(batch_id, events.unionByName(due), "order_id")
+            events = events.unionByName(earlier)
         waits = payment_waits(events).withColumn("deadline", F.col("pending_since") + wait)
         self.table.write(waits.where(F.col("deadline") <= time_literal(now)), batch_id)
 
@@ -251,8 +257,8 @@ waits AS (
         pending_since + INTERVAL 24 HOURS AS deadline
     FROM used WHERE order_status = 'PENDING_PAYMENT' GROUP BY order_id)
 SELECT w.order_id, pending_since, deadline, min(status_time) AS resolved_at
-FROM waits w LEFT JOIN used u
-    ON u.order_id = w.order_id AND order_status != 'PENDING_PAYMENT' AND status_time >= pending_since
+FROM waits w LEFT JOIN used u ON u.order_id = w.order_id
+    AND order_status != 'PENDING_PAYMENT' AND status_time >= pending_since
 WHERE deadline <= (SELECT max(status_time) FROM used)
 GROUP BY w.order_id, pending_since, deadline
 HAVING resolved_at IS NULL OR resolved_at > deadline
@@ -269,7 +275,6 @@ class PaymentMatches(Job):
     within_hours: int = 72
 
     feed = ORDER_RECORDS.only(*_EVENT)
-    output_mode = "update"
 
     def open_tables(self) -> None:
         self.events = AppendTable(
@@ -283,13 +288,12 @@ class PaymentMatches(Job):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        events = rows.dropna(subset=_EVENT).where("order_status IN ('PENDING_PAYMENT', 'COMPLETE')")
-        return first_sightings(events, _EVENT)
+        return rows.dropna(subset=_EVENT).where("order_status IN ('PENDING_PAYMENT', 'COMPLETE')")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.events.write(rows, batch_id)
-        new = self.events.log.read_batch(batch_id)
-        with cached(rows_with_keys(self.events.read(batch_id - 1), new, "order_id")) as old:
+        with cached(self.events.earlier_entries(batch_id, rows, "order_id")) as old:
+            self.events.write(rows.distinct().join(old, _EVENT, "left_anti"), batch_id)
+            new = self.events.log.read_batch(batch_id)
             known = old.unionByName(new)
             hot = hot_pairing_keys(known, "order_id")
             pairs = self._pairs(new, known, hot).unionByName(self._pairs(old, new, hot))

@@ -51,7 +51,8 @@ class OrderTableMerge(Job):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         newest = F.expr(f"max(struct({', '.join(self._STATE)})) AS state")
-        self.table.write(rows.groupBy("order_id").agg(newest, F.expr("false AS was_stored")), batch_id)
+        orders = rows.groupBy("order_id").agg(newest, F.expr("false AS was_stored"))
+        self.table.write(orders, batch_id)
 
     def result(self) -> DataFrame:
         outcome = """CASE WHEN NOT was_stored THEN 'inserted'
@@ -93,15 +94,15 @@ class CurrentStatuses:
     def apply(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch in; return the orders that are new or end it in another status."""
         arrived = records.where("order_id IS NOT NULL").selectExpr(
-            "order_id", "struct(status_time, record_id, order_status) AS state", "false AS is_stored"
+            "order_id", "struct(status_time, record_id, order_status) AS state"
         )
         # Stored states only ever rise, so an order's greatest entry is its current one.
-        stored = self.table.entries_for(arrived, as_of=batch_id - 1)
+        stored = self.table.earlier_entries(batch_id, arrived, "order_id")
         advanced = (
-            stored.selectExpr("order_id", "state", "true AS is_stored")
-            .unionByName(arrived)
+            stored.selectExpr("order_id", "state", "state AS replaced")
+            .unionByName(arrived, allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(F.expr("max(state) AS state"), F.expr("max(if(is_stored, state, NULL)) AS replaced"))
+            .agg(F.expr("max(state) AS state"), F.expr("max(replaced) AS replaced"))
             .where("NOT state.record_id <=> replaced.record_id")
         )
         self.table.write(advanced, batch_id)

@@ -257,12 +257,16 @@ class DailyCompleted(Job):
         return first_sightings(keys, keys.columns, "count(*) AS copies")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        gains = rows.where("kind != 'rejected' AND order_status = 'COMPLETE'").groupBy("order_date")
-        counts = ("count_if(kind = 'clean') AS completed", "count_if(kind = 'buyer') AS customers")
         with cached(rows):
             self.rejected.write(rows.where("kind = 'rejected'"), batch_id)
             self.clean.write(rows.where("kind = 'clean'"), batch_id)
-            self.table.write(gains.agg(*map(F.expr, counts)), batch_id)
+            completed = self.clean.log.read_batch(batch_id).where("order_status = 'COMPLETE'")
+            gains = (
+                completed.unionByName(rows.where("kind = 'buyer'"), allowMissingColumns=True)
+                .groupBy("order_date")
+                .agg(F.expr("count(order_id) AS completed"), F.expr("count(kind) AS customers"))
+            )
+            self.table.write(gains, batch_id)
 
 
 def raw_to_daily_completed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallybrook.operators.dedup import first_sightings
 from tallybrook.plans.shared_sql import WORDS
 from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.tables import KeyedTable
-from tallybrook.sources.feeds import SENT_LINES, TEXT_FILES, Feed
+from tallybrook.sources.feeds import LINE_VALUES, SENT_LINES, TEXT_FILES, Feed
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.job import Job
 from tallybrook.streaming.replay import drained, replayed
@@ -50,7 +50,7 @@ class WordCounts(Job):
 def word_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the line stream, the empty word included."""
     lines = read_table(spark, data_dir, "text_lines")
-    return replayed(WordCounts, lines, feed=SENT_LINES.only("value"))
+    return replayed(WordCounts, lines, feed=LINE_VALUES)
 
 
 WORD_COUNTS_SQL = f"""
@@ -73,6 +73,10 @@ class Vocabulary(Job):
     def transform(self, rows: DataFrame) -> DataFrame:
         return count_words(rows)
 
+    def compact(self) -> None:
+        """Drop superseded entries from the table's log. Its last three versions stay readable."""
+        self.table.compact(keep_batches=2)
+
 
 def text_files_word_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The word counts of all documents, which arrive as multi-line text files in ``batches``."""
@@ -89,17 +93,26 @@ GROUP BY word
 """
 
 
-class NormalizedVocabulary(Vocabulary):
+@dataclass(kw_only=True)
+class NormalizedVocabulary(Job):
     """Keep word counts that ignore case, punctuation and spacing. Accents stay."""
 
+    feed: Feed = TEXT_FILES
+
+    def open_tables(self) -> None:
+        self.table = KeyedTable(self.spark, self.paths.output, _WORD_COUNTS, ["word"], merge="sum")
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        return words(rows, alphanumeric_words).groupBy(lower_case("word").alias("word")).count()
+        return words(rows, alphanumeric_words).select(lower_case("word").alias("word"))
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.write(rows.groupBy("word").count(), batch_id)
 
 
 def word_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each run of letters, marks and numbers occurs, in lower case."""
     path = table_path(data_dir, "text_lines")
-    return drained(NormalizedVocabulary, spark, path, feed=SENT_LINES.only("value"))
+    return drained(NormalizedVocabulary, spark, path, feed=LINE_VALUES)
 
 
 # DuckDB lowers letter by letter, so the two rules of Unicode that go further are spelled out.
@@ -161,7 +174,7 @@ class NewWords(Job):
 def new_words_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty word with its first batch, and how often it occurs in that batch."""
     lines = read_table(spark, data_dir, "text_lines")
-    log = replayed(NewWords, lines, feed=SENT_LINES.only("value"))
+    log = replayed(NewWords, lines, feed=LINE_VALUES)
     return log.select("word", "batch_no", "first_batch_count")
 
 
@@ -176,16 +189,21 @@ class DailyWordCounts(Job):
     """Count non-empty words per day of event time, however late their lines arrive."""
 
     feed = SENT_LINES.only("sent_at", "value")
-    output_mode = "update"
 
     def open_tables(self) -> None:
         self.table = KeyedTable(
-            self.spark, self.paths.output, f"sent_day date, {_WORD_COUNTS}", ["sent_day", "word"]
+            self.spark,
+            self.paths.output,
+            f"sent_day date, {_WORD_COUNTS}",
+            keys=["sent_day", "word"],
+            merge="sum",
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        dated = rows.where("sent_at IS NOT NULL").selectExpr("date(sent_at) AS sent_day", "value")
-        return count_words(dated, non_empty_words, "sent_day")
+        return rows.where("sent_at IS NOT NULL").selectExpr("date(sent_at) AS sent_day", "value")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.write(count_words(rows, non_empty_words, "sent_day"), batch_id)
 
 
 def top_words(daily: DataFrame, places: int = 20) -> DataFrame:
@@ -222,11 +240,11 @@ def rising_words(daily: DataFrame, min_growth: float = 5) -> DataFrame:
     Days that follow a day without any words are left out, since there every word would rise.
     """
     by_day = "OVER (PARTITION BY word ORDER BY sent_day)"
-    previous = f"if(lag(sent_day) {by_day} = sent_day - 1, lag(count) {by_day}, 0) AS previous_count"
+    previous = f"if(lag(sent_day) {by_day} = sent_day - 1, lag(count) {by_day}, 0)"
     # At most one row per day of the calendar, so safe to broadcast.
     comparable = daily.select("sent_day").distinct().selectExpr("sent_day + 1 AS sent_day")
     return (
-        daily.selectExpr("sent_day", "word", "count", previous)
+        daily.selectExpr("sent_day", "word", "count", f"{previous} AS previous_count")
         .selectExpr("*", "count / (previous_count + 1) AS growth")
         .where(f"growth >= {min_growth}")
         .join(F.broadcast(comparable), "sent_day", "left_semi")

@@ -218,7 +218,9 @@ class BatchLog:
             *map(self._compacted.folder, self._compacted.numbers(through - 1)),
         ]
 
-    def vacuum(self, grace_seconds: float = READER_GRACE_SECONDS, through: int | None = None) -> None:
+    def vacuum(
+        self, grace_seconds: float = READER_GRACE_SECONDS, through: int | None = None
+    ) -> None:
         """Remove what this object wrote into ``superseded`` folders, once readers have had time.
 
         Files from earlier runs are never removed; ``superseded`` lists them for their owner.

@@ -16,6 +16,7 @@ from tallybrook.sinks.batch_log import BatchLog
 MERGE_RULES = {
     "latest": "max_by(`{}`, batch_id)",
     "sum": "sum(`{}`)",
+    "min": "min(`{}`)",
     "max": "max(`{}`)",
 }
 
@@ -36,6 +37,13 @@ class LoggedTable(ABC):
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it was after batch ``as_of``, or as it is now."""
 
+    def earlier_entries(self, batch_id: int, wanted: DataFrame, key: str) -> DataFrame:
+        """All that batches before ``batch_id`` wrote for the values of ``key`` in ``wanted``."""
+        entries = self.log.read(batch_id - 1).drop("batch_id")
+        if self.log.last_batch_id(batch_id - 1) is None:
+            return entries
+        return rows_with_keys(entries, wanted, key)
+
     def has_batches(self) -> bool:
         return self.log.has_batches()
 
@@ -78,6 +86,9 @@ class KeyedTable(LoggedTable):
 
     Writes are appended to a log and merged when read, so a batch costs what it changed, however
     large the table is. The log is compacted as it grows. Null is a key value like any other.
+
+    With sums, minima and maxima the table is all the state that an aggregation needs: each batch
+    writes its own part, and no state store has to hold every key a second time.
     """
 
     def __init__(
@@ -111,10 +122,6 @@ class KeyedTable(LoggedTable):
         rows = self._fold(entries) if parts > 1 else self._kept(entries)
         return rows.to(self.log.schema)
 
-    def entries_for(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The log's unmerged entries whose first key column occurs in ``wanted``."""
-        return rows_with_keys(self.log.read(as_of), wanted, self.keys[0])
-
     def compact(self, keep_batches: int = 1) -> None:
         """Leave one entry per key for all batches but the last few, which stay as they are."""
         batch_ids = self.log.batch_ids()
@@ -123,8 +130,7 @@ class KeyedTable(LoggedTable):
 
     def _fold(self, entries: DataFrame) -> DataFrame:
         merged = map(F.expr, [*self._merged, "max(batch_id) AS batch_id"])
-        # A file holds each key once, so aggregating before the shuffle would only add a sort.
-        return self._kept(entries.repartition(*self.keys).groupBy(*self.keys).agg(*merged))
+        return self._kept(entries.groupBy(*self.keys).agg(*merged))
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.keep) if self.keep else rows

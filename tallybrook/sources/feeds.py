@@ -109,6 +109,9 @@ SENT_LINES = Feed(
     {"sender_id": "bigint", "batch_no": "int", "sent_at": "timestamp_ntz", "value": "string"},
 )
 
+# The same schema as TEXT_FILES, for recorded lines. A text file could not hold a null line.
+LINE_VALUES = SENT_LINES.only("value")
+
 
 def decode_orders(lines: DataFrame, *keep: str) -> DataFrame:
     """Decode the column ``value`` as ``JSON_ORDERS`` decodes files: a row per non-blank line."""

@@ -11,6 +11,9 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# With so few rows, the JVM's optimizing compiler costs more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/New_York")

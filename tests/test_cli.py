@@ -50,6 +50,17 @@ def test_a_job_can_be_seeded(spark, paths, data_dirs):
     assert rows_of(stored) == [(read_table(spark, data_dirs["awkward"], "order_records").count(),)]
 
 
+def test_compact_lists_the_folders_that_may_go(paths, capsys):
+    for number in range(3):
+        land(paths, f"{number}.txt", ["red fox"])
+    job = ["vocabulary", "--output", paths.output]
+    cli.main(["run", *job, *stream_flags(paths), "--max-files-per-batch", "1"])
+
+    cli.main(["compact", *job])
+
+    assert capsys.readouterr().out.split() == [f"{paths.output}/batch_id=0"]
+
+
 def test_a_query_result_can_be_saved(spark, data_dirs, tmp_path):
     saved = str(tmp_path / "audit")
 

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallybrook import cli
 from tallybrook.sinks import batch_log
 from tallybrook.sinks.files import FileTable
-from tallybrook.sources.feeds import JSON_ORDERS, SENT_LINES, TEXT_FILES
+from tallybrook.sources.feeds import JSON_ORDERS, LINE_VALUES, TEXT_FILES
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.replay import Replay, replayed
 from tests.support import assert_same_table, side_by_side
@@ -46,7 +46,7 @@ def recording_and_options(spark, data_dir, name):
     if feed == JSON_ORDERS or name in RAW_LINE_JOBS:
         return read_table(spark, data_dir, "order_json"), {}
     if "value" in feed.columns:
-        options = {"feed": SENT_LINES.only("value")} if feed == TEXT_FILES else {}
+        options = {"feed": LINE_VALUES} if feed == TEXT_FILES else {}
         return read_table(spark, data_dir, "text_lines"), options
     return read_table(spark, data_dir, "order_records"), OPTIONS.get(name, {})
 

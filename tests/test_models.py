@@ -26,7 +26,7 @@ UNPAID_ORDERS = """
     FROM order_records WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_no, record_id) = 1
         AND order_status = 'PENDING_PAYMENT'"""
-LAST_BATCH_BUT_ONE = "(SELECT DISTINCT batch_no FROM order_records ORDER BY 1 DESC LIMIT 1 OFFSET 1)"
+SCORED_BATCH = "(SELECT DISTINCT batch_no FROM order_records ORDER BY 1 DESC LIMIT 1 OFFSET 1)"
 
 
 @every_table
@@ -71,7 +71,7 @@ def assert_predicts(probabilities, outcomes):
 
 @every_table
 def test_the_completion_model_scores_the_right_orders_well(spark, data_dirs, tables):
-    unpaid = rows_of(duck(data_dirs[tables], f"{UNPAID_ORDERS} AND batch_no = {LAST_BATCH_BUT_ONE}"))
+    unpaid = rows_of(duck(data_dirs[tables], f"{UNPAID_ORDERS} AND batch_no = {SCORED_BATCH}"))
     completes = {(order, customer): outcome for _, order, customer, outcome in unpaid}
 
     scores = rows_of(completion.order_completion_model(spark, data_dirs[tables]))
@@ -83,7 +83,7 @@ def test_the_completion_model_scores_the_right_orders_well(spark, data_dirs, tab
 
 
 def test_the_completion_model_does_not_see_the_outcomes(spark, data_dirs, tmp_path):
-    hidden = f"""SELECT * REPLACE (if(batch_no >= {LAST_BATCH_BUT_ONE} AND order_status = 'COMPLETE',
+    hidden = f"""SELECT * REPLACE (if(batch_no >= {SCORED_BATCH} AND order_status = 'COMPLETE',
         'CANCELLED', order_status) AS order_status) FROM order_records ORDER BY hash(record_id)"""
     altered = write_tables(tmp_path, order_records=rows_of(duck(data_dirs["small"], hidden)))
 
@@ -147,8 +147,9 @@ def test_the_forecast_does_not_see_its_week(spark, data_dirs):
 @pytest.mark.parametrize(("days", "rows"), [([], 0), ([9], 168), ([2, 9], 168)])
 def test_the_forecast_with_little_or_no_history(spark, days, rows):
     times = [(datetime(2025, 3, day, 22),) for day in days]
+    records = small_frame(spark, "arrived_at timestamp_ntz", times)
 
-    found = rows_of(planning.forecast_last_week(small_frame(spark, "arrived_at timestamp_ntz", times)))
+    found = rows_of(planning.forecast_last_week(records))
 
     assert len(found) == rows
     assert all(0 <= forecast <= 1 for _, _, forecast in found)
@@ -187,8 +188,9 @@ def test_clusters_do_not_depend_on_partitioning(spark, data_dirs):
 @pytest.mark.parametrize("profiles", [0, 1, 3, 4, 9])
 def test_nearly_equal_profiles_still_fill_the_clusters(spark, profiles):
     shares = [(0.51 + step * 1e-6, 0.49 - step * 1e-6) for step in range(profiles)] * 2
+    frame = small_frame(spark, "a double, b double", shares)
 
-    rows = rows_of(cluster_profiles(small_frame(spark, "a double, b double", shares), ["a", "b"], 4))
+    rows = rows_of(cluster_profiles(frame, ["a", "b"], 4))
 
     assert {row[2] for row in rows} == set(range(min(profiles, 4)))
     assert len(set(rows)) == profiles

@@ -42,7 +42,8 @@ def test_validation_is_stricter_than_decoding(spark):
 
 
 def test_valid_lines_reach_the_clean_table(spark, awkward):
-    with Replay(read_table(spark, awkward, "order_json"), feed_quality.OrderValidation.feed) as replay:
+    lines = read_table(spark, awkward, "order_json")
+    with Replay(lines, feed_quality.OrderValidation.feed) as replay:
         job = replay.run(replay.job(feed_quality.OrderValidation))
 
     valid = f"SELECT file_id, line_no, batch_no, {FIELDS} FROM decoded WHERE {IS_WHOLE}"
@@ -65,7 +66,8 @@ def test_repairs_can_be_repeated_and_end_in_the_full_counts(spark, awkward):
         replay.run(replay.job(job_type), batches=2).repair()
         job = replay.run(replay.job(job_type))
 
-    assert bag(job.repair()) == bag(job.repair()) == bag(duck(awkward, late_data.REPAIRED_COUNTS_SQL))
+    repaired = duck(awkward, late_data.REPAIRED_COUNTS_SQL)
+    assert bag(job.repair()) == bag(job.repair()) == bag(repaired)
     full = duck(awkward, event_time.HOURLY_COUNTS_SQL).drop_columns("window_end")
     assert bag(job.result().select(*full.schema.names)) == bag(full)
 

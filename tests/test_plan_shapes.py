@@ -87,8 +87,9 @@ def test_a_lookup_broadcasts_only_up_to_its_limit(spark, records, monkeypatch, l
 
 
 def test_a_hot_day_is_cut_to_its_top_words_before_the_shuffle(records):
-    daily = records.selectExpr("order_date AS sent_day", "order_status AS word", "order_id AS count")
+    daily = records.select("order_date", "order_status", "order_id")
 
-    _, before_shuffle = plan_of(words.top_words(daily)).split("Exchange")
+    plan = plan_of(words.top_words(daily.toDF("sent_day", "word", "count")))
 
+    _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
