@@ -1,7 +1,7 @@
 """Every job ends with the same result when it is restarted and crashes at every opportunity.
 
 The disturbed run uses a new job object for each start, fails after every single table write, and
-compacts its tables every third batch. Jobs on Spark's file sink lose each batch's commit instead.
+compacts its tables every other batch. Jobs on Spark's file sink lose each batch's commit instead.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallybrook import cli
 from tallybrook.sinks import batch_log
@@ -30,6 +31,9 @@ OPTIONS = {
     "output-mode-trial": {"query_kind": "filter", "sink": "parquet", "output_mode": "append"},
 }
 
+# The fewest that cover a first batch, a batch on top of another, and one on top of a compaction.
+IN_THREE_BATCHES = "int(sign(batch_no - 3))"
+
 RAW_LINE_JOBS = ("order-validation", "feed-quality", "schema-drift")
 
 
@@ -41,7 +45,7 @@ def recording_and_options(spark, data_dir, name):
     feed = JOBS[name].feed
     if name == "segment-counts":
         orders = read_table(spark, data_dir, "orders")
-        recording = orders.selectExpr("*", "int(monotonically_increasing_id() DIV 25) AS batch_no")
+        recording = orders.selectExpr("*", "int(monotonically_increasing_id() DIV 10) AS batch_no")
         return recording, {"customers": table_path(data_dir, "customer")}
     if feed == JSON_ORDERS or name in RAW_LINE_JOBS:
         return read_table(spark, data_dir, "order_json"), {}
@@ -82,6 +86,7 @@ def results(request, spark, data_dirs):
 
     def run(name):
         recording, options = recording_and_options(spark, data_dirs["awkward"], name)
+        recording = recording.withColumn("batch_no", F.expr(IN_THREE_BATCHES))
         calm = replayed(JOBS[name], recording, **options).toArrow()
         with Replay(recording, options.get("feed", JOBS[name].feed)) as replay:
             unlucky_outputs.add(replay.paths.output)
@@ -100,7 +105,7 @@ def results(request, spark, data_dirs):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(batch_log._NumberedFolders, "publish", publish_then_crash)
-        patch.setattr(batch_log, "COMPACT_EVERY_BATCHES", 3)
+        patch.setattr(batch_log, "COMPACT_EVERY_BATCHES", 2)
         with side_by_side(request, run) as futures:
             yield futures
 

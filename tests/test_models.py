@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,11 @@ def test_odds_with_loops_and_dead_ends(spark, monkeypatch, direct_limit):
     assert odds == {"goal": 1, "x": 0, "y": 0, "end": 0}
 
 
+@cache
+def scores_from_one_training(spark, data_dir):
+    return rows_of(completion.order_completion_model(spark, data_dir))
+
+
 def assert_predicts(probabilities, outcomes):
     outcomes = np.array(outcomes)
     mean_rank = pd.Series(probabilities).rank()[outcomes].mean()
@@ -74,7 +80,7 @@ def test_the_completion_model_scores_the_right_orders_well(spark, data_dirs, tab
     unpaid = rows_of(duck(data_dirs[tables], f"{UNPAID_ORDERS} AND batch_no = {SCORED_BATCH}"))
     completes = {(order, customer): outcome for _, order, customer, outcome in unpaid}
 
-    scores = rows_of(completion.order_completion_model(spark, data_dirs[tables]))
+    scores = scores_from_one_training(spark, data_dirs[tables])
 
     assert Counter(score[:2] for score in scores) == Counter(completes.keys())
     assert all(0 < score[2] < 1 for score in scores)
@@ -99,7 +105,7 @@ def test_online_learning_equals_training_at_once(spark, data_dirs, tables):
     scores = rows_of(completion.online_completion_model(spark, data_dirs[tables]))
 
     assert Counter(score[:3] for score in scores) == Counter(completes.keys())
-    at_once = rows_of(completion.order_completion_model(spark, data_dirs[tables]))
+    at_once = scores_from_one_training(spark, data_dirs[tables])
     assert set(at_once) <= {score[1:] for score in scores}
     if tables == "medium":
         later = [score for score in scores if score[0] in (2, 3, 4)]
