@@ -13,12 +13,13 @@ import threading
 import typing
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook import plans
 from tallybrook.sources import feeds
-from tallybrook.streaming.job import Job, JobPaths
+from tallybrook.streaming.job import CheckpointMismatch, Job, JobPaths
 
 FEEDS = {
     "json-orders": feeds.JSON_ORDERS,
@@ -50,7 +51,10 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    args.action(SparkSession.builder.appName("tallybrook").getOrCreate(), args)
+    try:
+        args.action(SparkSession.builder.appName("tallybrook").getOrCreate(), args)
+    except (AnalysisException, CheckpointMismatch) as refusal:
+        raise SystemExit(f"tallybrook: {refusal}") from refusal
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,6 +181,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job_type: type[Job]) -> No
             f"--{field.name.replace('_', '-')}",
             required=field.default is dataclasses.MISSING,
             default=field.default,
+            help="default: %(default)s" if isinstance(field.default, str | int | float) else None,
             **({"choices": FEEDS} if kind is feeds.Feed else {"type": kind}),
         )
 

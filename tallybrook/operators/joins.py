@@ -5,7 +5,9 @@ Every broadcast here is behind a row count, with a shuffle beyond it.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Collection, Hashable
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ MAX_HOT_KEYS = 1_000
 HOT_PAIRING_ROWS = 1_000
 PAIRING_SHARDS = 64
 
+# To find the id ranges that a batch touches, its ids are summed up in blocks of 2**24. With more
+# blocks than the limit they are scattered, and no range would save a scan anything.
+KEY_BLOCK_BITS = 24
+MAX_KEY_BLOCKS = 10_000
+MAX_KEY_RANGES = 16
+
 
 def hot_keys(rows: DataFrame, key: str, above: int | None = None) -> dict[Hashable, int]:
     """The sizes of the largest non-null keys with over ``above`` rows, or ``HOT_KEY_ROWS``."""
@@ -41,40 +49,53 @@ def is_one_of(key: str, values: Collection) -> Column:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that holds each key once: inner, left, semi or anti.
 
-    A small table is broadcast. Otherwise only its rows for the hot keys are, and the rest is
-    joined through a shuffle.
+    A small table is broadcast. Otherwise only its rows for the hot keys are: rows with those keys
+    or with none stay where they are, and the rest is joined through a shuffle.
     """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, key)
-    if not hot:
+    if not hot and how in ("inner", "left_semi"):
         return rows.join(table, key, how)
-    is_hot = is_one_of(key, hot)
+    is_hot = is_one_of(key, hot) | F.isnull(key)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).unionByName(in_place)
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in ``wanted``, which may repeat keys.
-
-    The range of the wanted keys is pushed into the scan. Ids that rise with time thus let a batch
-    skip the files of old history.
-    """
-    count, nearby = _within_key_range(stored, wanted, key)
+    """The rows of a large table whose integer ``key`` occurs in ``wanted``, which may repeat it."""
+    count, nearby = _near_keys(stored, wanted, key)
     if count <= BROADCAST_ROWS:
         return nearby.join(F.broadcast(wanted.select(key)), key, "left_semi")
     return lookup(nearby, wanted.select(key).distinct(), key, "left_semi")
 
 
 def rows_not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key``, unique on both sides, is not in the large table ``stored``."""
-    _, nearby = _within_key_range(stored, rows, key)
+    """The rows whose integer ``key``, unique on both sides, is not in a large table."""
+    _, nearby = _near_keys(stored, rows, key)
     return rows.join(nearby.select(key), key, "left_anti")
 
 
-def _within_key_range(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int, DataFrame]:
-    count, low, high = rows.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    return count, stored.where(F.col(key).between(low, high))
+def _near_keys(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int, DataFrame]:
+    """Count the keyed ``rows``, and filter ``stored`` to a few ranges that cover their keys.
+
+    The ranges are pushed into the scan. Ids that rise with time thus let a batch skip the files
+    of old history, even if it holds a few stray old ids.
+    """
+    keyed = rows.where(f"{key} IS NOT NULL")
+    figures = ("count(*) AS size", f"min({key}) AS low", f"max({key}) AS high")
+    by_block = keyed.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(*map(F.expr, figures))
+    blocks = by_block.orderBy("low").take(MAX_KEY_BLOCKS + 1)
+    if not blocks:
+        return 0, stored.where("false")
+    if len(blocks) > MAX_KEY_BLOCKS:
+        return keyed.count(), stored
+    gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
+    widest = heapq.nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [blocks[0].low, *chain(*sorted(widest)), blocks[-1].high]
+    ranges = zip(bounds[::2], bounds[1::2], strict=True)
+    is_near = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in ranges)
+    return sum(block.size for block in blocks), stored.where(is_near)
 
 
 def hot_pairing_keys(rows: DataFrame, key: str) -> Collection:

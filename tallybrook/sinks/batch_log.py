@@ -48,6 +48,10 @@ class _Version(NamedTuple):
     compacted: str | None
     batches: dict[int, str]
 
+    @property
+    def folders(self) -> list[str]:
+        return [folder for folder in (self.compacted, *self.batches.values()) if folder]
+
 
 class _NumberedFolders:
     """The folders ``<path>/<label>=<number>``, each with the attempts that were made to fill it."""
@@ -131,9 +135,14 @@ class BatchLog:
         else:
             self._batches.publish(rows.to(self.schema), batch_id, self.file_format)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of all batches up to ``as_of``, with their ``batch_id``."""
-        return self._read_version(self._version(as_of))
+    def read(self, as_of: int | None = None, fold: Fold | None = None) -> DataFrame:
+        """The rows of all batches up to ``as_of``, with their ``batch_id``.
+
+        ``fold`` merges rows that come from different writes. It is spared if there is only one.
+        """
+        version = self._version(as_of)
+        rows = self._read_version(version)
+        return fold(rows) if fold and len(version.folders) > 1 else rows
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch that has not been compacted."""
@@ -179,8 +188,7 @@ class BatchLog:
         version = self._version(through)
         if not version.batches:
             return
-        folders = filter(None, [version.compacted, *version.batches.values()])
-        size = sum(map(self._files.size, folders))
+        size = sum(map(self._files.size, version.folders))
         busy_cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
         files = max(1, busy_cores, math.ceil(size / TARGET_FILE_BYTES))
         rows = self._read_version(version)

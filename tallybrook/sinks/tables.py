@@ -117,10 +117,7 @@ class KeyedTable(LoggedTable):
         self.log.write(rows, batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        entries = self.log.read(as_of)
-        parts = len(self.log.batch_ids(as_of)) + (self.log.compacted_through() is not None)
-        rows = self._fold(entries) if parts > 1 else self._kept(entries)
-        return rows.to(self.log.schema)
+        return self._kept(self.log.read(as_of, self._fold)).to(self.log.schema)
 
     def compact(self, keep_batches: int = 1) -> None:
         """Leave one entry per key for all batches but the last few, which stay as they are."""

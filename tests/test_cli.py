@@ -32,6 +32,13 @@ def test_run_resume_and_show(paths, capsys):
     assert "|CLOSED|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_refused_start_ends_with_its_reason(paths):
+    job = ["status-counts", "--output", paths.output, "--output-mode", "append"]
+
+    with pytest.raises(SystemExit, match="STREAMING_OUTPUT_MODE"):
+        cli.main(["run", *job, *stream_flags(paths)])
+
+
 def test_a_preview_runs_without_an_output(paths):
     land(paths, "a.txt", ["red fox red"])
 

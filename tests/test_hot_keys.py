@@ -89,6 +89,17 @@ def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, frame, how):
     assert bag(joins.lookup(frame, table, "key", how)) == bag(frame.join(table, "key", how))
 
 
+@pytest.mark.parametrize("max_blocks", [5, 1000], ids=["scattered", "in_ranges"])
+def test_stored_rows_are_found_however_their_keys_are_spread(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(joins, "MAX_KEY_BLOCKS", max_blocks)
+    keys = [-(2**63), *(step**9 for step in range(-40, 41)), 2**63 - 1]
+    stored = small_frame(spark, "key bigint", zip(keys))
+    wanted = small_frame(spark, "key bigint", zip([*keys[::2], 7]))
+
+    assert bag(joins.rows_with_keys(stored, wanted, "key")) == Counter(zip(keys[::2]))
+    assert bag(joins.rows_not_stored(wanted, stored, "key")) == Counter([(7,)])
+
+
 @pytest.mark.parametrize("hot", [[], [1]])
 def test_pairs_within_a_time_limit(spark, events, hot):
     times = [(key, datetime(1969, 12, 31) + timedelta(hours=time)) for key, time, _, _ in events]

@@ -66,13 +66,13 @@ def test_a_json_line_is_parsed_once(spark, data_dirs, inspect):
     assert plan_of(inspect(lines)).count("parseJson") == 1
 
 
-def test_a_batch_reads_only_its_key_range_of_a_stored_table(spark, records):
-    wanted = small_frame(spark, "order_id bigint", [(20,), (30,)])
+def test_a_batch_reads_only_its_key_ranges_of_a_stored_table(spark, records):
+    wanted = small_frame(spark, "order_id bigint", [(20,), (30,), (-(10**12),), (None,)])
 
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = plan_of(joins.rows_with_keys(records, wanted, "order_id"))
 
-    assert "GreaterThanOrEqual(order_id,20), LessThanOrEqual(order_id,30)" in plan
+    assert "And(GreaterThanOrEqual(order_id,20),LessThanOrEqual(order_id,30))" in plan
     assert "Exchange hashpartitioning" not in plan
 
 
