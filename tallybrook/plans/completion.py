@@ -103,7 +103,8 @@ def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The last batch is held out, so that there is time to see which of them complete.
     """
     records = read_table(spark, data_dir, "order_records")
-    _, scored, *_ = [*highest_batches(records, 2), None, None]
+    last_two = highest_batches(records, 2)
+    scored = last_two[1] if len(last_two) == 2 else None
     batch_no = F.col("batch_no")
     with Replay(records.where(batch_no == scored), _FEED) as replay:
         job = replay.job(CompletionScoring)
@@ -134,6 +135,7 @@ class OnlineCompletionScoring(Job):
         return touched.where(f"{_STARTS_UNPAID} AND (is_new OR completed)")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Stored first, so that scoring and learning do not each run the stateful plan again.
         self.arrivals.write(rows, batch_id)
         orders = self.arrivals.read(batch_id)
         self.table.write(self.model.score(orders.where("is_new"), batch_id - 1), batch_id)

@@ -82,6 +82,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Workspace:
+    """A new folder in the shared scratch area, with the file system that made it."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        root = shared_folder(spark)
+        self.files = FileSystem(spark, root)
+        self.path = self.files.new_folder(root, f"{purpose}-")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

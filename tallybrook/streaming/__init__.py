@@ -1 +1 @@
-"""Starting, resuming, replaying and monitoring streaming jobs."""
+"""Starting, resuming and replaying streaming jobs."""

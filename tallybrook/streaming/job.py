@@ -20,8 +20,6 @@ from tallybrook.streaming.settings import session_settings, stream_defaults
 
 Table = FileTable | BatchLog | LoggedTable
 
-OBSERVE_EVERY_SECONDS = 5
-
 
 class CheckpointMismatch(RuntimeError):
     """The output was written from another checkpoint than the one that the job was given."""
@@ -76,9 +74,6 @@ class Job(ABC):
         """Store what a batch emitted. After a failure it is called again with the same batch."""
         self.table.write(rows, batch_id)
 
-    def observe(self, query: StreamingQuery) -> None:
-        """Called every few seconds while the job is waited for, and once at the end."""
-
     def result(self) -> DataFrame:
         """What the job has stored so far. It can be read while the job runs."""
         return self.table.read()
@@ -114,11 +109,9 @@ class Job(ABC):
         try:
             if on_start:
                 on_start(query)
-            while not query.awaitTermination(OBSERVE_EVERY_SECONDS):
-                self.observe(query)
+            query.awaitTermination()
         finally:
             query.stop()
-            self.observe(query)
 
     def check_checkpoint(self) -> None:
         """Refuse a new checkpoint for a used output, and a used checkpoint for a new output.

@@ -13,7 +13,7 @@ from typing import Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.sources.feeds import Feed
-from tallybrook.storage import ATOMIC_RENAME_SCHEMES, FileSystem, shared_folder
+from tallybrook.storage import ATOMIC_RENAME_SCHEMES, FileSystem, Workspace
 from tallybrook.streaming.job import Job, JobPaths
 from tallybrook.streaming.settings import state_partitions_for
 
@@ -33,9 +33,8 @@ class Replay:
 
     def __init__(self, recording: DataFrame, feed: Feed) -> None:
         self.spark = recording.sparkSession
-        root = shared_folder(self.spark)
-        self._files = FileSystem(self.spark, root)
-        self.workspace = self._files.new_folder(root, "replay-")
+        workspace = Workspace(self.spark, "replay")
+        self._files, self.workspace = workspace.files, workspace.path
         self._staged = self._files.new_folder(self.workspace, "staged-")
         self._inbox = self._files.new_folder(self.workspace, "inbox-")
         self.paths = _paths_in(self.workspace, f"{self._inbox}/*")
@@ -87,7 +86,6 @@ class Replay:
             for _ in range(count):
                 self._deliver_to(job)
                 query.processAllAvailable()
-                job.observe(query)
         finally:
             query.stop()
         return job
@@ -126,10 +124,10 @@ def replayed(job_type: type[Job], recording: DataFrame, **options: object) -> Da
 
 def job_over_table(job_type: type[J], spark: SparkSession, path: str, **options: object) -> J:
     """A job that streams the files of the table at ``path``, sized for that table."""
-    root, size = shared_folder(spark), FileSystem(spark, path).size(path)
+    size = FileSystem(spark, path).size(path)
     return job_type(
         spark,
-        _paths_in(FileSystem(spark, root).new_folder(root, "drain-"), path),
+        _paths_in(Workspace(spark, "drain").path, path),
         state_partitions=state_partitions_for(spark, size, job_type.few_keys),
         max_bytes_per_batch=DRAIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         **options,

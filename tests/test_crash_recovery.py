@@ -80,14 +80,13 @@ def results(request, spark, data_dirs):
 
     def publish_then_crash(folders, rows, number, file_format):
         publish(folders, rows, number, file_format)
-        folder = folders.folder(number)
-        if folder.startswith(tuple(unlucky_outputs)) and "/progress/" not in folder:
+        if folders.folder(number).startswith(tuple(unlucky_outputs)):
             raise Crash
 
     def run(name):
         recording, options = recording_and_options(spark, data_dirs["awkward"], name)
         recording = recording.withColumn("batch_no", F.expr(IN_THREE_BATCHES))
-        calm = replayed(JOBS[name], recording, **options).toArrow()
+        calm = replayed(JOBS[name], recording, **options).drop("duration_ms").toArrow()
         with Replay(recording, options.get("feed", JOBS[name].feed)) as replay:
             unlucky_outputs.add(replay.paths.output)
             job = replay.job(JOBS[name], **options)
@@ -99,7 +98,7 @@ def results(request, spark, data_dirs):
                     job.catch_up()
                 else:
                     assert crashes > 0
-            result = job.result()
+            result = job.result().drop("duration_ms")
             disturbed = replay.numbered(result) if "batch_id" in result.columns else result
             return calm, disturbed.toArrow()
 

@@ -113,13 +113,3 @@ def test_progress_figures_match_the_data(spark, data_dirs, tables):
     expected = duck(data_dirs[tables], maintenance.PROGRESS_COUNTS_SQL)
     assert_same_table(report.drop_columns("duration_ms"), expected)
     assert all(duration >= 0 for duration in report["duration_ms"].to_pylist())
-
-
-def test_progress_figures_continue_after_restarts(spark, awkward):
-    job_type = maintenance.MonitoredCustomerCounts
-    with Replay(read_table(spark, awkward, "order_records"), job_type.feed) as replay:
-        replay.run(replay.job(job_type), batches=2)
-        job = replay.run(replay.job(job_type), restart=True)
-
-    report = replay.numbered(job.progress.read()).drop("duration_ms")
-    assert_same_table(report.toArrow(), duck(awkward, maintenance.PROGRESS_COUNTS_SQL))
