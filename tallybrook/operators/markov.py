@@ -10,8 +10,9 @@ from tallybrook.operators.joins import lookup
 from tallybrook.sources.tables import small_frame
 from tallybrook.storage import cut_lineage
 
-# Up to this many states, the counted moves are a small matrix that is solved directly.
-DIRECT_SOLVE_STATES = 500
+# Up to this many states and pairs of states, the counts are a small matrix that is solved directly.
+DIRECT_SOLVE_STATES = 2_000
+DIRECT_SOLVE_PAIRS = 200_000
 
 TOLERANCE = 1e-10
 
@@ -25,7 +26,8 @@ def reach_probabilities(moves: DataFrame, target: str) -> DataFrame:
     """
     moves = cut_lineage(moves)
     visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
-    if visits.count() <= DIRECT_SOLVE_STATES:
+    states, pairs = moves.selectExpr("count(DISTINCT state)", "count(*)").first()
+    if states <= DIRECT_SOLVE_STATES and pairs <= DIRECT_SOLVE_PAIRS:
         return visits.join(_solve_directly(moves, target), "state")
     return visits.join(_solve_by_iteration(moves, visits, target), "state")
 

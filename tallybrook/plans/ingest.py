@@ -98,6 +98,8 @@ class OrdersByDate(Job):
     """Append order records to a Parquet table partitioned by order date, however late they are."""
 
     feed = ORDER_RECORDS
+    # Every date gets a file of its own, so merging small partitions would only idle cores.
+    required_settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
     def open_tables(self) -> None:
         self.table = FileTable(

@@ -155,6 +155,7 @@ def output_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each combination of query shape, sink and output mode runs, and if not, why.
 
     The verdicts are Spark's own. Accepted combinations run side by side to the end of the table.
+    For a verdict alone, start an ``OutputModeTrial`` on an empty folder.
     """
     path = table_path(data_dir, "order_records")
     verdicts = []

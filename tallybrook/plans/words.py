@@ -20,7 +20,7 @@ from tallybrook.sinks.tables import KeyedTable
 from tallybrook.sources.feeds import LINE_VALUES, SENT_LINES, TEXT_FILES, Feed
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.job import Job
-from tallybrook.streaming.replay import drained, replayed
+from tallybrook.streaming.replay import Replay, drained, replayed
 
 _WORD_COUNTS = "word string, count bigint"
 
@@ -80,9 +80,10 @@ class Vocabulary(Job):
 
 def text_files_word_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The word counts of all documents, which arrive as multi-line text files in ``batches``."""
-    texts = read_table(spark, data_dir, "documents").where("text IS NOT NULL")
-    arrivals = texts.selectExpr("text AS value", f"pmod(hash(doc_id), {batches}) AS batch_no")
-    return replayed(Vocabulary, arrivals)
+    documents = read_table(spark, data_dir, "documents")
+    texts = documents.where("text IS NOT NULL").withColumnRenamed("text", "value")
+    with Replay(texts, TEXT_FILES, batch_by=f"pmod(hash(doc_id), {batches})") as replay:
+        return replay.run(replay.job(Vocabulary)).result()
 
 
 DOCUMENT_WORD_COUNTS_SQL = r"""

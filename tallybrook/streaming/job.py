@@ -16,7 +16,7 @@ from tallybrook.sinks.files import FileTable
 from tallybrook.sinks.tables import LoggedTable
 from tallybrook.sources.feeds import Feed
 from tallybrook.storage import FileSystem
-from tallybrook.streaming.settings import session_settings, stream_defaults
+from tallybrook.streaming.settings import partitions_for_few_keys, session_settings, stream_defaults
 
 Table = FileTable | BatchLog | LoggedTable
 
@@ -43,7 +43,7 @@ class Job(ABC):
     ``few_keys`` says that its state does not grow with the volume, as with statuses or hours.
 
     ``state_partitions`` counts at the first start only, because the checkpoint then fixes it.
-    Without it the session's ``spark.sql.shuffle.partitions`` applies.
+    By default a job with few keys takes a few, and any other ``spark.sql.shuffle.partitions``.
     """
 
     spark: SparkSession
@@ -140,8 +140,9 @@ class Job(ABC):
         self, writer_for: Callable[[DataFrame], DataStreamWriter], trigger: Mapping[str, str | bool]
     ) -> StreamingQuery:
         settings = {**stream_defaults(self.spark, self.paths.checkpoint), **self.required_settings}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if self.state_partitions or self.few_keys:
+            partitions = self.state_partitions or partitions_for_few_keys(self.spark)
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         with session_settings(self.spark, settings):
             rows = self.feed.stream(
                 self.spark, self.paths.input, self.max_files_per_batch, self.max_bytes_per_batch

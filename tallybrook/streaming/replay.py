@@ -29,16 +29,18 @@ class Replay:
     The recording is copied once, in parallel and without a shuffle, into one folder per batch:
     the feed's columns as Parquet, or ``value`` as lines for a JSON or text feed. Delivering a
     batch moves its folder. Leaving the ``with`` block removes the copy and keeps the output.
+
+    For a recording without ``batch_no``, ``batch_by`` is an integer SQL expression in its place.
     """
 
-    def __init__(self, recording: DataFrame, feed: Feed) -> None:
+    def __init__(self, recording: DataFrame, feed: Feed, batch_by: str = "batch_no") -> None:
         self.spark = recording.sparkSession
         workspace = Workspace(self.spark, "replay")
         self._files, self.workspace = workspace.files, workspace.path
         self._staged = self._files.new_folder(self.workspace, "staged-")
         self._inbox = self._files.new_folder(self.workspace, "inbox-")
         self.paths = _paths_in(self.workspace, f"{self._inbox}/*")
-        self.batch_numbers = self._stage(recording, feed)
+        self.batch_numbers = self._stage(recording, feed, batch_by)
         self._bytes = self._files.size(self._staged)
         self._waiting = deque(self.batch_numbers)
         self._batch_no_by_id: dict[int, int] = {}
@@ -57,8 +59,7 @@ class Replay:
 
     def job(self, job_type: type[J], **options: object) -> J:
         """A job that watches this replay's folder."""
-        partitions = state_partitions_for(self.spark, self._bytes, job_type.few_keys)
-        return job_type(self.spark, self.paths, state_partitions=partitions, **options)
+        return _sized_job(job_type, self.spark, self.paths, self._bytes, **options)
 
     def deliver(self, batches: int = 1) -> None:
         """Put the next batches into the watched folder, whether or not a job is running."""
@@ -96,10 +97,10 @@ class Replay:
         batch_no = f"try_element_at(map({pairs}), batch_id)" if pairs else "NULL"
         return log.selectExpr(f"CAST({batch_no} AS int) AS batch_no", "* EXCEPT (batch_id)")
 
-    def _stage(self, recording: DataFrame, feed: Feed) -> list[int]:
+    def _stage(self, recording: DataFrame, feed: Feed, batch_by: str) -> list[int]:
         columns = ["value"] if feed.is_line_based else feed.columns
         file_format = "text" if feed.is_line_based else feed.file_format
-        rows = recording.selectExpr(*columns, "batch_no AS delivery")
+        rows = recording.selectExpr(*columns, f"{batch_by} AS delivery")
         rows.write.save(self._staged, file_format, "append", partitionBy="delivery")
         names = (name.partition("=") for name in self._files.names(self._staged))
         return sorted(int(number) for column, _, number in names if column == "delivery")
@@ -124,14 +125,10 @@ def replayed(job_type: type[Job], recording: DataFrame, **options: object) -> Da
 
 def job_over_table(job_type: type[J], spark: SparkSession, path: str, **options: object) -> J:
     """A job that streams the files of the table at ``path``, sized for that table."""
+    paths = _paths_in(Workspace(spark, "drain").path, path)
     size = FileSystem(spark, path).size(path)
-    return job_type(
-        spark,
-        _paths_in(Workspace(spark, "drain").path, path),
-        state_partitions=state_partitions_for(spark, size, job_type.few_keys),
-        max_bytes_per_batch=DRAIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-        **options,
-    )
+    per_batch = DRAIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _sized_job(job_type, spark, paths, size, max_bytes_per_batch=per_batch, **options)
 
 
 def drained(job_type: type[Job], spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -141,5 +138,12 @@ def drained(job_type: type[Job], spark: SparkSession, path: str, **options: obje
     return job.result()
 
 
+def _sized_job(
+    job_type: type[J], spark: SparkSession, paths: JobPaths, input_bytes: int, **options: object
+) -> J:
+    partitions = None if job_type.few_keys else state_partitions_for(spark, input_bytes)
+    return job_type(spark, paths, state_partitions=partitions, **options)
+
+
 def _paths_in(workspace: str, source: str) -> JobPaths:
     return JobPaths(source, f"{workspace}/output", f"{workspace}/checkpoint")

@@ -43,21 +43,23 @@ def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
-def state_partitions_for(spark: SparkSession, input_bytes: int, few_keys: bool) -> int:
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """A partition count for a stream over input of known size.
 
     Stateful streams run without adaptive execution and pay for every partition in every batch,
     so the count starts at one per core and grows with the input only up to a few per core.
-    With ``few_keys`` hardly anything is left to shuffle, and far fewer will do.
     """
     cores = spark.sparkContext.defaultParallelism
-    if few_keys:
-        return max(2, cores // CORES_PER_PARTITION_OF_FEW_KEYS)
     wanted = math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(cores, min(wanted, max(configured, MAX_STATE_PARTITIONS_PER_CORE * cores)))
 
 
+def partitions_for_few_keys(spark: SparkSession) -> int:
+    """A partition count for an aggregation that leaves hardly anything to shuffle."""
+    return max(2, spark.sparkContext.defaultParallelism // CORES_PER_PARTITION_OF_FEW_KEYS)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the block. A stream started in it keeps its own copy of them."""
