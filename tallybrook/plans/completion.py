@@ -48,6 +48,9 @@ class CompletionModel:
         )
         self.prior = SnapshotTable(spark, f"{path}/prior", "mean double, strength double")
 
+    def is_trained(self) -> bool:
+        return self.prior.log.last_batch_id() is not None
+
     def learn(self, orders: DataFrame, batch_id: int) -> None:
         """Add orders that have the ``first`` record and the flags ``is_new`` and ``completed``."""
         gains = (
@@ -81,6 +84,8 @@ class CompletionScoring(Job):
 
     def seed(self, history: DataFrame) -> None:
         """Train on the records from before the stream. Only the first call counts."""
+        if self.model.is_trained():
+            return
         orders = self._add_orders(history, SEED_BATCH_ID)
         self.model.learn(orders.selectExpr("*", "true AS is_new"), SEED_BATCH_ID)
 

@@ -75,7 +75,7 @@ class Vocabulary(Job):
 
     def compact(self) -> None:
         """Drop superseded entries from the table's log. Its last three versions stay readable."""
-        self.table.compact(keep_batches=2)
+        self.table.compact()
 
 
 def text_files_word_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -36,6 +36,9 @@ MIN_FILE_BYTES = 8 << 20
 COMPACT_EVERY_BATCHES = 16
 COMPACT_AFTER_GROWTH = 0.25
 
+# The last batches stay as they are. The very last may be replayed, and readers may lag behind it.
+UNCOMPACTED_BATCHES = 2
+
 # How long superseded files are kept for readers that are still using them.
 READER_GRACE_SECONDS = 6 * 3600
 
@@ -129,11 +132,11 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the log's columns of a batch, unless that batch is there already."""
         through = self.compacted_through()
-        if self._batches.finished(batch_id) or (through is not None and batch_id <= through):
+        if (through is None or batch_id > through) and not self._batches.finished(batch_id):
+            self._batches.publish(rows.to(self.schema), batch_id, self.file_format)
+        elif batch_id != SEED_BATCH_ID:
             # A replayed batch must still be computed, or its state would never be committed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._batches.publish(rows.to(self.schema), batch_id, self.file_format)
 
     def read(self, as_of: int | None = None, fold: Fold | None = None) -> DataFrame:
         """The rows of all batches up to ``as_of``, with their ``batch_id``.
@@ -200,17 +203,14 @@ class BatchLog:
             rows = rows.coalesce(files)
         self._compacted.publish(rows.to(self._entry_schema), max(version.batches), self.file_format)
 
-    def tidy(self, before: int, fold: Fold | None = None) -> None:
-        """Compact the batches before ``before`` if that is due, and vacuum.
-
-        Call it with the id of the running batch: that one may be replayed, the earlier ones not.
-        """
-        if before > 0 and before % COMPACT_EVERY_BATCHES == 0:
-            version = self._version(before)
+    def tidy(self, running_batch: int, fold: Fold | None = None) -> None:
+        """Compact the older batches if that is due, and vacuum."""
+        if running_batch >= UNCOMPACTED_BATCHES and running_batch % COMPACT_EVERY_BATCHES == 0:
+            version = self._version(running_batch)
             old_bytes = self._files.size(version.compacted) if version.compacted else 0
             new_bytes = sum(map(self._files.size, version.batches.values()))
             if new_bytes >= COMPACT_AFTER_GROWTH * old_bytes:
-                self.compact(before - 1, fold)
+                self.compact(running_batch - UNCOMPACTED_BATCHES, fold)
         self.vacuum()
 
     def superseded(self, through: int | None = None) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybrook.operators.joins import rows_with_keys
-from tallybrook.sinks.batch_log import BatchLog
+from tallybrook.sinks.batch_log import UNCOMPACTED_BATCHES, BatchLog
 
 # How the values that several batches wrote for one key and column become the table's value.
 MERGE_RULES = {
@@ -119,7 +119,7 @@ class KeyedTable(LoggedTable):
     def read(self, as_of: int | None = None) -> DataFrame:
         return self._kept(self.log.read(as_of, self._fold)).to(self.log.schema)
 
-    def compact(self, keep_batches: int = 1) -> None:
+    def compact(self, keep_batches: int = UNCOMPACTED_BATCHES) -> None:
         """Leave one entry per key for all batches but the last few, which stay as they are."""
         batch_ids = self.log.batch_ids()
         if len(batch_ids) > keep_batches:

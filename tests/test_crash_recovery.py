@@ -105,6 +105,7 @@ def results(request, spark, data_dirs):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(batch_log._NumberedFolders, "publish", publish_then_crash)
         patch.setattr(batch_log, "COMPACT_EVERY_BATCHES", 2)
+        patch.setattr(batch_log, "UNCOMPACTED_BATCHES", 1)
         with side_by_side(request, run) as futures:
             yield futures
 

@@ -1,4 +1,4 @@
-"""Jobs with several tables or steps: validation, repair, backlog and monitoring."""
+"""Jobs with several tables or steps: validation, repair, seeding, backlog and monitoring."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import pytest
 
 from tallybrook.operators.validation import checked_orders
 from tallybrook.plans import event_time, feed_quality, late_data, maintenance, resends
+from tallybrook.plans.completion import CompletionScoring
 from tallybrook.plans.order_lifecycle import UnpaidOrderAlerts
 from tallybrook.plans.shared_sql import DECODED_ORDERS
+from tallybrook.plans.stored_counts import BackfilledCounts
 from tallybrook.sources.tables import read_table, small_frame
 from tallybrook.streaming.replay import Replay
 from tests.support import assert_same_table, bag, duck, order_line, rows_of
@@ -84,6 +86,22 @@ def test_an_alert_is_raised_for_a_silent_order_and_withdrawn_by_a_late_record(sp
     assert [alerts.read(as_of).count() for as_of in range(3)] == [0, 1, 0]
 
 
+@pytest.mark.parametrize("job_type", [BackfilledCounts, CompletionScoring])
+def test_seeding_again_after_a_restart_reads_no_history(spark, awkward, monkeypatch, job_type):
+    monkeypatch.setattr("tallybrook.sinks.batch_log.COMPACT_EVERY_BATCHES", 1)
+    monkeypatch.setattr("tallybrook.sinks.batch_log.UNCOMPACTED_BATCHES", 1)
+    records = read_table(spark, awkward, "order_records")
+    with Replay(records.where("batch_no >= 10"), job_type.feed) as replay:
+        job = replay.job(job_type)
+        job.seed(records.where("batch_no < 10"))
+        before = bag(replay.run(job).result())
+
+        restarted = replay.job(job_type)
+        restarted.seed(records.where("assert_true(batch_no IS NULL, 'history was read') IS NULL"))
+
+    assert bag(restarted.result()) == before
+
+
 def test_an_interrupted_backlog_is_finished_and_then_has_nothing_to_do(spark, awkward, tmp_path):
     listing, lines = (read_table(spark, awkward, name) for name in ("order_files", "order_json"))
     interrupted = maintenance.Backlog(spark, str(tmp_path))
