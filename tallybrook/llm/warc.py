@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tallybrook.llm.batches import CHUNK_BYTES, map_chunks
 from tallybrook.llm.corpus import broadcast_if_small, stored
 from tallybrook.llm.warc_records import (
+    EMPTY_MEMBER,
     Gap,
     Record,
     build_record,
@@ -156,7 +157,7 @@ def _without_final_zero(member: bytes) -> bytes:
     A gzip member ends with the top byte of its content's size, which is zero under 16 MiB. A larger
     one is followed by an empty member.
     """
-    return (member if member.endswith(b"\0") else member + gzip_member(b""))[:-1]
+    return (member if member.endswith(b"\0") else member + EMPTY_MEMBER)[:-1]
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:

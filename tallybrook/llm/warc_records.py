@@ -12,6 +12,7 @@ from typing import BinaryIO, NamedTuple
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
+EMPTY_MEMBER = GZIP_MAGIC + bytes(7) + b"\x03\x00" + bytes(8)
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 LONGEST_START = len(b"WARC/1.1\r\n")
@@ -67,9 +68,9 @@ def gzip_member(data: bytes, level: int = 4) -> bytes:
 def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
     """Split a seekable file into intact records and the gaps between them. Every byte is in one.
 
-    Records are plain or one to a gzip member. After a failed check, the search for a member or a
-    version line goes on from the very next byte, since a damaged length may reach over good
-    records. Only one record is in memory at a time.
+    Records are plain, or one to a gzip member that an empty one may pad. After a failed check, the
+    search for a member or a version line goes on from the very next byte, since a damaged length
+    may reach over good records. Only one record is in memory at a time.
     """
     offset, gap = 0, None
     while offset < size:
@@ -105,6 +106,8 @@ def _read_record(file: BinaryIO, offset: int, size: int) -> Record:
     if data.startswith(GZIP_MAGIC):
         data, taken = _inflate(file, offset)
         fields, start, end = _parse_header(data)
+        if _read_at(file, offset + taken, len(EMPTY_MEMBER)) == EMPTY_MEMBER:
+            taken += len(EMPTY_MEMBER)
     else:
         if BLANK_LINE not in data:
             data = _read_at(file, offset, MAX_HEADER_BYTES)
