@@ -23,15 +23,14 @@ HOT_KEY_ROWS = 50_000
 # Only the largest keys get special treatment. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
-# Pairing is quadratic, so there a key is hot much sooner, and is split into this many shards.
-HOT_PAIRING_ROWS = 1_000
-PAIRING_SHARDS = 64
+# Pairing is quadratic, so there a key gets a shard for every so many rows in its busiest period.
+HOT_PAIRING_ROWS = 250
 
-# To find the id ranges that a batch touches, its ids are summed up in blocks of 2**24. With more
-# blocks than the limit they are scattered, and no range would save a scan anything.
-KEY_BLOCK_BITS = 24
+# To find the id ranges that a batch touches, its ids are summed up in blocks of 2**8, or of 2**24
+# if those are too many. With too many of these, no range would save a scan anything.
+KEY_BLOCK_BITS = (8, 24)
 MAX_KEY_BLOCKS = 10_000
-MAX_KEY_RANGES = 16
+MAX_KEY_RANGES = 64
 
 
 def hot_keys(rows: DataFrame, key: str, above: int | None = None) -> dict[Hashable, int]:
@@ -62,6 +61,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.where(~is_hot).join(table, key, how).unionByName(in_place)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to an aggregation over the same keys, so that Spark can split the hot ones.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    ``coalesce`` merges nothing; it makes Spark forget the aggregation's partitioning.
+    """
+    return rows.join(summary.coalesce(2**31 - 1), keys, how)
+
+
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose integer ``key`` occurs in ``wanted``, which may repeat it."""
     count, nearby = _near_keys(stored, wanted, key)
@@ -84,12 +94,14 @@ def _near_keys(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int, DataF
     """
     keyed = rows.where(f"{key} IS NOT NULL")
     figures = ("count(*) AS size", f"min({key}) AS low", f"max({key}) AS high")
-    by_block = keyed.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(*map(F.expr, figures))
-    blocks = by_block.orderBy("low").take(MAX_KEY_BLOCKS + 1)
+    for bits in KEY_BLOCK_BITS:
+        by_block = keyed.groupBy(F.shiftright(key, bits)).agg(*map(F.expr, figures))
+        if len(blocks := by_block.orderBy("low").take(MAX_KEY_BLOCKS + 1)) <= MAX_KEY_BLOCKS:
+            break
+    else:
+        return keyed.count(), stored
     if not blocks:
         return 0, stored.where("false")
-    if len(blocks) > MAX_KEY_BLOCKS:
-        return keyed.count(), stored
     gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
     widest = heapq.nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
     bounds = [blocks[0].low, *chain(*sorted(widest)), blocks[-1].high]
@@ -98,9 +110,11 @@ def _near_keys(stored: DataFrame, rows: DataFrame, key: str) -> tuple[int, DataF
     return sum(block.size for block in blocks), stored.where(is_near)
 
 
-def hot_pairing_keys(rows: DataFrame, key: str) -> Collection:
-    """The keys that ``pairs_within`` should split, given the rows of both its sides."""
-    return hot_keys(rows, key, HOT_PAIRING_ROWS)
+def pairing_shards(rows: DataFrame, key: str, time: str, hours: int) -> DataFrame:
+    """Every key that ``pairs_within`` should split, with its ``shards``, given both its sides."""
+    periods = rows.groupBy(key, time_slot(time, max(hours, 1) * MICROS_PER_HOUR)).count()
+    crowded = periods.where(f"count > {HOT_PAIRING_ROWS}").groupBy(key)
+    return crowded.agg(F.expr(f"ceil(max(count) / {HOT_PAIRING_ROWS}) AS shards"))
 
 
 def pairs_within(
@@ -109,17 +123,20 @@ def pairs_within(
     key: str,
     times: tuple[str, str],
     hours: int,
-    hot: Collection,
+    hot: DataFrame | None,
 ) -> DataFrame:
     """Pair rows of equal ``key`` whose later time is 0 to ``hours`` hours after the earlier one.
 
     ``times`` names the time column of each side. Only rows in the same or the next slot of
-    ``hours`` hours are compared. The later rows of the ``hot`` keys are also spread over shards,
-    each of which gets a copy of the earlier rows.
+    ``hours`` hours are compared. The later rows of the keys in ``hot``, from ``pairing_shards``,
+    are also spread over shards, each of which gets a copy of the earlier rows.
     """
     start, end = times
     slot_micros = max(hours, 1) * MICROS_PER_HOUR
-    shards = F.when(is_one_of(key, hot), PAIRING_SHARDS).otherwise(1)
+    shards = F.lit(1)
+    if hot is not None:
+        earlier, later = (lookup(side, hot, key, "left") for side in (earlier, later))
+        shards = F.coalesce("shards", shards)
     left = (
         earlier.withColumn("slot", time_slot(start, slot_micros))
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
@@ -129,7 +146,7 @@ def pairs_within(
         {"slot": time_slot(end, slot_micros), "shard": F.pmod(F.hash(end), shards)}
     )
     return (
-        left.join(right.hint("merge") if hot else right, [key, "slot", "shard"])
+        left.join(right if hot is None else right.hint("merge"), [key, "slot", "shard"])
         .where(f"{end} >= {start} AND {end} <= {start} + INTERVAL {hours} HOURS")
-        .drop("slot", "shard")
+        .drop("slot", "shard", "shards")
     )

@@ -1,20 +1,26 @@
-"""The chance of ever reaching a state, from counted moves between states."""
+"""The chance of ever reaching a state, from counted moves between states.
+
+States are eliminated in passes: the moves into an eliminated state are redirected to wherever it
+leads in the end. A loop is resolved by one division, so how often it is taken does not matter. Each
+pass deals the states into blocks and eliminates, side by side, those whose eliminated neighbours
+are all in their own block. That is a steady share of a sparse chain, and a block of a dense one.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.joins import lookup
-from tallybrook.sources.tables import small_frame
+from tallybrook.operators.joins import join_summary
 from tallybrook.storage import cut_lineage
 
-# Up to this many states and pairs of states, the counts are a small matrix that is solved directly.
-DIRECT_SOLVE_STATES = 2_000
-DIRECT_SOLVE_PAIRS = 200_000
-
-TOLERANCE = 1e-10
+# About this many states are eliminated together, by one task.
+BLOCK_STATES = 1_000
 
 
 def reach_probabilities(moves: DataFrame, target: str) -> DataFrame:
@@ -22,62 +28,80 @@ def reach_probabilities(moves: DataFrame, target: str) -> DataFrame:
 
     ``moves`` has one row per ``state`` and ``next_state`` with their ``count``. A null
     ``next_state`` counts the walks that ended there. As every counted walk ends, the equations
-    have exactly one solution.
+    have exactly one solution. Nothing is subtracted, so it is exactly 0 where no path leads there.
     """
     moves = cut_lineage(moves)
     visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
-    states, pairs = moves.selectExpr("count(DISTINCT state)", "count(*)").first()
-    if states <= DIRECT_SOLVE_STATES and pairs <= DIRECT_SOLVE_PAIRS:
-        return visits.join(_solve_directly(moves, target), "state")
-    return visits.join(_solve_by_iteration(moves, visits, target), "state")
-
-
-def _solve_directly(moves: DataFrame, target: str) -> DataFrame:
-    counted = moves.select("state", "next_state", "count").collect()
-    index = {state: at for at, state in enumerate(sorted({move.state for move in counted}))}
-    flow, visits = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for state, next_state, count in counted:
-        visits[index[state]] += count
-        if next_state is not None and state != target:
-            flow[index[state], index[next_state]] = count
-
-    is_target = np.array([state == target for state in index], dtype=bool)
-    # States with no path to the target stay out of the equations, so that theirs is exactly 0.
-    connected = is_target
-    while ((wider := connected | (flow @ connected > 0)) != connected).any():
-        connected = wider
-    system = (np.eye(len(index)) - flow / visits[:, None])[np.ix_(connected, connected)]
-    chances = np.zeros(len(index))
-    chances[connected] = np.linalg.solve(system, is_target[connected].astype(float))
-    chances[is_target] = 1.0
-    solved = zip(index, chances.clip(0, 1).tolist(), strict=True)
-    return small_frame(moves.sparkSession, "state string, probability double", solved)
-
-
-def _solve_by_iteration(moves: DataFrame, visits: DataFrame, target: str) -> DataFrame:
-    """Follow all walks one move further per pass, until the undecided share is negligible.
-
-    States go by a digest of their name, which keeps the rows narrow enough for ``lookup``.
-    """
-    states = cut_lineage(visits.selectExpr("state", "visits", "sha2(state, 256) AS node"))
-    edges = moves.where(F.col("state") != target).selectExpr(
-        "sha2(state, 256) AS node", "sha2(next_state, 256) AS next_node", "count"
+    is_target = F.col("state") == target
+    edges = moves.where(~is_target).selectExpr("state", "next_state", "double(count) AS weight")
+    eliminated = []
+    while states := edges.select("state").distinct().count():
+        chosen = cut_lineage(_choose(edges, math.ceil(states / BLOCK_STATES), len(eliminated)))
+        eliminated.append(cut_lineage(_ways_out(edges, chosen)))
+        edges = cut_lineage(_redirect(edges.join(chosen, "state", "left_anti"), eliminated[-1]))
+
+    chances = visits.where(is_target).selectExpr("state", "1D AS probability")
+    for ways_out in reversed(eliminated):
+        onward = ways_out.join(chances.withColumnRenamed("state", "next_state"), "next_state")
+        solved = onward.groupBy("state").agg(F.expr("sum(weight * probability) AS probability"))
+        chances = cut_lineage(chances.union(solved))
+    return visits.join(chances, "state", "left").selectExpr(
+        "state", "visits", "least(coalesce(probability, 0D), 1D) AS probability"
+    )
+
+
+def _choose(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """The states to eliminate and their ``block``. Across blocks, the busier neighbour waits."""
+    ends = edges.selectExpr("stack(2, state, true, next_state, false) AS (state, has_moves)")
+    rank = f"struct(floor(log2(count(*))) AS size, pmod(hash(state, {seed}), {blocks}) AS block)"
+    ranks = ends.groupBy("state").agg(F.expr(f"if(max(has_moves), {rank}, NULL) AS rank")).dropna()
+    waiting = (
+        edges.transform(join_summary, ranks, "state")
+        .transform(join_summary, ranks.toDF("next_state", "next_rank"), "next_state")
+        .where("rank.block != next_rank.block")
+        .selectExpr("if(rank > next_rank, state, next_state) AS state")
     )
-    steps = cut_lineage(
-        lookup(edges, states.drop("state"), "node").selectExpr(
-            "node", "next_node", "count / visits AS share"
-        )
+    return ranks.join(waiting.distinct(), "state", "left_anti").select("state", "rank.block")
+
+
+def _ways_out(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each chosen state, the chances of where a walk is when it has left all chosen states."""
+
+    def eliminate(block: pa.Table) -> pa.Table:
+        """Express each state by the moves that leave the block, ``via`` the states they leave."""
+        states = block["state"].unique()
+        size = len(states)
+        row, column = (pc.index_in(block[end], states) for end in ("state", "inner_state"))
+        # The columns are the moves to each state, all moves out of the block, and the result.
+        table = np.hstack([np.zeros((size, size + 1)), np.eye(size)])
+        table[row.to_numpy(), column.fill_null(size).to_numpy()] = block["weight"].to_numpy()
+        for state in range(size):
+            table[state, state] = 0
+            table[state] /= table[state, : size + 1].sum()
+            entering = np.flatnonzero(table[:, state])
+            table[entering] += np.outer(table[entering, state], table[state])
+            table[entering, state] = 0
+        shares = table[:, size + 1 :]
+        row, via = np.nonzero(shares)
+        columns = {"state": states.take(row), "via": states.take(via), "share": shares[row, via]}
+        return pa.table(columns)
+
+    inner = chosen.selectExpr("state AS next_state", "state AS inner_state")
+    own = edges.join(chosen, "state").join(inner, "next_state", "left")
+    shares = (
+        own.groupBy("block", "state", "inner_state")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("block")
+        .applyInArrow(eliminate, "state string, via string, share double")
     )
-    reached = (F.col("state") == target).cast("double")
-    chances = states.select("node", reached.alias("probability"), (1 - reached).alias("undecided"))
-    arrived = chances.where("probability = 1")
-    while not chances.where(F.col("undecided") > TOLERANCE).isEmpty():
-        onward = lookup(steps, chances.withColumnRenamed("node", "next_node"), "next_node")
-        weighted = onward.groupBy("node").agg(
-            F.expr("sum(share * probability) AS probability"),
-            F.expr("sum(share * undecided) AS undecided"),
-        )
-        chances = cut_lineage(weighted.unionByName(arrived))
-    return states.join(chances, "node", "left").selectExpr(
-        "state", "least(coalesce(probability, 0D), 1D) AS probability"
+    leaving = own.where("inner_state IS NULL").selectExpr("state AS via", "next_state", "weight")
+    paths = shares.join(leaving, "via").groupBy("state", "next_state")
+    return paths.agg(F.expr("sum(share * weight) AS weight"))
+
+
+def _redirect(edges: DataFrame, ways_out: DataFrame) -> DataFrame:
+    return (
+        edges.join(ways_out.toDF("next_state", "beyond", "share"), "next_state", "left")
+        .groupBy("state", F.expr("if(share IS NULL, next_state, beyond) AS next_state"))
+        .agg(F.expr("sum(weight * coalesce(share, 1)) AS weight"))
     )

@@ -86,6 +86,22 @@ def test_a_lookup_broadcasts_only_up_to_its_limit(spark, records, monkeypatch, l
     assert ("BroadcastExchange" in plan) == is_broadcast
 
 
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+    with session_settings(spark, tiny_partitions):
+        joined = joins.join_summary(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 30_000
+
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_hot_day_is_cut_to_its_top_words_before_the_shuffle(records):
     daily = records.select("order_date", "order_status", "order_id")
 
