@@ -5,6 +5,10 @@ folder of its own and counts only once Spark has put ``_SUCCESS`` there::
 
     <path>/batch_id=7/attempt=<uuid>/              the rows of batch 7
     <path>/compacted/through=5/attempt=<uuid>/     stands in for all batches up to 5
+    <path>/merged/through=30/after_5_<uuid>/       stands in for batches 6 to 30
+
+As the log grows, recent batches are merged, and older folders are taken in only once the newer
+ones have caught up with them in size. So readers open few folders, and rows are rarely rewritten.
 
 Nothing is overwritten and no folder is renamed, so this also holds on object stores. A log has
 one writer at a time and any number of readers.
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +35,8 @@ SEED_BATCH_ID = -1
 TARGET_FILE_BYTES = 128 << 20
 MIN_FILE_BYTES = 8 << 20
 
-# Every so many batches a log is compacted, if it has grown by this share since the last time.
-# That ties the cost of rewriting to the amount of new data.
+# Every so many batches the recent ones are merged. An older folder is rewritten with them if all
+# that is newer has reached this share of its size. That ties the cost to the amount of new data.
 COMPACT_EVERY_BATCHES = 16
 COMPACT_AFTER_GROWTH = 0.25
 
@@ -46,14 +50,14 @@ Fold = Callable[[DataFrame], DataFrame]
 
 
 class _Version(NamedTuple):
-    """The folders that make up the log as of some batch."""
+    """The folders that make up the log as of some batch, by their last batch, oldest first."""
 
-    compacted: str | None
+    rewritten: dict[int, str]
     batches: dict[int, str]
 
     @property
     def folders(self) -> list[str]:
-        return [folder for folder in (self.compacted, *self.batches.values()) if folder]
+        return [*self.rewritten.values(), *self.batches.values()]
 
 
 class _NumberedFolders:
@@ -89,16 +93,16 @@ class _NumberedFolders:
             return up_to
         return next(filter(self.finished, reversed(self.numbers(up_to))), None)
 
-    def publish(self, rows: DataFrame, number: int, file_format: str) -> None:
-        attempt = self._files.new_folder(self.folder(number), "attempt=")
+    def publish(self, rows: DataFrame, number: int, file_format: str, prefix: str) -> None:
+        attempt = self._files.new_folder(self.folder(number), prefix)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(attempt, file_format, "append", **FORMAT_OPTIONS[file_format])
         self._finished[number] = attempt
 
-    def remove_own(self, up_to: int, grace_seconds: float) -> None:
+    def remove_own(self, up_to: int, grace_seconds: float, spare: Collection[str]) -> None:
         now = time.monotonic()
         for number, attempt in list(self._finished.items()):
-            if number > up_to or not self._files.made(attempt):
+            if number > up_to or attempt in spare or not self._files.made(attempt):
                 continue
             if now - self._superseded_since.setdefault(number, now) >= grace_seconds:
                 self._files.remove_own(attempt, with_empty_parent=True)
@@ -116,7 +120,7 @@ class BatchLog:
         file_format: str = "parquet",
         sort_by: Sequence[str] = (),
     ) -> None:
-        """``sort_by`` orders compacted files, so that filters on it skip most of them."""
+        """``sort_by`` orders rewritten files, so that filters on it skip most of them."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = as_struct(schema)
@@ -128,12 +132,20 @@ class BatchLog:
         self._files = FileSystem(spark, path)
         self._batches = _NumberedFolders(self._files, self.path, "batch_id")
         self._compacted = _NumberedFolders(self._files, f"{self.path}/compacted", "through")
+        self._merged = _NumberedFolders(self._files, f"{self.path}/merged", "through")
+
+    def write(self, rows: DataFrame, batch_id: int, fold: Fold | None = None) -> None:
+        """Merge older batches if that is due, and ``store`` this one."""
+        if batch_id >= UNCOMPACTED_BATCHES and batch_id % COMPACT_EVERY_BATCHES == 0:
+            self._merge_recent(batch_id - UNCOMPACTED_BATCHES, fold)
+            self.vacuum()
+        self.store(rows, batch_id)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def store(self, rows: DataFrame, batch_id: int) -> None:
         """Store the log's columns of a batch, unless that batch is there already."""
         through = self.compacted_through()
         if (through is None or batch_id > through) and not self._batches.finished(batch_id):
-            self._batches.publish(rows.to(self.schema), batch_id, self.file_format)
+            self._batches.publish(rows.to(self.schema), batch_id, self.file_format, "attempt=")
         elif batch_id != SEED_BATCH_ID:
             # A replayed batch must still be computed, or its state would never be committed.
             rows.write.format("noop").mode("append").save()
@@ -149,10 +161,14 @@ class BatchLog:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch that has not been compacted."""
+        return self._load([self.batch_folder(batch_id)], self.schema)
+
+    def batch_folder(self, batch_id: int) -> str:
+        """The folder with the files of one batch that has not been compacted."""
         folder = self._batches.finished(batch_id)
         if folder is None:
             raise LookupError(f"{self.path} does not hold batch {batch_id}")
-        return self._load([folder], self.schema)
+        return folder
 
     def read_last_batch(self, as_of: int | None = None) -> DataFrame:
         """The rows of the last batch up to ``as_of``; none if there is no such batch."""
@@ -163,14 +179,13 @@ class BatchLog:
         """The finished batches since the last compaction, in ascending order."""
         return list(self._version(as_of).batches)
 
-    def compacted_through(self) -> int | None:
-        """The last batch that has been compacted."""
-        return self._compacted.newest()
+    def compacted_through(self, as_of: int | None = None) -> int | None:
+        """The last batch that has been compacted or merged."""
+        return _latest(self._compacted.newest(as_of), self._merged.newest(as_of))
 
     def last_batch_id(self, as_of: int | None = None) -> int | None:
         """The last finished batch up to ``as_of``, compacted or not."""
-        newest = (self._batches.newest(as_of), self._compacted.newest(as_of))
-        return max((batch_id for batch_id in newest if batch_id is not None), default=None)
+        return _latest(self._batches.newest(as_of), self.compacted_through(as_of))
 
     def next_batch_id(self) -> int:
         last = self.last_batch_id()
@@ -186,32 +201,11 @@ class BatchLog:
         Readers switch from the old files to the new ones in one step. Doing it again changes
         nothing.
         """
-        if (compacted := self.compacted_through()) is not None and through <= compacted:
+        if (compacted := self.compacted_through()) is not None and through < compacted:
             return
         version = self._version(through)
-        if not version.batches:
-            return
-        size = sum(map(self._files.size, version.folders))
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
-        files = max(1, busy_cores, math.ceil(size / TARGET_FILE_BYTES))
-        rows = self._read_version(version)
-        if fold:
-            rows = fold(rows)
-        if self.sort_by:
-            rows = rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(*self.sort_by)
-        else:
-            rows = rows.coalesce(files)
-        self._compacted.publish(rows.to(self._entry_schema), max(version.batches), self.file_format)
-
-    def tidy(self, running_batch: int, fold: Fold | None = None) -> None:
-        """Compact the older batches if that is due, and vacuum."""
-        if running_batch >= UNCOMPACTED_BATCHES and running_batch % COMPACT_EVERY_BATCHES == 0:
-            version = self._version(running_batch)
-            old_bytes = self._files.size(version.compacted) if version.compacted else 0
-            new_bytes = sum(map(self._files.size, version.batches.values()))
-            if new_bytes >= COMPACT_AFTER_GROWTH * old_bytes:
-                self.compact(running_batch - UNCOMPACTED_BATCHES, fold)
-        self.vacuum()
+        if version.batches or len(version.rewritten) > 1:
+            self._rewrite(version, None, fold)
 
     def superseded(self, through: int | None = None) -> list[str]:
         """The folders that new readers do not need, if batches up to ``through`` are obsolete.
@@ -221,10 +215,14 @@ class BatchLog:
         through = self.compacted_through() if through is None else through
         if through is None:
             return []
-        return [
-            *map(self._batches.folder, self._batches.numbers(through)),
-            *map(self._compacted.folder, self._compacted.numbers(through - 1)),
-        ]
+        in_use = self._rewritten().values()
+        older = (
+            folders.folder(number)
+            for folders in (self._compacted, self._merged)
+            for number in folders.numbers(through)
+            if folders.finished(number) not in in_use
+        )
+        return [*map(self._batches.folder, self._batches.numbers(through)), *older]
 
     def vacuum(
         self, grace_seconds: float = READER_GRACE_SECONDS, through: int | None = None
@@ -235,8 +233,43 @@ class BatchLog:
         """
         through = self.compacted_through() if through is None else through
         if through is not None:
-            self._batches.remove_own(through, grace_seconds)
-            self._compacted.remove_own(through - 1, grace_seconds)
+            in_use = self._rewritten().values()
+            for folders in (self._batches, self._compacted, self._merged):
+                folders.remove_own(through, grace_seconds, spare=in_use)
+
+    def _merge_recent(self, through: int, fold: Fold | None) -> None:
+        if (compacted := self.compacted_through()) is not None and through <= compacted:
+            return
+        older, batches = self._version(through)
+        if not batches:
+            return
+        taken, size = {}, sum(map(self._files.size, batches.values()))
+        for last_batch, folder in reversed(older.items()):
+            if size < COMPACT_AFTER_GROWTH * (folder_size := self._files.size(folder)):
+                # A fold may drop entries that cancel older ones, so it needs the whole log.
+                self._rewrite(_Version(taken, batches), after=last_batch, fold=None)
+                return
+            taken, size = {last_batch: folder} | taken, size + folder_size
+        self._rewrite(_Version(taken, batches), None, fold)
+
+    def _rewrite(self, version: _Version, after: int | None, fold: Fold | None) -> None:
+        """Publish one folder for all of ``version``, which follows batch ``after`` or nothing."""
+        size = sum(map(self._files.size, version.folders))
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+        files = max(1, busy_cores, math.ceil(size / TARGET_FILE_BYTES))
+        rows = self._read_version(version)
+        if fold:
+            rows = fold(rows)
+        if self.sort_by and files > 1:
+            rows = rows.repartitionByRange(files, *self.sort_by)
+        else:
+            rows = rows.coalesce(files)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        folders = self._compacted if after is None else self._merged
+        prefix = "attempt=" if after is None else f"after_{after}_"
+        through = max(version.rewritten | version.batches)
+        folders.publish(rows.to(self._entry_schema), through, self.file_format, prefix)
 
     def _load(self, folders: list[str], schema: StructType, **options: str) -> DataFrame:
         options.update(FORMAT_OPTIONS[self.file_format])
@@ -248,12 +281,24 @@ class BatchLog:
             rows = self._load(folders, self._entry_schema, basePath=self.path).drop("attempt")
         else:
             rows = small_frame(self.spark, self._entry_schema)
-        if version.compacted:
-            rows = rows.unionByName(self._load([version.compacted], self._entry_schema))
+        for folder in version.rewritten.values():
+            rows = rows.unionByName(self._load([folder], self._entry_schema))
         return rows
 
+    def _rewritten(self) -> dict[int, str]:
+        """The last compaction, and the merged folders that lead from it to the newest one."""
+        through, compacted = self._merged.newest(), self._compacted.newest()
+        if compacted is None:
+            return {}
+        folders = {compacted: self._compacted.finished(compacted)}
+        while through is not None and through > compacted:
+            folders[through] = self._merged.finished(through)
+            through = int(folders[through].rsplit("_", 2)[1])
+        return dict(sorted(folders.items()))
+
     def _version(self, as_of: int | None) -> _Version:
-        through = self.compacted_through()
+        rewritten = self._rewritten()
+        through = max(rewritten, default=None)
         if through is not None and as_of is not None and as_of < through:
             raise LookupError(f"{self.path} is compacted through batch {through}, past {as_of}")
         batches = {
@@ -262,4 +307,8 @@ class BatchLog:
             if (through is None or batch_id > through)
             and (attempt := self._batches.finished(batch_id))
         }
-        return _Version(None if through is None else self._compacted.finished(through), batches)
+        return _Version(rewritten, batches)
+
+
+def _latest(*batch_ids: int | None) -> int | None:
+    return max((batch_id for batch_id in batch_ids if batch_id is not None), default=None)

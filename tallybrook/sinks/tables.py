@@ -56,7 +56,6 @@ class AppendTable(LoggedTable):
     """A table to which every batch adds rows. Its small files are merged as it grows."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.log.tidy(batch_id)
         self.log.write(rows, batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -70,7 +69,7 @@ class SnapshotTable(LoggedTable):
     """
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.log.write(rows, batch_id)
+        self.log.store(rows, batch_id)
         self.log.vacuum(through=batch_id - 2)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -113,17 +112,16 @@ class KeyedTable(LoggedTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows``, which hold each key at most once."""
-        self.log.tidy(batch_id, self._fold)
-        self.log.write(rows, batch_id)
+        self.log.write(rows, batch_id, self._fold)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         return self._kept(self.log.read(as_of, self._fold)).to(self.log.schema)
 
     def compact(self, keep_batches: int = UNCOMPACTED_BATCHES) -> None:
         """Leave one entry per key for all batches but the last few, which stay as they are."""
-        batch_ids = self.log.batch_ids()
-        if len(batch_ids) > keep_batches:
-            self.log.compact(batch_ids[-1 - keep_batches], self._fold)
+        older = self.log.batch_ids()[: -keep_batches or None]
+        if (through := max(older, default=self.log.compacted_through())) is not None:
+            self.log.compact(through, self._fold)
 
     def _fold(self, entries: DataFrame) -> DataFrame:
         merged = map(F.expr, [*self._merged, "max(batch_id) AS batch_id"])

@@ -17,6 +17,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._to_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._made: set[str] = set()
         self._made_parents: set[str] = set()
 
@@ -24,6 +26,10 @@ class FileSystem:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    def absolute(self, path: str) -> str:
+        """``path`` from the root of its file system, in its one normal spelling."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -38,20 +44,24 @@ class FileSystem:
         """Sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # All paths cross from the JVM as one string; a call for each would take far longer.
+        paths = self._to_sequence(self._to_paths(self._fs.listStatus(self._path(folder))))
+        return sorted(path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
 
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def make_folder(self, folder: str) -> None:
+        if not self._fs.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder under ``parent`` with a name that has never been used."""
         folder = f"{parent}/{prefix}{uuid.uuid4()}"
         if not self.exists(parent):
             self._made_parents.add(parent)
-        if not self._fs.mkdirs(self._path(folder)):
-            raise OSError(f"could not create {folder}")
+        self.make_folder(folder)
         self._made.add(folder)
         return folder
 
