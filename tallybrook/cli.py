@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook import plans
 from tallybrook.sources import feeds
+from tallybrook.streaming.console import Console
 from tallybrook.streaming.job import CheckpointMismatch, Job, JobPaths
 
 FEEDS = {
@@ -65,8 +66,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = _job(spark, args, JobPaths(args.input, f"{args.checkpoint}/unused", args.checkpoint))
-    job.wait_for(job.start_on_console(**_trigger(args)), _stop_on_signals)
+    job = _job(spark, args, JobPaths(args.input, f"{args.checkpoint}/preview", args.checkpoint))
+    job.wait_for(job.shown_on(Console(args.rows)).start(**_trigger(args)), _stop_on_signals)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +84,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*job.table.superseded(), sep="\n")
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    _stored_job(spark, args).withdraw(args.batch)
+
+
+def _rescale(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _job(spark, args, JobPaths(args.input, args.output, args.checkpoint))
+    job.carry_over(args.old_checkpoint)
+    job.wait_for(job.start(**_trigger(args)), _stop_on_signals)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(args.target(spark, args.data), args)
 
@@ -137,8 +148,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_output_option(choice)
         if hasattr(choice.get_default("target"), "seed"):
             choice.add_argument("--seed", help="Parquet table of what came before the stream")
-    for choice in command(_preview, "print what a job's stream emits, storing nothing", jobs()):
+    for choice in command(_preview, "print a job's result after every batch", jobs()):
         _add_stream_options(choice)
+        choice.add_argument("--rows", type=int, default=20, help="how many rows to print")
     for choice in command(_show, "read a job's stored result", jobs()):
         _add_output_option(choice)
         _add_result_options(choice)
@@ -147,6 +159,13 @@ def _parser() -> argparse.ArgumentParser:
         _add_result_options(choice)
     for choice in command(_compact, "merge small files, list the old ones", _jobs_with("compact")):
         _add_output_option(choice)
+    for choice in command(_withdraw, "take a bad batch out of a result", _jobs_with("withdraw")):
+        _add_output_option(choice)
+        choice.add_argument("--batch", type=int, required=True, help="the id of the bad batch")
+    for choice in command(_rescale, "continue in a new checkpoint", _jobs_with("carry_over")):
+        _add_stream_options(choice)
+        _add_output_option(choice)
+        choice.add_argument("--old-checkpoint", required=True, help="where the counts are now")
     for choice in command(_query, "run a query over recorded tables", queries()):
         choice.add_argument("--data", required=True, help="the folder of the Parquet tables")
         _add_result_options(choice)

@@ -32,15 +32,20 @@ def is_blank(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def parse_object(line: str, shape: str) -> Column:
-    """Parse a line into ``struct<line, whole>``, where ``shape`` is a struct or map of variants.
+def parse_sealed(line: str) -> Column:
+    """Parse a line as the first element of an array whose second is the line's hash.
 
-    It was exactly one well-formed object if ``whole`` is true and ``line`` is not null. Spark stops
-    reading after the first JSON value and overlooks what follows. So the line is parsed inside an
-    envelope, where anything after that value keeps the parser from reaching ``whole``.
+    Spark stops reading after the first JSON value and overlooks what follows. Here anything after
+    that value breaks the array or takes the place of the hash, which no line can hold of itself.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"whole":true}')))
-    return F.try_variant_get(envelope, "$", f"struct<line: {shape}, whole: boolean>")
+    seal = F.xxhash64(line).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+
+
+def sealed_object(parsed: str, line: str, shape: str) -> Column:
+    """From ``parse_sealed``, a struct or map of variants; null unless the line is one object."""
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(line)
+    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", shape))
 
 
 def json_type(value: str) -> Column:

@@ -7,21 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BATCH_TIME = "current_timestamp()"
+
 # In update mode, over rows from ``with_batch_time``: whether the running batch is the key's first.
 IS_NEW = "min(batch_time) = max(batch_time) AS is_new"
 
-# Lets an aggregation follow ``first_sightings``. Spark refuses that by default, since in update
-# mode the first one may emit a key again, or behind the watermark. This one emits each key just
-# once, so without a watermark the result is exact.
+# Lets one aggregation follow another. Spark refuses that by default, since in update mode the first
+# one may emit a key again, or behind the watermark. ``first_sightings`` emits each key just once
+# and ``with_previous`` expects it again, so without a watermark their results are exact.
 CHAINING_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``, which is equal within a micro-batch and differs between them.
 
-    Spark keeps a batch's time in the checkpoint, so a replayed batch gets the same one.
+    Spark keeps a batch's time in the checkpoint, so a replayed batch gets the same one. Clocks can
+    step back, so batch times may be tested for equality, but their order means nothing.
+    """
+    return stream.withColumn("batch_time", F.expr(BATCH_TIME))
+
+
+def with_previous(totals: DataFrame, key: str, value: str) -> DataFrame:
+    """Add to a rising aggregate its ``previous`` value: that before the batch, or null if new.
+
+    Needs update mode and ``CHAINING_SETTINGS``. The aggregate emits a key once in each batch that
+    touches it. Those turns are counted, and the values of odd and of even turns are kept apart.
     """
-    return stream.withColumn("batch_time", F.current_timestamp())
+    counted = totals.groupBy(key).agg(F.count("*").alias("turn"), F.max(value).alias(value))
+    slots = (F.expr(f"max(if(turn % 2 = {odd}, {value}, NULL)) AS slot{odd}") for odd in (0, 1))
+    return counted.groupBy(key).agg(F.expr("max(turn) % 2 = 1 AS odd"), *slots).selectExpr(
+        key, f"if(odd, slot1, slot0) AS {value}", "if(odd, slot0, slot1) AS previous"
+    )
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:

@@ -6,6 +6,7 @@ can learn batch by batch and ends up the same as if trained at once.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,19 +25,38 @@ class Prior(NamedTuple):
     strength: float = MAX_STRENGTH
 
 
-def fit_prior(counts: DataFrame) -> Prior:
-    """Fit the prior by the method of moments. Every key weighs the same, however busy it is.
+class Moments(NamedTuple):
+    """The sums over all keys that a prior is fitted from.
 
-    How often two trials of one key both succeed tells how much the keys' rates differ.
+    They are exact decimals, so they depend neither on how rows are partitioned nor on whether they
+    were summed at once or kept up to date.
     """
+
+    keys: Decimal = Decimal(0)
+    repeat_keys: Decimal = Decimal(0)
+    rates: Decimal = Decimal(0)
+    repeat_rates: Decimal = Decimal(0)
+    pair_rates: Decimal = Decimal(0)
+
+
+MOMENTS_SCHEMA = ", ".join(f"{name} decimal(27, 12)" for name in Moments._fields)
+
+
+def moments_of(counts: DataFrame, sign: str = "1") -> Moments:
+    """The moments of ``counts``. A row for which the SQL ``sign`` is -1 is taken back out."""
     rate = "successes / trials"
     both = "try_divide(double(successes) * (successes - 1), double(trials) * (trials - 1))"
-    moments = (rate, f"if(trials > 1, {rate}, NULL)", both)
-    # Decimal sums are exact, so the fit does not depend on how the rows are partitioned.
-    sums = (f"coalesce(double(sum(CAST({term} AS decimal(13, 12)))), 0D)" for term in moments)
-    keys, repeat_keys, rates, repeat_rates, pair_rates = (
-        counts.where("trials > 0").selectExpr("count(*)", "count_if(trials > 1)", *sums).first()
-    )
+    terms = ("1", "int(trials > 1)", rate, f"if(trials > 1, {rate}, NULL)", both)
+    sums = (f"coalesce(sum({sign} * CAST({term} AS decimal(13, 12))), 0)" for term in terms)
+    return Moments(*counts.where("trials > 0").selectExpr(*sums).first())
+
+
+def fit_prior(moments: Moments) -> Prior:
+    """Fit the prior by the method of moments. Every key weighs the same, however busy it is.
+
+    How often two trials of one key both succeed tells how much the keys' rates differ.
+    """
+    keys, repeat_keys, rates, repeat_rates, pair_rates = map(float, moments)
     mean = (rates + 0.5) / (keys + 1)
     if not repeat_keys:
         return Prior(mean, MAX_STRENGTH)

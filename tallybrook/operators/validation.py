@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.order_json import (
     ORDER_COLUMNS,
     is_blank,
     json_type,
-    parse_object,
+    parse_sealed,
+    sealed_object,
     typed_value,
 )
 
@@ -28,6 +29,35 @@ def checked_orders(lines: DataFrame) -> DataFrame:
     return decoded.withColumn("verdict", verdict.otherwise("valid")).drop("document")
 
 
+def repaired_orders(lines: DataFrame) -> DataFrame:
+    """Add the four order fields, also reading three mistakes that producers are known to make.
+
+    These are ids as strings of digits, dates as ``dd/MM/yyyy``, and ``orderStatus`` for a status
+    that is missing or null. Nothing is trimmed. Fields that are still unreadable are null.
+    """
+
+    def text(name: str) -> Column:
+        return typed_value(f"document.{name}", "string")
+
+    def quoted_id(name: str) -> Column:
+        return F.when(text(name).rlike(r"^[0-9]+\z"), text(name).try_cast("bigint"))
+
+    day_first = F.regexp_substr(text("order_date"), F.lit(r"^\d\d/\d\d/\d{4}\z"))
+    lacks_status = F.expr("document.order_status IS NULL OR is_variant_null(document.order_status)")
+    repairs = {
+        "order_id": quoted_id("order_id"),
+        "order_date": F.array_join(F.reverse(F.split(day_first, "/")), "-").try_cast("date"),
+        "order_customer_id": quoted_id("order_customer_id"),
+        "order_status": F.when(lacks_status, text("orderStatus")),
+    }
+    fields = {
+        name: F.coalesce(typed_value(f"document.{name}", kind), repairs[name])
+        for name, kind in ORDER_COLUMNS.items()
+    }
+    shape = ", ".join(f"{name}: variant" for name in (*ORDER_COLUMNS, "orderStatus"))
+    return _with_document(lines, f"struct<{shape}>").withColumns(fields).drop("document")
+
+
 def top_level_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """One row of ``field_name`` and ``json_type`` per field of each well-formed JSON object."""
     return (
@@ -40,5 +70,5 @@ def top_level_fields(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def _with_document(lines: DataFrame, shape: str) -> DataFrame:
-    parsed = lines.withColumn("parsed", parse_object("value", shape))
-    return parsed.selectExpr(*lines.columns, "if(parsed.whole, parsed.line, NULL) AS document")
+    parsed = lines.withColumn("parsed", parse_sealed("value"))
+    return parsed.select(*lines.columns, sealed_object("parsed", "value", shape).alias("document"))

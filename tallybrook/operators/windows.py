@@ -12,6 +12,13 @@ from tallybrook.operators.counting import count_by
 
 EVENT_CLOCK = "event_clock"
 
+# For a stream with one stateful operator. By default Spark drops rows by the watermark of the batch
+# before, so which rows are late would depend on whether the stream fell idle in between.
+WATERMARK_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
+
 
 def tumble(
     rows: DataFrame, time: str, size: str, keys: Sequence[str], *aggregates: str

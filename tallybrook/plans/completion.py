@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.operators.dedup import IS_NEW, with_batch_time
 from tallybrook.operators.markov import reach_probabilities
-from tallybrook.operators.rates import Prior, fit_prior, with_probability
+from tallybrook.operators.rates import (
+    MOMENTS_SCHEMA,
+    Moments,
+    fit_prior,
+    moments_of,
+    with_probability,
+)
 from tallybrook.plans.order_lifecycle import status_versions
 from tallybrook.plans.resends import first_record
 from tallybrook.sinks.batch_log import SEED_BATCH_ID
 from tallybrook.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallybrook.sources.feeds import ORDER_RECORDS
 from tallybrook.sources.tables import highest_batches, read_table, small_frame
-from tallybrook.streaming.job import Job
+from tallybrook.streaming.job import Job, cached
 from tallybrook.streaming.replay import Replay, replayed
 
 _FEED = ORDER_RECORDS.only("record_id", "batch_no", "order_id", "order_customer_id", "order_status")
@@ -35,7 +43,10 @@ def status_completion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class CompletionModel:
-    """The stored model: per customer, the orders that started unpaid and how many completed."""
+    """The stored model: per customer, the orders that started unpaid and how many completed.
+
+    The sums behind the prior are stored too, so a batch needs only its own customers' counts.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -46,28 +57,46 @@ class CompletionModel:
             keys=["order_customer_id"],
             merge="sum",
         )
-        self.prior = SnapshotTable(spark, f"{path}/prior", "mean double, strength double")
+        self.moments = SnapshotTable(spark, f"{path}/moments", MOMENTS_SCHEMA)
 
     def is_trained(self) -> bool:
-        return self.prior.log.last_batch_id() is not None
+        return self.moments.log.last_batch_id() is not None
+
+    def counts_for(self, orders: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The counts of the customers of ``orders``. Only their entries are merged."""
+        wanted = orders.selectExpr("first.order_customer_id AS wanted").distinct()
+        entries = self.customers.log.read(as_of)
+        return _totals(entries.join(wanted, F.expr("order_customer_id <=> wanted"), "left_semi"))
 
-    def learn(self, orders: DataFrame, batch_id: int) -> None:
-        """Add orders that have the ``first`` record and the flags ``is_new`` and ``completed``."""
+    def learn(self, orders: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        """Add orders that have the ``first`` record and the flags ``is_new`` and ``completed``.
+
+        ``counts`` are those of their customers before this batch.
+        """
         gains = (
             orders.where(_STARTS_UNPAID)
             .groupBy("first.order_customer_id")
             .agg(F.expr("count_if(is_new) AS trials"), F.expr("count_if(completed) AS successes"))
         )
+        updated = _totals(counts.union(gains)).selectExpr("*", "1 AS sign")
+        change = moments_of(updated.union(counts.selectExpr("*", "-1")), "sign")
+        moments = Moments(*map(add, self._moments(batch_id - 1), change))
         self.customers.write(gains, batch_id)
-        prior = fit_prior(self.customers.read(batch_id))
-        self.prior.write(small_frame(self.spark, self.prior.log.schema, [prior]), batch_id)
+        self.moments.write(small_frame(self.spark, MOMENTS_SCHEMA, [moments]), batch_id)
 
-    def score(self, orders: DataFrame, as_of: int | None = None) -> DataFrame:
+    def score(self, orders: DataFrame, counts: DataFrame, as_of: int | None = None) -> DataFrame:
         """The ``first`` record and ``probability`` of each order that starts unpaid."""
-        stored = self.prior.read(as_of).first()
         unpaid = orders.where(_STARTS_UNPAID).select("order_id", "first.*")
-        prior = Prior(*stored) if stored else Prior()
-        return with_probability(unpaid, self.customers.read(as_of), "order_customer_id", prior)
+        prior = fit_prior(self._moments(as_of))
+        return with_probability(unpaid, counts, "order_customer_id", prior)
+
+    def _moments(self, as_of: int | None) -> Moments:
+        return Moments(*self.moments.read(as_of).first() or ())
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("trials", "successes"))
+    return counts.groupBy("order_customer_id").agg(*sums)
 
 
 class CompletionScoring(Job):
@@ -86,11 +115,12 @@ class CompletionScoring(Job):
         """Train on the records from before the stream. Only the first call counts."""
         if self.model.is_trained():
             return
-        orders = self._add_orders(history, SEED_BATCH_ID)
-        self.model.learn(orders.selectExpr("*", "true AS is_new"), SEED_BATCH_ID)
+        orders = self._add_orders(history, SEED_BATCH_ID).selectExpr("*", "true AS is_new")
+        self.model.learn(orders, self.model.counts_for(orders, SEED_BATCH_ID - 1), SEED_BATCH_ID)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.write(self.model.score(self._add_orders(rows, batch_id)), batch_id)
+        orders = self._add_orders(rows, batch_id)
+        self.table.write(self.model.score(orders, self.model.counts_for(orders)), batch_id)
 
     def _add_orders(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the orders that begin in ``records``."""
@@ -133,18 +163,22 @@ class OnlineCompletionScoring(Job):
         self.table = AppendTable(self.spark, self.output_path("scores"), f"batch_no int, {_SCORES}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        first_completion = "min(if(order_status = 'COMPLETE', batch_time, NULL))"
-        completed = f"{first_completion} <=> max(batch_time) AS completed"
+        seen_complete = "if(order_status = 'COMPLETE', batch_time, NULL)"
+        only_in = f"if(min({seen_complete}) = max({seen_complete}), min({seen_complete}), NULL)"
         orders = with_batch_time(rows.where("order_id IS NOT NULL")).groupBy("order_id")
-        touched = orders.agg(*map(F.expr, [_FIRST_RECORD, IS_NEW, completed]))
+        touched = orders.agg(*map(F.expr, [_FIRST_RECORD, IS_NEW, f"{only_in} AS complete_in"]))
+        completed = "complete_in <=> batch_time AS completed"
+        touched = with_batch_time(touched).selectExpr("*", completed)
         return touched.where(f"{_STARTS_UNPAID} AND (is_new OR completed)")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Stored first, so that scoring and learning do not each run the stateful plan again.
         self.arrivals.write(rows, batch_id)
         orders = self.arrivals.read(batch_id)
-        self.table.write(self.model.score(orders.where("is_new"), batch_id - 1), batch_id)
-        self.model.learn(orders, batch_id)
+        with cached(self.model.counts_for(orders, batch_id - 1)) as counts:
+            scores = self.model.score(orders.where("is_new"), counts, batch_id - 1)
+            self.table.write(scores, batch_id)
+            self.model.learn(orders, counts, batch_id)
 
 
 def online_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.operators.windows import (
+    EVENT_CLOCK,
+    WATERMARK_SETTINGS,
     session_panes,
     sessions,
     slide,
     tumble,
     watermarked_counts,
+    with_watermark,
     with_window_bounds,
 )
-from tallybrook.plans.shared_sql import CLOCKED_RECORDS
+from tallybrook.plans.shared_sql import CLOCKED_RECORDS, DECODED_ORDERS
 from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.files import FileTable
-from tallybrook.sinks.tables import KeyedTable
-from tallybrook.sources.feeds import ORDER_RECORDS
+from tallybrook.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from tallybrook.sources.feeds import JSON_ORDERS, ORDER_RECORDS
 from tallybrook.sources.tables import read_table, table_path
-from tallybrook.streaming.job import Job
-from tallybrook.streaming.replay import drained, replayed
+from tallybrook.streaming.clock import StreamClock, is_in_closed_hour
+from tallybrook.streaming.job import Job, cached
+from tallybrook.streaming.replay import Replay, drained, replayed
 
 _STATUS_EVENTS = ORDER_RECORDS.only("order_status", "status_time")
 _HOURLY_SCHEMA = (
@@ -70,6 +74,7 @@ class ClosedHourlyCounts(Job):
 
     feed = _STATUS_EVENTS
     few_keys = True
+    required_settings = WATERMARK_SETTINGS
 
     def open_tables(self) -> None:
         self.table = FileTable(self.spark, self.paths.output, _HOURLY_SCHEMA)
@@ -104,6 +109,7 @@ class DailyStatusUpdates(Job):
     feed = _STATUS_EVENTS
     output_mode = "update"
     few_keys = True
+    required_settings = WATERMARK_SETTINGS
 
     def open_tables(self) -> None:
         self.table = BatchLog(
@@ -140,29 +146,53 @@ GROUP BY batch_no, status_day, order_status
 
 @dataclass(kw_only=True)
 class DailyRollup(Job):
-    """Roll closed hourly counts up into final daily figures per status, within one stream."""
+    """Roll closed hourly counts up into final daily figures per status.
 
-    delay: str = "1 hour"
+    The hours of the open days are kept in a small table. Two chained aggregations would judge
+    lateness by an older watermark whenever a backlog keeps the stream from falling idle.
+    """
+
+    delay_minutes: int = 60
 
     feed = _STATUS_EVENTS
     few_keys = True
 
     def open_tables(self) -> None:
-        self.table = FileTable(
+        self.table = AppendTable(
             self.spark,
-            self.paths.output,
+            self.output_path("days"),
             "status_day date, order_status string, total bigint, active_hours bigint, "
             "peak_hour_total bigint",
         )
+        self.open_hours = SnapshotTable(
+            self.spark,
+            self.output_path("open_hours"),
+            "window_start timestamp_ntz, order_status string, total bigint",
+        )
+        self.clock = StreamClock(self.spark, self.output_path("clock"), "greatest_time")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        hours = watermarked_counts(rows, "status_time", "1 hour", self.delay, "order_status")
-        days = hours.groupBy(F.window("window", "1 day"), "order_status").agg(
-            F.expr("sum(total) AS total"),
-            F.expr("count(*) AS active_hours"),
-            F.expr("max(total) AS peak_hour_total"),
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        watermark = self.clock.watermark(batch_id, self.delay_minutes)
+        figures = ("count(*) AS total", "max(status_time) AS greatest_time")
+        hours = (
+            tumble(rows, "status_time", "1 hour", ["order_status"], *figures)
+            .where(~is_in_closed_hour("window_start", watermark))
+            .unionByName(self.open_hours.read(batch_id - 1), allowMissingColumns=True)
+            .groupBy("window_start", "order_status")
+            .agg(F.expr("sum(total) AS total"), F.expr("max(greatest_time) AS greatest_time"))
         )
-        return _by_day(days)
+        with cached(hours):
+            self.clock.advance(hours, batch_id)
+            watermark = self.clock.watermark(batch_id + 1, self.delay_minutes)
+            is_closed = is_in_closed_hour("window_start", watermark and watermark.replace(hour=0))
+            day = F.expr("date(window_start) AS status_day")
+            days = hours.where(is_closed).groupBy(day, "order_status").agg(
+                F.expr("sum(total) AS total"),
+                F.expr("count(*) AS active_hours"),
+                F.expr("max(total) AS peak_hour_total"),
+            )
+            self.table.write(days, batch_id)
+            self.open_hours.write(hours.where(~is_closed), batch_id)
 
 
 def hourly_to_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +210,75 @@ GROUP BY status_day, order_status
 """
 
 
+@dataclass(kw_only=True)
+class MergedFeedCounts(Job):
+    """Count typed records and JSON orders per order date, once both feeds have passed that date.
+
+    The job watches ``json_input`` besides its own input. The slower feed sets the watermark.
+    """
+
+    json_input: str
+    delay: str = "7 days"
+
+    feed = ORDER_RECORDS.only("order_date")
+    few_keys = True
+    required_settings = {**WATERMARK_SETTINGS, "spark.sql.streaming.multipleWatermarkPolicy": "min"}
+
+    def open_tables(self) -> None:
+        schema = "order_date date, typed_records bigint, json_records bigint, total bigint"
+        self.table = FileTable(self.spark, self.paths.output, schema)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        def dated(feed: DataFrame, is_typed: bool) -> DataFrame:
+            days = feed.selectExpr("order_date::timestamp_ntz AS day", f"{is_typed} AS typed")
+            return with_watermark(days, "day", self.delay)
+
+        merged = dated(rows, True).union(dated(self.watch(JSON_ORDERS, self.json_input), False))
+        days = merged.groupBy(F.window(EVENT_CLOCK, "1 day")).agg(
+            F.expr("count_if(typed) AS typed_records"),
+            F.expr("count_if(NOT typed) AS json_records"),
+            F.expr("count(*) AS total"),
+        )
+        return _by_day(days).withColumnRenamed("status_day", "order_date")
+
+
+def merged_feeds_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed dates of both order feeds, when the JSON one runs a batch behind the other."""
+    with (
+        Replay(read_table(spark, data_dir, "order_records"), MergedFeedCounts.feed) as records,
+        Replay(read_table(spark, data_dir, "order_json"), JSON_ORDERS) as lines,
+    ):
+        job = records.job(MergedFeedCounts, json_input=lines.paths.input)
+        records.run(job, batches=1)
+        while records.waiting or lines.waiting:
+            # The job is stopped meanwhile, so that both deliveries reach it in one batch.
+            for replay in (records, lines):
+                replay.deliver(min(replay.waiting, 1))
+            job.catch_up()
+    return job.result()
+
+
+MERGED_FEED_COUNTS_SQL = f"""
+WITH {DECODED_ORDERS},
+steps AS (SELECT batch_no, 1 + rank() OVER (ORDER BY batch_no) AS step FROM order_json GROUP BY 1),
+merged AS (
+    SELECT dense_rank() OVER (ORDER BY batch_no) AS step, order_date, true AS typed
+    FROM order_records
+    UNION ALL SELECT step, order_date, false FROM decoded JOIN steps USING (batch_no)),
+judged AS (
+    SELECT *,
+        order_date + 7 < max(order_date) FILTER (typed) OVER earlier
+            AND order_date + 7 < max(order_date) FILTER (NOT typed) OVER earlier AS late,
+        order_date + 7 < max(order_date) FILTER (typed) OVER ()
+            AND order_date + 7 < max(order_date) FILTER (NOT typed) OVER () AS closed
+    FROM merged
+    WINDOW earlier AS (ORDER BY step RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT order_date, count(*) FILTER (typed) AS typed_records,
+    count(*) FILTER (NOT typed) AS json_records, count(*) AS total
+FROM judged WHERE closed AND late IS NOT TRUE GROUP BY order_date
+"""
+
+
 class HourlyVolume(Job):
     """Count all records and the COMPLETE ones per hour of event time, however late they arrive."""
 

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tallybrook.functions.order_json import ORDER_COLUMNS, VARIANT_SETTINGS
 from tallybrook.operators.fingerprints import copied_files
 from tallybrook.operators.joins import lookup
-from tallybrook.operators.validation import checked_orders, top_level_fields
+from tallybrook.operators.validation import checked_orders, repaired_orders, top_level_fields
 from tallybrook.plans.shared_sql import DECODED_ORDERS
 from tallybrook.sinks.tables import AppendTable, KeyedTable
 from tallybrook.sources.feeds import JSON_ORDERS, ORDER_LINES, decode_orders
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.job import Job, cached
-from tallybrook.streaming.replay import drained, replayed
+from tallybrook.streaming.replay import drained, job_over_table, replayed
+from tallybrook.streaming.settings import session_settings
+
+_LINE = ["file_id", "line_no"]
 
 
 class OrderValidation(Job):
@@ -63,6 +66,68 @@ SELECT file_id, line_no, batch_no, value,
 FROM decoded WHERE reason IS NOT NULL
 """
 
+
+class RepairableOrders(OrderValidation):
+    """Validate order lines so that ``repair`` can later move those it can read to the clean table.
+
+    The clean table's even versions come from the stream, and the odd one after each is left for a
+    repair. That one write also releases the lines from quarantine, so none is ever in both tables.
+    """
+
+    def open_tables(self) -> None:
+        super().open_tables()
+        schema = f"{self.clean.log.schema.toDDL()}, recovered boolean"
+        self.clean = AppendTable(self.spark, self.clean.log.path, schema)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super().write_batch(rows.withColumn("recovered", F.lit(False)), 2 * batch_id)
+
+    def result(self) -> DataFrame:
+        """The lines that are still in quarantine."""
+        return self.table.read().join(self._recovered(), _LINE, "left_anti")
+
+    def repair(self) -> DataFrame:
+        """Retry the quarantine while the stream is stopped, and report on all it has ever held."""
+        if (last := self.table.log.last_batch_id()) is not None:
+            with session_settings(self.spark, VARIANT_SETTINGS):
+                readable = repaired_orders(self.result()).dropna(subset=list(ORDER_COLUMNS))
+                self.clean.write(readable.withColumn("recovered", F.lit(True)), last + 1)
+        lines = self.table.read().select(*_LINE).join(self._recovered(), _LINE, "left")
+        return lines.select(*_LINE, "recovered", *ORDER_COLUMNS).fillna(False)
+
+    def _recovered(self) -> DataFrame:
+        return self.clean.read().where("recovered")
+
+
+def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined order line, with its fields if a retry under wider rules recovered it."""
+    job = job_over_table(RepairableOrders, spark, table_path(data_dir, "order_json"))
+    job.catch_up()
+    return job.repair()
+
+
+RECOVERED_LINES_SQL = rf"""
+WITH {DECODED_ORDERS},
+retried AS (
+    SELECT file_id, line_no,
+        coalesce(order_id, TRY_CAST(regexp_extract(doc ->> 'order_id', '^\d+$') AS BIGINT)) AS id,
+        coalesce(order_date, CAST(try_strptime(regexp_extract(
+            doc ->> 'order_date', '^\d\d/\d\d/\d\d\d\d$'), '%d/%m/%Y') AS DATE)) AS placed,
+        coalesce(order_customer_id,
+            TRY_CAST(regexp_extract(doc ->> 'order_customer_id', '^\d+$') AS BIGINT)) AS customer,
+        if((doc ->> 'order_status') IS NULL AND json_type(doc, '$.orderStatus') = 'VARCHAR',
+            doc ->> 'orderStatus', order_status) AS status
+    FROM decoded
+    WHERE order_id IS NULL OR order_date IS NULL OR order_customer_id IS NULL
+        OR order_status IS NULL)
+SELECT file_id, line_no,
+    id IS NOT NULL AND placed IS NOT NULL AND customer IS NOT NULL AND status IS NOT NULL
+        AS recovered,
+    if(recovered, id, NULL) AS order_id, if(recovered, placed, NULL) AS order_date,
+    if(recovered, customer, NULL) AS order_customer_id, if(recovered, status, NULL) AS order_status
+FROM retried
+"""
+
 _IS_OBJECT = "verdict NOT IN ('blank', 'broken')"
 
 # Each quality figure, and the lines that it counts.

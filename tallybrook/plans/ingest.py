@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,10 @@ from tallybrook.sinks.files import FileTable
 from tallybrook.sources.feeds import JSON_ORDERS, ORDER_RECORDS, Feed
 from tallybrook.sources.tables import read_table, small_frame
 from tallybrook.streaming.job import Job, cached
-from tallybrook.streaming.replay import replayed
+from tallybrook.streaming.replay import Replay, replayed
+
+# The fields that each version of the order schema added.
+ADDED_FIELDS = {2: {"channel": "string", "gift": "boolean", "tags": "array<string>"}}
 
 
 class CompletedOrdersToCsv(Job):
@@ -62,6 +65,56 @@ SELECT order_id, order_date, order_customer_id, order_status FROM decoded
 """
 
 
+def _orders_in_version(version: int) -> Feed:
+    columns = dict(JSON_ORDERS.columns)
+    for since, fields in ADDED_FIELDS.items():
+        if since <= version:
+            columns |= fields
+    return replace(JSON_ORDERS, columns=columns)
+
+
+@dataclass(kw_only=True)
+class VersionedOrders(Job):
+    """Append JSON orders to a Parquet table, under a schema that can be widened between runs.
+
+    Resume with a higher ``schema_version``: stored rows stay as they are, and readers get null in
+    the fields that they lack.
+    """
+
+    schema_version: int = max(ADDED_FIELDS)
+
+    feed = JSON_ORDERS
+
+    def open_tables(self) -> None:
+        self.feed = _orders_in_version(self.schema_version)
+        widest = _orders_in_version(max(ADDED_FIELDS)).schema
+        self.table = FileTable(self.spark, self.paths.output, f"{widest}, schema_version int")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("schema_version", F.lit(self.schema_version))
+
+
+def schema_upgrade_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table after half the batches under the first schema and the rest under the next."""
+    with Replay(read_table(spark, data_dir, "order_json"), JSON_ORDERS) as replay:
+        replay.run(replay.job(VersionedOrders, schema_version=1), replay.first_half)
+        return replay.run(replay.job(VersionedOrders, schema_version=2)).result()
+
+
+UPGRADED_ORDERS_SQL = f"""
+WITH {DECODED_ORDERS},
+halves AS (
+    SELECT batch_no, rank() OVER (ORDER BY batch_no) > ceil(count(*) OVER () / 2) AS wide
+    FROM order_json GROUP BY batch_no)
+SELECT order_id, order_date, order_customer_id, order_status,
+    if(wide, doc ->> 'channel', NULL) AS channel,
+    if(wide, TRY_CAST(doc ->> 'gift' AS BOOLEAN), NULL) AS gift,
+    if(wide, TRY_CAST(json_extract(doc, '$.tags') AS VARCHAR[]), NULL) AS tags,
+    if(wide, 2, 1) AS schema_version
+FROM decoded JOIN halves USING (batch_no)
+"""
+
+
 @dataclass(kw_only=True)
 class SqlOverStream(Job):
     """Run the caller's SQL over a named stream and log what each batch emits."""
@@ -156,13 +209,12 @@ class OrdersFanOut(Job):
 
     def result(self) -> DataFrame:
         """Per batch, what each output says, so that the two can be held against each other."""
-        batch_ids = self.table.batch_ids()
         exported = self.export.read().groupBy("batch_id").agg(F.expr("count(*) AS csv_rows"))
         counted = self.table.read().groupBy("batch_id").agg(
             F.expr("sum(total) FILTER (WHERE order_status = 'COMPLETE') AS complete_total"),
             F.expr("sum(total) AS record_total"),
         )
-        batches = small_frame(self.spark, "batch_id bigint", zip(batch_ids))
+        batches = self.spark.range(self.table.next_batch_id()).toDF("batch_id")
         both = batches.join(exported, "batch_id", "left").join(counted, "batch_id", "left")
         return both.fillna(0)
 

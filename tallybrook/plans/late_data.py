@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.time import time_literal
@@ -20,24 +19,13 @@ from tallybrook.sinks.tables import AppendTable, KeyedTable
 from tallybrook.sources.feeds import ORDER_RECORDS
 from tallybrook.sources.tables import read_table
 from tallybrook.storage import cut_lineage
-from tallybrook.streaming.clock import StreamClock
+from tallybrook.streaming.clock import StreamClock, is_in_closed_hour
 from tallybrook.streaming.job import Job, cached
 from tallybrook.streaming.replay import Replay, replayed
 
 CANDIDATE_DELAYS_MINUTES = (0, 10, 60, 360, 1440, 10080)
 
 
-def _watermark(clock: StreamClock, batch_id: int, delay_minutes: int) -> datetime | None:
-    greatest = clock.before(batch_id)
-    return greatest and greatest - timedelta(minutes=delay_minutes)
-
-
-def _is_late(time: str, watermark: datetime | None) -> Column:
-    """Whether ``time`` lies before the first hour that the watermark leaves open."""
-    first_open_hour = watermark and watermark.replace(minute=0, second=0, microsecond=0)
-    return F.coalesce(F.col(time) < time_literal(first_open_hour), F.lit(False))
-
-
 @dataclass(kw_only=True)
 class LateRecordQuarantine(Job):
     """Keep the records that an hourly count would lose, for being late or having no time."""
@@ -55,8 +43,8 @@ class LateRecordQuarantine(Job):
         self.clock = StreamClock(self.spark, self.output_path("clock"), "status_time")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        watermark = _watermark(self.clock, batch_id, self.delay_minutes)
-        lost = rows.where(F.isnull("status_time") | _is_late("status_time", watermark))
+        watermark = self.clock.watermark(batch_id, self.delay_minutes)
+        lost = rows.where(F.isnull("status_time") | is_in_closed_hour("status_time", watermark))
         reason = F.expr("if(status_time IS NULL, 'no_time', 'late')")
         self.table.write(
             lost.withColumns({"watermark": time_literal(watermark), "reason": reason}), batch_id
@@ -106,7 +94,8 @@ class RepairableHourlyCounts(Job):
         self.clock = StreamClock(self.spark, self.output_path("clock"), "greatest_time")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        is_late = _is_late("window_start", _watermark(self.clock, batch_id, self.delay_minutes))
+        watermark = self.clock.watermark(batch_id, self.delay_minutes)
+        is_late = is_in_closed_hour("window_start", watermark)
         figures = ("count(*) AS total", "max(status_time) AS greatest_time")
         with cached(tumble(rows, "status_time", "1 hour", ["order_status"], *figures)) as hours:
             on_time = hours.where(~is_late)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.time import MICROS_PER_MINUTE, seconds_between, time_literal, time_slot
-from tallybrook.operators.joins import hot_pairing_keys, pairs_within
+from tallybrook.operators.joins import pairing_shards, pairs_within
 from tallybrook.operators.sequences import runs
 from tallybrook.plans.shared_sql import STATUS_VERSIONS
-from tallybrook.sinks.tables import AppendTable, KeyedTable
+from tallybrook.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallybrook.sources.feeds import ORDER_RECORDS
 from tallybrook.sources.tables import read_table, table_path
 from tallybrook.streaming.clock import StreamClock
+from tallybrook.streaming.history import KeyHistory, novelty
 from tallybrook.streaming.job import Job, cached
 from tallybrook.streaming.replay import drained, replayed
 
 _EVENT = ["order_id", "order_status", "status_time"]
+_UNPAID = "(resolved_at IS NULL OR resolved_at > deadline)"
 
 # Each stage of the funnel, and the status that shows that an order has reached it.
 FUNNEL_STAGES = {
@@ -51,16 +52,16 @@ def status_versions(records: DataFrame) -> DataFrame:
 class StatusHistory(Job):
     """Keep each order's status history as validity intervals, corrected by late records.
 
-    A batch rebuilds the history of just its own orders from their stored records. One more record
-    never makes a history shorter, so upserting by version number leaves no stale row.
+    A batch rebuilds the history of just its own orders from their remembered records. One more
+    record never makes a history shorter, so upserting by version number leaves no stale row.
     """
 
     feed = ORDER_RECORDS.only("record_id", *_EVENT)
+    output_mode = "update"
 
     def open_tables(self) -> None:
-        self.events = AppendTable(
-            self.spark, self.output_path("events"), self.feed.schema, ["order_id", "record_id"]
-        )
+        path = self.output_path("events")
+        self.events = KeyHistory(self.spark, path, self.feed.schema, "order_id")
         self.table = KeyedTable(
             self.spark,
             self.output_path("history"),
@@ -70,13 +71,11 @@ class StatusHistory(Job):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=_EVENT)
+        return self.events.remember(rows.dropna(subset=_EVENT))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.events.write(rows, batch_id)
-        arrived = self.events.log.read_batch(batch_id)
-        with cached(self.events.earlier_entries(batch_id, arrived, "order_id")) as earlier:
-            self.table.write(status_versions(earlier.unionByName(arrived)), batch_id)
+        with self.events.recall(rows, batch_id) as (_, known):
+            self.table.write(status_versions(known), batch_id)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,47 +199,56 @@ class UnpaidOrderAlerts(Job):
     """Keep a table of orders that waited ``wait_hours`` for payment without any other status.
 
     Time is the greatest event time seen. A batch checks its own orders again, which can withdraw
-    an alert, and also the silent orders whose deadline it has passed.
+    an alert. Orders that are still within their deadline wait in ``open_waits``, which holds no
+    more than ``wait_hours`` of them, until a batch passes that deadline.
     """
 
     wait_hours: int = 24
 
     feed = ORDER_RECORDS.only(*_EVENT)
+    output_mode = "update"
 
     def open_tables(self) -> None:
-        self.events = AppendTable(
-            self.spark,
-            self.output_path("events"),
-            "order_id bigint, status_time timestamp_ntz, pending boolean",
-            sort_by=["order_id", "status_time"],
+        events = "order_id bigint, status_time timestamp_ntz, pending boolean"
+        waits = (
+            "order_id bigint, pending_since timestamp_ntz, deadline timestamp_ntz, "
+            "resolved_at timestamp_ntz"
         )
+        self.events = KeyHistory(self.spark, self.output_path("events"), events, "order_id")
         self.clock = StreamClock(self.spark, self.output_path("clock"), "status_time")
+        self.open_waits = SnapshotTable(self.spark, self.output_path("open_waits"), waits)
         self.table = KeyedTable(
-            self.spark,
-            self.output_path("alerts"),
-            "order_id bigint, pending_since timestamp_ntz, deadline timestamp_ntz, "
-            "resolved_at timestamp_ntz",
-            keys=["order_id"],
-            keep="resolved_at IS NULL OR resolved_at > deadline",
+            self.spark, self.output_path("alerts"), waits, keys=["order_id"], keep=_UNPAID
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=_EVENT).selectExpr(
+        events = rows.dropna(subset=_EVENT).selectExpr(
             "order_id", "status_time", "order_status = 'PENDING_PAYMENT' AS pending"
         )
+        return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.events.write(rows.distinct(), batch_id)
-        events = self.events.log.read_batch(batch_id)
-        before, now = self.clock.before(batch_id), self.clock.advance(events, batch_id)
-        wait = timedelta(hours=self.wait_hours)
-        if before is not None:
-            fell_due = F.col("status_time").between(*map(time_literal, (before - wait, now - wait)))
-            due = self.events.read(batch_id - 1).where("pending").where(fell_due)
-            earlier = self.events.earlier_entries(batch_id, events.unionByName(due), "order_id")
-            events = events.unionByName(earlier)
-        waits = payment_waits(events).withColumn("deadline", F.col("pending_since") + wait)
-        self.table.write(waits.where(F.col("deadline") <= time_literal(now)), batch_id)
+        with self.events.recall(rows, batch_id) as (arrived, known):
+            before, now = self.clock.before(batch_id), self.clock.advance(arrived, batch_id)
+            was_due, is_due = (F.col("deadline") <= time_literal(time) for time in (before, now))
+            earlier = novelty(arrived, known).where("NOT is_new")
+            raised = self._waits(earlier).where(_UNPAID).where(was_due)
+            silent = self.open_waits.read(batch_id - 1).join(
+                arrived.select("order_id").distinct(), "order_id", "left_anti"
+            )
+            waits = (
+                self._waits(known)
+                .join(raised.selectExpr("order_id", "true AS was_raised"), "order_id", "left")
+                .where(f"{_UNPAID} OR was_raised")
+                .unionByName(silent, allowMissingColumns=True)
+            )
+            with cached(waits):
+                self.table.write(waits.where(is_due), batch_id)
+                self.open_waits.write(waits.where(~is_due), batch_id)
+
+    def _waits(self, events: DataFrame) -> DataFrame:
+        deadline = F.col("pending_since") + timedelta(hours=self.wait_hours)
+        return payment_waits(events).withColumn("deadline", deadline)
 
 
 def unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,17 +277,17 @@ HAVING resolved_at IS NULL OR resolved_at > deadline
 class PaymentMatches(Job):
     """Pair payment requests with completions of the same order, whichever arrives first.
 
-    Distinct events are stored. A pair is emitted by the batch that brings its second event.
+    Repeated events count once. A pair is emitted by the batch that brings its second event.
     """
 
     within_hours: int = 72
 
     feed = ORDER_RECORDS.only(*_EVENT)
+    output_mode = "update"
 
     def open_tables(self) -> None:
-        self.events = AppendTable(
-            self.spark, self.output_path("events"), self.feed.schema, ["order_id", "status_time"]
-        )
+        path = self.output_path("events")
+        self.events = KeyHistory(self.spark, path, self.feed.schema, "order_id")
         self.table = AppendTable(
             self.spark,
             self.output_path("matches"),
@@ -288,26 +296,26 @@ class PaymentMatches(Job):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=_EVENT).where("order_status IN ('PENDING_PAYMENT', 'COMPLETE')")
+        events = rows.dropna(subset=_EVENT).where("order_status IN ('PENDING_PAYMENT', 'COMPLETE')")
+        return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(self.events.earlier_entries(batch_id, rows, "order_id")) as old:
-            self.events.write(rows.distinct().join(old, _EVENT, "left_anti"), batch_id)
-            new = self.events.log.read_batch(batch_id)
-            known = old.unionByName(new)
-            hot = hot_pairing_keys(known, "order_id")
-            pairs = self._pairs(new, known, hot).unionByName(self._pairs(old, new, hot))
+        with self.events.recall(rows, batch_id) as recalled, cached(novelty(*recalled)) as events:
+            hot = pairing_shards(events, "order_id", "status_time", self.within_hours)
+            hot = None if hot.isEmpty() else hot
+            new, old = events.where("is_new"), events.where("NOT is_new")
+            pairs = self._pairs(new, events, hot).unionByName(self._pairs(old, new, hot))
             waited = seconds_between("pending_at", "completed_at")
             self.table.write(pairs.withColumn("wait_seconds", waited), batch_id)
 
-    def _pairs(self, requests: DataFrame, completions: DataFrame, hot: Collection) -> DataFrame:
+    def _pairs(self, requests: DataFrame, completed: DataFrame, hot: DataFrame | None) -> DataFrame:
         def side(events: DataFrame, status: str, time: str) -> DataFrame:
             chosen = events.where(f"order_status = '{status}'")
             return chosen.selectExpr("order_id", f"status_time AS {time}")
 
         return pairs_within(
             side(requests, "PENDING_PAYMENT", "pending_at"),
-            side(completions, "COMPLETE", "completed_at"),
+            side(completed, "COMPLETE", "completed_at"),
             "order_id",
             ("pending_at", "completed_at"),
             self.within_hours,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.order_json import ORDER_COLUMNS
+from tallybrook.operators.dedup import CHAINING_SETTINGS, with_previous
 from tallybrook.sinks.batch_log import SEED_BATCH_ID, BatchLog
 from tallybrook.sinks.tables import KeyedTable
 from tallybrook.sources.feeds import ORDER_RECORDS
@@ -81,60 +82,39 @@ QUALIFY row_number() OVER (
 """
 
 
-class CurrentStatuses:
-    """A table of each order's current status that tells what every batch changed."""
+class OrderChangeFeed(Job):
+    """Log the orders that each batch added or moved to another status, with old and new value.
 
-    feed = ORDER_RECORDS.only("record_id", "order_id", "order_status", "status_time")
+    Each order's current status is keyed state, so a batch costs the same however many orders came
+    before it. An order's records are reduced to the newest before they are shuffled.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        state = "struct<status_time timestamp_ntz, record_id bigint, order_status string>"
-        schema = f"order_id bigint, state {state}, replaced {state}"
-        self.table = KeyedTable(spark, path, schema, keys=["order_id"])
+    feed = ORDER_RECORDS.only("record_id", "order_id", "order_status", "status_time")
+    output_mode = "update"
+    required_settings = CHAINING_SETTINGS
 
-    def apply(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch in; return the orders that are new or end it in another status."""
-        arrived = records.where("order_id IS NOT NULL").selectExpr(
-            "order_id", "struct(status_time, record_id, order_status) AS state"
-        )
-        # Stored states only ever rise, so an order's greatest entry is its current one.
-        stored = self.table.earlier_entries(batch_id, arrived, "order_id")
-        advanced = (
-            stored.selectExpr("order_id", "state", "state AS replaced")
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(F.expr("max(state) AS state"), F.expr("max(replaced) AS replaced"))
-            .where("NOT state.record_id <=> replaced.record_id")
+    def open_tables(self) -> None:
+        self.table = BatchLog(
+            self.spark,
+            self.paths.output,
+            "order_id bigint, change_type string, old_status string, new_status string",
         )
-        self.table.write(advanced, batch_id)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        newest = F.expr("max(struct(status_time, record_id, order_status)) AS state")
+        states = rows.where("order_id IS NOT NULL").groupBy("order_id").agg(newest)
         return (
-            self.table.log.read_batch(batch_id)
+            with_previous(states, "order_id", "state")
             .selectExpr(
                 "order_id",
-                "if(replaced.record_id IS NULL, 'insert', 'update') AS change_type",
-                "replaced.order_status AS old_status",
+                "if(previous IS NULL, 'insert', 'update') AS change_type",
+                "previous.order_status AS old_status",
                 "state.order_status AS new_status",
             )
             .where("change_type = 'insert' OR NOT old_status <=> new_status")
         )
 
 
-class OrderChangeFeed(Job):
-    """Log the orders that each batch added or moved to another status, with old and new value."""
-
-    feed = CurrentStatuses.feed
-
-    def open_tables(self) -> None:
-        self.statuses = CurrentStatuses(self.spark, self.output_path("orders"))
-        self.table = BatchLog(
-            self.spark,
-            self.output_path("changes"),
-            "order_id bigint, change_type string, old_status string, new_status string",
-        )
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.write(self.statuses.apply(rows, batch_id), batch_id)
-
-
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and status updates of each batch. Steps within a batch are not shown."""
     return replayed(OrderChangeFeed, read_table(spark, data_dir, "order_records"))
@@ -157,19 +137,15 @@ QUALIFY change_type = 'insert' OR old_status IS DISTINCT FROM new_status
 """
 
 
-class CurrentStatusCounts(Job):
+class CurrentStatusCounts(OrderChangeFeed):
     """Log after every batch how many orders are in each status, retracting their old ones."""
 
-    feed = CurrentStatuses.feed
-
     def open_tables(self) -> None:
-        self.statuses = CurrentStatuses(self.spark, self.output_path("orders"))
-        self.table = BatchLog(
-            self.spark, self.output_path("counts"), "order_status string, current_orders bigint"
-        )
+        schema = "order_status string, current_orders bigint"
+        self.table = BatchLog(self.spark, self.paths.output, schema)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        gains = self.statuses.apply(rows, batch_id).selectExpr(
+        gains = rows.selectExpr(
             """stack(2, new_status, 1L, old_status, if(change_type = 'update', -1L, 0L))
                AS (order_status, current_orders)"""
         )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import product
 
@@ -20,6 +19,7 @@ from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.files import FileTable
 from tallybrook.sources.feeds import JSON_ORDERS, ORDER_RECORDS, Feed
 from tallybrook.sources.tables import read_table, small_frame, table_path
+from tallybrook.streaming.console import Console, PrintedRow
 from tallybrook.streaming.job import Job
 from tallybrook.streaming.replay import Replay, job_over_table, replayed
 
@@ -50,6 +50,13 @@ class StatusCounts(Job):
         return run_sql(rows, "order_stream", statement)
 
 
+class RankedStatusCounts(StatusCounts):
+    """Like ``StatusCounts``, but show just the last batch's counts, greatest first."""
+
+    def result(self) -> DataFrame:
+        return self.table.read_last_batch().orderBy(F.desc("total"), "order_status")
+
+
 def status_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table of counts per status after each batch of JSON order files."""
     return replayed(StatusCounts, read_table(spark, data_dir, "order_json"), output_mode="complete")
@@ -90,6 +97,31 @@ def status_counts_append_rejected(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def console_result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the greatest counts per status after every batch, and return what was printed."""
+    feed, printed = ORDER_RECORDS.only("order_status"), []
+
+    def note(shown: PrintedRow) -> None:
+        printed.append((shown.batch_id, shown.place, *shown.row, shown.more_rows, shown.line))
+
+    with Replay(read_table(spark, data_dir, "order_records"), feed) as replay:
+        replay.run(replay.job(RankedStatusCounts, feed=feed).shown_on(Console(on_row=note)))
+    schema = "batch_id bigint, place int, order_status string, total bigint, more_rows boolean"
+    return small_frame(spark, f"{schema}, printed_line string", printed)
+
+
+# Without printed_line, whose layout is the console's own.
+PRINTED_COUNTS_SQL = """
+WITH batches AS (
+    SELECT batch_no, rank() OVER (ORDER BY batch_no) - 1 AS batch_id FROM order_records GROUP BY 1)
+SELECT batch_id, CAST(row_number() OVER (
+        PARTITION BY batch_id ORDER BY count(*) DESC, order_status NULLS FIRST) AS INT) AS place,
+    order_status, count(*) AS total, count(*) OVER (PARTITION BY batch_id) > 20 AS more_rows
+FROM batches b JOIN order_records r ON r.batch_no <= b.batch_no
+GROUP BY batch_id, order_status QUALIFY place <= 20
+"""
+
+
 def watch_folder_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per status from a standing job, into whose folder another thread puts files.
 
@@ -152,23 +184,19 @@ class OutputModeTrial(Job):
 
 
 def output_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each combination of query shape, sink and output mode runs, and if not, why.
+    """Whether each combination of query shape, sink and output mode starts, and if not, why.
 
-    The verdicts are Spark's own. Accepted combinations run side by side to the end of the table.
-    For a verdict alone, start an ``OutputModeTrial`` on an empty folder.
+    The verdicts are Spark's own. It gives them at the start, so each stream is stopped right away.
     """
     path = table_path(data_dir, "order_records")
     verdicts = []
-    with ExitStack() as running:
-        for kind, sink, mode in product(QUERY_KINDS, SINKS, OUTPUT_MODES):
-            job = job_over_table(
-                OutputModeTrial, spark, path, query_kind=kind, sink=sink, output_mode=mode
-            )
-            try:
-                running.callback(job.wait_for, job.start(availableNow=True))
-                verdicts.append((kind, sink, mode, True, None))
-            except AnalysisException as refusal:
-                verdicts.append((kind, sink, mode, False, str(refusal).splitlines()[0]))
+    for kind, sink, mode in product(QUERY_KINDS, SINKS, OUTPUT_MODES):
+        options = {"query_kind": kind, "sink": sink, "output_mode": mode}
+        try:
+            job_over_table(OutputModeTrial, spark, path, **options).start().stop()
+            verdicts.append((kind, sink, mode, True, None))
+        except AnalysisException as refusal:
+            verdicts.append((kind, sink, mode, False, str(refusal).splitlines()[0]))
     schema = "query_kind string, sink string, output_mode string, accepted boolean, reason string"
     return small_frame(spark, schema, verdicts)
 
@@ -176,7 +204,7 @@ def output_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_mode_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a word count would write per batch in update mode and in complete mode.
 
-    It is worked out from one scan, without running either. Batches without words give no row.
+    Neither is run. Even a batch without words costs the whole vocabulary in complete mode.
     """
     lines = read_table(spark, data_dir, "text_lines")
     per_batch = (
@@ -185,6 +213,8 @@ def output_mode_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("batch_no", "batch_no = min(batch_no) OVER (PARTITION BY word) AS is_new")
         .groupBy("batch_no")
         .agg(F.expr("count(*) AS update_rows"), F.expr("count_if(is_new) AS new_words"))
+        .join(lines.select("batch_no").distinct(), "batch_no", "right")
+        .fillna(0)
     )
     # This window has no partitions, but sees just one row per batch.
     vocabulary = "sum(new_words) OVER (ORDER BY batch_no) AS complete_rows"
@@ -195,6 +225,6 @@ WRITE_VOLUME_SQL = f"""
 WITH {WORDS}
 SELECT b.batch_no, count(DISTINCT word) FILTER (w.batch_no = b.batch_no) AS update_rows,
     count(DISTINCT word) AS complete_rows
-FROM (SELECT DISTINCT batch_no FROM words) b JOIN words w ON w.batch_no <= b.batch_no
+FROM (SELECT DISTINCT batch_no FROM text_lines) b LEFT JOIN words w ON w.batch_no <= b.batch_no
 GROUP BY b.batch_no
 """

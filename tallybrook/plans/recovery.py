@@ -39,14 +39,10 @@ class RecordStatusCounts(Job):
         return count_statuses(rows)
 
 
-def _first_half(replay: Replay) -> int:
-    return (len(replay.batch_numbers) + 1) // 2
-
-
 def status_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per status at a stop halfway, and after resuming with the rest waiting."""
     with Replay(read_table(spark, data_dir, "order_records"), RecordStatusCounts.feed) as replay:
-        log = replay.run(replay.job(RecordStatusCounts), _first_half(replay)).table
+        log = replay.run(replay.job(RecordStatusCounts), replay.first_half).table
         at_stop = log.read_last_batch().withColumnRenamed("total", "total_at_stop")
         replay.deliver(replay.waiting)
         replay.job(RecordStatusCounts).catch_up()
@@ -237,7 +233,7 @@ class CompletedRecords(Job):
 def rebuild_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed records after half a run, and a full second run from a new checkpoint."""
     with Replay(read_table(spark, data_dir, "order_records"), CompletedRecords.feed) as replay:
-        first = replay.run(replay.job(CompletedRecords), _first_half(replay))
+        first = replay.run(replay.job(CompletedRecords), replay.first_half)
         replay.deliver(replay.waiting)
         paths = replace(first.paths, checkpoint=f"{replay.workspace}/new-checkpoint")
         second = replace(first, paths=paths)

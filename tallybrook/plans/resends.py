@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.order_json import ORDER_COLUMNS
 from tallybrook.operators.dedup import CHAINING_SETTINGS, IS_NEW, first_sightings, with_batch_time
-from tallybrook.operators.windows import EVENT_CLOCK, with_watermark
+from tallybrook.operators.windows import EVENT_CLOCK, WATERMARK_SETTINGS, with_watermark
 from tallybrook.plans.shared_sql import CLOCKED_RECORDS, DECODED_ORDERS
 from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sinks.tables import AppendTable, KeyedTable
@@ -86,6 +86,7 @@ class DistinctRecentEvents(Job):
 
     feed = ORDER_RECORDS.only("order_id", "order_status", "status_time", "batch_no")
     output_mode = "update"
+    required_settings = WATERMARK_SETTINGS
 
     def open_tables(self) -> None:
         self.table = AppendTable(self.spark, self.paths.output, self.feed.schema)
@@ -217,19 +218,17 @@ GROUP BY b.batch_no, order_customer_id QUALIFY place <= 10
 class DailyCompleted(Job):
     """Load raw JSON orders through a clean table into a count of completed orders per date.
 
-    Records that lack a field go to ``rejected``, counted in ``copies``. The others enter
-    ``clean`` once, and the daily table is updated from the rows that are new there.
+    Each record that lacks a field is appended to ``rejected``. The others enter ``clean`` once,
+    and the daily table is updated from the rows that are new there.
     """
 
     feed = JSON_ORDERS
     output_mode = "update"
+    # Inside the parser, a filter for incomplete records would skip lines that break off late.
+    required_settings = {"spark.sql.json.filterPushdown.enabled": "false"}
 
     def open_tables(self) -> None:
-        self.rejected = AppendTable(
-            self.spark,
-            self.output_path("rejected"),
-            f"{self.feed.schema}, rejected_at timestamp, copies bigint",
-        )
+        self.rejected = AppendTable(self.spark, self.output_path("rejected"), self.feed.schema)
         self.clean = AppendTable(
             self.spark, self.output_path("clean"), self.feed.schema, ["order_date", "order_id"]
         )
@@ -244,17 +243,14 @@ class DailyCompleted(Job):
     def transform(self, rows: DataFrame) -> DataFrame:
         """New rows of three kinds: ``rejected``, ``clean``, and ``buyer`` for a date and customer.
 
-        With the batch's time in their key, rejected records are new in every batch.
+        Rejected records pass by the de-duplication, so they leave no state behind.
         """
         incomplete = " OR ".join(f"{name} IS NULL" for name in ORDER_COLUMNS)
-        kinds = f"""CASE WHEN {incomplete} THEN array('rejected')
-            WHEN order_status = 'COMPLETE' THEN array('clean', 'buyer') ELSE array('clean') END"""
-        keys = rows.selectExpr("*", f"explode({kinds}) AS kind").selectExpr(
-            "* EXCEPT (order_id)",
-            "if(kind = 'buyer', NULL, order_id) AS order_id",
-            "if(kind = 'rejected', current_timestamp(), NULL) AS rejected_at",
-        )
-        return first_sightings(keys, keys.columns, "count(*) AS copies")
+        rejected = rows.where(incomplete).selectExpr("*", "'rejected' AS kind")
+        kinds = "if(order_status = 'COMPLETE', array('clean', 'buyer'), array('clean'))"
+        keys = rows.dropna().selectExpr("*", f"explode({kinds}) AS kind")
+        keys = keys.withColumn("order_id", F.expr("if(kind = 'buyer', NULL, order_id)"))
+        return first_sightings(keys, keys.columns).unionByName(rejected)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):

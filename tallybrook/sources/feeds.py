@@ -47,12 +47,14 @@ class Feed:
         path: str,
         max_files_per_batch: int | None = None,
         max_bytes_per_batch: int | None = None,
+        archive: str | None = None,
     ) -> DataFrame:
         """The rows of every file that lands in ``path``, oldest file first, each file once.
 
         ``path`` is a folder, a glob or a single file. A text feed also takes
         ``socket://host:port``, which suits experiments only: a socket cannot be read again
-        after a failure.
+        after a failure. With ``archive``, the files of a finished batch are moved to that folder,
+        under their whole path, when the next batch begins.
         """
         if path.startswith("socket://"):
             return self._socket_stream(spark, path)
@@ -60,9 +62,11 @@ class Feed:
             # The file source takes folders and globs only, so match the one file with a glob.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        limits = {
+        choices = {
             "maxFilesPerTrigger": max_files_per_batch,
             "maxBytesPerTrigger": max_bytes_per_batch,
+            "cleanSource": archive and "archive",
+            "sourceArchiveDir": archive,
         }
         return spark.readStream.load(
             path,
@@ -70,7 +74,7 @@ class Feed:
             self.schema,
             maxFileAge=REMEMBER_FILES_FOR,
             **self.options,
-            **{name: limit for name, limit in limits.items() if limit is not None},
+            **{name: choice for name, choice in choices.items() if choice is not None},
         )
 
     def _socket_stream(self, spark: SparkSession, url: str) -> DataFrame:
@@ -80,7 +84,8 @@ class Feed:
         return spark.readStream.load(format="socket", host=address.hostname, port=address.port)
 
 
-# JSON Lines files of orders. A bad field is null, a broken line is a row of nulls.
+# JSON Lines files of orders. A bad field is null, a broken line is a row of nulls. A complete
+# object keeps its fields even if stray text follows it; ``operators.validation`` is stricter.
 JSON_ORDERS = Feed("json", ORDER_COLUMNS, JSON_OPTIONS)
 
 # Plain text files, one row per line.

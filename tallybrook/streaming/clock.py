@@ -6,15 +6,22 @@ Spark's own watermark drops late rows without showing them, and is not visible t
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.functions.time import time_literal
 from tallybrook.sinks.tables import SnapshotTable
 from tallybrook.sources.tables import small_frame
 
 
+def is_in_closed_hour(time: str, watermark: datetime | None) -> Column:
+    """Whether ``time`` lies before the first hour that the watermark leaves open."""
+    first_open_hour = watermark and watermark.replace(minute=0, second=0, microsecond=0)
+    return F.coalesce(F.col(time) < time_literal(first_open_hour), F.lit(False))
+
+
 class StreamClock:
     """The greatest value of a ``timestamp_ntz`` column after each batch."""
 
@@ -31,6 +38,11 @@ class StreamClock:
         stored = self.table.read(as_of=batch_id - 1).first()
         return stored.greatest_time if stored else None
 
+    def watermark(self, batch_id: int, delay_minutes: int) -> datetime | None:
+        """The greatest time in all earlier batches, less a delay."""
+        greatest = self.before(batch_id)
+        return greatest and greatest - timedelta(minutes=delay_minutes)
+
     def advance(self, rows: DataFrame, batch_id: int) -> datetime | None:
         """Store and return the greatest time up to and including this batch."""
         times = (self.before(batch_id), rows.agg(F.max(self.column)).first()[0])

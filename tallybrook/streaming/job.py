@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,13 +17,19 @@ from tallybrook.sinks.files import FileTable
 from tallybrook.sinks.tables import LoggedTable
 from tallybrook.sources.feeds import Feed
 from tallybrook.storage import FileSystem
-from tallybrook.streaming.settings import partitions_for_few_keys, session_settings, stream_defaults
+from tallybrook.streaming.console import Console
+from tallybrook.streaming.settings import (
+    ARCHIVE_SETTINGS,
+    partitions_for_few_keys,
+    session_settings,
+    stream_defaults,
+)
 
 Table = FileTable | BatchLog | LoggedTable
 
 
 class CheckpointMismatch(RuntimeError):
-    """The output was written from another checkpoint than the one that the job was given."""
+    """The checkpoint that a job was given belongs to another job, or to another output."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +51,7 @@ class Job(ABC):
 
     ``state_partitions`` counts at the first start only, because the checkpoint then fixes it.
     By default a job with few keys takes a few, and any other ``spark.sql.shuffle.partitions``.
+    With ``archive``, finished input files are moved there, which keeps the watched folder small.
     """
 
     spark: SparkSession
@@ -52,6 +60,7 @@ class Job(ABC):
     state_partitions: int | None = None
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
+    archive: str | None = None
 
     feed: ClassVar[Feed]
     output_mode: ClassVar[str] = "append"
@@ -60,6 +69,7 @@ class Job(ABC):
 
     def __post_init__(self) -> None:
         self.table: Table
+        self._console: Console | None = None
         self.open_tables()
 
     @abstractmethod
@@ -80,12 +90,19 @@ class Job(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume in the background. Spark's refusal of an output mode is passed on."""
-        self.check_checkpoint()
-        return self._start(self._table_writer, trigger)
+        claim = self._check_owner()
+        if not self._only_prints():
+            self.check_checkpoint()
+        FileSystem(self.spark, claim).make_folder(claim)
+        return self._start(trigger)
 
-    def start_on_console(self, **trigger: str | bool) -> StreamingQuery:
-        """Print the first rows that each batch emits instead of storing them."""
-        return self._start(lambda rows: rows.writeStream.format("console"), trigger)
+    def shown_on(self, console: Console) -> Self:
+        """From now on, print the result after every batch; of a log, just that batch's part.
+
+        A job that appends to plain files prints each batch's rows instead of writing them.
+        """
+        self._console = console
+        return self
 
     def catch_up(self) -> None:
         """Process all input that is waiting, then stop."""
@@ -127,27 +144,60 @@ class Job(ABC):
         elif files.names(f"{checkpoint}/commits"):
             raise CheckpointMismatch(f"{checkpoint} has finished batches that {output} lacks")
 
+    def watch(self, feed: Feed, path: str) -> DataFrame:
+        """A stream of the files at ``path``, under this job's limits."""
+        limits = (self.max_files_per_batch, self.max_bytes_per_batch)
+        return feed.stream(self.spark, path, *limits, self.archive)
+
     def output_path(self, table: str) -> str:
         """The folder for one of several tables."""
         return f"{self.paths.output}/{table}"
 
-    def _table_writer(self, rows: DataFrame) -> DataStreamWriter:
+    def _check_owner(self) -> str:
+        """Refuse a checkpoint that another job has claimed, and return this job's own claim.
+
+        A claim is an empty folder, named for the kind of job and the place of its output.
+        """
+        output = FileSystem(self.spark, self.paths.output).absolute(self.paths.output)
+        own = f"{type(self).__name__}-{hashlib.sha256(output.encode()).hexdigest()[:16]}"
+        claims = f"{self.paths.checkpoint}/owner"
+        if others := set(FileSystem(self.spark, claims).names(claims)) - {own}:
+            raise CheckpointMismatch(f"{claims} names {min(others)}, but this job is {own}")
+        return f"{claims}/{own}"
+
+    def _only_prints(self) -> bool:
+        return self._console is not None and isinstance(self.table, FileTable)
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        if self._console:
+            return rows.writeStream.foreachBatch(self._print_batch)
         if isinstance(self.table, FileTable):
             return self.table.writer(rows)
         return rows.writeStream.foreachBatch(self.write_batch)
 
-    def _start(
-        self, writer_for: Callable[[DataFrame], DataStreamWriter], trigger: Mapping[str, str | bool]
-    ) -> StreamingQuery:
+    def _print_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self._only_prints():
+            with cached(rows):
+                # State is committed only if all rows are computed, not just the first few.
+                rows.count()
+                self._console(rows, batch_id)
+            return
+        self.write_batch(rows, batch_id)
+        result = self.result()
+        if "batch_id" in result.columns:
+            result = result.where(f"batch_id = {batch_id}").drop("batch_id")
+        self._console(result, batch_id)
+
+    def _start(self, trigger: Mapping[str, str | bool]) -> StreamingQuery:
         settings = {**stream_defaults(self.spark, self.paths.checkpoint), **self.required_settings}
+        if self.archive:
+            settings |= ARCHIVE_SETTINGS
         if self.state_partitions or self.few_keys:
             partitions = self.state_partitions or partitions_for_few_keys(self.spark)
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         with session_settings(self.spark, settings):
-            rows = self.feed.stream(
-                self.spark, self.paths.input, self.max_files_per_batch, self.max_bytes_per_batch
-            )
-            writer = writer_for(self.transform(rows)).outputMode(self.output_mode)
+            rows = self.watch(self.feed, self.paths.input)
+            writer = self._writer(self.transform(rows)).outputMode(self.output_mode)
             if trigger:
                 writer = writer.trigger(**trigger)
             return writer.start(checkpointLocation=self.paths.checkpoint)

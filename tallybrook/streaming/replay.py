@@ -31,16 +31,24 @@ class Replay:
     batch moves its folder. Leaving the ``with`` block removes the copy and keeps the output.
 
     For a recording without ``batch_no``, ``batch_by`` is an integer SQL expression in its place.
+    With ``whole_files``, recorded lines become one file per ``file_id`` again, in a folder with
+    that id; this does take a shuffle.
     """
 
-    def __init__(self, recording: DataFrame, feed: Feed, batch_by: str = "batch_no") -> None:
+    def __init__(
+        self,
+        recording: DataFrame,
+        feed: Feed,
+        batch_by: str = "batch_no",
+        whole_files: bool = False,
+    ) -> None:
         self.spark = recording.sparkSession
         workspace = Workspace(self.spark, "replay")
         self._files, self.workspace = workspace.files, workspace.path
         self._staged = self._files.new_folder(self.workspace, "staged-")
         self._inbox = self._files.new_folder(self.workspace, "inbox-")
-        self.paths = _paths_in(self.workspace, f"{self._inbox}/*")
-        self.batch_numbers = self._stage(recording, feed, batch_by)
+        self.paths = _paths_in(self.workspace, self._inbox + ("/*/*" if whole_files else "/*"))
+        self.batch_numbers = self._stage(recording, feed, batch_by, whole_files)
         self._bytes = self._files.size(self._staged)
         self._waiting = deque(self.batch_numbers)
         self._batch_no_by_id: dict[int, int] = {}
@@ -57,6 +65,11 @@ class Replay:
         """How many batches have not been delivered."""
         return len(self._waiting)
 
+    @property
+    def first_half(self) -> int:
+        """How many batches the first half of the recording has, counting a middle one."""
+        return (len(self.batch_numbers) + 1) // 2
+
     def job(self, job_type: type[J], **options: object) -> J:
         """A job that watches this replay's folder."""
         return _sized_job(job_type, self.spark, self.paths, self._bytes, **options)
@@ -97,11 +110,16 @@ class Replay:
         batch_no = f"try_element_at(map({pairs}), batch_id)" if pairs else "NULL"
         return log.selectExpr(f"CAST({batch_no} AS int) AS batch_no", "* EXCEPT (batch_id)")
 
-    def _stage(self, recording: DataFrame, feed: Feed, batch_by: str) -> list[int]:
+    def _stage(
+        self, recording: DataFrame, feed: Feed, batch_by: str, whole_files: bool
+    ) -> list[int]:
         columns = ["value"] if feed.is_line_based else feed.columns
         file_format = "text" if feed.is_line_based else feed.file_format
-        rows = recording.selectExpr(*columns, f"{batch_by} AS delivery")
-        rows.write.save(self._staged, file_format, "append", partitionBy="delivery")
+        rows, folders = recording.selectExpr("*", f"{batch_by} AS delivery"), ["delivery"]
+        if whole_files:
+            folders.append("file_id")
+            rows = rows.repartition("file_id").sortWithinPartitions(*folders, "line_no")
+        rows.select(*columns, *folders).write.save(self._staged, file_format, "append", folders)
         names = (name.partition("=") for name in self._files.names(self._staged))
         return sorted(int(number) for column, _, number in names if column == "delivery")
 
@@ -142,7 +160,7 @@ def _sized_job(
     job_type: type[J], spark: SparkSession, paths: JobPaths, input_bytes: int, **options: object
 ) -> J:
     partitions = None if job_type.few_keys else state_partitions_for(spark, input_bytes)
-    return job_type(spark, paths, state_partitions=partitions, **options)
+    return job_type(spark, paths, **{"state_partitions": partitions, **options})
 
 
 def _paths_in(workspace: str, source: str) -> JobPaths:

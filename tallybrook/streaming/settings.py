@@ -28,6 +28,9 @@ POSIX_DEFAULTS = {
     ),
 }
 
+# Files are archived in step with the stream. A stop would cut a background thread off.
+ARCHIVE_SETTINGS = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+
 INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
 MAX_STATE_PARTITIONS_PER_CORE = 4
 CORES_PER_PARTITION_OF_FEW_KEYS = 16
