@@ -58,6 +58,10 @@ ODD_JSON_LINES = [
     _ORDER % (3, '"2025-03-05"', 4, "null"),
     _ORDER % (3, '"1500-03-05"', 4, '"COMPLETE"'),
     _ORDER % (3, '"2025-03-05"', 4, r'"BAD\qESCAPE"'),
+    '{"order_id": "07", "order_date": "29/02/2024", "order_customer_id": 1, "orderStatus": "x"}',
+    '{"order_id": 7, "order_date": "29/02/2025", "order_customer_id": 1, "order_status": "x"}',
+    _ORDER % ('" 7"', '"2025-03-04"', f'"{2**63}"', '"x", "channel": " Web", "gift": false'),
+    _ORDER % (7, '"2025-03-04"', '"8"', 'null, "orderStatus": "", "tags": []'),
     '{"old": {"order_status": "COMPLETE", "a": 1, "a": 2}, "ORDER_ID": 5, "tags": [1, "x"]}',
     r'{"note": 1, "n\u006fte": "last", "": false, "big": 1e300, "a.b": null}',
 ]

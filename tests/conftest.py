@@ -11,6 +11,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+SAMPLE_FOLDERS = {"small": "sf0.001", "medium": "sf0.01"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,16 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Only a test that asks for sample data needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"], SAMPLE_FOLDERS[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables by name: two sizes of sample data, hand-made edge cases, and no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "medium": str(samples / "sf0.01"),
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        awkward=write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        empty=write_empty_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

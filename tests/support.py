@@ -17,15 +17,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallybrook import JobPaths
-from tallybrook.sources.tables import TABLES, table_path
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if os.path.exists(path := table_path(data_dir, name)):
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -36,7 +34,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def bag(result: DataFrame | pa.Table) -> Counter:
     """A result's rows without their order."""
-    return Counter(rows_of(result))
+    return Counter(
+        tuple(tuple(value) if isinstance(value, list) else value for value in row)
+        for row in rows_of(result)
+    )
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

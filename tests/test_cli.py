@@ -39,13 +39,34 @@ def test_a_refused_start_ends_with_its_reason(paths):
         cli.main(["run", *job, *stream_flags(paths)])
 
 
-def test_a_preview_runs_without_an_output(paths):
-    land(paths, "a.txt", ["red fox red"])
+def printed(capsys):
+    return capsys.readouterr().out.replace(" ", "").split()
 
-    cli.main(["preview", "word-counts", *stream_flags(paths), "--feed", "text-files"])
 
-    with open(f"{paths.checkpoint}/commits/0") as commit:
-        assert commit.read()
+def test_a_preview_prints_what_each_batch_emits(paths, capsys):
+    for number in range(2):
+        land(paths, f"{number}.json", [order_line(number, "CLOSED")])
+
+    cli.main(["preview", "status-counts", *stream_flags(paths), "--max-files-per-batch", "1"])
+
+    heading = "|order_status|total|"
+    assert printed(capsys) == ["Batch0", heading, "|CLOSED|1|", "Batch1", heading, "|CLOSED|2|"]
+
+
+def test_a_preview_prints_a_stored_result_and_not_its_input(paths, capsys):
+    land(paths, "a.txt", ["Red, red RED"])
+
+    cli.main(["preview", "normalized-vocabulary", *stream_flags(paths)])
+
+    assert printed(capsys) == ["Batch0", "|word|count|", "|red|3|"]
+
+
+def test_a_preview_of_an_export_says_when_it_leaves_rows_out(paths, capsys):
+    land(paths, "a.json", [order_line(7, "COMPLETE")] * 2)
+
+    cli.main(["preview", "completed-orders-to-csv", *stream_flags(paths), "--rows", "1"])
+
+    assert printed(capsys)[2:] == ["|7|2025-03-04|1|COMPLETE|", "onlythefirst1rowsareshown"]
 
 
 def test_a_job_can_be_seeded(spark, paths, data_dirs):

@@ -17,6 +17,7 @@ from tallybrook.sinks import batch_log
 from tallybrook.sinks.files import FileTable
 from tallybrook.sources.feeds import JSON_ORDERS, LINE_VALUES, TEXT_FILES
 from tallybrook.sources.tables import read_table, table_path
+from tallybrook.storage import Workspace
 from tallybrook.streaming.replay import Replay, replayed
 from tests.support import assert_same_table, side_by_side
 
@@ -34,7 +35,10 @@ OPTIONS = {
 # The fewest that cover a first batch, a batch on top of another, and one on top of a compaction.
 IN_THREE_BATCHES = "int(sign(batch_no - 3))"
 
-RAW_LINE_JOBS = ("order-validation", "feed-quality", "schema-drift")
+RAW_LINE_JOBS = ("order-validation", "repairable-orders", "feed-quality", "schema-drift")
+
+# Columns that differ between any two runs.
+VARYING = ("duration_ms", "path")
 
 
 class Crash(RuntimeError):
@@ -47,6 +51,10 @@ def recording_and_options(spark, data_dir, name):
         orders = read_table(spark, data_dir, "orders")
         recording = orders.selectExpr("*", "int(monotonically_increasing_id() DIV 10) AS batch_no")
         return recording, {"customers": table_path(data_dir, "customer")}
+    if name == "merged-feed-counts":
+        folder = Workspace(spark, "second-feed").path
+        spark.sql("""SELECT '{"order_date": "2025-03-30"}'""").write.mode("append").text(folder)
+        return read_table(spark, data_dir, "order_records"), {"json_input": folder}
     if feed == JSON_ORDERS or name in RAW_LINE_JOBS:
         return read_table(spark, data_dir, "order_json"), {}
     if "value" in feed.columns:
@@ -78,15 +86,15 @@ def results(request, spark, data_dirs):
     unlucky_outputs = set()
     publish = batch_log._NumberedFolders.publish
 
-    def publish_then_crash(folders, rows, number, file_format):
-        publish(folders, rows, number, file_format)
+    def publish_then_crash(folders, rows, number, *layout):
+        publish(folders, rows, number, *layout)
         if folders.folder(number).startswith(tuple(unlucky_outputs)):
             raise Crash
 
     def run(name):
         recording, options = recording_and_options(spark, data_dirs["awkward"], name)
         recording = recording.withColumn("batch_no", F.expr(IN_THREE_BATCHES))
-        calm = replayed(JOBS[name], recording, **options).drop("duration_ms").toArrow()
+        calm = replayed(JOBS[name], recording, **options).drop(*VARYING).toArrow()
         with Replay(recording, options.get("feed", JOBS[name].feed)) as replay:
             unlucky_outputs.add(replay.paths.output)
             job = replay.job(JOBS[name], **options)
@@ -98,7 +106,7 @@ def results(request, spark, data_dirs):
                     job.catch_up()
                 else:
                     assert crashes > 0
-            result = job.result().drop("duration_ms")
+            result = job.result().drop(*VARYING)
             disturbed = replay.numbered(result) if "batch_id" in result.columns else result
             return calm, disturbed.toArrow()
 

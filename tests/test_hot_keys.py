@@ -15,6 +15,7 @@ import pytest
 from tallybrook.operators import joins, sequences
 from tallybrook.plans import feed_quality, maintenance, order_lifecycle, order_state
 from tallybrook.sources.tables import small_frame
+from tallybrook.streaming import history
 from tests.support import assert_same_table, bag, duck, plan_of, side_by_side
 from tests.test_queries_match_sql import EXPECTED
 
@@ -26,6 +27,7 @@ def low_thresholds():
         patch.setattr(joins, "HOT_KEY_ROWS", 4)
         patch.setattr(joins, "HOT_PAIRING_ROWS", 4)
         patch.setattr(joins, "MAX_HOT_KEYS", 3)
+        patch.setattr(history, "EVENTS_IN_STATE", 6)
         patch.setattr(sequences, "ROWS_PER_SLICE", 15)
         yield
 
@@ -100,7 +102,18 @@ def test_stored_rows_are_found_however_their_keys_are_spread(spark, monkeypatch,
     assert bag(joins.rows_not_stored(wanted, stored, "key")) == Counter([(7,)])
 
 
-@pytest.mark.parametrize("hot", [[], [1]])
+def test_every_crowded_key_gets_shards_by_its_busiest_period(spark):
+    start = datetime(2025, 3, 4)
+    rows = [(key, start + timedelta(days=day)) for key in range(1, 15) for day in (0, 9)]
+    as_often_as_their_key = (row for row in rows for _ in range(row[0]))
+    events = small_frame(spark, "key bigint, at timestamp_ntz", as_often_as_their_key)
+
+    shards = joins.pairing_shards(events, "key", "at", hours=5)
+
+    assert bag(shards) == Counter((key, -(-key // 4)) for key in range(5, 15))
+
+
+@pytest.mark.parametrize("hot", [None, [(1, 7), (2, 3)]], ids=["whole", "in_shards"])
 def test_pairs_within_a_time_limit(spark, events, hot):
     times = [(key, datetime(1969, 12, 31) + timedelta(hours=time)) for key, time, _, _ in events]
     starts, ends = times[::2], times[1::2]
@@ -117,7 +130,7 @@ def test_pairs_within_a_time_limit(spark, events, hot):
         "key",
         ("asked", "answered"),
         hours=5,
-        hot=hot,
+        hot=hot and small_frame(spark, "key bigint, shards bigint", hot),
     )
 
     assert bag(pairs) == Counter(expected)

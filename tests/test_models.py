@@ -10,13 +10,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallybrook.operators import markov
+from tallybrook.operators import dedup, markov
 from tallybrook.operators.clustering import cluster_profiles
-from tallybrook.operators.rates import fit_prior
+from tallybrook.operators.rates import fit_prior, moments_of
 from tallybrook.plans import completion, planning
 from tallybrook.plans.shared_sql import STATUS_VERSIONS
+from tallybrook.sinks.batch_log import BatchLog
 from tallybrook.sources.tables import read_table, small_frame
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import BATCHES, write_tables
 from tests.support import bag, duck, rows_of
 
 every_table = pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
@@ -45,18 +46,45 @@ def test_completion_odds_solve_their_equations(spark, data_dirs, tables):
         assert probability == pytest.approx(1 if status == "COMPLETE" else onward, abs=1e-12)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 500], ids=["by_iteration", "directly"])
-def test_odds_with_loops_and_dead_ends(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(markov, "DIRECT_SOLVE_STATES", direct_limit)
+def odds_of(spark, moves):
+    counted = small_frame(spark, "state string, next_state string, count bigint", moves)
+    return dict(rows_of(markov.reach_probabilities(counted, "goal").drop("visits")))
+
+
+@pytest.mark.parametrize("others", [0, 2_500])
+def test_a_loop_taken_a_thousand_times_is_solved_at_once(spark, monkeypatch, others):
+    flips = [("a", "b", 1000), ("b", "a", 999), ("b", "goal", 1), ("goal", None, 1)]
+    passes, choose = [], markov._choose
+    monkeypatch.setattr(markov, "_choose", lambda *given: passes.append(given) or choose(*given))
+
+    odds = odds_of(spark, [*flips, *((f"other {number}", None, 1) for number in range(others))])
+
+    assert (odds.pop("a"), odds.pop("b"), odds.pop("goal")) == pytest.approx((1, 1, 1), abs=1e-12)
+    assert len(odds) == others and not any(odds.values())
+    assert len(passes) <= 2
+
+
+def test_a_long_fair_walk_ends_at_the_goal_in_proportion_to_its_start(spark, monkeypatch):
+    monkeypatch.setattr(markov, "BLOCK_STATES", 150)
+    names = [None, *map(str, range(1, 400)), "goal"]
+    steps = [(names[at], names[at + step], 1) for at in range(1, 400) for step in (-1, 1)]
+
+    odds = odds_of(spark, [*steps, ("goal", None, 1)])
+
+    assert odds == pytest.approx({names[at]: at / 400 for at in range(1, 401)}, abs=1e-12)
+
+
+@pytest.mark.parametrize("block_states", [1, 500], ids=["in_many_blocks", "in_one"])
+def test_odds_with_loops_and_dead_ends(spark, monkeypatch, block_states):
+    monkeypatch.setattr(markov, "BLOCK_STATES", block_states)
     moves = [
         *[("a", "b", 1), ("a", "goal", 5), ("a", None, 4)],
         *[("b", "a", 1), ("b", "x", 9)],
         *[("x", "y", 1), ("x", None, 9), ("y", "x", 1), ("y", None, 9)],
         *[("goal", "x", 1), ("goal", None, 4), ("end", None, 1)],
     ]
-    counted = small_frame(spark, "state string, next_state string, count bigint", moves)
 
-    odds = dict(rows_of(markov.reach_probabilities(counted, "goal").drop("visits")))
+    odds = odds_of(spark, moves)
 
     assert (odds.pop("a"), odds.pop("b")) == pytest.approx((50 / 99, 5 / 99), abs=1e-9)
     assert odds == {"goal": 1, "x": 0, "y": 0, "end": 0}
@@ -112,13 +140,25 @@ def test_online_learning_equals_training_at_once(spark, data_dirs, tables):
         assert_predicts([score[3] for score in later], [completes[score[:3]] for score in later])
 
 
+def test_online_learning_reads_customers_once_a_batch_whichever_way_the_clock_runs(
+    spark, data_dirs, monkeypatch
+):
+    forwards = bag(completion.online_completion_model(spark, data_dirs["awkward"]))
+    reads, read = [], BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda log, *at: reads.append(log.path) or read(log, *at))
+    monkeypatch.setattr(dedup, "BATCH_TIME", "-unix_micros(current_timestamp())")
+
+    assert bag(completion.online_completion_model(spark, data_dirs["awkward"])) == forwards
+    assert sum(path.endswith("/customers") for path in reads) == len(BATCHES) + 1
+
+
 def test_the_prior_recovers_the_distribution_behind_the_counts(spark):
     chance = np.random.default_rng(5)
     trials = chance.integers(1, 12, 8000)
     successes = chance.binomial(trials, chance.beta(3, 1, 8000))
     counts = zip(trials.tolist(), successes.tolist(), strict=True)
 
-    prior = fit_prior(small_frame(spark, "trials bigint, successes bigint", counts))
+    prior = fit_prior(moments_of(small_frame(spark, "trials bigint, successes bigint", counts)))
 
     assert prior == pytest.approx((0.75, 4), rel=0.1)
 

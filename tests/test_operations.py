@@ -57,9 +57,9 @@ def test_the_daily_load_accounts_for_every_record(spark, awkward):
         job = replay.run(replay.job(resends.DailyCompleted))
 
     clean = f"WITH {DECODED_ORDERS} SELECT DISTINCT {FIELDS} FROM decoded WHERE {IS_WHOLE}"
-    rejected = f"WITH {DECODED_ORDERS} SELECT count(*) FROM decoded WHERE NOT ({IS_WHOLE})"
+    rejected = f"WITH {DECODED_ORDERS} SELECT {FIELDS} FROM decoded WHERE NOT ({IS_WHOLE})"
     assert_same_table(job.clean.read().toArrow(), duck(awkward, clean))
-    assert bag(job.rejected.read().selectExpr("sum(copies)")) == bag(duck(awkward, rejected))
+    assert bag(job.rejected.read()) == bag(duck(awkward, rejected))
 
 
 def test_repairs_can_be_repeated_and_end_in_the_full_counts(spark, awkward):

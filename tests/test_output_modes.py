@@ -13,10 +13,14 @@ from tallybrook.plans.output_modes import (
     OutputModeTrial,
     StatusCounts,
     output_mode_matrix,
+    output_mode_write_volume,
     status_counts_append_rejected,
 )
 from tallybrook.plans.words import Vocabulary, WordCounts
-from tallybrook.sources.feeds import JSON_ORDERS
+from tallybrook.sources.feeds import JSON_ORDERS, LINE_VALUES
+from tallybrook.sources.tables import read_table
+from tallybrook.streaming.replay import Replay
+from tests.awkward_tables import write_tables
 from tests.support import bag, land, order_line, rows_of
 
 # CLOSED occurs only in the first file, PROCESSING only after it.
@@ -147,3 +151,17 @@ def test_word_counts_in_update_mode(spark, paths):
         {"red": 2, "fox": 1},
         {"fox": 2, "Red": 1, "": 2, "a\tb": 1},
     ]
+
+
+def test_the_write_volumes_are_those_of_real_word_counts(spark, tmp_path):
+    lines = [(1, batch_no, None, text) for batch_no, text in enumerate(["a b c", None, "a d"])]
+    folder = write_tables(tmp_path, text_lines=lines)
+
+    def run(job_type):
+        with Replay(read_table(spark, folder, "text_lines"), LINE_VALUES) as replay:
+            return replay.run(replay.job(job_type, feed=LINE_VALUES)).table
+
+    updates, wholes = emitted(run(Vocabulary).log), emitted(run(WordCounts))
+
+    written = [(at, len(updates[at]), len(wholes[at])) for at in range(3)]
+    assert sorted(rows_of(output_mode_write_volume(spark, folder))) == written

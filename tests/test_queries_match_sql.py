@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallybrook.plans import (
+    checkpoints,
     event_time,
     feed_quality,
     ingest,
@@ -21,14 +22,17 @@ from tallybrook.plans import (
 from tests.support import assert_same_table, duck, side_by_side
 
 EXPECTED = {
+    checkpoints.bad_batch_rollback: checkpoints.ROLLED_BACK_COUNTS_SQL,
     event_time.hourly_status_counts: event_time.HOURLY_COUNTS_SQL,
     event_time.hourly_status_counts_closed: event_time.CLOSED_HOURLY_COUNTS_SQL,
     event_time.daily_status_counts_update: event_time.DAILY_COUNT_UPDATES_SQL,
     event_time.hourly_to_daily_rollup: event_time.DAILY_ROLLUP_SQL,
+    event_time.merged_feeds_daily_close: event_time.MERGED_FEED_COUNTS_SQL,
     event_time.customer_sessions: event_time.CUSTOMER_SESSIONS_SQL,
     event_time.sliding_completion_share: event_time.SLIDING_SHARE_SQL,
     event_time.hourly_volume_spikes: event_time.VOLUME_SPIKES_SQL,
     feed_quality.order_json_quarantine: feed_quality.BAD_LINES_SQL,
+    feed_quality.quarantine_repair_replay: feed_quality.RECOVERED_LINES_SQL,
     feed_quality.feed_quality_by_batch: feed_quality.FEED_QUALITY_SQL,
     feed_quality.schema_drift_report: feed_quality.SCHEMA_DRIFT_SQL,
     feed_quality.file_ingest_audit: feed_quality.FILE_AUDIT_SQL,
@@ -36,6 +40,7 @@ EXPECTED = {
     feed_quality.resent_file_inflation: feed_quality.RESENT_FILE_INFLATION_SQL,
     ingest.completed_orders_to_csv: ingest.COMPLETED_ORDERS_SQL,
     ingest.orders_json_to_parquet: ingest.TYPED_ORDERS_SQL,
+    ingest.schema_upgrade_resume: ingest.UPGRADED_ORDERS_SQL,
     ingest.sql_view_append_log: ingest.PENDING_RECORDS_SQL,
     ingest.orders_fan_out: ingest.FAN_OUT_TOTALS_SQL,
     ingest.orders_partitioned_by_date: ingest.DATE_PARTITIONS_SQL,
@@ -44,6 +49,7 @@ EXPECTED = {
     late_data.watermark_delay_tradeoff: late_data.LOSSES_BY_DELAY_SQL,
     maintenance.append_sink_compaction: maintenance.ARCHIVE_SUMMARY_SQL,
     maintenance.update_log_compaction: maintenance.COMPACTED_WORD_LOG_SQL,
+    maintenance.processed_file_archive: maintenance.ARCHIVED_FILES_SQL,
     maintenance.backlog_catch_up: maintenance.BACKLOG_STEPS_SQL,
     order_lifecycle.order_status_history: order_lifecycle.STATUS_HISTORY_SQL,
     order_lifecycle.status_transition_counts: order_lifecycle.STATUS_TRANSITIONS_SQL,
@@ -81,6 +87,13 @@ EXPECTED = {
     words.trending_words: words.TRENDING_WORDS_SQL,
 }
 
+# Queries with one column that SQL cannot state.
+PARTLY_EXPECTED = {
+    checkpoints.checkpoint_reuse_guard: ("reason", checkpoints.GUARDED_STARTS_SQL),
+    checkpoints.rescale_running_counts: ("new_partitions", checkpoints.RESCALED_COUNTS_SQL),
+    output_modes.console_result_preview: ("printed_line", output_modes.PRINTED_COUNTS_SQL),
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
@@ -98,3 +111,13 @@ def test_query_matches_sql(request, results, data_dirs, query, tables):
 
     assert_same_table(results[request.node.name].result(), expected)
     assert expected.num_rows > 0 or tables != "awkward"
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("query", PARTLY_EXPECTED)
+def test_query_matches_sql_in_all_other_columns(request, results, data_dirs, query, tables):
+    column, sql = PARTLY_EXPECTED[query]
+
+    found = results[request.node.name].result()
+
+    assert_same_table(found.drop_columns(column), duck(data_dirs[tables], sql))
