@@ -1,7 +1,7 @@
 """One report per operator over the tables in a data folder, with the settings used in production.
 
 Each takes ``(spark, data_dir)`` and reads ``documents``, ``benchmark``, ``labels`` or ``pages``.
-Where a report has figures that do not depend on a model, the DuckDB SQL beside it states them.
+Where SQL can state a report, DuckDB SQL for it stands beside it.
 """
 
 from __future__ import annotations
@@ -98,6 +98,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+# Five hexadecimal digits make four in base 32.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        1 + (CAST('0x' || substr(digest, 1 + 5 * (i // 4), 5) AS BIGINT) >> (15 - 5 * (i % 4))) % 32
+    ]), '') AS payload_digest,
+    if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
+    if(page_id IS DISTINCT FROM original, original, NULL) AS refers_to
+FROM payloads
+"""
+
+
 def training_mix(docs: DataFrame) -> Mix:
     return Mix(docs, weights_in_turn(SOURCE_WEIGHTS), MIX_RECIPE)
 
@@ -114,12 +130,72 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("n_removed_lines", removed).drop("removed_lines", "doc_key")
 
 
+QUALITY_VERDICTS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, [source] AS host, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        count(DISTINCT coalesce(text, '')) OVER (PARTITION BY source) AS host_documents
+    FROM documents),
+lines AS (
+    SELECT row_no, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size,
+        regexp_replace(lower(line), '[^\pL\pM\pN]', '', 'g') AS normal,
+        normal != '' AND count(DISTINCT md5(body)) OVER (PARTITION BY host, normal)
+            > greatest(5, host_documents / 100) AS removed
+    FROM (SELECT * EXCLUDE (words), unnest(string_split(body, chr(10))) AS line FROM docs)),
+line_counts AS (
+    SELECT row_no, count(*) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS repeats,
+        CAST(sum(if(removed, size, 0)) AS BIGINT) AS lost, count(*) FILTER (removed) AS removed
+    FROM lines GROUP BY row_no),
+windows AS (
+    SELECT row_no, place FROM (
+        SELECT row_no, unnest(range(1, len(words) - 1)) AS place,
+            unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
+        FROM docs)
+    QUALIFY count(*) OVER (PARTITION BY row_no, three) > 1),
+repeated AS (
+    SELECT row_no, count(DISTINCT place + step) AS covered
+    FROM (SELECT *, unnest([0, 1, 2]) AS step FROM windows) GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, repeats AS n_dup_lines,
+    coalesce(covered, 0) AS n_repeat_words,
+    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed AND 2 * lost <= n_words AS kept, 2 * lost > n_words AS depleted,
+    lost AS removed_words, removed AS n_removed_lines
+FROM docs JOIN line_counts USING (row_no) LEFT JOIN repeated USING (row_no)
+"""
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 85% or more of their three-word shingles."""
     similarity = Similarity(shingle_words=3, threshold=0.85)
     return near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
 
 
+NEAR_COPY_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 2, 1)), lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS three
+    FROM split WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other, a.size FROM sized a JOIN sized b USING (three)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    FROM links UNION
+    SELECT r.doc_id, l.other, r.size FROM reached r JOIN links l ON l.doc_id = r.other)
+SELECT doc_id, coalesce(min(size), 0) AS n_shingles, coalesce(min(other), doc_id) AS component_id,
+    doc_id = component_id AS kept
+FROM documents LEFT JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, holding a fifth of the labels out of the training."""
     held_out = in_fold(5, 0)
