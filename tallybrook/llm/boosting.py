@@ -39,7 +39,8 @@ class Forest:
         tree, row = np.arange(trees), np.arange(len(rows))[:, None]
         node = np.zeros((len(rows), trees), np.int64)
         for _ in range(inner_nodes.bit_length()):
-            node = 2 * node + 1 + (rows[row, self.features[tree, node]] > self.thresholds[tree, node])
+            goes_right = rows[row, self.features[tree, node]] > self.thresholds[tree, node]
+            node = 2 * node + 1 + goes_right
         return _logistic(self.bias + self.leaves[tree, node - inner_nodes].sum(axis=1))
 
 
@@ -78,7 +79,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edges of bins at quantiles, each halfway to the next value; the last is infinite."""
+    """Upper edges of bins at quantiles, each halfway to the next value; the last is infinite."""
     distinct = np.append(np.unique(values).astype(np.float64), np.inf)
     quantiles = np.quantile(values, np.arange(1, bins + 1) / bins, method="inverted_cdf")
     places = np.searchsorted(distinct, quantiles)

@@ -44,7 +44,7 @@ SWITCH_PENALTY = 20.0
 # Decoding needs a number per word and language, so chunks shrink as languages are added.
 DECODING_BYTES = 1 << 23
 
-RESULT_SCHEMA = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
+SPANS = "array<struct<start: long, end: long, lang: string>>"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     A language whose texts have no letters is not learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    named = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in named)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it does not name languages")
     bits = min(MAX_BUCKET_BITS, MODEL_BITS - (len(languages) - 1).bit_length())
@@ -103,10 +104,14 @@ def identify_languages(
         model = LanguageModel([UNDETERMINED], np.zeros((1, 2)), np.ones((SCRIPTS, 1), bool))
     languages, writes = model.languages, model.writes
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+
+    def label(texts: pa.Array) -> dict:
+        return _label(texts, LanguageModel(languages, weights.value, writes), switch_penalty)
+
     labelled = describe_texts(
         docs.select("doc_id", whole_text()),
-        lambda texts: _label(texts, LanguageModel(languages, weights.value, writes), switch_penalty),
-        RESULT_SCHEMA,
+        label,
+        f"lang string, score double, spans {SPANS}",
         DECODING_BYTES // max(len(languages), 4),
     )
     is_known = F.col("lang") != UNDETERMINED

@@ -72,6 +72,8 @@ APACHE_TERMS = f"""(the "License"); you may not use this file except in complian
     implied. See the License for the specific language governing permissions and limitations under
     the License."""
 
+APACHE = f"{UNDER} Apache {LICENSE}, {_optional('Version')} 2.0 {_optional(APACHE_TERMS)}"
+
 MOZILLA = f"""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
     If a copy of the MPL was not distributed with this file, You can obtain one at
     {SCHEME}://mozilla.org/MPL/2.0/."""
@@ -119,11 +121,11 @@ LICENSES = (
     ("isc", ISC),
     ("bsd-2-clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
     ("bsd-3-clause", f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}"),
-    ("apache-2.0", f"{UNDER} Apache {LICENSE}, {_optional('Version')} 2.0 {_optional(APACHE_TERMS)}"),
+    ("apache-2.0", APACHE),
     ("mpl-2.0", MOZILLA),
     ("unlicense", UNLICENSE),
     ("cc0-1.0", f"{UNDER} {_one_of('CC0', 'Creative Commons Zero')} {_optional('1.0 Universal')}"),
     ("all-rights-reserved", "All rights reserved"),
     *((label, _gnu_notice(*name)) for label, name in GNU_LICENSES.items()),
-    *((f"cc-{short}-4.0", _commons_notice(short, full)) for short, full in COMMONS_LICENSES.items()),
+    *((f"cc-{names[0]}-4.0", _commons_notice(*names)) for names in COMMONS_LICENSES.items()),
 )

@@ -85,7 +85,7 @@ class Mix:
         self._pieces = stored(self._place_pieces(), "mix-pieces")
 
     def usage(self) -> DataFrame:
-        """One row per input row: its ``size``, its source's size and target, and words ``taken``."""
+        """One row per input row: its size, its source's size and target, and words ``taken``."""
         taken = self._pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
         return (
             self._sizes.join(taken, "row_id", "left")
@@ -141,7 +141,8 @@ class Mix:
         reverse = Window.orderBy(F.try_divide("cap", "weight").desc_nulls_first(), F.desc("group"))
         words = self.recipe.volume * F.sum("source_size").over(everything)
         words_left = words - F.coalesce(F.sum("cap").over(before), F.lit(0))
-        levels = sources.withColumn("level", F.try_divide(words_left, F.sum("weight").over(reverse)))
+        weight_left = F.sum("weight").over(reverse)
+        levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
         level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
         target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
         return levels.select("origin", "group", "source_size", target.alias("target"))

@@ -209,7 +209,8 @@ def _private_shingles(members: DataFrame, texts: DataFrame, similarity: Similari
         shingles, owners = similarity.shingles(block["text"].combine_chunks())
         order = np.argsort(shingles)
         distinct, firsts, codes = np.unique(shingles[order], return_index=True, return_inverse=True)
-        nodes, components = (block[name].to_numpy()[owners[order]] for name in ("node", "component"))
+        owners = owners[order]
+        nodes, components = (block[name].to_numpy()[owners] for name in ("node", "component"))
         return pa.table(
             {
                 "neighbourhood": np.full(len(distinct), block["neighbourhood"][0].as_py()),

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.batches import describe_texts, lists_by_owner
 from tallybrook.llm.corpus import (
     broadcast_if_small,
     document_key,
+    once,
     packed,
     stored,
     stored_with_row_ids,
@@ -95,14 +96,16 @@ def apply_quality_rules(
     changes = judge_quality(docs, rules, host).where("NOT kept OR size(removed_lines) > 0")
     changes = stored(changes.select("doc_key", "kept", "removed_lines").distinct(), "line-edits")
     kept = packed(docs, host).join(broadcast_if_small(changes), "doc_key", "left")
-    remaining = F.expr(
-        r"""transform(array(split(doc.text, '\n')), lines -> transform(
-                array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line]))[0]"""
-    )
-    text = F.when(F.col("kept"), F.array_join(remaining, "\n")).otherwise(F.col("doc.text"))
+    remaining = once(F.split("doc.text", "\n"), _without_removed_lines)
+    text = F.when(F.col("kept"), remaining).otherwise(F.col("doc.text"))
     return unpacked(kept.where("kept IS NOT FALSE"), text)
 
 
+def _without_removed_lines(lines: Column) -> Column:
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+
 def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     documents = F.count_distinct("content")
     hosts = measured.groupBy("host").agg(documents.alias("host_documents"))

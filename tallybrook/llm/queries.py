@@ -179,8 +179,8 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(words) - 2, 1)), lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS three
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 2, 1)),
+        lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS three
     FROM split WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (

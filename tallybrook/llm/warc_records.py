@@ -57,7 +57,8 @@ def sha1_base32(data: bytes) -> str:
 def build_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the ``fields`` that are not None, and the length and digest of its block."""
     checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = (f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None)
+    header = {**fields, **checks}
+    lines = (f"{name}: {value}" for name, value in header.items() if value is not None)
     return b"".join(("\r\n".join(("WARC/1.1", *lines)).encode(), BLANK_LINE, block, BLANK_LINE))
 
 

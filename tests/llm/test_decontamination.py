@@ -100,7 +100,9 @@ def test_the_report_names_each_leak_and_its_place(spark, items, benchmark, cases
 
 
 def test_just_the_contaminated_documents_go(spark, benchmark, cases, no_broadcasts):
-    clean = decontaminate(with_clashing_columns(corpus(spark, (row for row, _ in cases))), benchmark)
+    docs = with_clashing_columns(corpus(spark, (row for row, _ in cases)))
+
+    clean = decontaminate(docs, benchmark)
 
     expected = Counter(row for row, item in cases if item is None)
     assert Counter(without_clashing_columns(clean)) == expected

@@ -68,12 +68,12 @@ def test_documents_get_the_licenses_whose_wording_they_hold(spark):
         (ISC_NOTICE, ["isc"], []),
         (ISC_NOTICE.replace("with or without fee", "without fee"), [], []),
         (ISC_NOTICE.replace("is hereby", "is not hereby"), [], []),
-        ("Released under the MIT-License. All\nrights reserved", ["mit", "all-rights-reserved"], [3]),
+        ("Released under MIT-License. All\nrights reserved", ["mit", "all-rights-reserved"], [2]),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc-4.0"], []),
         ("é MIT license, General Public License or Apache_license?", [], [1, 3, 7]),
         ("mit licenseé submit license mit license", [], []),
         ("Licensed under the MIT", [], []),
-        ("license " * 50_000 + "under the GNU General Public License, version 3", ["gpl-3.0"], [50_003]),
+        ("under " * 50_000 + "the GNU General Public License, version 3", ["gpl-3.0"], [50_002]),
     ]
     rows = [*((at, text) for at, (text, _, _) in enumerate(cases)), *odd_rows()]
 

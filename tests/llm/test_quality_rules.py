@@ -30,7 +30,8 @@ def counts_of(text):
     uses = Counter(windows)
     repeated = {at + step for at, w in enumerate(windows) if uses[w] > 1 for step in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), copied_lines, len(repeated)
 
 
 def fails_outright(text):

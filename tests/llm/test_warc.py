@@ -30,7 +30,7 @@ both_formats = pytest.mark.parametrize("pack", [bytes, gzip_member], ids=["plain
 
 
 def record(number, payload):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2025-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2025-01-01"}
     return build_record(fields, payload)
 
 
@@ -45,7 +45,7 @@ def entries_of(data):
 @both_formats
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(place=st.floats(0, 1), removed=st.integers(0, 500), inserted=st.binary(max_size=20))
-def test_every_untouched_record_is_recovered_and_no_payload_is_wrong(pack, place, removed, inserted):
+def test_untouched_records_are_recovered_and_no_payload_is_wrong(pack, place, removed, inserted):
     records = [pack(record(*numbered)) for numbered in enumerate(PAYLOADS)]
     data = b"".join(records)
     start = int(place * len(data))
