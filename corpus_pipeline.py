@@ -6,9 +6,11 @@ but the last return documents with the columns they came with.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybrook.llm.corpus import read_corpus_table, stored
+from tallybrook.llm.corpus import read_corpus_table, stored_alone
 from tallybrook.llm.decontamination import decontaminate
 from tallybrook.llm.minhash import Similarity
 from tallybrook.llm.near_duplicates import drop_near_duplicates
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name)
     return docs

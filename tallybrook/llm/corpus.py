@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 16 << 20
 
+# The tables that the innermost running ``stored_alone`` will remove.
+_BY_PRODUCTS: ContextVar[list[Workspace]] = ContextVar("by_products")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -25,11 +29,27 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in the shared folder, and read that."""
     spark = rows.sparkSession
-    path = f"{Workspace(spark, purpose).path}/rows"
+    workspace = Workspace(spark, purpose)
+    _BY_PRODUCTS.get([]).append(workspace)
+    path = f"{workspace.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, and then remove the tables that it stored on the way."""
+    by_products: list[Workspace] = []
+    outer = _BY_PRODUCTS.set(by_products)
+    try:
+        rows = build()
+    finally:
+        _BY_PRODUCTS.reset(outer)
+    result = stored(rows, purpose)
+    for workspace in by_products:
+        workspace.files.remove_own(workspace.path)
+    return result
+
+
 def stored_with_row_ids(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``stored``, with a unique ``row_id``. Once written, no retried task can change it."""
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()), purpose)

@@ -27,6 +27,7 @@ from tallybrook.llm.corpus import (
     keyed_texts,
     packed,
     stored,
+    stored_alone,
     stored_with_row_ids,
     unpacked,
 )
@@ -92,7 +93,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_texts: int) ->
     nodes = nodes.agg(F.min_by(node, rank).alias("first")).select("fingerprint", "first.*")
     nodes = stored(nodes, "distinct-sets")
 
-    components = _components(docs, nodes, similarity, block_texts)
+    components = stored_alone(lambda: _components(docs, nodes, similarity, block_texts), "groups")
     members = _labelled(nodes.select("node", "fingerprint", "doc_key"), components)
     leaders = members.groupBy("component").agg(F.min_by("doc_key", rank).alias("leader"))
     led = members.join(leaders, "component").select("fingerprint", "leader")

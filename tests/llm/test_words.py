@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,21 @@ def test_a_table_is_broadcast_only_within_both_bounds(spark, monkeypatch, rows,
     assert (corpus.broadcast_if_small(table) is not table) == is_broadcast
 
 
+def test_the_tables_on_the_way_to_a_result_are_removed_and_no_others(spark):
+    earlier, on_the_way = corpus.stored(spark.range(3), "earlier"), []
+
+    def build():
+        step = corpus.stored_alone(lambda: earlier.where("id > 0"), "step")
+        on_the_way.extend(Path(file.removeprefix("file://")) for file in step.inputFiles())
+        assert all(file.exists() for file in on_the_way)
+        return step.where("id > 1")
+
+    result = corpus.stored_alone(build, "result")
+
+    assert (result.count(), earlier.count()) == (1, 3)
+    assert on_the_way and not any(file.exists() for file in on_the_way)
+
+
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
     edges = [*pairwise(path), *((200, leaf) for leaf in range(100, 200)), (-5, -5)]
