@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.corpus import stored
+from tallybrook.operators.joins import join_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,12 +38,12 @@ def _lowest(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the smaller end of each link on to that end's smallest neighbour."""
     onward = _lowest(links).withColumnRenamed("node", "component")
-    moved = links.join(onward, "component", "left")
+    moved = join_summary(links, onward, "component", "left")
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
-    return links.join(_lowest(links), "node").selectExpr(
+    return join_summary(links, _lowest(links), "node").selectExpr(
         "if(component = lowest, node, component) AS node", "lowest AS component"
     )

@@ -32,6 +32,7 @@ from tallybrook.llm.corpus import (
     unpacked,
 )
 from tallybrook.llm.minhash import Similarity
+from tallybrook.operators.joins import join_summary
 
 # A block holds about this many texts; a long one counts once for every so many shingles.
 BLOCK_TEXTS = 200
@@ -96,7 +97,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_texts: int) ->
     components = stored_alone(lambda: _components(docs, nodes, similarity, block_texts), "groups")
     members = _labelled(nodes.select("node", "fingerprint", "doc_key"), components)
     leaders = members.groupBy("component").agg(F.min_by("doc_key", rank).alias("leader"))
-    led = members.join(leaders, "component").select("fingerprint", "leader")
+    led = join_summary(members, leaders, "component").select("fingerprint", "leader")
     return signed.join(led, "fingerprint", "left").select(
         "doc_key", "n_shingles", F.coalesce("leader", "doc_key").alias("leader")
     )
@@ -149,7 +150,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     candidates = (
-        entries.join(sizes, "bucket")
+        join_summary(entries, sizes, "bucket")
         .groupBy("node", "n_shingles")
         .agg(
             F.sum("size").alias("centrality"),
@@ -164,7 +165,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         F.explode("shared.bucket").alias("bucket"),
     )
     pools = entries.groupBy("bucket").agg(F.max("largest")["bucket"].alias("neighbourhood"))
-    return entries.join(pools, "bucket").drop("bucket", "largest").distinct()
+    return join_summary(entries, pools, "bucket").drop("bucket", "largest").distinct()
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,7 +199,7 @@ def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
     smallest = possible.groupBy("neighbourhood").agg(F.min("n_shingles").alias("smallest"))
     union = F.expr("n_shingles + smallest - overlap")
-    return possible.join(smallest, "neighbourhood").where(
+    return join_summary(possible, smallest, "neighbourhood").where(
         F.col("overlap") * denominator >= union * numerator
     )
 
@@ -250,7 +251,7 @@ def _block_pairs(members: DataFrame, components: DataFrame, block_texts: int) ->
     own = F.when(F.col("is_loose"), _block_among("loose"))
     own = own.otherwise(F.col("loose") + _block_among("anchored"))
     return (
-        members.join(layout.where("loose > 0"), "neighbourhood")
+        join_summary(members, layout.where("loose > 0"), "neighbourhood")
         .withColumn("own", own)
         .withColumn("other", F.expr("explode(sequence(0, loose + if(is_loose, anchored, 0) - 1))"))
         .withColumn("block", F.expr("greatest(own, other) * loose + least(own, other)"))

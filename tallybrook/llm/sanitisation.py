@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallybrook.llm.corpus import broadcast_if_small, keyed_texts, packed, stored, unpacked
 from tallybrook.llm.identifiers import PATTERNS, canonical, find_identifiers
 from tallybrook.llm.spans import located, matches_with_gaps, replaced, with_covered_bytes
+from tallybrook.operators.joins import join_summary
 
 # A term is a run of letters and digits, compared in lower case.
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -118,6 +119,8 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure)
         .agg(F.count("*").alias("with_form"))
         .join(wanted, "form", "left_semi")
     )
+    # Entities with equal counts are disclosed alike, which leaves a common term few rows to join.
+    pairs = pairs.groupBy("form", "with_entity").agg(F.max("with_both").alias("with_both"))
     # One imagined document without any entity keeps every information content above zero.
     information = F.log(F.lit(texts.count() + 1) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
@@ -159,7 +162,7 @@ def _co_occurrences(mentions: DataFrame, limits: Disclosure) -> DataFrame:
         .groupBy("entity", "form")
         .agg(F.sum("copies").alias("with_both"), F.count_distinct("doc_key.digest").alias("texts"))
         .where(F.col("texts") >= limits.min_texts)
-        .join(entities.agg(F.sum("copies").alias("with_entity")), "entity")
+        .transform(join_summary, entities.agg(F.sum("copies").alias("with_entity")), "entity")
         .select("form", "with_both", "with_entity")
     )
 
