@@ -19,6 +19,9 @@ SUPPORT_RADIUS = 12
 # The tree is spread over more tasks after every so many levels.
 LEVELS_PER_STAGE = 8
 
+# Draws are made for bundles of this many groups first, so that no running list of them gets long.
+GROUPS_PER_BUNDLE = 256
+
 
 def uniform(*key: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on ``key``."""
@@ -51,6 +54,22 @@ def hypergeometric(good: Column, total: Column, draws: Column, key: Column) -> C
     return F.aggregate(F.sequence(low, high), start, visit, lambda end: end.value)
 
 
+def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
+    """How many of ``draws`` items come from each of ``counts``: each given those before it."""
+
+    def state(total: Column, wanted: Column, drawn: Column) -> Column:
+        return F.struct(total.alias("total"), wanted.alias("wanted"), drawn.alias("drawn"))
+
+    def visit(left: Column, count: Column) -> Column:
+        return once(
+            hypergeometric(count, left.total, left.wanted, F.xxhash64(key, F.size(left.drawn))),
+            lambda n: state(left.total - count, left.wanted - n, F.array_append(left.drawn, n)),
+        )
+
+    start = state(_total(counts), draws, F.array().cast("array<long>"))
+    return F.aggregate(counts, start, visit, lambda end: end.drawn)
+
+
 def deal_to_shards(quotas: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
     """Deal the ``items`` of each ``group``, ``total`` in all, to shards of equal size.
 
@@ -63,15 +82,15 @@ def deal_to_shards(quotas: DataFrame, total: int, shards: int, seed: int) -> Dat
 
     whole = _share(F.col("group"), F.lit(0).cast("long"), F.col("items"))
     nodes = quotas.where("items > 0").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
-    nodes = nodes.selectExpr("0L AS low", f"{shards}L AS high", "shares")
+    nodes = nodes.selectExpr("0L AS low", f"{shards}L AS high", "shares").where("size(shares) > 0")
     low, high, middle = F.col("low"), F.col("high"), F.expr("(low + high) DIV 2")
+    wanted = items_before(middle) - items_before(low)
+    drawn = _bundled_draw(F.col("shares.items"), wanted, F.xxhash64(F.lit(seed), low, high))
+    children = F.inline(once(drawn, lambda counts: _children(counts, low, middle, high)))
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "low")
-        size, wanted = (items_before(end) - items_before(low) for end in (high, middle))
-        drawn = _multivariate_draw(size, wanted, F.xxhash64(F.lit(seed), low, high))
-        children = once(drawn, lambda counts: _children(counts, low, middle, high))
-        nodes = nodes.select(F.inline(children)).where("size(shares) > 0")
+        nodes = nodes.select(children).where("size(shares) > 0")
     return nodes.select(low.alias("shard"), F.inline("shares"))
 
 
@@ -79,21 +98,25 @@ def _share(group: Column, first: Column, items: Column) -> Column:
     return F.struct(group.alias("group"), first.alias("first"), items.alias("items"))
 
 
-def _multivariate_draw(size: Column, wanted: Column, key: Column) -> Column:
-    """How many of ``wanted`` items come from each share: one draw each, given those before it."""
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
-    def state(total: Column, draws: Column, counts: Column) -> Column:
-        return F.struct(total.alias("total"), draws.alias("draws"), counts.alias("counts"))
 
-    def visit(left: Column, share: Column) -> Column:
-        drawn = hypergeometric(share.items, left.total, left.draws, F.xxhash64(key, share.group))
-        return once(
-            drawn,
-            lambda n: state(left.total - share.items, left.draws - n, F.array_append(left.counts, n)),
-        )
+def _bundled_draw(counts: Column, draws: Column, key: Column) -> Column:
+    """``multivariate_hypergeometric``, among bundles of counts and then within each bundle."""
+
+    def bundled(all_counts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_counts), F.lit(GROUPS_PER_BUNDLE))
+        return F.transform(starts, lambda start: F.slice(all_counts, start, GROUPS_PER_BUNDLE))
+
+    def draw(bundles: Column) -> Column:
+        def within(drawn: Column, bundle: Column) -> Column:
+            return multivariate_hypergeometric(bundles[bundle], drawn, F.xxhash64(key, -1 - bundle))
+
+        per_bundle = multivariate_hypergeometric(F.transform(bundles, _total), draws, key)
+        return F.flatten(F.transform(per_bundle, within))
 
-    start = state(size, wanted, F.array().cast("array<long>"))
-    return F.aggregate("shares", start, visit, lambda end: end.counts)
+    return once(once(counts, bundled), draw)
 
 
 def _children(drawn: Column, low: Column, middle: Column, high: Column) -> Column:

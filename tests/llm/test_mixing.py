@@ -52,20 +52,21 @@ def test_draws_from_billions_have_the_right_mean_and_spread(spark):
     assert found.std() == pytest.approx(math.sqrt(200_000), rel=0.2)
 
 
-def test_the_tree_deals_every_item_once_into_even_shards(spark):
-    quotas = {0: 20_000, 1: 9_000, 2: 1_000, 3: 1, 4: 0}
+def test_the_tree_deals_every_item_once_into_even_shards(spark, monkeypatch):
+    monkeypatch.setattr("tallybrook.llm.hypergeometric.GROUPS_PER_BUNDLE", 2)
+    quotas = {0: 200_000, 1: 90_000, 2: 10_000, 3: 1, 4: 0}
     frame = small_frame(spark, "group int, items long", quotas.items())
 
-    dealt = rows_of(deal_to_shards(frame, total=30_001, shards=300, seed=1))
+    dealt = rows_of(deal_to_shards(frame, total=300_001, shards=3000, seed=1))
 
     items = [(group, first + at) for _, group, first, count in dealt for at in range(count)]
     assert sorted(items) == [(group, at) for group, count in quotas.items() for at in range(count)]
-    table = np.zeros((300, 5))
+    table = np.zeros((3000, 5))
     for shard, group, _, count in dealt:
         table[shard, group] = count
-    assert table.sum(axis=1).tolist() == [101] + [100] * 299
+    assert table.sum(axis=1).tolist() == [101] + [100] * 2999
     shares = np.array([20, 9, 1]) / 30
-    assert table.var(axis=0)[:3] == pytest.approx(100 * shares * (1 - shares), rel=0.25)
+    assert table.var(axis=0)[:3] == pytest.approx(100 * shares * (1 - shares), rel=0.1)
 
 
 @pytest.fixture(scope="module")
