@@ -13,7 +13,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,16 +31,16 @@ from tallybrook.llm.warc_records import (
 )
 from tallybrook.storage import FileSystem
 
-ENTRY_SCHEMA = """file string, offset long, size long, gap_reason string, record_type string,
-    record_id string, url string, page_id long, refers_to long, payload_bytes long,
-    payload_digest string, fields map<string, string>"""
+ENTRY_SCHEMA = """file string, part long, offset long, size long, gap_reason string,
+    record_type string, record_id string, url string, page_id long, refers_to long,
+    payload_bytes long, payload_digest string, fields map<string, string>"""
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE)
 
-# Spark hands a file to a task whole, so larger files are streamed through Arrow instead.
-WHOLE_FILE_BYTES = 256 << 20
+# Spark hands a file to a task whole. A larger one is streamed through Arrow, in parts of this size.
+PART_BYTES = 256 << 20
 
 
 def write_warc(
@@ -82,38 +82,62 @@ def write_warc(
             files.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def scan_warc(
-    spark: SparkSession, path: str, payloads: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    quarantine: str,
+    payloads: bool = True,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """One row for each intact record and each gap in the archives at ``path``, plain or gzipped.
+    """One row for each intact record in the archives at ``path``, plain or gzipped.
 
-    ``file``, ``offset`` and ``size`` place a row's bytes, and a file's rows cover it exactly. A gap
-    has a ``gap_reason`` and nothing else. For a revisit, ``payload_bytes`` and ``payload_digest``
-    describe the payload that it repeats. Empty files give no rows. Files over ``whole_file_bytes``
-    must lie on a file system that Arrow can open.
+    The bytes between them are logged in a new table at ``quarantine``, with a ``gap_reason``. In
+    both, ``file``, ``offset`` and ``size`` place a row, and together they cover each file exactly.
+    For a revisit, ``payload_bytes`` and ``payload_digest`` describe the payload that it repeats.
+    Empty files give no rows. Files over ``part_bytes`` must lie where Arrow can open them.
     """
-    schema = StructType.fromDDL(ENTRY_SCHEMA + ", payload binary" * payloads)
+    entries = stored(_scan(spark, path, payloads, part_bytes), "warc-entries")
+    entries = _without_false_starts(entries)
+    gaps = entries.where("gap_reason IS NOT NULL").select("file", "offset", "size", "gap_reason")
+    gaps.write.parquet(quarantine)
+    return entries.where("gap_reason IS NULL").drop("gap_reason")
+
+
+def _scan(spark: SparkSession, path: str, payloads: bool, part_bytes: int) -> DataFrame:
+    """The records and gaps of every part of every file."""
+    schema = StructType.fromDDL(ENTRY_SCHEMA + (", payload binary" if payloads else ""))
     layout = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, size, content in zip(*batch.columns, strict=True):
-                with _open(name.as_py(), content.as_py()) as file:
-                    entries = salvage(file, size.as_py())
-                    yield from _as_batches(name.as_py(), entries, layout)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "content")
-    is_small = F.col("length") <= whole_file_bytes
-    large = files.where(~is_small).withColumn("content", F.lit(None).cast("binary"))
-    return files.where(is_small).union(large).mapInArrow(scan, schema)
-
-
-def read_warc(spark: SparkSession, path: str, quarantine: str, payloads: bool = True) -> DataFrame:
-    """The intact records of ``scan_warc``. Its gaps are logged in a new table at ``quarantine``."""
-    entries = stored(scan_warc(spark, path, payloads), "warc-entries")
-    gaps = entries.where("gap_reason IS NOT NULL").select("file", "offset", "size", "gap_reason")
-    gaps.write.parquet(quarantine)
-    return entries.where("gap_reason IS NULL").drop("gap_reason")
+            for row in zip(*batch.columns, strict=True):
+                name, size, content, start = (value.as_py() for value in row)
+                with _open(name, content) as file:
+                    entries = salvage(file, size, range(start, start + part_bytes))
+                    yield from _as_batches({"file": name, "part": start}, entries, layout)
+
+    files = spark.read.format("binaryFile").load(path)
+    is_small = F.col("length") <= part_bytes
+    whole = files.where(is_small).selectExpr("path", "length", "content", "0L AS part")
+    parts = files.where(~is_small).selectExpr(
+        "path", "length", "binary(NULL)", f"explode(sequence(0L, length - 1, {part_bytes}))"
+    )
+    spread = parts.repartition(spark.sparkContext.defaultParallelism)
+    return whole.union(spread).mapInArrow(scan, schema)
+
+
+def _without_false_starts(entries: DataFrame) -> DataFrame:
+    """Drop what a part found inside a record of an earlier one, such as an archived archive."""
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = (
+        entries.groupBy("file", "part")
+        .agg(F.min("offset").alias("start"), F.expr("max(offset + size) AS end"))
+        .withColumn("covered", F.max("end").over(earlier))
+        .where("start < covered")
+    )
+    overlaps = broadcast_if_small(stored(overlaps.drop("start", "end"), "warc-overlaps"))
+    marked = entries.join(overlaps, ["file", "part"], "left")
+    return marked.where("offset >= coalesce(covered, 0)").drop("part", "covered")
 
 
 def _page_record(
@@ -168,12 +192,12 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
 
 
 def _as_batches(
-    file: str, entries: Iterable[Record | Gap], layout: pa.Schema
+    origin: dict, entries: Iterable[Record | Gap], layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for entry in entries:
         details = {"gap_reason": entry.reason} if isinstance(entry, Gap) else _details(entry)
-        rows.append({"file": file, "offset": entry.offset, "size": entry.size, **details})
+        rows.append({**origin, "offset": entry.offset, "size": entry.size, **details})
         size += entry.size + len(details.get("payload", b""))
         if size >= CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(rows, layout)

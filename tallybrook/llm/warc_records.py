@@ -66,25 +66,32 @@ def gzip_member(data: bytes, level: int = 4) -> bytes:
     return zlib.compress(data, level, GZIP_FORMAT)
 
 
-def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, size: int, part: range | None = None) -> Iterator[Record | Gap]:
     """Split a seekable file into intact records and the gaps between them. Every byte is in one.
 
     Records are plain, or one to a gzip member that an empty one may pad. After a failed check, the
     search for a member or a version line goes on from the very next byte, since a damaged length
     may reach over good records. Only one record is in memory at a time.
+
+    A ``part`` of the file goes from the first record that begins in that range of bytes, or from
+    the start of the file, up to the first record that begins after it.
     """
-    offset, gap = 0, None
-    while offset < size:
+    part = part or range(size)
+    offset, gap, has_begun = part.start, None, part.start == 0
+    while offset < (limit := size if has_begun else min(size, part.stop)):
         try:
             record = _read_record(file, offset, size)
         except DamagedRecord as damage:
-            gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_start(file, offset + 1, size)
+            if has_begun and not gap:
+                gap = Gap(offset, 0, str(damage))
+            offset = _next_start(file, offset + 1, limit)
             continue
         if gap:
             yield gap._replace(size=offset - gap.offset)
+        if offset >= part.stop:
+            return
         yield record
-        offset, gap = offset + record.size, None
+        offset, gap, has_begun = offset + record.size, None, True
     if gap:
         yield gap._replace(size=size - gap.offset)
 

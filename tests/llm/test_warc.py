@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallybrook.llm import warc_records
-from tallybrook.llm.warc import read_warc, scan_warc, write_warc
+from tallybrook.llm.warc import read_warc, write_warc
 from tallybrook.llm.warc_records import Gap, Record, build_record, gzip_member, salvage, sha1_base32
 from tallybrook.sources.tables import small_frame
 from tests.llm.corpora import prose
@@ -35,7 +35,11 @@ def record(number, payload):
 
 
 def entries_of(data):
+    """The records and gaps, after checking that they cover the file, also when read in parts."""
     entries = list(salvage(io.BytesIO(data), len(data)))
+    step = len(data) // 9 + 1
+    parts = (range(start, start + step) for start in range(0, len(data), step))
+    assert [e for part in parts for e in salvage(io.BytesIO(data), len(data), part)] == entries
     assert [*(entry.offset for entry in entries), len(data)] == [
         *accumulate((entry.size for entry in entries), initial=0)
     ]
@@ -124,20 +128,20 @@ def test_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path, no_
     assert [type(entry) for entry in entries_of(plain)] == [Record] * len(pages)
 
 
-def test_gaps_are_logged_and_large_files_are_streamed_alike(spark, tmp_path):
+@pytest.mark.parametrize("part_bytes", [10**6, 100], ids=["whole_files", "in_parts"])
+def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path, part_bytes):
     folder, good = tmp_path / "warc", gzip_member(record(1, b"intact"))
     folder.mkdir()
     (folder / "torn 100%.warc.gz").write_bytes(good[:40] + good + good[:-1])
-    (folder / "whole.warc").write_bytes(record(2, b"plain"))
+    nested = record(3, b"inner") + good + record(4, b"inner")
+    (folder / "whole.warc").write_bytes(record(2, nested) + record(5, b"plain"))
     (folder / "empty.warc").touch()
 
-    records = read_warc(spark, str(folder), str(tmp_path / "gaps"))
+    records = read_warc(spark, str(folder), str(tmp_path / "gaps"), part_bytes=part_bytes)
 
-    assert sorted(rows_of(records.select("payload"))) == [(b"intact",), (b"plain",)]
+    assert sorted(rows_of(records.select("payload"))) == [(nested,), (b"intact",), (b"plain",)]
     gaps = sorted(rows_of(spark.read.parquet(str(tmp_path / "gaps"))))
     assert [(Path(file).name, offset, size) for file, offset, size, _ in gaps] == [
         ("torn 100%.warc.gz", 0, 40),
         ("torn 100%.warc.gz", 40 + len(good), len(good) - 1),
     ]
-    streamed, whole = (scan_warc(spark, str(folder), True, limit) for limit in (0, 10**6))
-    assert bag(streamed.drop("fields")) == bag(whole.drop("fields"))
