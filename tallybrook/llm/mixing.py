@@ -200,6 +200,8 @@ class Mix:
             deal_to_shards(quotas, total, shards, self.recipe.seed)
             .selectExpr("shard", "group", "explode(sequence(first, first + items - 1)) AS draw")
             .withColumn("position", F.row_number().over(shuffled) - 1)
+            # The tree grows from one row, so Spark would take it for small and broadcast it.
+            .hint("merge")
             .join(blocks, ["group", "draw"])
         )
 
