@@ -14,6 +14,9 @@ from tallybrook.storage import Workspace
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A new key has exactly the type of a stored one, or joining the two would take another shuffle.
+KEY_TYPE = "struct<doc_id: long, digest: long>"
+
 # A table is broadcast only if it is within both bounds.
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 16 << 20
@@ -70,8 +73,7 @@ def document_key(*also: str) -> Column:
     in all of these share a key.
     """
     fields = [part for name in ("text", *also) for part in (F.col(name), F.isnull(name))]
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(*fields).alias("digest")).alias("doc_key")
+    return F.struct("doc_id", F.xxhash64(*fields)).cast(KEY_TYPE).alias("doc_key")
 
 
 def whole_text() -> Column:

@@ -137,6 +137,7 @@ def test_a_rerun_over_other_partitions_agrees_and_needs_no_python(
 
     shards = Mix(docs, weights_in_turn([5, 2, 1]), RECIPE).shards()
 
+    assert plan_of(shards).count("Exchange hashpartitioning") == 4
     assert bag(shards) == bag(mix.shards())
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(shards)]))
 
