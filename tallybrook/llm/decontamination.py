@@ -20,10 +20,12 @@ from tallybrook.llm.alignment import MATCH, seeded_passages, smith_waterman
 from tallybrook.llm.batches import describe_texts, lists_by_owner, map_chunks
 from tallybrook.llm.bitmaps import broadcast_bitmap, might_contain
 from tallybrook.llm.corpus import (
+    KEY_TYPE,
     broadcast_if_small,
     keyed_texts,
     packed,
     stored,
+    stored_alone,
     stored_with_row_ids,
     unpacked,
     whole_text,
@@ -78,8 +80,7 @@ def align_with_benchmark(
     candidates = pairs.join(items, "item").groupBy("doc_key")
     candidates = stored(candidates.agg(F.collect_list(candidate).alias("items")), "seeded-pairs")
     seeded = texts.join(broadcast_if_small(candidates.select("doc_key")), "doc_key", "left_semi")
-    key_type = texts.schema["doc_key"].dataType.simpleString()
-    schema = f"doc_key {key_type}, item_id long, item_words long, score long, start long, end long"
+    schema = f"doc_key {KEY_TYPE}, item_id long, item_words long, score long, start long, end long"
     aligned = map_chunks(seeded.join(candidates, "doc_key"), _align, schema).distinct()
 
     size, copied = F.col("item_words"), F.col("score") / MATCH
@@ -125,9 +126,12 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The documents into which no item has leaked."""
-    leaks = align_with_benchmark(docs, benchmark, rules).where("leaked").select("doc_key")
-    leaks = broadcast_if_small(stored(leaks, "leaks"))
-    return unpacked(packed(docs).join(leaks, "doc_key", "left_anti"))
+
+    def leaks() -> DataFrame:
+        return align_with_benchmark(docs, benchmark, rules).where("leaked").select("doc_key")
+
+    contaminated = broadcast_if_small(stored_alone(leaks, "leaks"))
+    return unpacked(packed(docs).join(contaminated, "doc_key", "left_anti"))
 
 
 def _words(texts: pa.Array) -> Words:

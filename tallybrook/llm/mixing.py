@@ -25,6 +25,7 @@ from tallybrook.llm.corpus import (
     once,
     packed,
     stored,
+    stored_alone,
     stored_with_row_ids,
     whole_text,
     with_text,
@@ -82,7 +83,7 @@ class Mix:
         sizes = docs.select(document_key("source"), F.struct("source").alias("origin"), size)
         self._sizes = stored_with_row_ids(sizes, "document-sizes")
         self._sources = stored(self._targets(weight), "source-targets")
-        self._pieces = stored(self._place_pieces(), "mix-pieces")
+        self._pieces = stored_alone(self._place_pieces, "mix-pieces")
 
     def usage(self) -> DataFrame:
         """One row per input row: its size, its source's size and target, and words ``taken``."""

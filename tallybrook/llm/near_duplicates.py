@@ -63,14 +63,9 @@ def drop_near_duplicates(
 
     Rows without words belong to no group, so they all stay.
     """
-    verdicts = (
-        _grouped_rows(docs, similarity, block_texts)
-        .where("n_shingles > 0")
-        .groupBy("doc_key")
-        .agg(F.max(F.col("doc_key") == F.col("leader")).alias("leads"), F.count("*").alias("rows"))
-        .where("NOT leads OR rows > 1")
+    verdicts = stored_alone(
+        lambda: _surplus(_grouped_rows(docs, similarity, block_texts)), "surplus-copies"
     )
-    verdicts = stored(verdicts.drop("rows"), "surplus-copies")
     judged = packed(docs).join(broadcast_if_small(verdicts), "doc_key", "left_anti")
     repeated = verdicts.where("leads").select("doc_key")
     if not repeated.isEmpty():
@@ -79,6 +74,13 @@ def drop_near_duplicates(
     return unpacked(judged)
 
 
+def _surplus(rows: DataFrame) -> DataFrame:
+    """The keys of which some rows must go. One row stays if the key ``leads`` its group."""
+    leads = F.max(F.col("doc_key") == F.col("leader")).alias("leads")
+    keys = rows.where("n_shingles > 0").groupBy("doc_key").agg(leads, F.count("*").alias("rows"))
+    return keys.where("NOT leads OR rows > 1").drop("rows")
+
+
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Each row's ``doc_key`` and ``n_shingles``, and the key of its group's ``leader``."""
     permutations = docs.sparkSession.sparkContext.broadcast(similarity.permutations())

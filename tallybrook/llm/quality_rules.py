@@ -20,6 +20,7 @@ from tallybrook.llm.corpus import (
     once,
     packed,
     stored,
+    stored_alone,
     stored_with_row_ids,
     unpacked,
     whole_text,
@@ -93,8 +94,12 @@ def apply_quality_rules(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
     """The documents that ``judge_quality`` keeps, without their boilerplate lines."""
-    changes = judge_quality(docs, rules, host).where("NOT kept OR size(removed_lines) > 0")
-    changes = stored(changes.select("doc_key", "kept", "removed_lines").distinct(), "line-edits")
+
+    def edits() -> DataFrame:
+        verdicts = judge_quality(docs, rules, host).where("NOT kept OR size(removed_lines) > 0")
+        return verdicts.select("doc_key", "kept", "removed_lines").distinct()
+
+    changes = stored_alone(edits, "line-edits")
     kept = packed(docs, host).join(broadcast_if_small(changes), "doc_key", "left")
     remaining = once(F.split("doc.text", "\n"), _without_removed_lines)
     text = F.when(F.col("kept"), remaining).otherwise(F.col("doc.text"))
