@@ -17,6 +17,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A new key has exactly the type of a stored one, or joining the two would take another shuffle.
 KEY_TYPE = "struct<doc_id: long, digest: long>"
 
+# Unless the session says otherwise, texts go to Python in batches of this size. Larger ones
+# swell the executors' memory outside the heap.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 # A table is broadcast only if it is within both bounds.
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 16 << 20
@@ -35,7 +40,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     workspace = Workspace(spark, purpose)
     _BY_PRODUCTS.get([]).append(workspace)
     path = f"{workspace.path}/rows"
-    rows.write.parquet(path)
+    spark.sparkContext.setLocalProperty(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.sparkContext.setLocalProperty(ARROW_BATCH_SETTING, None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -84,6 +84,17 @@ def test_the_tables_on_the_way_to_a_result_are_removed_and_no_others(spark):
     assert on_the_way and not any(file.exists() for file in on_the_way)
 
 
+def test_stored_tables_are_computed_from_small_arrow_batches(spark):
+    def sizes(batches):
+        yield from (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat(string(id % 10), 5000) AS text")
+
+    measured = rows_of(corpus.stored(texts.mapInArrow(sizes, "size long"), "sizes"))
+
+    assert max(measured)[0] < 1.1 * corpus.ARROW_BATCH_BYTES
+
+
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
     edges = [*pairwise(path), *((200, leaf) for leaf in range(100, 200)), (-5, -5)]
