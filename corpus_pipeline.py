@@ -1,7 +1,9 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return documents with the columns they came with.
+but the last return documents with the columns they came with, whatever those are called, and keep
+``n_chars`` in step with the text. An empty table gives an empty one. A null id or source is a value
+like any other.
 """
 
 from __future__ import annotations
@@ -20,27 +22,39 @@ from tallybrook.llm.sanitisation import sanitise
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Strip boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return apply_quality_rules(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Of repeated rows one stays. Null and empty texts are copies of nothing, so they all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, verbatim or edited."""
+    """Drop the documents that hold an item of the ``benchmark`` table, verbatim or edited.
+
+    Null and empty texts hold none. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them."""
+    """Replace identifiers and the terms that disclose them. All rows stay; null stays null."""
     return sanitise(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their target weights, into shuffled shards."""
+    """Draw the sources to their target weights, into shuffled shards.
+
+    Null and empty texts are never drawn. Each of several repeated rows is a document of its own.
+    """
     return training_mix(docs).shards()
 
 

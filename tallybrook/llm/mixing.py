@@ -80,7 +80,8 @@ class Mix:
     def __init__(self, docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> None:
         self.docs, self.recipe = docs, recipe
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-        sizes = docs.select(document_key("source"), F.struct("source").alias("origin"), size)
+        origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+        sizes = docs.select(document_key("source"), origin, size)
         self._sizes = stored_with_row_ids(sizes, "document-sizes")
         self._sources = stored(self._targets(weight), "source-targets")
         self._pieces = stored_alone(self._place_pieces, "mix-pieces")

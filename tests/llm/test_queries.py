@@ -15,7 +15,7 @@ import corpus_pipeline
 from tallybrook.llm import queries
 from tallybrook.llm.corpus import read_corpus_table, stored
 from tallybrook.sources.tables import table_path
-from tests.llm.corpora import words_of
+from tests.llm.corpora import CLASHING_NAMES, corpus, odd_rows, with_clashing_columns, words_of
 from tests.llm.test_near_duplicates import all_pairs_groups, smallest_id
 from tests.llm.test_sanitisation import identifiers_of
 from tests.support import assert_same_table, duck, rows_of, side_by_side
@@ -171,3 +171,16 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, samples):
     assert before != after and not any(map(identifiers_of, after.values()))
     words = sum(len(words_of(text)) for text in masked.text)
     assert mix.n_words.sum() == pytest.approx(1.5 * words, abs=masked.source.nunique())
+
+
+def test_the_pipeline_takes_odd_rows_and_passes_other_columns_on(spark, samples, tmp_path):
+    with_clashing_columns(corpus(spark, odd_rows())).write.parquet(table_path(tmp_path, TABLES[0]))
+    pq.write_table(table(samples, "benchmark"), table_path(tmp_path, "benchmark"))
+
+    mix = corpus_pipeline.run(spark, str(tmp_path)).toArrow()
+
+    good = [row for row in set(odd_rows()) if len(set(words_of(row[1]))) >= 50]
+    words = sum(len(words_of(text)) for _, text, _ in good)
+    assert set(mix["doc_id"].to_pylist()) == {doc_id for doc_id, _, _ in good}
+    assert sum(mix["n_words"].to_pylist()) == pytest.approx(1.5 * words, abs=1)
+    assert all(mix[name].unique().to_pylist() == [name] for name in CLASHING_NAMES)
