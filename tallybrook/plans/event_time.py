@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.operators.windows import (
-    EVENT_CLOCK,
     WATERMARK_SETTINGS,
     session_panes,
     sessions,
     slide,
     tumble,
     watermarked_counts,
-    with_watermark,
     with_window_bounds,
 )
 from tallybrook.plans.shared_sql import CLOCKED_RECORDS, DECODED_ORDERS
@@ -214,32 +213,50 @@ GROUP BY status_day, order_status
 class MergedFeedCounts(Job):
     """Count typed records and JSON orders per order date, once both feeds have passed that date.
 
-    The job watches ``json_input`` besides its own input. The slower feed sets the watermark.
+    The job watches ``json_input`` besides its own input. The slower feed sets the watermark. Each
+    feed has a stored clock, because Spark keeps only the joint watermark over a restart.
     """
 
     json_input: str
-    delay: str = "7 days"
+    delay_days: int = 7
 
     feed = ORDER_RECORDS.only("order_date")
     few_keys = True
-    required_settings = {**WATERMARK_SETTINGS, "spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
     def open_tables(self) -> None:
-        schema = "order_date date, typed_records bigint, json_records bigint, total bigint"
-        self.table = FileTable(self.spark, self.paths.output, schema)
+        schema = "order_date date, typed_records bigint, json_records bigint"
+        self.table = AppendTable(self.spark, self.output_path("dates"), f"{schema}, total bigint")
+        self.open_dates = SnapshotTable(self.spark, self.output_path("open_dates"), schema)
+        self.clocks = {
+            count: StreamClock(self.spark, self.output_path(f"{count}_clock"), "midnight")
+            for count in ("typed_records", "json_records")
+        }
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        def dated(feed: DataFrame, is_typed: bool) -> DataFrame:
-            days = feed.selectExpr("order_date::timestamp_ntz AS day", f"{is_typed} AS typed")
-            return with_watermark(days, "day", self.delay)
-
-        merged = dated(rows, True).union(dated(self.watch(JSON_ORDERS, self.json_input), False))
-        days = merged.groupBy(F.window(EVENT_CLOCK, "1 day")).agg(
-            F.expr("count_if(typed) AS typed_records"),
-            F.expr("count_if(NOT typed) AS json_records"),
-            F.expr("count(*) AS total"),
+        typed = rows.selectExpr("order_date", "1L AS typed_records", "0L AS json_records")
+        lines = self.watch(JSON_ORDERS, self.json_input).selectExpr("order_date", "0L", "1L")
+        return typed.union(lines).dropna()
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        dates = (
+            rows.where(~is_in_closed_hour("order_date", self._watermark(batch_id)))
+            .union(self.open_dates.read(batch_id - 1))
+            .groupBy("order_date")
+            .agg(*(F.sum(count).alias(count) for count in self.clocks))
+            .withColumn("total", F.expr("typed_records + json_records"))
+            .withColumn("midnight", F.col("order_date").cast("timestamp_ntz"))
         )
-        return _by_day(days).withColumnRenamed("status_day", "order_date")
+        with cached(dates):
+            for count, clock in self.clocks.items():
+                clock.advance(dates.where(F.col(count) > 0), batch_id)
+            is_closed = is_in_closed_hour("midnight", self._watermark(batch_id + 1))
+            self.table.write(dates.where(is_closed), batch_id)
+            self.open_dates.write(dates.where(~is_closed), batch_id)
+
+    def _watermark(self, batch_id: int) -> datetime | None:
+        minutes = self.delay_days * 24 * 60
+        watermarks = [clock.watermark(batch_id, minutes) for clock in self.clocks.values()]
+        return None if None in watermarks else min(watermarks)
 
 
 def merged_feeds_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
