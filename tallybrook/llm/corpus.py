@@ -1,4 +1,4 @@
-"""Reading a corpus, keeping intermediate tables, and applying decisions to documents."""
+"""Reading a corpus, keeping intermediate tables, and keying and editing documents."""
 
 from __future__ import annotations
 
@@ -67,12 +67,17 @@ def stored_with_row_ids(rows: DataFrame, purpose: str) -> DataFrame:
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()), purpose)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows; else its join shuffles."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within both bounds, by its measured, uncompressed size."""
     if table.count() > BROADCAST_ROWS:
-        return table
+        return False
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows; else its join shuffles."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def document_key(*also: str) -> Column:

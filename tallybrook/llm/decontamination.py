@@ -30,6 +30,7 @@ from tallybrook.llm.corpus import (
     unpacked,
     whole_text,
 )
+from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.words import ALPHANUMERIC, Words, folded, hashes_of
 
 
@@ -79,9 +80,8 @@ def align_with_benchmark(
     candidate = F.struct("item_id", "words", F.sort_array("positions").alias("positions"))
     candidates = pairs.join(items, "item").groupBy("doc_key")
     candidates = stored(candidates.agg(F.collect_list(candidate).alias("items")), "seeded-pairs")
-    seeded = texts.join(broadcast_if_small(candidates.select("doc_key")), "doc_key", "left_semi")
     schema = f"doc_key {KEY_TYPE}, item_id long, item_words long, score long, start long, end long"
-    aligned = map_chunks(seeded.join(candidates, "doc_key"), _align, schema).distinct()
+    aligned = map_chunks(join_decisions(texts, candidates), _align, schema).distinct()
 
     size, copied = F.col("item_words"), F.col("score") / MATCH
     needed = F.greatest(size * rules.min_similarity, F.lit(rules.min_words))
@@ -130,8 +130,7 @@ def decontaminate(
     def leaks() -> DataFrame:
         return align_with_benchmark(docs, benchmark, rules).where("leaked").select("doc_key")
 
-    contaminated = broadcast_if_small(stored_alone(leaks, "leaks"))
-    return unpacked(packed(docs).join(contaminated, "doc_key", "left_anti"))
+    return unpacked(join_decisions(packed(docs), stored_alone(leaks, "leaks"), "left_anti"))
 
 
 def _words(texts: pa.Array) -> Words:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tallybrook.llm.batches import describe_texts, lists_by_owner
 from tallybrook.llm.components import connected_components
 from tallybrook.llm.corpus import (
-    broadcast_if_small,
     keyed_texts,
     packed,
     stored,
@@ -31,6 +30,7 @@ from tallybrook.llm.corpus import (
     stored_with_row_ids,
     unpacked,
 )
+from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.minhash import Similarity
 from tallybrook.operators.joins import join_summary
 
@@ -66,10 +66,10 @@ def drop_near_duplicates(
     verdicts = stored_alone(
         lambda: _surplus(_grouped_rows(docs, similarity, block_texts)), "surplus-copies"
     )
-    judged = packed(docs).join(broadcast_if_small(verdicts), "doc_key", "left_anti")
+    judged = join_decisions(packed(docs), verdicts, "left_anti")
     repeated = verdicts.where("leads").select("doc_key")
     if not repeated.isEmpty():
-        leaders = packed(docs).join(broadcast_if_small(repeated), "doc_key")
+        leaders = join_decisions(packed(docs), repeated)
         judged = judged.unionByName(leaders.dropDuplicates(["doc_key"]))
     return unpacked(judged)
 
@@ -111,7 +111,7 @@ def _components(
     """The components that verified links form among the nodes."""
     members = stored(_neighbourhoods(nodes), "neighbourhoods")
     candidates = nodes.join(members, "node", "left_semi").select("doc_key", "node")
-    texts = keyed_texts(docs).join(broadcast_if_small(stored(candidates, "candidates")), "doc_key")
+    texts = join_decisions(keyed_texts(docs), stored(candidates, "candidates"))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
     layout = members.groupBy("neighbourhood").agg(

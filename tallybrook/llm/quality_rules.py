@@ -25,8 +25,10 @@ from tallybrook.llm.corpus import (
     unpacked,
     whole_text,
 )
+from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.text_statistics import TextStatistics
 from tallybrook.llm.words import ALPHANUMERIC, folded, hashes_of, utf8_bytes
+from tallybrook.operators.joins import join_summary
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -100,7 +102,7 @@ def apply_quality_rules(
         return verdicts.select("doc_key", "kept", "removed_lines").distinct()
 
     changes = stored_alone(edits, "line-edits")
-    kept = packed(docs, host).join(broadcast_if_small(changes), "doc_key", "left")
+    kept = join_decisions(packed(docs, host), changes, "left")
     remaining = once(F.split("doc.text", "\n"), _without_removed_lines)
     text = F.when(F.col("kept"), remaining).otherwise(F.col("doc.text"))
     return unpacked(kept.where("kept IS NOT FALSE"), text)
@@ -118,7 +120,7 @@ def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) ->
         lines.groupBy("host", "line")
         .agg(documents.alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
-        .join(hosts, "host")
+        .transform(join_summary, hosts, "host")
         .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
         .select("host", "line")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.corpus import broadcast_if_small, keyed_texts, packed, stored, unpacked
+from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.identifiers import PATTERNS, canonical, find_identifiers
 from tallybrook.llm.spans import located, matches_with_gaps, replaced, with_covered_bytes
 from tallybrook.operators.joins import join_summary
@@ -52,14 +53,15 @@ def find_sensitive_spans(docs: DataFrame, limits: Disclosure = Disclosure()) ->
     disclosing term is listed wherever it occurs, also in documents without the entity. An empty
     or null text has no spans.
     """
-    found = keyed_texts(docs).join(_spans_by_document(docs, limits), "doc_key", "left")
+    spans = broadcast_if_small(_spans_by_document(docs, limits))
+    found = keyed_texts(docs).join(spans, "doc_key", "left")
     public = F.transform("spans", lambda span: _fields(span, "kind", "start", "end", "replacement"))
     return found.select("doc_key.doc_id", F.coalesce(public, F.array()).alias("spans"))
 
 
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """All documents, with their sensitive spans replaced. Others, also null ones, are unchanged."""
-    found = packed(docs).join(_spans_by_document(docs, limits), "doc_key", "left")
+    found = join_decisions(packed(docs), _spans_by_document(docs, limits), "left")
     text, spans = F.col("doc.text"), F.col("spans")
     return unpacked(found, F.when(spans.isNull(), text).otherwise(replaced(text, spans)))
 
@@ -92,7 +94,7 @@ def _spans_by_document(docs: DataFrame, limits: Disclosure) -> DataFrame:
         "start", order, "kind", "end", "start_byte", "end_byte", "covered", "replacement"
     )
     by_document = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return broadcast_if_small(stored(by_document, "sensitive-spans"))
+    return stored(by_document, "sensitive-spans")
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -172,7 +174,7 @@ def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     terms = broadcast_if_small(terms)
     holders = texts.select("doc_key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
     holders = holders.join(terms, "term", "left_semi").select("doc_key").distinct()
-    affected = texts.join(broadcast_if_small(stored(holders, "holders")), "doc_key", "left_semi")
+    affected = join_decisions(texts, stored(holders, "holders"), "left_semi")
     words = affected.select(
         "doc_key", F.lit("term").alias("kind"), F.inline(matches_with_gaps(F.lit(TERM)))
     )

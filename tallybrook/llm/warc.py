@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallybrook.llm.batches import CHUNK_BYTES, map_chunks
 from tallybrook.llm.corpus import broadcast_if_small, stored
+from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.warc_records import (
     EMPTY_MEMBER,
     Gap,
@@ -67,7 +68,7 @@ def write_warc(
         .where("pages > 1")
         .selectExpr("content", "original.page_id AS original_id", "original.url AS original_url")
     )
-    linked = pages.join(broadcast_if_small(stored(originals, "originals")), "content", "left")
+    linked = join_decisions(pages, stored(originals, "originals"), "left", "content")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def serialise(chunk: pa.RecordBatch) -> dict:
