@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,6 +17,9 @@ from tallybrook.llm.words import utf8_bytes
 # How SentencePiece writes the space before a word.
 WORD_START = "▁"
 
+# A lattice takes far more memory than its text, so it is built for this many bytes at a time.
+WINDOW_BYTES = 1 << 16
+
 
 class SubwordLattice:
     """Pieces with their log scores, which need not be normalised. Nothing here changes them.
@@ -39,6 +42,7 @@ class SubwordLattice:
         numbers = {piece: number for number, piece in enumerate(pieces)}
         self._steps = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
+        self._longest = max(map(len, pieces))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> SubwordLattice:
@@ -63,24 +67,32 @@ class SubwordLattice:
     def log_marginals(self, words: pa.Array, log_weights: np.ndarray) -> np.ndarray:
         """For each word, the natural log of the summed probabilities of all its segmentations.
 
-        The forward recursion advances all words together, one byte at a time, in log space.
+        A *cut* is a place that no piece reaches across. All segmentations pass through it, so a
+        word's probability is the product over the stretches between its cuts. Even a word of
+        megabytes, such as encoded data or a script without spaces, falls into short stretches.
         """
         data, bounds = utf8_bytes(pc.binary_replace_slice(words, 0, 0, " "))
-        starts, lengths, pieces = self._edges(data)
-        word = owners_of(bounds)[starts]
-        depths = starts + lengths - bounds[word]
-        order = np.argsort(depths * len(words) + word)
-        # A word of n bytes has n + 1 lattice nodes, so each word shifts the later ones by one.
-        sources, pieces = (starts + word)[order], pieces[order]
-        targets = sources + lengths[order]
-        is_first_edge = np.diff(targets, prepend=-1) != 0
-        forward = np.zeros((len(data) + len(words), log_weights.shape[1]))
-        levels = np.flatnonzero(np.diff(depths[order], prepend=0))
-        for low, high in pairwise([*levels, len(order)]):
-            paths = forward[sources[low:high]] + log_weights[pieces[low:high]]
-            firsts = np.flatnonzero(is_first_edge[low:high])
-            forward[targets[low + firsts]] = np.logaddexp.reduceat(paths, firsts)
-        return forward[bounds[1:] + np.arange(len(words))]
+        marginals = np.zeros((len(words), log_weights.shape[1]))
+        for origin, cuts, edges in self._windows(data):
+            owners = np.searchsorted(bounds, origin + cuts[:-1], side="right") - 1
+            np.add.at(marginals, owners, _forward(cuts, edges, log_weights))
+        return marginals
+
+    def _windows(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Parts of ``data`` that end at a cut: where each begins, and its own cuts and edges."""
+        origin, width = 0, WINDOW_BYTES
+        while origin < len(data):
+            window = data[origin : origin + width + self._longest]
+            starts, lengths, _ = edges = self._edges(window)
+            reach = np.zeros(len(window) + 1, np.int64)
+            np.maximum.at(reach, starts + 1, starts + lengths)
+            is_cut = np.maximum.accumulate(reach) == np.arange(len(reach))
+            cuts = np.flatnonzero(is_cut[: width + 1])
+            if len(cuts) == 1:
+                width *= 2
+                continue
+            yield origin, cuts, [column[starts < cuts[-1]] for column in edges]
+            origin, width = origin + cuts[-1], WINDOW_BYTES
 
     def _edges(self, data: np.ndarray) -> list[np.ndarray]:
         """Start, length and number of every piece in ``data``, walking from all bytes at once."""
@@ -95,3 +107,23 @@ class SubwordLattice:
             edges.append((starts[found], np.full(len(found), length), pieces[found]))
             if not len(starts):
                 return [np.concatenate(column) for column in zip(*edges, strict=True)]
+
+
+def _forward(cuts: np.ndarray, edges: list[np.ndarray], log_weights: np.ndarray) -> np.ndarray:
+    """The log marginal of each stretch. The recursion advances them together, a byte at a time."""
+    starts, lengths, pieces = edges
+    stretches = len(cuts) - 1
+    stretch = owners_of(cuts)[starts]
+    depths = starts + lengths - cuts[stretch]
+    order = np.argsort(depths * stretches + stretch, kind="stable")
+    # A stretch of n bytes has n + 1 lattice nodes, so each one shifts the later ones by one.
+    sources, pieces = (starts + stretch)[order], pieces[order]
+    targets = sources + lengths[order]
+    is_first_edge = np.diff(targets, prepend=-1) != 0
+    forward = np.zeros((cuts[-1] + stretches, log_weights.shape[1]))
+    levels = np.flatnonzero(np.diff(depths[order], prepend=0))
+    for low, high in pairwise([*levels, len(order)]):
+        paths = forward[sources[low:high]] + log_weights[pieces[low:high]]
+        firsts = np.flatnonzero(is_first_edge[low:high])
+        forward[targets[low + firsts]] = np.logaddexp.reduceat(paths, firsts)
+    return forward[cuts[1:] + np.arange(stretches)]

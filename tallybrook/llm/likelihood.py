@@ -31,8 +31,7 @@ EXPONENTS = (0.75, 1.0, 1.25)
 # What the word-count baseline adds to every count.
 SMOOTHING = 0.5
 
-# A lattice takes far more memory than its text; counting gains from seeing more text at once.
-LATTICE_CHUNK_BYTES = 1 << 17
+# Counting gains from seeing more text at once.
 COUNTING_CHUNK_BYTES = 1 << 22
 
 
@@ -67,7 +66,6 @@ def score_likelihood(
         counts.withColumn("word", F.col("text")),
         lambda words: {"marginal": lattice.log_marginals(words, weights)[:, 0]},
         "marginal double",
-        LATTICE_CHUNK_BYTES,
     )
     figures = {
         "known": (F.col("learned") > 0).cast("double"),
@@ -115,7 +113,7 @@ def _likeliest_exponent(
         return {"exponent": exponents, "fit": chunk["learned"].to_numpy() @ marginals}
 
     learned = counts.where("learned > 0")
-    fits = map_chunks(learned, fit, "exponent double, fit double", LATTICE_CHUNK_BYTES)
+    fits = map_chunks(learned, fit, "exponent double, fit double")
     totals = dict(fits.groupBy("exponent").sum("fit").collect())
     return max(sorted(totals), key=totals.get, default=1.0)
 

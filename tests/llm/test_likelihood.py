@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -41,7 +42,9 @@ def by_enumeration(lattice, word):
     return math.log(sum(segmentations(f" {word}".encode())))
 
 
-def test_the_forward_recursion_sums_all_segmentations():
+@pytest.mark.parametrize("window_bytes", [1, 7, 10**6])
+def test_the_forward_recursion_sums_all_segmentations(monkeypatch, window_bytes):
+    monkeypatch.setattr("tallybrook.llm.lattice.WINDOW_BYTES", window_bytes)
     words = ["".join(word) for size in range(1, 5) for word in product("abé?", repeat=size)]
 
     assert marginals(LATTICE, words) == pytest.approx([by_enumeration(LATTICE, w) for w in words])
@@ -59,6 +62,21 @@ def test_a_very_long_word_does_not_underflow():
     assert longer - long == pytest.approx(long - short)
 
 
+def test_a_word_of_megabytes_needs_little_memory():
+    word = "abé" * 500_000
+    once, twice = (by_enumeration(LATTICE, "abé" * times) for times in (1, 2))
+
+    tracemalloc.start()
+    try:
+        (found,) = marginals(LATTICE, [word])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert found == pytest.approx(once + 499_999 * (twice - once), rel=1e-9)
+    assert peak_bytes < 40 << 20
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a published vocabulary")
 def test_a_published_vocabulary_prefers_real_words():
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
