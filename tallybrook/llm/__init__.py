@@ -4,6 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an ope
 otherwise, odd input is treated as follows.
 
 - A null text is an empty text. Texts are processed whole, however long they are.
+- Bytes that are not UTF-8 are read as U+FFFD. A text that is not edited keeps them.
 - A null or repeated ``doc_id`` is a value like any other. Reports have one row per input row.
 - An empty table gives an empty result with the usual columns.
 - Other columns are never read, whatever their names. Operators that return documents pass them on.

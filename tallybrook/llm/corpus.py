@@ -90,8 +90,13 @@ def document_key(*also: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*fields)).cast(KEY_TYPE).alias("doc_key")
 
 
+def well_formed(column: str) -> Column:
+    """A column as a string, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return F.coalesce(well_formed("text"), F.lit("")).alias("text")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

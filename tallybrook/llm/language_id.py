@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.batches import chunks, describe_texts, lists_by_owner
-from tallybrook.llm.corpus import whole_text
+from tallybrook.llm.corpus import well_formed, whole_text
 from tallybrook.llm.language_model import (
     SCRIPTS,
     letter_words,
@@ -61,7 +61,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     A language whose texts have no letters is not learned.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
+    labelled = docs.where("lang IS NOT NULL")
+    labelled = labelled.select(well_formed("lang").alias("lang"), whole_text())
     named = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
     languages = sorted(row.lang for row in named)
     if len(languages) > MAX_LANGUAGES:

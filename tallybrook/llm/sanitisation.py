@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.corpus import broadcast_if_small, keyed_texts, packed, stored, unpacked
+from tallybrook.llm.corpus import (
+    broadcast_if_small,
+    keyed_texts,
+    packed,
+    stored,
+    unpacked,
+    well_formed,
+)
 from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.identifiers import PATTERNS, canonical, find_identifiers
 from tallybrook.llm.spans import located, matches_with_gaps, replaced, with_covered_bytes
@@ -62,8 +69,8 @@ def find_sensitive_spans(docs: DataFrame, limits: Disclosure = Disclosure()) ->
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """All documents, with their sensitive spans replaced. Others, also null ones, are unchanged."""
     found = join_decisions(packed(docs), _spans_by_document(docs, limits), "left")
-    text, spans = F.col("doc.text"), F.col("spans")
-    return unpacked(found, F.when(spans.isNull(), text).otherwise(replaced(text, spans)))
+    masked = replaced(well_formed("doc.text"), F.col("spans"))
+    return unpacked(found, F.when(F.isnull("spans"), F.col("doc.text")).otherwise(masked))
 
 
 def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:

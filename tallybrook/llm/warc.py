@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallybrook.llm.batches import CHUNK_BYTES, map_chunks
-from tallybrook.llm.corpus import broadcast_if_small, stored
+from tallybrook.llm.corpus import broadcast_if_small, stored, well_formed
 from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.warc_records import (
     EMPTY_MEMBER,
@@ -57,7 +57,7 @@ def write_warc(
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
+        F.coalesce(well_formed("url"), F.lit("about:blank")).alias("url"),
         html.cast("binary").alias("text"),
     ).withColumn("content", F.unhex(F.sha2("text", 256)))
     original = F.struct(F.isnull("page_id"), "page_id", "url")
