@@ -30,6 +30,7 @@ from tallybrook.llm.corpus import (
     whole_text,
     with_text,
 )
+from tallybrook.llm.decisions import sift
 from tallybrook.llm.hypergeometric import deal_to_shards
 
 # A word with the white space after it; the first one also takes the white space before it.
@@ -106,7 +107,7 @@ class Mix:
         """
         places = F.collect_list(F.struct(*PLACE_COLUMNS)).alias("places")
         wanted = self._pieces.groupBy("doc_key", "row_id").agg(places)
-        docs = packed(self.docs, "source").repartition("doc_key").dropDuplicates(["doc_key"])
+        docs = self._needed_documents().repartition("doc_key").dropDuplicates(["doc_key"])
         pieces = wanted.join(docs, "doc_key").select(
             F.col("doc").withField("text", F.lit(None).cast("string")).alias("doc"),
             F.inline(F.arrays_zip("places", _cut(F.col("doc.text")).alias("piece"))),
@@ -119,6 +120,14 @@ class Mix:
             .sortWithinPartitions("shard", "position", "block_offset")
         )
 
+    def _needed_documents(self) -> DataFrame:
+        """The packed documents. If most words are not drawn, those stay out of the shuffle."""
+        docs = packed(self.docs, "source")
+        is_minority = "2 * sum(least(target, source_size)) < sum(source_size)"
+        if self._sources.selectExpr(is_minority).first()[0]:
+            docs, _ = sift(docs, self._pieces)
+        return docs
+
     def _random(self, purpose: str, *columns: str) -> Column:
         return F.xxhash64(F.lit(f"{purpose} {self.recipe.seed}"), *columns)
 

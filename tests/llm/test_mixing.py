@@ -148,3 +148,4 @@ def test_sources_without_weight_are_left_out_even_if_the_others_run_dry(spark):
     shards = Mix(docs, weights_by_name({None: 0.1}), RECIPE).shards()
 
     assert sorted(rows_of(shards.select("epoch", "text"))) == [(0, " a b\tc\n"), (1, " a b\tc\n")]
+    assert "sieve_bits" in plan_of(shards)
