@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.joins import lookup
+from tallybrook.operators.joins import join_summary, lookup
 from tallybrook.operators.sequences import with_position
 from tallybrook.storage import cut_lineage
 
@@ -25,7 +25,7 @@ def copied_files(lines: DataFrame) -> DataFrame:
         F.expr("min(struct(batch_no, file_id)).file_id AS original_file_id")
     )
     return (
-        lookup(files, originals, "fingerprint")
+        join_summary(files, originals, "fingerprint")
         .where("file_id != original_file_id")
         .select("file_id", "batch_no", "original_file_id", "lines")
     )
