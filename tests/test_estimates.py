@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallybrook.operators.sketches import distinct_estimate, distinct_sketch, quantile_summary
 from tallybrook.plans import estimates
 from tallybrook.plans.shared_sql import WORDS
-from tallybrook.sources.tables import small_frame
-from tallybrook.streaming.replay import Replay
-from tests.support import duck, rows_of
+from tallybrook.sources.tables import small_frame, table_path
+from tallybrook.streaming.replay import Replay, job_over_table
+from tests.support import bag, duck, rows_of
 
 every_table = pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
 
+DELAYS_SQL = """SELECT batch_no, list((epoch_us(arrived_at) - epoch_us(status_time)) / 1e6)
+    FROM order_records WHERE status_time IS NOT NULL GROUP BY batch_no"""
+
 
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
@@ -36,6 +41,18 @@ def assert_quantiles(result, groups):
         assert_is_quantile(value, pct, groups[key])
 
 
+def in_three_batches(job_type, spark, data_dir, folder: Path):
+    """The job's result after the order records have come as three batches, each of all dates."""
+    records = pq.read_table(table_path(data_dir, "order_records"))
+    for part in range(3):
+        pq.write_table(records[part::3], folder / f"{part}.parquet")
+    job = job_over_table(job_type, spark, str(folder))
+    job.max_files_per_batch, job.max_bytes_per_batch = 1, None
+    job.catch_up()
+    assert job.table.log.last_batch_id() == 2
+    return job.result()
+
+
 @every_table
 def test_active_customers(spark, data_dirs, tables):
     sql = """SELECT order_date, list(order_customer_id) FROM order_records
@@ -52,6 +69,12 @@ def test_active_customers(spark, data_dirs, tables):
         assert is_close(week_customers, len(week))
 
 
+def test_active_customers_carry_over_between_batches(spark, data_dirs, tmp_path):
+    result = in_three_batches(estimates.ActiveCustomers, spark, data_dirs["small"], tmp_path)
+
+    assert bag(result) == bag(estimates.approx_active_customers(spark, data_dirs["small"]))
+
+
 @pytest.mark.parametrize("distinct", [5, 900, 40_000])
 def test_repeats_and_partitioning_change_no_distinct_estimate(spark, distinct):
     def estimate(rows, partitions):
@@ -110,12 +133,15 @@ def test_a_small_summary_stays_small_and_finds_a_word_that_is_never_among_the_to
 
 @every_table
 def test_arrival_delays(spark, data_dirs, tables):
-    sql = """SELECT batch_no, list((epoch_us(arrived_at) - epoch_us(status_time)) / 1e6)
-        FROM order_records WHERE status_time IS NOT NULL GROUP BY batch_no"""
-
     result = estimates.arrival_delay_quantiles(spark, data_dirs[tables])
 
-    assert_quantiles(result, dict(rows_of(duck(data_dirs[tables], sql))))
+    assert_quantiles(result, dict(rows_of(duck(data_dirs[tables], DELAYS_SQL))))
+
+
+def test_arrival_delays_carry_over_between_batches(spark, data_dirs, tmp_path):
+    result = in_three_batches(estimates.ArrivalDelays, spark, data_dirs["small"], tmp_path)
+
+    assert_quantiles(result, dict(rows_of(duck(data_dirs["small"], DELAYS_SQL))))
 
 
 @every_table
