@@ -20,7 +20,7 @@ def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows, each with about ``chunk_bytes`` in its non-null ``text`` column."""
-    for batch in batches:
+    for batch in map(_with_valid_text, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
         chunk_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
         firsts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
@@ -28,6 +28,18 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Put U+FFFD in place of bytes that are not UTF-8. A binary ``text`` is left as it is."""
+    texts = batch["text"]
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        mended = pa.array([text.decode(errors="replace") for text in raw], texts.type)
+        return batch.set_column(batch.schema.get_field_index("text"), "text", mended)
+    return batch
+
+
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],

@@ -75,10 +75,15 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """Each ``term`` over the limit, with the greatest ``disclosure`` and its ``replacement``."""
-    texts = keyed_texts(docs)
+    texts = _texts(docs)
     return _disclosing_terms(texts, _mentions(texts, limits), limits)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Spans are found and replaced in well-formed text, so that their byte offsets agree."""
+    return keyed_texts(docs).withColumn("text", well_formed("text"))
+
+
 def _fields(struct: Column, *names: str) -> Column:
     return F.struct(*(struct[name].alias(name) for name in names))
 
@@ -89,7 +94,7 @@ def _mentions(texts: DataFrame, limits: Disclosure) -> DataFrame:
 
 
 def _spans_by_document(docs: DataFrame, limits: Disclosure) -> DataFrame:
-    texts = keyed_texts(docs)
+    texts = _texts(docs)
     mentions = _mentions(texts, limits)
     spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     terms = _disclosing_terms(texts, mentions, limits)
