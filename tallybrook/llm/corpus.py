@@ -77,7 +77,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else its join shuffles."""
-    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def document_key(*also: str) -> Column:
