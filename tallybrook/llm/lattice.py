@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -42,7 +42,6 @@ class SubwordLattice:
         numbers = {piece: number for number, piece in enumerate(pieces)}
         self._steps = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
-        self._longest = max(map(len, pieces))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> SubwordLattice:
@@ -70,33 +69,28 @@ class SubwordLattice:
         A *cut* is a place that no piece reaches across. All segmentations pass through it, so a
         word's probability is the product over the stretches between its cuts. Even a word of
         megabytes, such as encoded data or a script without spaces, falls into short stretches.
+
+        A window may end anywhere. The paths that leap over its end go on as extra edges from the
+        start of the next one, so memory is bounded also where there is no cut, as in a ruled line.
         """
         data, bounds = utf8_bytes(pc.binary_replace_slice(words, 0, 0, " "))
         marginals = np.zeros((len(words), log_weights.shape[1]))
-        for origin, cuts, edges in self._windows(data):
+        leaps = log_weights[:0]
+        for origin in range(0, len(data), WINDOW_BYTES):
+            width = min(WINDOW_BYTES, len(data) - origin)
+            starts, ends, pieces = self._edges(data[origin:], width)
+            starts = np.append(starts, np.zeros(len(leaps), np.int64))
+            ends = np.append(ends, np.arange(len(leaps)) + 1)
+            cuts = _cuts(starts, ends)
+            forward = _forward(cuts, starts, ends, np.concatenate([log_weights[pieces], leaps]))
             owners = np.searchsorted(bounds, origin + cuts[:-1], side="right") - 1
-            np.add.at(marginals, owners, _forward(cuts, edges, log_weights))
+            np.add.at(marginals, owners, forward[np.minimum(cuts[1:], width)])
+            leaps = forward[width + 1 :] - forward[width]
         return marginals
 
-    def _windows(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        """Parts of ``data`` that end at a cut: where each begins, and its own cuts and edges."""
-        origin, width = 0, WINDOW_BYTES
-        while origin < len(data):
-            window = data[origin : origin + width + self._longest]
-            starts, lengths, _ = edges = self._edges(window)
-            reach = np.zeros(len(window) + 1, np.int64)
-            np.maximum.at(reach, starts + 1, starts + lengths)
-            is_cut = np.maximum.accumulate(reach) == np.arange(len(reach))
-            cuts = np.flatnonzero(is_cut[: width + 1])
-            if len(cuts) == 1:
-                width *= 2
-                continue
-            yield origin, cuts, [column[starts < cuts[-1]] for column in edges]
-            origin, width = origin + cuts[-1], WINDOW_BYTES
-
-    def _edges(self, data: np.ndarray) -> list[np.ndarray]:
-        """Start, length and number of every piece in ``data``, walking from all bytes at once."""
-        starts, nodes, edges = np.arange(len(data)), np.full(len(data), -1), []
+    def _edges(self, data: np.ndarray, width: int) -> list[np.ndarray]:
+        """Start, end and number of every piece that begins in the first ``width`` bytes."""
+        starts, nodes, edges = np.arange(width), np.full(width, -1), []
         for length in count(1):
             inside = np.searchsorted(starts, len(data) - length, side="right")
             starts, nodes = starts[:inside], nodes[:inside]
@@ -104,26 +98,37 @@ class SubwordLattice:
             starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
             pieces = self._piece_at[nodes]
             found = np.flatnonzero(pieces >= 0)
-            edges.append((starts[found], np.full(len(found), length), pieces[found]))
+            edges.append((starts[found], starts[found] + length, pieces[found]))
             if not len(starts):
                 return [np.concatenate(column) for column in zip(*edges, strict=True)]
 
 
-def _forward(cuts: np.ndarray, edges: list[np.ndarray], log_weights: np.ndarray) -> np.ndarray:
-    """The log marginal of each stretch. The recursion advances them together, a byte at a time."""
-    starts, lengths, pieces = edges
-    stretches = len(cuts) - 1
-    stretch = owners_of(cuts)[starts]
-    depths = starts + lengths - cuts[stretch]
-    order = np.argsort(depths * stretches + stretch, kind="stable")
-    # A stretch of n bytes has n + 1 lattice nodes, so each one shifts the later ones by one.
-    sources, pieces = (starts + stretch)[order], pieces[order]
-    targets = sources + lengths[order]
+def _cuts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places that no edge reaches across, from the first place to the last."""
+    reach = np.zeros(ends.max() + 1, np.int64)
+    np.maximum.at(reach, starts + 1, ends)
+    return np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
+
+
+def _forward(
+    cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each place, the log of the summed weights of all paths to it from the cut before it.
+
+    The recursion advances all stretches together, a byte at a time.
+    """
+    stretch_starts = cuts[owners_of(cuts)[starts]]
+    depths = ends - stretch_starts
+    order = np.argsort(depths * cuts[-1] + stretch_starts, kind="stable")
+    # Every stretch begins afresh, so the edges from a cut go out from place 0, which has weight 1.
+    sources = np.where(starts == stretch_starts, 0, starts)[order]
+    targets, weights = ends[order], weights[order]
     is_first_edge = np.diff(targets, prepend=-1) != 0
-    forward = np.zeros((cuts[-1] + stretches, log_weights.shape[1]))
+    forward = np.full((cuts[-1] + 1, weights.shape[1]), -np.inf)
+    forward[0] = 0
     levels = np.flatnonzero(np.diff(depths[order], prepend=0))
-    for low, high in pairwise([*levels, len(order)]):
-        paths = forward[sources[low:high]] + log_weights[pieces[low:high]]
-        firsts = np.flatnonzero(is_first_edge[low:high])
-        forward[targets[low + firsts]] = np.logaddexp.reduceat(paths, firsts)
-    return forward[cuts[1:] + np.arange(stretches)]
+    for low, high in pairwise([*levels.tolist(), len(order)]):
+        paths = forward.take(sources[low:high], axis=0) + weights[low:high]
+        (firsts,) = is_first_edge[low:high].nonzero()
+        forward[targets[low:high][firsts]] = np.logaddexp.reduceat(paths, firsts)
+    return forward

@@ -42,7 +42,7 @@ def by_enumeration(lattice, word):
     return math.log(sum(segmentations(f" {word}".encode())))
 
 
-@pytest.mark.parametrize("window_bytes", [1, 7, 10**6])
+@pytest.mark.parametrize("window_bytes", [1, 2, 7, 10**6])
 def test_the_forward_recursion_sums_all_segmentations(monkeypatch, window_bytes):
     monkeypatch.setattr("tallybrook.llm.lattice.WINDOW_BYTES", window_bytes)
     words = ["".join(word) for size in range(1, 5) for word in product("abé?", repeat=size)]
@@ -62,21 +62,38 @@ def test_a_very_long_word_does_not_underflow():
     assert longer - long == pytest.approx(long - short)
 
 
-def test_a_word_of_megabytes_needs_little_memory():
-    word = "abé" * 500_000
-    once, twice = (by_enumeration(LATTICE, "abé" * times) for times in (1, 2))
-
+def marginal_and_peak_bytes(lattice, word):
     tracemalloc.start()
     try:
-        (found,) = marginals(LATTICE, [word])
-        _, peak_bytes = tracemalloc.get_traced_memory()
+        return marginals(lattice, [word])[0], tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
 
+
+def test_a_word_of_megabytes_needs_little_memory():
+    once, twice = (by_enumeration(LATTICE, "abé" * times) for times in (1, 2))
+
+    found, peak_bytes = marginal_and_peak_bytes(LATTICE, "abé" * 500_000)
+
     assert found == pytest.approx(once + 499_999 * (twice - once), rel=1e-9)
     assert peak_bytes < 40 << 20
 
 
+def test_a_long_word_without_any_cut_needs_little_memory(monkeypatch):
+    monkeypatch.setattr("tallybrook.llm.lattice.WINDOW_BYTES", 500)
+    lattice, size = SubwordLattice({"▁": -1, "=": -2, "==": -3, "=====": -4}), 20_000
+    weights = dict(zip(lattice.pieces, lattice.log_weights([1.0])[:, 0], strict=True))
+    sums = [weights[b" "]]
+    for end in range(1, size + 1):
+        paths = [sums[end - step] + weights[b"=" * step] for step in (1, 2, 5) if step <= end]
+        sums.append(np.logaddexp.reduce(paths))
+
+    found, peak_bytes = marginal_and_peak_bytes(lattice, "=" * size)
+
+    assert found == pytest.approx(sums[-1], rel=1e-9)
+    assert peak_bytes < 1 << 20
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a published vocabulary")
 def test_a_published_vocabulary_prefers_real_words():
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
