@@ -189,7 +189,8 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     files, inner_path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), ":/@"))
-    return files.open_input_file(inner_path)
+    # Without a buffer, each of a record's small reads would be a request to the object store.
+    return io.BufferedReader(files.open_input_file(inner_path), CHUNK_BYTES)
 
 
 def _as_batches(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -16,7 +17,7 @@ EMPTY_MEMBER = GZIP_MAGIC + bytes(7) + b"\x03\x00" + bytes(8)
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 LONGEST_START = len(b"WARC/1.1\r\n")
-HEADER_LINE = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):[ \t]*(.*?)[ \t]*")
+HEADER_LINE = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)")
 REQUIRED_FIELDS = frozenset({"warc-type", "warc-record-id", "warc-date", "content-length"})
 REPEATABLE_FIELDS = frozenset({"warc-concurrent-to", "warc-protocol"})
 DIGEST_ALGORITHMS = frozenset({"md5", "sha1", "sha256", "sha512"})
@@ -24,7 +25,7 @@ DIGEST_ALGORITHMS = frozenset({"md5", "sha1", "sha256", "sha512"})
 READ_BYTES = 1 << 14
 MAX_HEADER_BYTES = 1 << 20
 
-# A larger record would not fit into a Spark row along with its copies. It is quarantined.
+# A larger record or member would not fit into a task along with its copies. It is quarantined.
 MAX_RECORD_BYTES = 1 << 29
 
 
@@ -69,18 +70,26 @@ def gzip_member(data: bytes, level: int = 4) -> bytes:
 def salvage(file: BinaryIO, size: int, part: range | None = None) -> Iterator[Record | Gap]:
     """Split a seekable file into intact records and the gaps between them. Every byte is in one.
 
-    Records are plain, or one to a gzip member that an empty one may pad. After a failed check, the
+    Records are plain, or in gzip members that an empty one may pad. After a failed check, the
     search for a member or a version line goes on from the very next byte, since a damaged length
-    may reach over good records. Only one record is in memory at a time.
+    may reach over good records. Only one record or member is in memory at a time.
+
+    Records and gaps that share a member all have its offset, and the last of them has its size.
+    The reason of such a gap names its bytes within the member's content.
 
     A ``part`` of the file goes from the first record that begins in that range of bytes, or from
     the start of the file, up to the first record that begins after it.
     """
-    part = part or range(size)
+    return _walk(file, size, part or range(size), _read_packed_or_plain)
+
+
+def _walk(
+    file: BinaryIO, size: int, part: range, read: Callable[[BinaryIO, int, int], list[Record | Gap]]
+) -> Iterator[Record | Gap]:
     offset, gap, has_begun = part.start, None, part.start == 0
     while offset < (limit := size if has_begun else min(size, part.stop)):
         try:
-            record = _read_record(file, offset, size)
+            entries = read(file, offset, size)
         except DamagedRecord as damage:
             if has_begun and not gap:
                 gap = Gap(offset, 0, str(damage))
@@ -90,8 +99,8 @@ def salvage(file: BinaryIO, size: int, part: range | None = None) -> Iterator[Re
             yield gap._replace(size=offset - gap.offset)
         if offset >= part.stop:
             return
-        yield record
-        offset, gap, has_begun = offset + record.size, None, True
+        yield from entries
+        offset, gap, has_begun = offset + entries[-1].size, None, True
     if gap:
         yield gap._replace(size=size - gap.offset)
 
@@ -109,24 +118,36 @@ def _next_start(file: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _read_record(file: BinaryIO, offset: int, size: int) -> Record:
+def _read_packed_or_plain(file: BinaryIO, offset: int, size: int) -> list[Record | Gap]:
+    if _read_at(file, offset, len(GZIP_MAGIC)) != GZIP_MAGIC:
+        return _read_plain(file, offset, size)
+    content, taken = _inflate(file, offset)
+    if _read_at(file, offset + taken, len(EMPTY_MEMBER)) == EMPTY_MEMBER:
+        taken += len(EMPTY_MEMBER)
+    inner = list(_walk(io.BytesIO(content), len(content), range(len(content)), _read_plain))
+    if not any(isinstance(entry, Record) for entry in inner):
+        raise DamagedRecord(inner[0].reason if inner else "version line")
+    return [_in_member(entry, offset, taken if entry is inner[-1] else 0) for entry in inner]
+
+
+def _in_member(entry: Record | Gap, offset: int, size: int) -> Record | Gap:
+    if isinstance(entry, Record):
+        return entry._replace(offset=offset, size=size)
+    return Gap(offset, size, f"{entry.reason}: {entry.size} bytes at {entry.offset} of the member")
+
+
+def _read_plain(file: BinaryIO, offset: int, size: int) -> list[Record | Gap]:
+    """The one record at ``offset``. Its end is checked first, so a false length costs no read."""
     data = _read_at(file, offset, READ_BYTES)
-    if data.startswith(GZIP_MAGIC):
-        data, taken = _inflate(file, offset)
-        fields, start, end = _parse_header(data)
-        if _read_at(file, offset + taken, len(EMPTY_MEMBER)) == EMPTY_MEMBER:
-            taken += len(EMPTY_MEMBER)
-    else:
-        if BLANK_LINE not in data:
-            data = _read_at(file, offset, MAX_HEADER_BYTES)
-        fields, start, end = _parse_header(data)
-        taken = end + len(BLANK_LINE)
-        if offset + taken > size:
-            raise DamagedRecord("truncated")
-        data = _read_at(file, offset, taken)
-    if data[end:] != BLANK_LINE:
+    if BLANK_LINE not in data:
+        data = _read_at(file, offset, MAX_HEADER_BYTES)
+    fields, start, end = _parse_header(data)
+    taken = end + len(BLANK_LINE)
+    if offset + taken > size:
+        raise DamagedRecord("truncated")
+    if _read_at(file, offset + end, len(BLANK_LINE)) != BLANK_LINE:
         raise DamagedRecord("content length")
-    block = data[start:end]
+    block = _read_at(file, offset + start, end - start)
     _check_digest(fields, "warc-block-digest", block)
     http_header, payload = b"", block
     if fields.get("content-type", "").lower().startswith("application/http"):
@@ -134,7 +155,7 @@ def _read_record(file: BinaryIO, offset: int, size: int) -> Record:
     # Writers differ in what a payload digest covers, so it decides only where nothing else does.
     if "warc-block-digest" not in fields and fields["warc-type"] in ("response", "resource"):
         _check_digest(fields, "warc-payload-digest", payload)
-    return Record(offset, taken, fields, http_header, payload)
+    return [Record(offset, taken, fields, http_header, payload)]
 
 
 def _inflate(file: BinaryIO, offset: int) -> tuple[bytes, int]:
@@ -166,7 +187,7 @@ def _parse_header(data: bytes) -> tuple[dict[str, str], int, int]:
         # A repeated field betrays a header that was cut off and runs on into the next record's.
         if not field or (name := field[1].lower()) in fields and name not in REPEATABLE_FIELDS:
             raise DamagedRecord("header")
-        fields[name] = field[2]
+        fields[name] = field[2].strip(" \t")
     if not REQUIRED_FIELDS <= fields.keys() or not re.fullmatch(
         "[0-9]{1,18}", fields["content-length"]
     ):

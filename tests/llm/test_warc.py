@@ -96,6 +96,34 @@ def test_a_record_is_found_wherever_it_lies_in_the_search_buffer(pack):
         assert (gap.size, found.payload) == (junk, b"late")
 
 
+def test_records_that_share_a_member_are_recovered():
+    member = gzip_member(b"".join(record(*numbered) for numbered in enumerate(PAYLOADS)))
+
+    entries = entries_of(member + gzip_member(record(9, b"last")))
+
+    assert [(entry.offset, entry.payload) for entry in entries] == [
+        *((0, payload) for payload in PAYLOADS),
+        (len(member), b"last"),
+    ]
+
+
+def test_damage_inside_a_shared_member_costs_only_its_record():
+    good, bad = record(1, b"intact"), record(2, b"hello").replace(b"hello", b"jello")
+
+    first, gap, last = entries_of(gzip_member(good + bad + good))
+
+    assert gap.reason == f"block digest: {len(bad)} bytes at {len(good)} of the member"
+    assert first.payload == last.payload == b"intact"
+
+
+def test_a_field_may_hold_a_very_long_run_of_spaces():
+    value = f"a{' ' * 500_000}b"
+
+    (found,) = entries_of(record(f"\t{value} ", b"intact"))
+
+    assert found.fields["warc-record-id"] == value
+
+
 def test_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path, no_broadcasts):
     huge, tricky = "é" * (9 << 20), "WARC/1.1\r\n\r\n\x00 \U0001f600"
     pages = [
@@ -135,11 +163,12 @@ def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path, part_bytes
     (folder / "torn 100%.warc.gz").write_bytes(good[:40] + good + good[:-1])
     nested = record(3, b"inner") + good + record(4, b"inner")
     (folder / "whole.warc").write_bytes(record(2, nested) + record(5, b"plain"))
+    (folder / "shared.warc.gz").write_bytes(gzip_member(record(6, b"x") + record(7, b"y")))
     (folder / "empty.warc").touch()
 
     records = read_warc(spark, str(folder), str(tmp_path / "gaps"), part_bytes=part_bytes)
 
-    assert sorted(rows_of(records.select("payload"))) == [(nested,), (b"intact",), (b"plain",)]
+    assert bag(records.select("payload")) == Counter(zip([nested, b"intact", b"plain", b"x", b"y"]))
     gaps = sorted(rows_of(spark.read.parquet(str(tmp_path / "gaps"))))
     assert [(Path(file).name, offset, size) for file, offset, size, _ in gaps] == [
         ("torn 100%.warc.gz", 0, 40),
