@@ -20,7 +20,7 @@ BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is not left to a single task.
 HOT_KEY_ROWS = 50_000
 
-# Only the largest keys get special treatment. Any other holds under a thousandth of the rows.
+# So many hot keys are named in a plan. Any further ones are split without being named.
 MAX_HOT_KEYS = 1_000
 
 # Pairing is quadratic, so there a key gets a shard for every so many rows in its busiest period.
@@ -34,31 +34,33 @@ MAX_KEY_RANGES = 64
 
 
 def hot_keys(rows: DataFrame, key: str, above: int | None = None) -> dict[Hashable, int]:
-    """The sizes of the largest non-null keys with over ``above`` rows, or ``HOT_KEY_ROWS``."""
+    """The sizes of the largest keys, null too, with over ``above`` rows, or ``HOT_KEY_ROWS``."""
     above = HOT_KEY_ROWS if above is None else above
-    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {above}")
+    sizes = rows.groupBy(key).count().where(f"count > {above}")
     return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
 def is_one_of(key: str, values: Collection) -> Column:
-    """Like ``isin``, but false for null, so that it and its negation split all rows."""
-    return F.coalesce(F.col(key).isin(list(values)), F.lit(False))
+    """Like ``isin``, but null is a value like any other: it and its negation split all rows."""
+    named = [value for value in values if value is not None]
+    return F.coalesce(F.col(key).isin(named), F.lit(None in values))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that holds each key once: inner, left, semi or anti.
 
     A small table is broadcast. Otherwise only its rows for the hot keys are: rows with those keys
-    or with none stay where they are, and the rest is joined through a shuffle.
+    or with none stay where they are. The rest is joined through a shuffle in which Spark splits
+    any key that is still too large, so there may be any number of hot keys.
     """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, key)
     if not hot and how in ("inner", "left_semi"):
-        return rows.join(table, key, how)
-    is_hot = is_one_of(key, hot) | F.isnull(key)
+        return join_summary(rows, table, key, how)
+    is_hot = is_one_of(key, [*hot, None])
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
-    return rows.where(~is_hot).join(table, key, how).unionByName(in_place)
+    return join_summary(rows.where(~is_hot), table, key, how).unionByName(in_place)
 
 
 def join_summary(

@@ -1,7 +1,7 @@
 """Positions and runs within ordered groups, without giving a huge group to one task.
 
 Ordinary groups use a window. Hot groups are range-partitioned into slices; the window runs
-within each slice, and a summary of one row per slice supplies what lies beyond its edges.
+within each slice, and a summary of at most two rows per slice supplies what lies beyond its edges.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.joins import hot_keys, is_one_of
+from tallybrook.operators import joins
 from tallybrook.storage import cut_lineage
 
 ROWS_PER_SLICE = 2_000_000
@@ -65,11 +65,16 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFra
 def _by_group_size(
     rows: DataFrame, key: str, order: Sequence[str], walk: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply ``walk`` to the ordinary groups as they are and to the hot ones in slices."""
-    hot = hot_keys(rows, key)
+    """Apply ``walk`` to the ordinary groups as they are and to the hot ones in slices.
+
+    If the hot groups are too many to name, all groups go into the slices.
+    """
+    hot = joins.hot_keys(rows, key)
     if not hot:
         return walk(rows)
-    is_hot = is_one_of(key, hot)
+    if len(hot) == joins.MAX_HOT_KEYS:
+        return walk(_sliced(rows, [key, *order], rows.count()))
+    is_hot = joins.is_one_of(key, hot)
     slices = _sliced(rows.where(is_hot), [key, *order], sum(hot.values()))
     return walk(rows.where(~is_hot)).unionByName(walk(slices))
 
@@ -99,7 +104,8 @@ def _with_neighbours(
     parts = [*keys, _SLICE]
     rank = f"struct({', '.join(order)})"
     across = _window(keys, [_SLICE])
-    # Slices are consecutive, so this has at most MAX_SLICES + MAX_HOT_KEYS rows.
+    place = F.struct(*parts).alias("place")
+    # Only a slice's first and last group can reach beyond it: at most 2 * MAX_SLICES rows.
     edges = (
         rows.groupBy(*parts)
         .agg(
@@ -107,21 +113,25 @@ def _with_neighbours(
             F.expr(f"min_by({payload}, {rank}) AS head"),
             F.expr(f"max_by({payload}, {rank}) AS tail"),
         )
+        .select("*", place)
         .selectExpr(
-            *parts,
+            "place",
+            "size AS rows_within",
             f"sum(size) OVER ({across}) - size AS rows_before",
             f"sum(size) OVER ({across} {_WHOLE_GROUP}) AS all_rows",
             f"lag(tail) OVER ({across}) AS before_slice",
             f"lead(head) OVER ({across}) AS after_slice",
         )
+        .where("rows_within < all_rows")
     )
     return (
         _within_partition(rows, parts, order, payload)
-        .join(F.broadcast(edges), parts)
+        .select("*", place)
+        .join(F.broadcast(edges), "place", "left")
         .selectExpr(
             *rows.columns,
-            "rows_before + position AS position",
-            "all_rows AS group_size",
+            "coalesce(rows_before, 0) + position AS position",
+            "coalesce(all_rows, group_size) AS group_size",
             "if(position = 1, before_slice, previous) AS previous",
             "if(position = group_size, after_slice, following) AS following",
         )

@@ -47,6 +47,11 @@ def frame(spark, events):
     return small_frame(spark, "key bigint, time bigint, serial bigint, status string", events)
 
 
+@pytest.fixture(params=[1, 1000], ids=["too_many_hot_keys_to_name", "all_hot_keys_named"])
+def named_keys(request, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", request.param)
+
+
 def groups_of(events):
     for key in {event[0] for event in events}:
         yield key, sorted(event[1:] for event in events if event[0] == key)
@@ -56,7 +61,7 @@ def test_the_largest_keys_are_found(frame):
     assert joins.hot_keys(frame, "key", above=50) == {1: 120, 2: 90}
 
 
-def test_positions_within_keys(frame, events):
+def test_positions_within_keys(frame, events, named_keys):
     expected = [(k, *row, at) for k, rows in groups_of(events) for at, row in enumerate(rows, 1)]
 
     placed = sequences.with_position(frame, "key", ["time", "serial"])
@@ -65,6 +70,18 @@ def test_positions_within_keys(frame, events):
     assert "slice_no" in plan_of(placed)
 
 
+def test_no_task_gets_a_whole_hot_key_not_even_the_null_one(spark, named_keys):
+    rows = [(key, serial) for key in (None, 1, 2, 3) for serial in range(1, 61)]
+    frame = small_frame(spark, "key bigint, serial bigint", [*rows, (4, 1)])
+
+    placed = sequences.with_position(frame, "key", ["serial"])
+
+    found = placed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.key, row.position) for row in found) == Counter([*rows, (4, 1)])
+    assert all(row.position == row.serial for row in found)
+    assert max(Counter((row.key, row.task) for row in found).values()) <= 30
+
+
 def test_positions_over_all_rows(frame, events):
     in_order = sorted(events, key=lambda event: event[1:3])
 
@@ -73,7 +90,7 @@ def test_positions_over_all_rows(frame, events):
     assert bag(placed) == Counter((*event, at) for at, event in enumerate(in_order, 1))
 
 
-def test_runs_across_slices(frame, events):
+def test_runs_across_slices(frame, events, named_keys):
     expected = []
     for key, rows in groups_of(events):
         found = [list(run) for _, run in groupby(rows, key=lambda row: row[2])]
