@@ -39,8 +39,10 @@ class QualityRules:
 
     A document fails outright with under ``min_words`` words, or with over ``max_repeat_share`` of
     them in repeated windows. A line is boilerplate if over ``max_line_documents`` documents of its
-    host have it, and these are over ``max_line_share`` of the host's. A document is depleted if
-    boilerplate takes over ``max_lost_share`` of its words.
+    host have it, however large the host is. A short line may recur by chance, so these must also be
+    over ``max_line_share`` of the host's. A line is short if it is found with at most
+    ``short_line_words`` words, and its letters and digits take at most ``short_line_bytes`` in
+    UTF-8. A document is depleted if boilerplate takes over ``max_lost_share`` of its words.
     """
 
     min_words: int = 50
@@ -48,6 +50,8 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     max_lost_share: float = 0.5
+    short_line_words: int = 4
+    short_line_bytes: int = 40
 
 
 def judge_quality(
@@ -64,11 +68,13 @@ def judge_quality(
         document_key(host), F.xxhash64(host).alias("host"), whole_text()
     ).withColumn("content", F.xxhash64("text"))
     schema = ", ".join(f"{name} long" for name in COUNTS)
-    measured = describe_texts(texts, _measure, f"{schema}, lines array<long>, words array<long>")
-    measured = stored_with_row_ids(measured, "text-measures")
+    schema += ", lines array<long>, words array<long>, bytes array<long>"
+    measured = stored_with_row_ids(describe_texts(texts, _measure, schema), "text-measures")
+    per_line = F.posexplode(F.arrays_zip("lines", "words", "bytes"))
     lines = (
-        measured.select("row_id", "host", "content", F.posexplode(F.arrays_zip("lines", "words")))
-        .selectExpr("row_id", "host", "content", "pos", "col.lines AS line", "col.words")
+        measured.select("row_id", "host", "content", per_line)
+        .select("row_id", "host", "content", "pos", "col.*")
+        .withColumnRenamed("lines", "line")
         .where("line IS NOT NULL")
     )
     boilerplate = stored(_boilerplate(measured, lines, rules), "boilerplate")
@@ -116,30 +122,36 @@ def _without_removed_lines(lines: Column) -> Column:
 def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     documents = F.count_distinct("content")
     hosts = measured.groupBy("host").agg(documents.alias("host_documents"))
+    is_short = (F.col("words") <= rules.short_line_words) & (
+        F.col("bytes") <= rules.short_line_bytes
+    )
+    is_frequent = F.col("documents") > rules.max_line_share * F.col("host_documents")
     return (
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.bool_or(is_short).alias("is_short"))
         .where(F.col("documents") > rules.max_line_documents)
         .transform(join_summary, hosts, "host")
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        .where(~F.col("is_short") | is_frequent)
         .select("host", "line")
     )
 
 
 def _measure(texts: pa.Array) -> dict:
     statistics = TextStatistics(texts)
-    per_line = {"lines": _line_hashes(statistics.lines), "words": statistics.line_words}
+    hashes, sizes = _normalised_lines(statistics.lines)
+    per_line = {"lines": hashes, "words": statistics.line_words, "bytes": sizes}
     return statistics.counts() | {
         name: lists_by_owner(values, statistics.line_owners, len(texts))
         for name, values in per_line.items()
     }
 
 
-def _line_hashes(lines: pa.Array) -> pa.Array:
-    """A hash of each line's letters and digits in lower case; null if it has none."""
+def _normalised_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each line's letters and digits in lower case: their hash, null if none, and their bytes."""
     data, bounds = utf8_bytes(folded(lines))
     is_kept = ALPHANUMERIC.take(data)
     bounds = bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds)
     buffers = map(pa.py_buffer, (bounds, data[is_kept]))
     normalised = pa.LargeStringArray.from_buffers(len(lines), *buffers)
-    return pa.array(hashes_of(normalised).view(np.int64), mask=np.diff(bounds) == 0)
+    sizes = np.diff(bounds)
+    return pa.array(hashes_of(normalised).view(np.int64), mask=sizes == 0), sizes

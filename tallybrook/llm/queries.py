@@ -139,8 +139,9 @@ WITH docs AS MATERIALIZED (
 lines AS (
     SELECT row_no, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size,
         regexp_replace(lower(line), '[^\pL\pM\pN]', '', 'g') AS normal,
+        min(size) OVER (PARTITION BY host, normal) <= 4 AND strlen(normal) <= 40 AS is_short,
         normal != '' AND count(DISTINCT md5(body)) OVER (PARTITION BY host, normal)
-            > greatest(5, host_documents / 100) AS removed
+            > if(is_short, greatest(5, host_documents / 100), 5) AS removed
     FROM (SELECT * EXCLUDE (words), unnest(string_split(body, chr(10))) AS line FROM docs)),
 line_counts AS (
     SELECT row_no, count(*) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS repeats,

@@ -87,3 +87,29 @@ def test_a_line_must_also_be_frequent_for_its_host_and_lengths_follow_the_text(s
         (at, f"own words {at}", len(f"own words {at}")) if at < 11 else (at, text, -1)
         for at, text in rows
     ]
+
+
+def test_long_lines_go_however_large_their_host_is(spark):
+    chance = random.Random(4)
+    passage, unspaced = prose(chance, 60), "日本語" * 10
+    # Each line with the documents that have it, their own words, and the verdict on them.
+    planted = [
+        (passage, 25, 20, (False, 60)),
+        (passage, 25, 70, (True, 60)),
+        (prose(chance, 5), 6, 70, (True, 5)),
+        (unspaced, 6, 70, (True, 1)),
+        (prose(chance, 60), 5, 20, (True, 0)),
+        (prose(chance, 4), 50, 70, (True, 0)),
+    ]
+    expected = [
+        (f"{prose(chance, own)}\n{line}", verdict)
+        for line, documents, own, verdict in planted
+        for _ in range(documents)
+    ]
+    expected += [(f"page {at}", (False, 0)) for at in range(len(expected), 20_000)]
+
+    verdicts = judge_quality(corpus(spark, enumerate(text for text, _ in expected)))
+
+    assert bag(verdicts.select("doc_id", "kept", "removed_words")) == Counter(
+        (at, *verdict) for at, (_, verdict) in enumerate(expected)
+    )
