@@ -5,6 +5,9 @@ passages around the hits are aligned with the item by Smith-Waterman.
 
 How rare an n-gram is follows from the corpus frequencies of its words. Its own frequency would
 mislead: the more often an item has leaked, the more common its n-grams would look.
+
+Many items may share a reading passage or a template. Their seeds are joined once for the whole
+*group* of items that has them, and summed up per document before they are dealt to the items.
 """
 
 from __future__ import annotations
@@ -39,12 +42,19 @@ class LeakRules:
     """Which n-grams are seeds, and which alignments are leaks.
 
     An n-gram of ``seed_words`` words is a seed if chance would put it at under ``max_seed_rate`` of
-    all positions, or it is in the rarer half of its item's. One that over ``max_seed_items`` items
-    share is a template's, and no seed. An item's ``rarest_seeds`` rarest are seeds in any case.
+    all positions, or it is in the rarer half or the ``rarest_seeds`` rarest of its item's. Wording
+    that over ``max_seed_items`` items have is *shared*. It gives seeds like any other, and the item
+    gets further ones by ranking its own n-grams first.
 
     A document is aligned with an item if it has ``min_seeds`` of its seeds, or all of them. The
     item has leaked if the score is that of ``min_similarity`` of its words copied exactly, but of
     no fewer than ``min_words`` unless it is shorter, and ``enough_words`` always suffice.
+
+    An item's shared wording is a *template* if it has under ``enough_words`` words and at most
+    ``max_template_share`` of the item's, and the rest holds ``min_seeds`` whole n-grams, which
+    scattered names and numbers do not. A template alone is no leak. The document must also have
+    ``min_seeds`` of the item's own seeds, or one and an alignment that reaches ``enough_words`` or
+    is ``seed_words`` words better than the template's.
     """
 
     seed_words: int = 3
@@ -55,6 +65,7 @@ class LeakRules:
     min_similarity: float = 0.4
     min_words: int = 8
     enough_words: int = 30
+    max_template_share: float = 0.75
 
 
 def align_with_benchmark(
@@ -69,22 +80,26 @@ def align_with_benchmark(
     """
     texts = keyed_texts(docs)
     items = _items(benchmark, rules)
-    seeds = stored(_seeds(items, _word_rates(texts, items), rules), "seeds")
-    pairs = (
-        _seed_hits(texts, seeds, rules)
-        .join(broadcast_if_small(seeds), "seed")
-        .groupBy("doc_key", "item", "item_seeds")
-        .agg(F.collect_set("seed").alias("found"), F.collect_set("position").alias("positions"))
-        .where(F.size("found") >= F.least("item_seeds", F.lit(rules.min_seeds)))
-    )
-    candidate = F.struct("item_id", "words", F.sort_array("positions").alias("positions"))
-    candidates = pairs.join(items, "item").groupBy("doc_key")
+    grams = stored(_grams(items, _word_rates(texts, items), rules), "item-grams")
+    templates = stored(_templates(grams, rules), "templates")
+    pairs = _seeded_pairs(texts, stored(_seeds(grams, rules), "seeds"), templates, rules)
+    template = F.coalesce("template", F.array()).alias("template")
+    candidate = F.struct("item_id", "words", template, "own_found", "positions")
+    candidates = pairs.join(items.join(templates, "item", "left"), "item").groupBy("doc_key")
     candidates = stored(candidates.agg(F.collect_list(candidate).alias("items")), "seeded-pairs")
-    schema = f"doc_key {KEY_TYPE}, item_id long, item_words long, score long, start long, end long"
+    figures = ("item_id", "item_words", "own_found", "score", "template_score", "start", "end")
+    schema = ", ".join([f"doc_key {KEY_TYPE}", *(f"{name} long" for name in figures)])
     aligned = map_chunks(join_decisions(texts, candidates), _align, schema).distinct()
 
     size, copied = F.col("item_words"), F.col("score") / MATCH
     needed = F.greatest(size * rules.min_similarity, F.lit(rules.min_words))
+    needed = F.least(needed, size, F.lit(rules.enough_words))
+    template_only = (
+        (F.col("template_score") > 0)
+        & (F.col("own_found") < rules.min_seeds)
+        & (copied < F.col("template_score") / MATCH + rules.seed_words)
+        & (copied < rules.enough_words)
+    )
     return aligned.select(
         "doc_key.doc_id",
         "item_id",
@@ -92,7 +107,7 @@ def align_with_benchmark(
         (copied / size).alias("similarity"),
         "start",
         "end",
-        (copied >= F.least(needed, size, F.lit(rules.enough_words))).alias("leaked"),
+        ((copied >= needed) & ~template_only).alias("leaked"),
         "doc_key",
     )
 
@@ -175,26 +190,94 @@ def _word_rates(texts: DataFrame, items: DataFrame) -> DataFrame:
     return wanted.distinct().join(counts, "word", "left").select("word", F.log(rate).alias("rate"))
 
 
-def _seeds(items: DataFrame, rates: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct seeds of each item, with their number in ``item_seeds``."""
-    item = Window.partitionBy("item")
-    gram = item.orderBy("pos").rowsBetween(0, rules.seed_words - 1)
-    grams = (
+def _grams(items: DataFrame, rates: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each word of each item, with the n-gram that it starts, its ``rate`` and ``is_shared``."""
+    gram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, rules.seed_words - 1)
+    sharing = items.select(F.explode(F.array_distinct("grams")).alias("seed")).groupBy("seed")
+    sharing = sharing.agg((F.count("*") > rules.max_seed_items).alias("is_shared"))
+    return (
         items.select("item", F.posexplode(F.arrays_zip("words", "grams")))
         .selectExpr("item", "pos", "col.words AS word", "col.grams AS seed")
         .join(rates, "word")
+        .join(sharing.where("is_shared"), "seed", "left")
+        .fillna({"is_shared": False})
         .withColumn("rate", F.exp(F.sum("rate").over(gram)))
-        .where("seed IS NOT NULL")
-        .groupBy("item", "seed")
-        .agg(F.min("rate").alias("rate"))
     )
-    sharing = items.select(F.explode(F.array_distinct("grams")).alias("seed")).groupBy("seed")
-    sharing = sharing.agg((F.count("*") > rules.max_seed_items).alias("is_template"))
-    rank = F.row_number().over(item.orderBy("is_template", "rate", "seed"))
+
+
+def _templates(grams: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items that have a ``template``: their words, with 0 in place of each of their own."""
+    words, reach = Window.partitionBy("item").orderBy("pos"), rules.seed_words - 1
+    word = F.struct("pos", F.when(F.col("shared_word"), F.col("word")).otherwise(0).alias("word"))
+    return (
+        grams.withColumn("shared_word", F.max("is_shared").over(words.rowsBetween(-reach, 0)))
+        .withColumn("own_gram", ~F.max("shared_word").over(words.rowsBetween(0, reach)))
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(word)).getField("word").alias("template"),
+            F.count_if("shared_word").alias("shared_words"),
+            F.count_if(F.col("own_gram") & F.isnotnull("seed")).alias("own_grams"),
+        )
+        .where(F.col("shared_words").between(1, rules.enough_words - 1))
+        .where(F.col("shared_words") <= rules.max_template_share * F.size("template"))
+        .where(F.col("own_grams") >= rules.min_seeds)
+        .select("item", "template")
+    )
+
+
+def _seeds(grams: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct seeds of each item, with their number in ``item_seeds``."""
+    item = Window.partitionBy("item")
+    distinct = grams.where("seed IS NOT NULL").groupBy("item", "seed", "is_shared")
+    distinct = distinct.agg(F.min("rate").alias("rate"))
+    rank = F.least(
+        F.row_number().over(item.orderBy("rate", "seed")),
+        F.row_number().over(item.orderBy("is_shared", "rate", "seed")),
+    )
     is_rare = (F.col("rate") <= rules.max_seed_rate) | (2 * rank <= F.count("*").over(item))
-    is_seed = (is_rare & ~F.col("is_template")) | (rank <= rules.rarest_seeds)
-    seeds = grams.join(sharing, "seed").withColumn("is_seed", is_seed).where("is_seed")
-    return seeds.select("seed", "item", F.count("*").over(item).alias("item_seeds"))
+    seeds = distinct.withColumn("is_seed", is_rare | (rank <= rules.rarest_seeds)).where("is_seed")
+    return seeds.select("seed", "item", "is_shared", F.count("*").over(item).alias("item_seeds"))
+
+
+def _seeded_pairs(
+    texts: DataFrame, seeds: DataFrame, templates: DataFrame, rules: LeakRules
+) -> DataFrame:
+    """The pairs to align, with the seeds' ``positions`` and how many are not shared."""
+    # A group goes by a digest of its items, and of whether its seeds are shared wording.
+    groups = seeds.groupBy("seed").agg(F.bit_xor(F.xxhash64("item", "is_shared")).alias("group"))
+    groups = stored(groups, "seed-groups")
+    in_template = F.col("is_shared") & F.isnotnull("template")
+    members = (
+        seeds.join(groups, "seed")
+        .join(templates, "item", "left")
+        .select("group", "item", "item_seeds", "is_shared", in_template.alias("in_template"))
+    )
+    members = broadcast_if_small(stored(members.distinct(), "group-members"))
+    hits = (
+        _seed_hits(texts, groups, rules)
+        .join(broadcast_if_small(groups), "seed")
+        .groupBy("doc_key", "group")
+        .agg(F.size(F.collect_set("seed")).alias("found"), F.collect_set("position").alias("at"))
+    )
+    hits = stored(hits, "group-hits")
+    direct = hits.join(members.where("NOT in_template"), "group")
+    # A template alone is no leak, so its hits go only to the items that were hit elsewhere too.
+    supporting = (
+        direct.select("doc_key", "item")
+        .distinct()
+        .join(members.where("in_template"), "item")
+        .join(hits, ["doc_key", "group"])
+    )
+    return (
+        direct.unionByName(supporting)
+        .groupBy("doc_key", "item", "item_seeds")
+        .agg(
+            F.sum("found").alias("found"),
+            F.sum(F.when(F.col("is_shared"), 0).otherwise(F.col("found"))).alias("own_found"),
+            F.sort_array(F.flatten(F.collect_list("at"))).alias("positions"),
+        )
+        .where(F.col("found") >= F.least("item_seeds", F.lit(rules.min_seeds)))
+    )
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
@@ -220,20 +303,26 @@ def _align(chunk: pa.RecordBatch) -> dict:
     hashes = words.hashes().view(np.int64)
     items = chunk["items"].flatten()
     owners = np.repeat(np.arange(len(chunk)), chunk["items"].value_lengths().to_numpy())
-    best = np.zeros((len(items), 3), np.int64)
+    best = np.zeros((len(items), 4), np.int64)
     for found, item, owner in zip(best, items, owners, strict=True):
-        wanted, positions = (item[name].values.to_numpy() for name in ("words", "positions"))
+        wanted, template, positions = (
+            item[name].values.to_numpy() for name in ("words", "template", "positions")
+        )
         for low, high in seeded_passages(positions, 2 * len(wanted), words.counts[owner]):
             origin = words.offsets[owner] + low
-            score, start, end = smith_waterman(wanted, hashes[origin : origin + high - low])
+            passage = hashes[origin : origin + high - low]
+            score, start, end = smith_waterman(wanted, passage)
             if score > found[0]:
-                found[:] = score, origin + start, origin + end - 1
+                template_score, _, _ = smith_waterman(template, passage)
+                found[:] = score, origin + start, origin + end - 1, template_score
     start, end = words.character_spans(best[:, 1], best[:, 2])
     return {
         "doc_key": chunk["doc_key"].take(owners),
         "item_id": items.field("item_id"),
         "item_words": items.field("words").value_lengths(),
+        "own_found": items.field("own_found"),
         "score": best[:, 0],
+        "template_score": best[:, 3],
         "start": start,
         "end": end,
     }

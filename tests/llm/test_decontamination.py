@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallybrook.llm.alignment import smith_waterman
-from tallybrook.llm.decontamination import contamination_report, decontaminate
+from tallybrook.llm.decontamination import align_with_benchmark, contamination_report, decontaminate
 from tallybrook.sources.tables import small_frame
 from tests.llm.corpora import (
     corpus,
@@ -110,3 +110,43 @@ def test_just_the_contaminated_documents_go(spark, benchmark, cases, no_broadcas
 
 def test_an_empty_benchmark_contaminates_nothing(spark, benchmark):
     assert bag(decontaminate(corpus(spark, odd_rows()), benchmark.limit(0))) == Counter(odd_rows())
+
+
+@pytest.mark.parametrize("sharing", [17, 120])
+def test_wording_leaks_however_many_items_share_it(spark, sharing):
+    chance = random.Random(11)
+    passage, head, tail = prose(chance, 200), prose(chance, 9), prose(chance, 9)
+    texts = [f"{passage} {prose(chance, 12)}" for _ in range(sharing)]
+    texts += [f"{head} {number} {tail}" for number in range(sharing)]
+    texts += [f"{TEMPLATE} {prose(chance, 10)}" for _ in range(sharing)]
+    # Of this item's own n-grams, only the one that starts in the template is left.
+    words = texts[-1].split()
+    words[10::3] = ["changed"] * 3
+    planted = [
+        (passage, sharing),
+        (" ".join(passage.split()[50:80]), sharing),
+        (f"{head} 9999 {tail}", sharing),
+        (" ".join(words), 1),
+        (" ".join(words[:10]), 0),
+        (" ".join(passage.split()[:12]), 0),
+        (TEMPLATE, 0),
+        # Enough other text to make the template rare in the corpus.
+        (prose(chance, 5000), 0),
+    ]
+    rows = enumerate(f"{prose(chance, 30)} {text} {prose(chance, 30)}" for text, _ in planted)
+    benchmark = small_frame(spark, "item_id long, text string", enumerate(texts))
+
+    report = contamination_report(corpus(spark, rows), benchmark)
+
+    assert bag(report.select("doc_id", "n_items")) == Counter(enumerate(n for _, n in planted))
+
+
+def test_a_template_does_not_pair_its_documents_with_all_its_items(
+    spark, items, benchmark, no_broadcasts
+):
+    rows = [(0, items[10][1]), *((at, f"{TEMPLATE} on page {at}") for at in range(1, 100))]
+    rows.append((100, prose(random.Random(13), 30_000)))
+
+    aligned = align_with_benchmark(corpus(spark, rows), benchmark)
+
+    assert bag(aligned.select("doc_id", "item_id", "leaked")) == Counter([(0, 10, True)])
