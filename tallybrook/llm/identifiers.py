@@ -20,7 +20,7 @@ PATTERNS = {
 }
 
 
-def find_identifiers(texts: DataFrame, context_chars: int = 0) -> DataFrame:
+def find_identifiers(texts: DataFrame) -> DataFrame:
     """One ``located`` row per identifier in a frame of ``doc_key`` and ``text``.
 
     The parts of an IP address are at most 255, a card number has 12 to 19 digits and a valid Luhn
@@ -34,7 +34,7 @@ def find_identifiers(texts: DataFrame, context_chars: int = 0) -> DataFrame:
     matches = (
         texts.where(F.col("text").rlike(f"[{telltales}]"))
         .select("doc_key", "text", F.inline(F.array(*kinds)))
-        .select("doc_key", "kind", F.inline(matches_with_gaps(F.col("pattern"), context_chars)))
+        .select("doc_key", "kind", F.inline(matches_with_gaps(F.col("pattern"))))
     )
     return located(matches).where(_is_valid(F.col("kind"), F.col("value")))
 

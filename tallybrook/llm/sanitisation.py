@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallybrook.llm.corpus import (
     broadcast_if_small,
     keyed_texts,
+    once,
     packed,
     stored,
     unpacked,
@@ -23,8 +24,13 @@ from tallybrook.llm.corpus import (
 )
 from tallybrook.llm.decisions import join_decisions
 from tallybrook.llm.identifiers import PATTERNS, canonical, find_identifiers
-from tallybrook.llm.spans import located, matches_with_gaps, replaced, with_covered_bytes
-from tallybrook.operators.joins import join_summary
+from tallybrook.llm.spans import (
+    chosen_matches,
+    located,
+    matches_with_gaps,
+    replaced,
+    with_covered_bytes,
+)
 
 # A term is a run of letters and digits, compared in lower case.
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -41,14 +47,14 @@ REMOVED_TERM = "[REDACTED]"
 class Disclosure:
     """How much a term may disclose, and on what evidence.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` characters of it. Chance
-    alone ties a rare word to whatever is near it, so a pair counts only if it is found in at least
-    ``min_texts`` different texts. A generalised term keeps ``stem_chars`` characters.
+    A term co-occurs with an entity if a document has both, however far apart. Chance alone ties a
+    rare word to whatever its document holds, and an identifier always comes with its own parts. So
+    a pair counts only if at least ``min_texts`` different texts have it with the term outside any
+    identifier. A generalised term keeps ``stem_chars`` characters.
     """
 
     max_share: float = 0.95
     min_texts: int = 3
-    context_chars: int = 80
     stem_chars: int = 2
 
 
@@ -76,7 +82,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """Each ``term`` over the limit, with the greatest ``disclosure`` and its ``replacement``."""
     texts = _texts(docs)
-    return _disclosing_terms(texts, _mentions(texts, limits), limits)
+    return _disclosing_terms(texts, _mentions(texts), limits)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -88,25 +94,28 @@ def _fields(struct: Column, *names: str) -> Column:
     return F.struct(*(struct[name].alias(name) for name in names))
 
 
-def _mentions(texts: DataFrame, limits: Disclosure) -> DataFrame:
-    """The identifiers, with one character more context than counts, to tell if it cuts a term."""
-    return stored(find_identifiers(texts, limits.context_chars + 1), "identifiers")
+def _mentions(texts: DataFrame) -> DataFrame:
+    return stored(find_identifiers(texts), "identifiers")
 
 
 def _spans_by_document(docs: DataFrame, limits: Disclosure) -> DataFrame:
     texts = _texts(docs)
-    mentions = _mentions(texts, limits)
+    mentions = _mentions(texts)
     spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     terms = _disclosing_terms(texts, mentions, limits)
     if not terms.isEmpty():
         spans = spans.unionByName(_occurrences(texts, terms).select(*spans.columns))
+    return stored(_collected(spans), "sensitive-spans")
+
+
+def _collected(spans: DataFrame) -> DataFrame:
+    """The ``spans`` of each document, as ``replaced`` takes them."""
     order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     spans = with_covered_bytes(spans, order).where("kind != 'term' OR start_byte >= covered")
     span = F.struct(
         "start", order, "kind", "end", "start_byte", "end_byte", "covered", "replacement"
     )
-    by_document = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return stored(by_document, "sensitive-spans")
+    return spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -117,31 +126,30 @@ def _stem(term: Column, limits: Disclosure) -> Column:
     return F.concat(F.left(term, F.lit(limits.stem_chars)), F.lit("*"))
 
 
-def _forms(rows: DataFrame, text: Column, limits: Disclosure) -> DataFrame:
-    """Each row once for every distinct term of ``text`` and every distinct stem, as ``form``."""
-    stems = F.array_distinct(F.transform("terms", lambda term: _stem(term, limits)))
-    with_terms = rows.withColumn("terms", _distinct_terms(text))
-    return with_terms.withColumn("form", F.explode(F.concat("terms", stems)))
+def _forms(text: Column, limits: Disclosure) -> Column:
+    """The distinct terms of ``text`` and their distinct stems."""
 
+    def with_stems(terms: Column) -> Column:
+        stems = F.transform(terms, lambda term: _stem(term, limits))
+        return F.concat(terms, F.array_distinct(stems))
 
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
-    pairs = stored(_co_occurrences(mentions, limits), "co-occurrences")
-    wanted = broadcast_if_small(stored(pairs.select("form").distinct(), "context-terms"))
-    frequencies = (
-        _forms(texts, F.col("text"), limits)
-        .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
-        .join(wanted, "form", "left_semi")
-    )
-    # Entities with equal counts are disclosed alike, which leaves a common term few rows to join.
-    pairs = pairs.groupBy("form", "with_entity").agg(F.max("with_both").alias("with_both"))
+    return once(_distinct_terms(text), with_stems)
+
+
+def _disclosure(with_both: Column, with_entity: Column, documents: int) -> Column:
+    """The share of an entity's information that a form in ``with_form`` documents discloses."""
     # One imagined document without any entity keeps every information content above zero.
-    information = F.log(F.lit(texts.count() + 1) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
+    information = F.log(F.lit(documents + 1) / with_entity)
+    return (information + F.log(with_both / F.col("with_form"))) / information
+
+
+def _disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
+    documents = texts.count()
+    disclosure = _disclosure(F.col("with_both"), F.col("with_entity"), documents)
     risky = (
-        pairs.join(frequencies, "form")
+        _co_occurrences(texts, mentions, documents, limits)
         .groupBy("form")
-        .agg(F.max(mutual_information / information).alias("disclosure"))
+        .agg(F.max(disclosure).alias("disclosure"))
         .where(F.col("disclosure") > limits.max_share)
     )
     risky = stored(risky, "disclosures")
@@ -157,37 +165,90 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure)
     return stored(terms.selectExpr("form AS term", "disclosure", "replacement"), "disclosing-terms")
 
 
-def _co_occurrences(mentions: DataFrame, limits: Disclosure) -> DataFrame:
-    """For each entity and nearby form: the documents ``with_both``, and those ``with_entity``."""
-
-    def without_cut_term(side: str, edge: str) -> Column:
-        is_cut = F.length(side) > limits.context_chars
-        return F.when(is_cut, F.regexp_replace(side, edge, "")).otherwise(F.col(side))
+def _recurring_entities(mentions: DataFrame, limits: Disclosure) -> DataFrame:
+    """The documents of each entity that is in enough texts, and their number, ``with_entity``.
 
-    before, after = without_cut_term("before", f"^{TERM}"), without_cut_term("after", rf"{TERM}\z")
+    Entities with just the same documents are disclosed alike, so one stands for them all. That
+    keeps a recurring list of addresses from pairing each address with each name.
+    """
     entity = F.concat_ws(":", "kind", canonical(F.col("kind"), F.col("value")))
-    mentions = mentions.withColumn("entity", entity)
-    document = ("entity", "doc_key", "copies")
-    entities = mentions.select(*document).distinct().groupBy("entity")
+    held = mentions.select(entity.alias("entity"), "doc_key", "copies").distinct()
+    entities = (
+        held.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count_distinct("doc_key.digest").alias("texts"),
+            F.bit_xor(F.xxhash64("doc_key")).alias("documents_digest"),
+        )
+        .where(F.col("texts") >= limits.min_texts)
+        .groupBy("with_entity", "documents_digest")
+        .agg(F.min("entity").alias("entity"))
+    )
+    held = held.join(broadcast_if_small(stored(entities, "entities")), "entity")
+    return stored(held.select("doc_key", "entity", "with_entity"), "entity-documents")
+
+
+def _forms_beside(
+    texts: DataFrame, mentions: DataFrame, entities: DataFrame, limits: Disclosure
+) -> DataFrame:
+    """Each ``form`` of each row that has one of ``entities``, and if it is ``outside`` mentions."""
+    blanks = mentions.join(entities, "doc_key", "left_semi").withColumn("replacement", F.lit(" "))
+    holders = join_decisions(texts, stored(_collected(blanks), "blanks")).select(
+        "doc_key",
+        _forms(F.col("text"), limits).alias("forms"),
+        _forms(replaced(F.col("text"), F.col("spans")), limits).alias("remaining"),
+    )
+
+    def marked(forms: Column, outside: bool) -> Column:
+        mark = F.lit(outside).alias("outside")
+        return F.transform(forms, lambda form: F.struct(form.alias("form"), mark))
+
+    outside, inside = F.array_intersect("forms", "remaining"), F.array_except("forms", "remaining")
+    forms = F.concat(marked(outside, True), marked(inside, False))
+    return holders.select("doc_key", F.inline(forms))
+
+
+def _co_occurrences(
+    texts: DataFrame, mentions: DataFrame, documents: int, limits: Disclosure
+) -> DataFrame:
+    """The documents ``with_both``, ``with_entity`` and ``with_form`` of the pairs that may matter.
+
+    A pair is in no more documents than its rarer part. One that would stay within the limit even
+    then is not counted, which rules out the common words and changes no result.
+    """
+
+    def may_disclose(with_entity: Column) -> Column:
+        at_most = F.least("with_form", with_entity)
+        return _disclosure(at_most, with_entity, documents) > limits.max_share
+
+    entities = _recurring_entities(mentions, limits)
+    # A form that is too common for the commonest entity is too common for all.
+    commonest = F.lit(entities.select(F.max("with_entity")).first()[0]).cast("long")
+    frequencies = (
+        texts.select(F.explode(_forms(F.col("text"), limits)).alias("form"))
+        .groupBy("form")
+        .agg(F.count("*").alias("with_form"))
+        .where((F.col("with_form") >= limits.min_texts) & may_disclose(commonest))
+    )
+    evidence = F.count_distinct(F.when(F.col("outside"), F.col("doc_key.digest")))
     return (
-        _forms(mentions, F.concat_ws(" ", before, after), limits)
-        .select(*document, "form")
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("doc_key.digest").alias("texts"))
+        _forms_beside(texts, mentions, entities, limits)
+        .join(broadcast_if_small(stored(frequencies, "form-counts")), "form")
+        .join(broadcast_if_small(entities), "doc_key")
+        .where(may_disclose(F.col("with_entity")))
+        .groupBy("entity", "with_entity", "form", "with_form")
+        .agg(F.count("*").alias("with_both"), evidence.alias("texts"))
         .where(F.col("texts") >= limits.min_texts)
-        .transform(join_summary, entities.agg(F.sum("copies").alias("with_entity")), "entity")
-        .select("form", "with_both", "with_entity")
     )
 
 
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The located spans of ``terms``. Only documents that have one are taken apart to find them."""
-    terms = broadcast_if_small(terms)
-    holders = texts.select("doc_key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    holders = holders.join(terms, "term", "left_semi").select("doc_key").distinct()
-    affected = join_decisions(texts, stored(holders, "holders"), "left_semi")
-    words = affected.select(
-        "doc_key", F.lit("term").alias("kind"), F.inline(matches_with_gaps(F.lit(TERM)))
-    )
-    return located(words).join(terms, F.lower("value") == F.col("term"))
+    numbered = F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("number", "term")
+    words = texts.select("doc_key", numbered).withColumn("term", F.lower("term"))
+    holders = join_decisions(words, terms.select("term"), "left_semi", "term").groupBy("doc_key")
+    holders = holders.agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    matches = chosen_matches(matches_with_gaps(F.lit(TERM)), F.col("numbers"))
+    affected = join_decisions(texts, stored(holders, "holders"))
+    found = affected.select("doc_key", F.lit("term").alias("kind"), F.inline(matches))
+    return located(found).join(broadcast_if_small(terms), F.lower("value") == F.col("term"))

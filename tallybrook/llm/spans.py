@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.llm.corpus import once
 
 
-def matches_with_gaps(pattern: Column, context_chars: int = 0) -> Column:
-    """The leftmost non-overlapping matches in ``text``, each with what lies since the one before.
-
-    ``before`` and ``after`` hold up to ``context_chars`` characters of the gaps on either side.
-    """
+def matches_with_gaps(pattern: Column) -> Column:
+    """The leftmost non-overlapping matches in ``text``, each with the size of the gap before it."""
 
     def describe(gaps: Column, value: Column, number: Column) -> Column:
         return F.struct(
@@ -20,8 +19,6 @@ def matches_with_gaps(pattern: Column, context_chars: int = 0) -> Column:
             value.alias("value"),
             F.length(gaps[number]).alias("gap_chars"),
             F.octet_length(gaps[number]).alias("gap_bytes"),
-            F.right(gaps[number], F.lit(context_chars)).alias("before"),
-            F.left(gaps[number + 1], F.lit(context_chars)).alias("after"),
         )
 
     values = F.regexp_extract_all("text", pattern, 0)
@@ -31,6 +28,27 @@ def matches_with_gaps(pattern: Column, context_chars: int = 0) -> Column:
     )
 
 
+def chosen_matches(matches: Column, numbers: Column) -> Column:
+    """Those ``matches_with_gaps`` with one of the sorted ``numbers``. The rest count as gaps."""
+
+    def widened(found: Column, number: Column, place: Column) -> Column:
+        first = F.when(place > 0, numbers[place - 1] + 1).otherwise(0)
+        skipped, match = F.slice(found, first + 1, number - first), found[number]
+
+        def gap(name: str, size: Callable[[Column], Column]) -> Column:
+            return F.aggregate(
+                skipped, match[name], lambda total, other: total + other[name] + size(other.value)
+            ).alias(name)
+
+        gaps = gap("gap_chars", F.length), gap("gap_bytes", F.octet_length)
+        return F.struct(number.alias("number"), match.value.alias("value"), *gaps)
+
+    return once(
+        matches,
+        lambda found: F.transform(numbers, lambda number, place: widened(found, number, place)),
+    )
+
+
 def located(matches: DataFrame) -> DataFrame:
     """Give offsets to the exploded ``matches_with_gaps`` of each ``doc_key`` and ``kind``.
 

@@ -120,3 +120,29 @@ def test_just_the_sensitive_spans_are_replaced_and_without_python(
     expected = [(doc_id, left, source) for (doc_id, _, source), left in cases]
     assert Counter(without_clashing_columns(cleaned)) == Counter(expected)
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(cleaned)]))
+
+
+def test_a_term_discloses_from_anywhere_in_its_document(spark):
+    body = "and so on " * 50
+    letters = [
+        (f"Quoxley {body} a@example.org", f"[REDACTED] {body} [EMAIL]"),
+        # Beside its address in only half of the letters.
+        (f"Wyvrel b@example.org {body}", f"[REDACTED] [EMAIL] {body}"),
+        (f"Wyvrel {body} b@example.org", f"[REDACTED] {body} [EMAIL]"),
+        # Another number stands between the name and the card.
+        ("Jyxa, born 1984, card 4111 1111 1111 1111", "[REDACTED], born 1984, card [CARD]"),
+        # Part of its address, which also comes without it.
+        (f"Zuvik {body} zuvik@example.org", f"[REDACTED] {body} [EMAIL]"),
+        (f"{body} zuvik@example.org", f"{body} [EMAIL]"),
+        # Two identifiers that always come together.
+        (f"Ixmoor {body} c@example.org 192.0.2.9", f"[REDACTED] {body} [EMAIL] [IP]"),
+        # As often without the address as with it.
+        (f"Hobnel {body} d@example.org", f"Hobnel {body} [EMAIL]"),
+        ("Hobnel", "Hobnel"),
+        *[(f"{body} born 1984, card", f"{body} born 1984, card")] * 20,
+    ]
+    pairs = [(text + end, left + end) for text, left in letters for end in ",;!?"]
+
+    cleaned = sanitise(corpus(spark, enumerate(text for text, _ in pairs)))
+
+    assert sorted(rows_of(cleaned.drop("source"))) == list(enumerate(left for _, left in pairs))
