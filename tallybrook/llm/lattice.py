@@ -88,6 +88,27 @@ class SubwordLattice:
             leaps = forward[width + 1 :] - forward[width]
         return marginals
 
+    def expected_uses(
+        self, words: pa.Array, times: np.ndarray, log_weights: np.ndarray
+    ) -> np.ndarray:
+        """How often each piece is used if the words occur so many ``times``.
+
+        Every segmentation counts by its probability under the one column of ``log_weights``.
+        Windows end between words; only a word that is longer than a window is taken in parts,
+        with no piece reaching from one into the next.
+        """
+        data, bounds = utf8_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+        uses, origin = np.zeros(len(self.pieces)), 0
+        while origin < len(data):
+            last_bound = bounds[np.searchsorted(bounds, origin + WINDOW_BYTES, side="right") - 1]
+            width = last_bound - origin if last_bound > origin else WINDOW_BYTES
+            starts, ends, pieces = self._edges(data[origin : origin + width], width)
+            chances = _edge_chances(starts, ends, log_weights[pieces])
+            owners = np.searchsorted(bounds, origin + starts, side="right") - 1
+            uses += np.bincount(pieces, chances * times[owners], len(uses))
+            origin += width
+        return uses
+
     def _edges(self, data: np.ndarray, width: int) -> list[np.ndarray]:
         """Start, end and number of every piece that begins in the first ``width`` bytes."""
         starts, nodes, edges = np.arange(width), np.full(width, -1), []
@@ -110,6 +131,17 @@ def _cuts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
 
 
+def _edge_chances(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each edge, the share of its stretch's weight that lies on the paths through it."""
+    cuts = _cuts(starts, ends)
+    last = cuts[-1]
+    before = _forward(cuts, starts, ends, weights)
+    after = _forward(last - cuts[::-1], last - ends, last - starts, weights)[::-1]
+    totals = before[cuts[owners_of(cuts)[starts] + 1]]
+    before[cuts] = after[cuts] = 0
+    return np.exp(before[starts] + weights + after[ends] - totals)[:, 0]
+
+
 def _forward(
     cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:

@@ -1,5 +1,10 @@
 """Language-model scores: the marginal probability of each document under a subword lattice.
 
+A published vocabulary knows nothing of the corpus, so the probabilities of its pieces are fitted
+to the training words. A word has one more path if its *stem*, the word without the signs at its
+end, was seen in training: the stem in one step, then that *ending* piece by piece. So "word," gains
+from "word.", while "word$$$" stays unlikely even where the training texts hold it.
+
 Words are counted over the corpus, each distinct word is scored once, and the scores return to the
 documents. Frequent words are looked up in a broadcast table and only the rare ones are joined, so
 the join has no hot key.
@@ -8,6 +13,7 @@ the join has no hot key.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,6 +37,12 @@ EXPONENTS = (0.75, 1.0, 1.25)
 # What the word-count baseline adds to every count.
 SMOOTHING = 0.5
 
+# The passes of expectation maximisation that fit the pieces' probabilities. More gain little.
+FITTING_PASSES = 3
+
+# The vocabulary's own probabilities count as so many pieces of text, so none becomes impossible.
+PRIOR_PIECES = 1000
+
 # Counting gains from seeing more text at once.
 COUNTING_CHUNK_BYTES = 1 << 22
 
@@ -45,11 +57,15 @@ def score_likelihood(
     """One row per input row, with log10 probabilities of its text, A-Z in lower case.
 
     The tokens of a text are its words and one end. ``score`` sums over all segmentations of every
-    word into pieces. It learns two numbers from the documents where ``learn_from`` is true, by
-    default all: the likeliest of ``exponents``, and how often a token is the end. ``base_score``
-    is a baseline from smoothed token counts; ``n_known`` says how many tokens it has seen.
+    word into pieces. It learns from the documents where ``learn_from`` is true, by default all:
+    the pieces' probabilities, starting from the likeliest of ``exponents``, the stems' counts, and
+    how often a token is the end.
 
-    An empty or null text is just the end. With nothing to learn from, the exponent is 1.
+    ``base_score`` is a baseline from smoothed token counts; ``n_known`` says how many tokens it has
+    seen. It takes all unseen words for one token, whereas ``score`` pays for spelling each out.
+
+    An empty or null text is just the end. With nothing to learn from, the vocabulary's own
+    probabilities are used.
     """
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", whole_text(), learn.alias("learn"))
@@ -61,12 +77,8 @@ def score_likelihood(
     mass = tokens + SMOOTHING * (distinct + (ends > 0) + 1)
     end_chance = (ends + SMOOTHING) / (tokens + 2 * SMOOTHING)
 
-    weights = lattice.log_weights([_likeliest_exponent(counts, lattice, exponents)])
-    lexicon = describe_texts(
-        counts.withColumn("word", F.col("text")),
-        lambda words: {"marginal": lattice.log_marginals(words, weights)[:, 0]},
-        "marginal double",
-    )
+    prior = lattice.log_weights([_likeliest_exponent(counts, lattice, exponents)])
+    lexicon = _lexicon(counts, lattice, prior)
     figures = {
         "known": (F.col("learned") > 0).cast("double"),
         "base": F.log10((F.col("learned") + SMOOTHING) / mass),
@@ -118,6 +130,65 @@ def _likeliest_exponent(
     return max(sorted(totals), key=totals.get, default=1.0)
 
 
+def _lexicon(counts: DataFrame, lattice: SubwordLattice, prior: np.ndarray) -> DataFrame:
+    """Each ``word`` with its counts and its ``marginal``, the natural log of its probability.
+
+    Every known stem gives up a discount, estimated from the stems seen once and twice, and the
+    lattice shares that mass among all words. It thus stands for new words, which resemble rare
+    ones, so in fitting it each stem counts once.
+    """
+    split = counts.withColumn("stem", F.rtrim("text", F.lit(string.punctuation)))
+    stems = split.where("learned > 0").groupBy("stem").agg(F.sum("learned").alias("stem_count"))
+    stems = stored(stems, "stem-counts")
+    tallies = ("sum(stem_count)", "count(*)", *(f"count_if(stem_count = {n})" for n in (1, 2)))
+    total, distinct, once, twice = (tally or 0 for tally in stems.selectExpr(*tallies).first())
+    discount = (once + SMOOTHING) / (once + 2 * twice + 2 * SMOOTHING)
+    log_novelty = math.log(discount * distinct + SMOOTHING)
+
+    ending = F.expr("substring(text, length(stem) + 1) AS ending")
+    words = split.join(stems, "stem", "left").select(*counts.columns, "stem_count", ending)
+    words = stored(words.fillna(0, "stem_count"), "stemmed-words")
+    learned = words.where("learned > 0")
+    spellings = learned.selectExpr("text", "learned / stem_count AS times")
+    endings = learned.groupBy(F.col("ending").alias("text")).agg(F.sum("learned").alias("times"))
+    word_weights = _fitted_weights(spellings, lattice, prior)
+    ending_weights = _fitted_weights(stored(endings, "endings"), lattice, prior)
+
+    def score(chunk: pa.RecordBatch) -> dict:
+        with np.errstate(divide="ignore"):
+            by_stem = np.log(np.maximum(chunk["stem_count"].to_numpy() - discount, 0))
+        by_stem += lattice.log_marginals(chunk["ending"], ending_weights)[:, 0]
+        by_pieces = log_novelty + lattice.log_marginals(chunk["text"], word_weights)[:, 0]
+        return {
+            "word": chunk["text"],
+            "seen": chunk["seen"],
+            "learned": chunk["learned"],
+            "marginal": np.logaddexp(by_stem, by_pieces) - math.log(total + SMOOTHING),
+        }
+
+    return map_chunks(words, score, "word string, seen long, learned long, marginal double")
+
+
+def _fitted_weights(words: DataFrame, lattice: SubwordLattice, prior: np.ndarray) -> np.ndarray:
+    """The pieces' log probabilities, fitted to each ``text`` occurring so many ``times``."""
+
+    def improved(weights: np.ndarray) -> np.ndarray:
+        def expect(chunk: pa.RecordBatch) -> dict:
+            uses = lattice.expected_uses(chunk["text"], chunk["times"].to_numpy(), weights)
+            return {"piece": np.flatnonzero(uses), "uses": uses[uses != 0]}
+
+        partial = map_chunks(words, expect, "piece long, uses double")
+        found = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        totals = prior + math.log(PRIOR_PIECES)
+        np.logaddexp.at(totals[:, 0], found["piece"].to_numpy(), np.log(found["uses"].to_numpy()))
+        return totals - np.logaddexp.reduce(totals)
+
+    weights = prior
+    for _ in range(FITTING_PASSES):
+        weights = improved(weights)
+    return weights
+
+
 def _sum_over_words(
     texts: DataFrame, lexicon: DataFrame, is_frequent: Column, figures: dict[str, Column]
 ) -> DataFrame:

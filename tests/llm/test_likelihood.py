@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import string
 import tracemalloc
 from collections import Counter
 from itertools import product
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybrook.llm.lattice import SubwordLattice
-from tallybrook.llm.likelihood import EXPONENTS, score_likelihood
+from tallybrook.llm.likelihood import EXPONENTS, FITTING_PASSES, PRIOR_PIECES, score_likelihood
 from tallybrook.llm.queries import VOCABULARY_FILE
 from tests.llm.corpora import ascii_lower, corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import rows_of
@@ -42,6 +43,55 @@ def by_enumeration(lattice, word):
     return math.log(sum(segmentations(f" {word}".encode())))
 
 
+def uses_place_by_place(lattice, times_by_word, log_weights):
+    numbers = {piece: number for number, piece in enumerate(lattice.pieces)}
+    uses, longest = np.zeros(len(numbers)), max(map(len, numbers))
+    for word, times in times_by_word.items():
+        data = f" {word}".encode()
+        edges = [
+            (start, end, numbers[data[start:end]])
+            for start in range(len(data))
+            for end in range(start + 1, min(start + longest, len(data)) + 1)
+            if data[start:end] in numbers
+        ]
+        before, after = np.full((2, len(data) + 1), -np.inf)
+        before[0] = after[-1] = 0
+        for start, end, piece in edges:
+            before[end] = np.logaddexp(before[end], before[start] + log_weights[piece])
+        for start, end, piece in reversed(edges):
+            onwards = log_weights[piece] + after[end]
+            after[start] = np.logaddexp(after[start], onwards)
+            uses[piece] += times * math.exp(before[start] + onwards - before[-1])
+    return uses
+
+
+def fitted_marginals(words, times_by_word, exponent):
+    weights = prior = LATTICE.log_weights([exponent])[:, 0]
+    for _ in range(FITTING_PASSES):
+        uses = uses_place_by_place(LATTICE, times_by_word, weights) + PRIOR_PIECES * np.exp(prior)
+        weights = np.log(uses / uses.sum())
+    return LATTICE.log_marginals(pa.array(words), weights[:, None])[:, 0]
+
+
+def learned_marginals(words, learned, exponent):
+    stem = {word: word.rstrip(string.punctuation) for word in words}
+    ending = {word: word.removeprefix(stem[word]) for word in words}
+    training = [word for word in words for _ in range(learned[word])]
+    stems, endings = Counter(map(stem.get, training)), Counter(map(ending.get, training))
+    stems_seen = Counter(stems.values())
+    discount = (stems_seen[1] + 0.5) / (stems_seen[1] + 2 * stems_seen[2] + 1)
+    shares = {word: learned[word] / stems[stem[word]] for word in training}
+    spelled = fitted_marginals(words, shares, exponent)
+    ended = fitted_marginals(list(ending.values()), endings, exponent)
+    table = {}
+    for word, whole, signs in zip(words, spelled, ended, strict=True):
+        paths = [math.log(discount * len(stems) + 0.5) + whole]
+        if stem[word] in stems:
+            paths.append(math.log(stems[stem[word]] - discount) + signs)
+        table[word] = np.logaddexp.reduce(paths) - math.log(len(training) + 0.5)
+    return table
+
+
 @pytest.mark.parametrize("window_bytes", [1, 2, 7, 10**6])
 def test_the_forward_recursion_sums_all_segmentations(monkeypatch, window_bytes):
     monkeypatch.setattr("tallybrook.llm.lattice.WINDOW_BYTES", window_bytes)
@@ -50,6 +100,26 @@ def test_the_forward_recursion_sums_all_segmentations(monkeypatch, window_bytes)
     assert marginals(LATTICE, words) == pytest.approx([by_enumeration(LATTICE, w) for w in words])
 
 
+@pytest.mark.parametrize("window_bytes", [9, 50, 10**6])
+def test_pieces_are_counted_over_all_segmentations(monkeypatch, window_bytes):
+    monkeypatch.setattr("tallybrook.llm.lattice.WINDOW_BYTES", window_bytes)
+    words = ["".join(word) for size in range(5) for word in product("abé?", repeat=size)]
+    times, weights = np.arange(len(words)) % 7 + 0.5, LATTICE.log_weights([1.0])
+
+    found = LATTICE.expected_uses(pa.array(words), times, weights)
+
+    times_by_word = dict(zip(words, times, strict=True))
+    assert found == pytest.approx(uses_place_by_place(LATTICE, times_by_word, weights[:, 0]))
+
+
+def test_every_byte_of_a_word_longer_than_a_window_is_counted():
+    words, times = pa.array(["a", "abé" * 50_000, "b"]), np.array([1, 2, 3])
+
+    uses = LATTICE.expected_uses(words, times, LATTICE.log_weights([1.0]))
+
+    assert uses @ [len(piece) for piece in LATTICE.pieces] == pytest.approx(2 + 2 * 200_001 + 3 * 2)
+
+
 def test_the_probabilities_of_all_words_add_up_to_one():
     lattice = SubwordLattice({"▁": -1, "▁a": -1, "a": -2, "aa": -3, "rare": -50})
 
@@ -114,8 +184,9 @@ def test_document_scores_equal_brute_force(spark, frequent_words):
         token for row, text in zip(rows, tokens, strict=True) if (row[0] or 0) % 3 for token in text
     )
     words, total = sorted({token for text in tokens for token in text[:-1]}), learned.total()
-    tables = [dict(zip(words, marginals(LATTICE, words, e), strict=True)) for e in EXPONENTS]
-    table = max(tables, key=lambda scores: sum(learned[word] * scores[word] for word in words))
+    times = [learned[word] for word in words]
+    exponent = max(EXPONENTS, key=lambda power: marginals(LATTICE, words, power) @ times)
+    table = learned_marginals(words, learned, exponent)
     end = (learned[None] + 0.5) / (total + 1)
     expected = [
         (
@@ -140,6 +211,32 @@ def test_document_scores_equal_brute_force(spark, frequent_words):
     ]
 
 
+def test_held_out_texts_score_about_as_well_as_by_word_counts(spark):
+    chance = random.Random(7)
+    docs = corpus(spark, [(at, prose(chance, 100)) for at in range(120)])
+
+    scores = score_likelihood(docs, LATTICE, F.expr("doc_id < 100")).where("doc_id >= 100")
+
+    found, baseline = zip(*rows_of(scores.select("score", "base_score")), strict=True)
+    assert len(found) == 20
+    assert found == pytest.approx(baseline, rel=0.03)
+
+
+def test_learned_probabilities_add_up_to_one_and_ignore_held_out_texts(spark):
+    lattice = SubwordLattice({"▁": -1, "▁a": -1, "a": -2, "aa": -3, "rare": -50})
+    training = [(-1, "a aa aa aaaa " * 20_000 + "aaaaaaa")]
+
+    def scores(sizes):
+        docs = corpus(spark, [*training, *((size, "a" * size) for size in sizes)])
+        found = score_likelihood(docs, lattice, F.expr("doc_id < 0"))
+        return dict(rows_of(found.select("doc_id", "score")))
+
+    found = scores(range(60))
+
+    assert 0.98 < sum(10 ** (found[size] - found[0]) for size in range(1, 60)) <= 1
+    assert scores([3] * 50) == pytest.approx({-1: found[-1], 3: found[3]}, rel=1e-9)
+
+
 def test_with_nothing_to_learn_from_no_token_is_known(spark):
     scores = score_likelihood(corpus(spark, [(1, "ab ab")]), LATTICE, F.lit(None).cast("boolean"))
 
