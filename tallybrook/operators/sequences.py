order_status_history: recall a batch's orders in one pass

Symptom: Every batch ran four Spark jobs and filled two caches to make its two table writes.
Evidence: On 2.5M records in six batches: 51 stages, 19 exchanges, 36 cache scans. A batch decoded from state the events it had just put there, cached them, and shuffled them once more to look for hot orders, although state holds at most 100 events of an order.
Fix: State hands back only the events of earlier batches. Orders that outgrew it are counted during the write, and only they are searched for hot ones, so the second cache is gone. The alerts and matches share this recall.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1212 -> 1007 s, shuffle 2.30 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 4.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5178 -> 4372 s, shuffle 13.84 -> 13.54 GB, spill 0.24 -> 0.00 GB, read 71.41 -> 26.28 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1605 -> 1471 s, shuffle 3.28 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 21.80 -> 17.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,12 +34,16 @@ def with_position(rows: DataFrame, key: str | None, order: Sequence[str]) -> Dat
     return number(_sliced(rows, order, rows.count()))
 
 
-def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def runs(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, busy: DataFrame | None = None
+) -> DataFrame:
     """Collapse each key's rows, sorted by ``order``, into runs of equal ``value``.
 
     Returns ``key``, ``run_no`` (from 1), ``value``, ``start`` (the first ``order`` column of the
     run's first row), ``length``, and ``next_value`` and ``next_start``, which are null for a
     key's last run. ``order`` must tell all rows of a key apart.
+
+    A caller that knows which keys may be hot gives their rows as ``busy``. Only those are counted.
     """
 
     def collapse(part: DataFrame) -> DataFrame:
@@ -59,17 +63,21 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFra
             "following.start AS next_start",
         )
 
-    return _by_group_size(rows.select(key, *order, value), key, order, collapse)
+    return _by_group_size(rows.select(key, *order, value), key, order, collapse, busy)
 
 
 def _by_group_size(
-    rows: DataFrame, key: str, order: Sequence[str], walk: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    walk: Callable[[DataFrame], DataFrame],
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``walk`` to the ordinary groups as they are and to the hot ones in slices.
 
     If the hot groups are too many to name, all groups go into the slices.
     """
-    hot = joins.hot_keys(rows, key)
+    hot = joins.hot_keys(rows if busy is None else busy, key)
     if not hot:
         return walk(rows)
     if len(hot) == joins.MAX_HOT_KEYS:

@@ -32,13 +32,14 @@ FUNNEL_STAGES = {
 }
 
 
-def status_versions(records: DataFrame) -> DataFrame:
+def status_versions(records: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Each order's runs of equal status as validity intervals, with the ``next_status``.
 
     Records go by time, then by id. Those without an order, a status or a time are left out.
+    If ``busy`` is given, hot orders are looked for only among those records.
     """
     events = records.dropna(subset=_EVENT)
-    return runs(events, "order_id", ["status_time", "record_id"], "order_status").selectExpr(
+    return runs(events, "order_id", ["status_time", "record_id"], "order_status", busy).selectExpr(
         "order_id",
         "run_no AS version_no",
         "order_status",
@@ -74,8 +75,8 @@ class StatusHistory(Job):
         return self.events.remember(rows.dropna(subset=_EVENT))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.events.recall(rows, batch_id) as (_, known):
-            self.table.write(status_versions(known), batch_id)
+        with self.events.recall(rows, batch_id) as events:
+            self.table.write(status_versions(events.known, events.busy), batch_id)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +229,11 @@ class UnpaidOrderAlerts(Job):
         return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.events.recall(rows, batch_id) as (arrived, known):
+        with self.events.recall(rows, batch_id) as recalled, cached(recalled.known) as known:
+            arrived = known.where("is_new")
             before, now = self.clock.before(batch_id), self.clock.advance(arrived, batch_id)
             was_due, is_due = (F.col("deadline") <= time_literal(time) for time in (before, now))
-            earlier = novelty(arrived, known).where("NOT is_new")
+            earlier = novelty(known).where("NOT is_new")
             raised = self._waits(earlier).where(_UNPAID).where(was_due)
             silent = self.open_waits.read(batch_id - 1).join(
                 arrived.select("order_id").distinct(), "order_id", "left_anti"
@@ -300,7 +302,10 @@ class PaymentMatches(Job):
         return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.events.recall(rows, batch_id) as recalled, cached(novelty(*recalled)) as events:
+        with (
+            self.events.recall(rows, batch_id) as recalled,
+            cached(novelty(recalled.known)) as events,
+        ):
             hot = pairing_shards(events, "order_id", "status_time", self.within_hours)
             hot = None if hot.isEmpty() else hot
             new, old = events.where("is_new"), events.where("NOT is_new")

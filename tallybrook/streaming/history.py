@@ -8,12 +8,14 @@ table that is sorted by key.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.joins import rows_with_keys
+from tallybrook.operators.dedup import with_batch_time
+from tallybrook.operators.joins import lookup, rows_with_keys
 from tallybrook.sinks.tables import AppendTable
 from tallybrook.sources.tables import as_struct
 from tallybrook.streaming.job import cached
@@ -24,6 +26,20 @@ EVENTS_IN_STATE = 100
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+class Recalled(NamedTuple):
+    """All events of a batch's keys, with ``is_new`` for those that the batch has brought.
+
+    ``ordinary`` has the keys that fit into state and ``busy`` all others, so only it can be skewed.
+    """
+
+    ordinary: DataFrame
+    busy: DataFrame
+
+    @property
+    def known(self) -> DataFrame:
+        return self.ordinary.unionByName(self.busy)
+
+
 class KeyHistory:
     """The events of each value of an integer ``key``, which is never null. Needs update mode."""
 
@@ -33,37 +49,58 @@ class KeyHistory:
         self.table = AppendTable(spark, path, schema, sort_by=[key, *self._details])
 
     def remember(self, events: DataFrame) -> DataFrame:
-        """The stream to hand to ``recall``: the events, and a row of state for each touched key.
+        """The stream to hand to ``recall``: the events, and what state adds about their keys.
 
         A frequent-items sketch is exact until it is full, so it serves as a list of bounded size.
+        Each item starts with the time of its batch, so that only earlier ones need to be decoded.
+
+        The events pass by the state, at the price of a second scan. If they went through its
+        shuffle, all rows of a hot key would meet in one task.
         """
-        event = F.to_json(F.struct(*self._details), _LOSSLESS_JSON)
+        stamp = F.unix_millis("batch_time").cast("string")
+        event = F.concat(stamp, F.to_json(F.struct(*self._details), _LOSSLESS_JSON))
         held = F.call_function("approx_top_k", event, *[F.lit(EVENTS_IN_STATE)] * 2)
-        states = events.groupBy(self.key).agg(
+        states = with_batch_time(events).groupBy(self.key).agg(
             (F.count("*") <= EVENTS_IN_STATE).alias("is_whole"), held.alias("held")
         )
-        return events.unionByName(states, allowMissingColumns=True)
+        earlier = F.filter("held", lambda entry: F.substring_index(entry.item, "{", 1) != stamp)
+        additions = (
+            with_batch_time(states)
+            .select(self.key, "is_whole", earlier.alias("earlier"))
+            .where("size(earlier) > 0 OR NOT is_whole")
+        )
+        return events.unionByName(additions, allowMissingColumns=True)
 
     @contextmanager
-    def recall(self, rows: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Store a batch, and give its events and all events of their keys, these included."""
-        with cached(rows):
-            self.table.write(rows.where("is_whole IS NULL"), batch_id)
-            arrived = self.table.log.read_batch(batch_id)
-            event = F.from_json("item", arrived.drop(self.key).schema, _LOSSLESS_JSON)
-            known = (
-                rows.where("is_whole")
-                .select(self.key, F.inline("held"))
-                .select(self.key, F.inline(F.array_repeat(event, F.col("count").cast("int"))))
-            )
-            busy = rows.where("NOT is_whole")
-            if not busy.isEmpty():
-                known = known.unionByName(rows_with_keys(self.table.read(batch_id), busy, self.key))
-            with cached(known.select(*arrived.columns)) as known:
-                yield arrived, known
-
-
-def novelty(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    def recall(self, rows: DataFrame, batch_id: int) -> Iterator[Recalled]:
+        """Store a batch, and give all events of its keys, its own included."""
+        with ExitStack() as caches:
+            caches.enter_context(cached(rows))
+            seen = Observation()
+            counted = rows.observe(seen, F.expr("count_if(NOT is_whole) AS busy_keys"))
+            self.table.write(counted.where("is_whole IS NULL"), batch_id)
+            arrived = rows.where("is_whole IS NULL").select(self.key, *self._details)
+            arrived = arrived.selectExpr("*", "true AS is_new")
+            busy = arrived.limit(0)
+            if seen.get["busy_keys"]:
+                keys = rows.where("NOT is_whole").select(self.key)
+                stored = rows_with_keys(self.table.log.read(batch_id), keys, self.key)
+                busy = stored.selectExpr("* EXCEPT (batch_id)", f"batch_id = {batch_id} AS is_new")
+                caches.enter_context(cached(busy))
+                arrived = lookup(arrived, keys, self.key, "left_anti")
+            yield Recalled(arrived.unionByName(self._earlier_in_state(rows)), busy)
+
+    def _earlier_in_state(self, rows: DataFrame) -> DataFrame:
+        unstamped = F.expr("substr(item, instr(item, '{'))")
+        event = F.from_json(unstamped, rows.select(*self._details).schema, _LOSSLESS_JSON)
+        return (
+            rows.where("is_whole")
+            .select(self.key, F.inline("earlier"))
+            .select(self.key, F.inline(F.array_repeat(event, F.col("count").cast("int"))))
+            .selectExpr("*", "false AS is_new")
+        )
+
+
+def novelty(events: DataFrame) -> DataFrame:
     """The distinct events from ``recall``, with ``is_new`` for those that no earlier batch had."""
-    copies = known.selectExpr("*", "1 AS earlier").union(arrived.selectExpr("*", "-1"))
-    return copies.groupBy(*known.columns).agg(F.expr("sum(earlier) = 0 AS is_new"))
+    return events.groupBy(*events.drop("is_new").columns).agg(F.expr("bool_and(is_new) AS is_new"))
