unpaid_order_alerts: shuffle a batch's events once

Symptom: The job read 14.8M rows and shuffled 230 MB for a feed of 2.5M records.
Evidence: Six batches ran 94 stages and 35 file scans. Each read its own events back three times: for the clock, the earlier alerts and the silent orders. It shuffled them six times, twice only to spread hot orders by minute.
Fix: The recalled events are shuffled by order once, and all those steps use that one copy. Only orders that outgrew the state are still spread by minute.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 889 -> 833 s, shuffle 2.39 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 3.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 426 -> 268 MB; at 6 GB of input CPU 4835 -> 2962 s, shuffle 14.54 -> 6.30 GB, spill 0.19 -> 0.00 GB, read 53.30 -> 23.74 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 872 -> 418 MB; with hot keys, at 1 GB of input CPU 1262 -> 1018 s, shuffle 2.48 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 9.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 415 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.time import MICROS_PER_MINUTE, seconds_between, time_literal, time_slot
@@ -167,28 +167,32 @@ FROM seen GROUP BY order_date
 """
 
 
-def payment_waits(events: DataFrame) -> DataFrame:
+def payment_waits(events: DataFrame, by_minute: bool = True) -> DataFrame:
     """Per order: when it first was ``pending``, and its first other status from then on.
 
-    Each minute of an order is reduced to one row first, so that a hot order is spread by time.
+    ``by_minute`` first reduces each minute of an order to one row, so that a hot order is spread
+    by time. Orders with few events can do without.
     """
-    minutes = (
-        events.withColumn("minute", time_slot("status_time", MICROS_PER_MINUTE))
-        .selectExpr(
-            "order_id",
-            "minute",
-            "if(pending, NULL, status_time) AS other",
-            "min(if(pending, status_time, NULL)) OVER (PARTITION BY order_id, minute) AS asked",
-        )
-        .groupBy("order_id", "minute", "asked")
-        .agg(
-            F.expr("min(other) AS first_other"),
-            F.expr("min(other) FILTER (WHERE other >= asked) AS first_answer"),
-        )
+    times = events.withColumn("minute", time_slot("status_time", MICROS_PER_MINUTE)).selectExpr(
+        "order_id",
+        "minute",
+        "if(pending, NULL, status_time) AS other",
+        "if(pending, status_time, NULL) AS asked",
     )
+    if by_minute:
+        moments = (
+            times.withColumn("asked", F.expr("min(asked) OVER (PARTITION BY order_id, minute)"))
+            .groupBy("order_id", "minute", "asked")
+            .agg(
+                F.expr("min(other) AS first_other"),
+                F.expr("min(other) FILTER (WHERE other >= asked) AS first_answer"),
+            )
+        )
+    else:
+        moments = times.selectExpr("*", "other AS first_other", "NULL AS first_answer")
     resolved = "min(if(first_other >= pending_since, first_other, first_answer)) AS resolved_at"
     return (
-        minutes.selectExpr("*", "min(asked) OVER (PARTITION BY order_id) AS pending_since")
+        moments.selectExpr("*", "min(asked) OVER (PARTITION BY order_id) AS pending_since")
         .where("pending_since IS NOT NULL")
         .groupBy("order_id", "pending_since")
         .agg(F.expr(resolved))
@@ -229,28 +233,35 @@ class UnpaidOrderAlerts(Job):
         return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.events.recall(rows, batch_id) as recalled, cached(recalled.known) as known:
-            arrived = known.where("is_new")
-            before, now = self.clock.before(batch_id), self.clock.advance(arrived, batch_id)
+        with self.events.recall(rows, batch_id) as recalled, novelty(recalled) as events:
+            before, now = self.clock.before(batch_id), self.clock.advance(events.known, batch_id)
             was_due, is_due = (F.col("deadline") <= time_literal(time) for time in (before, now))
-            earlier = novelty(known).where("NOT is_new")
-            raised = self._waits(earlier).where(_UNPAID).where(was_due)
-            silent = self.open_waits.read(batch_id - 1).join(
-                arrived.select("order_id").distinct(), "order_id", "left_anti"
+            silent = (
+                self.open_waits.read(batch_id - 1)
+                .join(events.ordinary, "order_id", "left_anti")
+                .join(events.busy.select("order_id").distinct(), "order_id", "left_anti")
             )
             waits = (
-                self._waits(known)
-                .join(raised.selectExpr("order_id", "true AS was_raised"), "order_id", "left")
-                .where(f"{_UNPAID} OR was_raised")
+                self._changes(events.ordinary, was_due, by_minute=False)
+                .unionByName(self._changes(events.busy, was_due, by_minute=True))
                 .unionByName(silent, allowMissingColumns=True)
             )
             with cached(waits):
                 self.table.write(waits.where(is_due), batch_id)
                 self.open_waits.write(waits.where(~is_due), batch_id)
 
-    def _waits(self, events: DataFrame) -> DataFrame:
+    def _changes(self, events: DataFrame, was_due: Column, by_minute: bool) -> DataFrame:
+        """The waits of those orders that are unpaid, or that have an alert to withdraw."""
+        raised = self._waits(events.where("NOT is_new"), by_minute).where(_UNPAID).where(was_due)
+        return (
+            self._waits(events, by_minute)
+            .join(raised.selectExpr("order_id", "true AS was_raised"), "order_id", "left")
+            .where(f"{_UNPAID} OR was_raised")
+        )
+
+    def _waits(self, events: DataFrame, by_minute: bool) -> DataFrame:
         deadline = F.col("pending_since") + timedelta(hours=self.wait_hours)
-        return payment_waits(events).withColumn("deadline", deadline)
+        return payment_waits(events, by_minute).withColumn("deadline", deadline)
 
 
 def unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,10 +313,8 @@ class PaymentMatches(Job):
         return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with (
-            self.events.recall(rows, batch_id) as recalled,
-            cached(novelty(recalled.known)) as events,
-        ):
+        with self.events.recall(rows, batch_id) as recalled, novelty(recalled) as distinct:
+            events = distinct.known
             hot = pairing_shards(events, "order_id", "status_time", self.within_hours)
             hot = None if hot.isEmpty() else hot
             new, old = events.where("is_new"), events.where("NOT is_new")

@@ -8,10 +8,10 @@ table that is sorted by key.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybrook.operators.dedup import with_batch_time
@@ -101,6 +101,18 @@ class KeyHistory:
         )
 
 
-def novelty(events: DataFrame) -> DataFrame:
-    """The distinct events from ``recall``, with ``is_new`` for those that no earlier batch had."""
-    return events.groupBy(*events.drop("is_new").columns).agg(F.expr("bool_and(is_new) AS is_new"))
+@contextmanager
+def novelty(events: Recalled) -> Iterator[Recalled]:
+    """The distinct events from ``recall``, with ``is_new`` for those that no earlier batch had.
+
+    They are kept for the block. The ordinary ones are partitioned and sorted by their key, so
+    windows and joins on it need no further shuffle. Copies of busy ones collapse before theirs.
+    """
+    key, *details = events.ordinary.drop("is_new").columns
+    copy_no = F.row_number().over(Window.partitionBy(key, *details).orderBy("is_new"))
+    copies = events.ordinary.repartition(key).withColumn("copy_no", copy_no)
+    ordinary = copies.where("copy_no = 1").drop("copy_no")
+    busy = events.busy.groupBy(key, *details).agg(F.expr("bool_and(is_new) AS is_new"))
+    # Spark drops all work on a frame that it knows to be empty, but not on a cache of it.
+    with cached(ordinary), nullcontext() if events.busy.isEmpty() else cached(busy):
+        yield Recalled(ordinary, busy)

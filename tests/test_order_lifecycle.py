@@ -13,6 +13,7 @@ from tallybrook.plans import order_lifecycle
 from tallybrook.sources.tables import read_table
 from tallybrook.streaming import history
 from tallybrook.streaming.replay import Replay
+from tallybrook.streaming.settings import session_settings
 from tests.awkward_tables import START, write_tables
 from tests.support import assert_same_table, bag, duck
 
@@ -28,8 +29,11 @@ BATCHES = [
     [(1, PENDING, -32), (2, COMPLETE, 24), (3, COMPLETE, 102), (5, "complete", 36)],
 ]
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 EXPECTED = {
     order_lifecycle.StatusHistory: order_lifecycle.STATUS_HISTORY_SQL,
+    order_lifecycle.UnpaidOrderAlerts: order_lifecycle.UNPAID_ORDERS_SQL,
 }
 
 
@@ -83,7 +87,8 @@ def test_state_hands_back_only_the_events_of_earlier_batches(recording):
     assert handed_back == [{}, {}, Counter([(1, 4), (2, 1), (4, 1), (5, 1), (6, 1)])]
 
 
-def spark_jobs_in_last_batch(recording, job_type) -> int:
+def work_of_last_batch(recording, job_type) -> list[int]:
+    """How many stages each Spark job of a batch ran, after another batch brought all the rest."""
     with Replay(recording, job_type.feed) as replay:
         job = replay.job(job_type)
         replay.deliver(replay.waiting - 1)
@@ -91,8 +96,20 @@ def spark_jobs_in_last_batch(recording, job_type) -> int:
         replay.deliver()
         query = job.start(availableNow=True)
         job.wait_for(query)
-    return len(job.spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+    job.spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = job.spark.sparkContext.statusTracker()
+    spark_jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = (filter(None, map(tracker.getStageInfo, each.stageIds)) for each in spark_jobs)
+    return [sum(stage.numCompletedTasks > 0 for stage in each) for each in stages]
 
 
 def test_a_batch_of_history_runs_nothing_but_its_two_writes(recording):
-    assert spark_jobs_in_last_batch(recording, order_lifecycle.StatusHistory) == 2
+    assert len(work_of_last_batch(recording, order_lifecycle.StatusHistory)) == 2
+
+
+def test_a_batch_of_alerts_shuffles_the_recalled_events_once(spark, recording):
+    with session_settings(spark, NO_BROADCASTS):
+        stages = work_of_last_batch(recording, order_lifecycle.UnpaidOrderAlerts)
+
+    # State takes two stages, the shuffle one, the clock three and the two tables of waits three.
+    assert sum(stages) == 9
