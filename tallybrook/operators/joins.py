pending_to_complete_matches: pair ordinary orders in one join

Symptom: One batch of 2.5M records took 14 stages, read 6.87M rows and shuffled 113 MB.
Evidence: Its distinct events were scanned and shuffled five times: once to look for hot orders, and four times for two joins by time slot and shard. Only orders that outgrew the state can need that.
Fix: All other orders are paired by one join on the order id, over events that are already partitioned and sorted by it. Busy orders keep the sharded joins, which never compare two earlier events again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 695 -> 635 s, shuffle 1.16 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 1.46 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 3100 -> 2224 s, shuffle 7.09 -> 3.03 GB, spill 6.68 -> 3.12 GB, read 24.95 -> 8.79 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -126,14 +126,21 @@ def pairs_within(
     times: tuple[str, str],
     hours: int,
     hot: DataFrame | None,
+    by_slot: bool = True,
 ) -> DataFrame:
     """Pair rows of equal ``key`` whose later time is 0 to ``hours`` hours after the earlier one.
 
     ``times`` names the time column of each side. Only rows in the same or the next slot of
     ``hours`` hours are compared. The later rows of the keys in ``hot``, from ``pairing_shards``,
     are also spread over shards, each of which gets a copy of the earlier rows.
+
+    Where every key has few rows, ``by_slot`` can be turned off. The join is then on the key alone,
+    without slots or shards, so sides that are partitioned by it are not shuffled again.
     """
     start, end = times
+    in_time = f"{end} >= {start} AND {end} <= {start} + INTERVAL {hours} HOURS"
+    if not by_slot:
+        return earlier.join(later, key).where(in_time)
     slot_micros = max(hours, 1) * MICROS_PER_HOUR
     shards = F.lit(1)
     if hot is not None:
@@ -149,6 +156,6 @@ def pairs_within(
     )
     return (
         left.join(right if hot is None else right.hint("merge"), [key, "slot", "shard"])
-        .where(f"{end} >= {start} AND {end} <= {start} + INTERVAL {hours} HOURS")
+        .where(in_time)
         .drop("slot", "shard", "shards")
     )

@@ -313,19 +313,27 @@ class PaymentMatches(Job):
         return self.events.remember(events)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.events.recall(rows, batch_id) as recalled, novelty(recalled) as distinct:
-            events = distinct.known
-            hot = pairing_shards(events, "order_id", "status_time", self.within_hours)
+        with self.events.recall(rows, batch_id) as recalled, novelty(recalled) as (ordinary, busy):
+            hot = pairing_shards(busy, "order_id", "status_time", self.within_hours)
             hot = None if hot.isEmpty() else hot
-            new, old = events.where("is_new"), events.where("NOT is_new")
-            pairs = self._pairs(new, events, hot).unionByName(self._pairs(old, new, hot))
+            # A busy order's earlier events are too many to compare with each other again.
+            new, old = busy.where("is_new"), busy.where("NOT is_new")
+            pairs = (
+                self._pairs(ordinary, ordinary, hot=None, by_slot=False)
+                .where("pending_at_is_new OR completed_at_is_new")
+                .unionByName(self._pairs(new, busy, hot))
+                .unionByName(self._pairs(old, new, hot))
+            )
             waited = seconds_between("pending_at", "completed_at")
             self.table.write(pairs.withColumn("wait_seconds", waited), batch_id)
 
-    def _pairs(self, requests: DataFrame, completed: DataFrame, hot: DataFrame | None) -> DataFrame:
+    def _pairs(
+        self, requests: DataFrame, completed: DataFrame, hot: DataFrame | None, by_slot: bool = True
+    ) -> DataFrame:
         def side(events: DataFrame, status: str, time: str) -> DataFrame:
-            chosen = events.where(f"order_status = '{status}'")
-            return chosen.selectExpr("order_id", f"status_time AS {time}")
+            return events.where(f"order_status = '{status}'").selectExpr(
+                "order_id", f"status_time AS {time}", f"is_new AS {time}_is_new"
+            )
 
         return pairs_within(
             side(requests, "PENDING_PAYMENT", "pending_at"),
@@ -334,6 +342,7 @@ class PaymentMatches(Job):
             ("pending_at", "completed_at"),
             self.within_hours,
             hot,
+            by_slot,
         )
 
 

@@ -111,7 +111,7 @@ def novelty(events: Recalled) -> Iterator[Recalled]:
     key, *details = events.ordinary.drop("is_new").columns
     copy_no = F.row_number().over(Window.partitionBy(key, *details).orderBy("is_new"))
     copies = events.ordinary.repartition(key).withColumn("copy_no", copy_no)
-    ordinary = copies.where("copy_no = 1").drop("copy_no")
+    ordinary = copies.where("copy_no = 1").drop("copy_no").sortWithinPartitions(key)
     busy = events.busy.groupBy(key, *details).agg(F.expr("bool_and(is_new) AS is_new"))
     # Spark drops all work on a frame that it knows to be empty, but not on a cache of it.
     with cached(ordinary), nullcontext() if events.busy.isEmpty() else cached(busy):

@@ -34,6 +34,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EXPECTED = {
     order_lifecycle.StatusHistory: order_lifecycle.STATUS_HISTORY_SQL,
     order_lifecycle.UnpaidOrderAlerts: order_lifecycle.UNPAID_ORDERS_SQL,
+    order_lifecycle.PaymentMatches: order_lifecycle.PAYMENT_MATCHES_SQL,
 }
 
 
@@ -60,6 +61,7 @@ def limits(request, monkeypatch):
     if request.param == "one_hot_order":
         monkeypatch.setattr(history, "EVENTS_IN_STATE", 3)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+        monkeypatch.setattr(joins, "HOT_PAIRING_ROWS", 1)
 
 
 @pytest.mark.parametrize("job_type", EXPECTED)
@@ -113,3 +115,8 @@ def test_a_batch_of_alerts_shuffles_the_recalled_events_once(spark, recording):
 
     # State takes two stages, the shuffle one, the clock three and the two tables of waits three.
     assert sum(stages) == 9
+
+
+def test_a_batch_of_matches_takes_one_shuffle_for_each_of_its_two_writes(spark, recording):
+    with session_settings(spark, NO_BROADCASTS):
+        assert work_of_last_batch(recording, order_lifecycle.PaymentMatches) == [2, 2]
