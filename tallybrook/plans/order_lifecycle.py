unpaid_order_alerts: check busy orders in tasks of their own

Symptom: With a fifth of the records on one order, a task's peak memory had risen from 15.3 to 18.5 MB.
Evidence: Ordinary, busy and silent orders are partitioned alike, so Spark runs all three parts of their union in the same tasks.
Fix: The busy orders' result drops its partitioning, without a shuffle, so each part gets its own tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 889 -> 833 s, shuffle 2.39 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 3.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 426 -> 268 MB; at 6 GB of input CPU 4835 -> 2962 s, shuffle 14.54 -> 6.30 GB, spill 0.19 -> 0.00 GB, read 53.30 -> 23.74 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 872 -> 418 MB; with hot keys, at 1 GB of input CPU 1262 -> 1018 s, shuffle 2.48 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 9.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 415 -> 268 MB.

@@ -241,9 +241,11 @@ class UnpaidOrderAlerts(Job):
                 .join(events.ordinary, "order_id", "left_anti")
                 .join(events.busy.select("order_id").distinct(), "order_id", "left_anti")
             )
+            # The coalesce merges nothing. Without it each task would hold all parts of the union.
+            busy = self._changes(events.busy, was_due, by_minute=True).coalesce(2**31 - 1)
             waits = (
                 self._changes(events.ordinary, was_due, by_minute=False)
-                .unionByName(self._changes(events.busy, was_due, by_minute=True))
+                .unionByName(busy)
                 .unionByName(silent, allowMissingColumns=True)
             )
             with cached(waits):
